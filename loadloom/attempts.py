@@ -1,0 +1,73 @@
+"""Give a piece of Spark work a time limit and further attempts."""
+
+import threading
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+SUCCEEDED, FAILED, TIMED_OUT = "SUCCEEDED", "FAILED", "TIMED_OUT"
+_CANCEL_EVERY_SECONDS = 0.2
+
+
+class Attempt(NamedTuple):
+    """How one attempt went; ``number`` counts from 1."""
+
+    number: int
+    state: str
+    started_at: datetime
+    completed_at: datetime
+    error: str | None
+
+
+def run_with_retries(
+    spark: SparkSession,
+    work: Callable[[], object],
+    record: Callable[[Attempt], object],
+    time_limit: timedelta,
+    retries: int,
+) -> None:
+    """Call ``work``, which must be safe to repeat, until it succeeds, and ``record`` each attempt.
+
+    The Spark jobs of an attempt are cancelled once it is over its time limit. If the last retry
+    fails too, its error is raised.
+    """
+    for number in range(1, retries + 2):
+        started_at = datetime.now(UTC)
+        try:
+            with _cancelled_after(spark, time_limit):
+                work()
+        except Exception as error:
+            now = datetime.now(UTC)
+            state = TIMED_OUT if now - started_at >= time_limit else FAILED
+            record(Attempt(number, state, started_at, now, f"{type(error).__name__}: {error}"))
+            if number > retries:
+                raise
+        else:
+            record(Attempt(number, SUCCEEDED, started_at, datetime.now(UTC), None))
+            return
+
+
+@contextmanager
+def _cancelled_after(spark: SparkSession, time_limit: timedelta) -> Iterator[None]:
+    context, tag, finished = spark.sparkContext, f"attempt-{uuid.uuid4().hex}", threading.Event()
+
+    def watch() -> None:
+        # The limit may pass between two jobs, so the cancelling goes on until the work ends.
+        wait = time_limit.total_seconds()
+        while not finished.wait(wait):
+            context.cancelJobsWithTag(tag)
+            wait = _CANCEL_EVERY_SECONDS
+
+    watcher = threading.Thread(target=watch, daemon=True)
+    context.addJobTag(tag)
+    watcher.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        watcher.join()
+        context.removeJobTag(tag)

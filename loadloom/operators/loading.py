@@ -1,0 +1,100 @@
+"""Check CSV lines against a declared layout, and decide what an error takes down with it.
+
+A load can set aside single lines, skip each file that has an error, or abort a whole group of
+files. Verdicts are aggregates, so a huge file is checked by many tasks at once.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loadloom.functions.columns import named
+from loadloom.operators.conform import cast_rows
+from loadloom.sources.csv import CsvFormat, split_lines
+
+LOADED, SKIPPED, ABORTED = "LOADED", "SKIPPED", "ABORTED"
+
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """A file format with the declared names and types of its fields, in their order."""
+
+    csv: CsvFormat
+    fields: T.StructType
+    exact_width: bool = True
+
+    def check(self, lines: DataFrame) -> DataFrame:
+        """Add the typed fields of each data line, and its first ``error`` or null.
+
+        Errors are 'quoting', 'field_count', and a problem with a field, such as 'missing_id' or
+        'bad_id'. Only a text field can be empty; for any other, empty is null even in quotes.
+        """
+        text_types = (T.StringType, T.VarcharType)
+        not_text = [f.name for f in self.fields if not isinstance(f.dataType, text_types)]
+        fields = split_lines(lines, self.csv, self.fields.names).withColumns(
+            {name: F.when(named(name) != "", named(name)) for name in not_text}
+        )
+        error = F.when(F.col("field_count").isNull(), "quoting")
+        if self.exact_width:
+            error = error.when(F.col("field_count") != len(self.fields), "field_count")
+        error = error.otherwise(F.concat("violation.problem", F.lit("_"), "violation.column_name"))
+        return cast_rows(fields, self.fields).select(
+            "file_name", "file_row_number", *map(named, self.fields.names), "line", error.alias("error")
+        )
+
+
+def sound_lines(checked: DataFrame) -> DataFrame:
+    """The typed rows, with lineage, of the lines that have no error."""
+    return checked.where(F.col("error").isNull()).drop("line", "error")
+
+
+def faulty_lines(checked: DataFrame) -> DataFrame:
+    """The lineage, whole text and error of the other lines."""
+    faulty = checked.where(F.col("error").isNotNull())
+    return faulty.select("file_name", "file_row_number", "line", "error")
+
+
+def file_report(checked: DataFrame, file_names: DataFrame) -> DataFrame:
+    """One row per file, even one without data lines: loaded, or skipped and for which error."""
+    error_row = F.when(F.col("error").isNotNull(), F.col("file_row_number"))
+    # Counting by kind of error first leaves a few rows per file for the costlier min_by.
+    by_error = checked.groupBy("file_name", "error").agg(
+        F.count("*").alias("lines"), F.count("error").alias("errors"), F.min(error_row).alias("first")
+    )
+    files = (
+        by_error.unionByName(file_names, allowMissingColumns=True)
+        .fillna(0, ["lines", "errors"])
+        .groupBy("file_name")
+    )
+    is_sound = F.sum("errors") == 0
+    return files.agg(
+        F.when(is_sound, LOADED).otherwise(SKIPPED).alias("status"),
+        F.sum("lines").alias("rows_parsed"),
+        F.when(is_sound, F.sum("lines")).otherwise(0).alias("rows_loaded"),
+        F.sum("errors").alias("errors_seen"),
+        F.min("first").alias("first_error_row"),
+        F.min_by("error", "first").alias("first_error"),
+    )
+
+
+def load_report(files: DataFrame, load: Column) -> DataFrame:
+    """Roll a ``file_report`` up to loads, of which a single bad line aborts the whole."""
+    is_sound = F.sum("errors_seen") == 0
+    return files.groupBy(load).agg(
+        F.when(is_sound, LOADED).otherwise(ABORTED).alias("status"),
+        F.count("*").alias("file_count"),
+        F.sum("errors_seen").alias("bad_lines"),
+        F.when(is_sound, F.sum("rows_parsed")).otherwise(0).alias("rows_loaded"),
+    )
+
+
+def loaded_rows(checked: DataFrame, report: DataFrame, unit: str = "file_name") -> DataFrame:
+    """The typed rows of the files, or other units, that a report lists as loaded.
+
+    Give it a stored report. The planner then knows its size and broadcasts it if it is small, and
+    otherwise adaptive execution can split the rows of a huge file.
+    """
+    refused = report.where(F.col("status") != LOADED).select(unit)
+    return checked.drop("line", "error").join(refused, unit, "left_anti")
