@@ -20,6 +20,15 @@ DUMP_ROWS = "streamed_dump_rows"
 BATCH_ROWS = "streamed_batch_rows"
 BATCH_REPORT = "streamed_batch_report"
 
+_DUMP_COLUMNS = """
+    file_name STRING, file_row_number BIGINT,
+    id STRING, first_name STRING, last_name STRING, catch_phrase STRING, time_stamp STRING
+"""
+_BATCH_COLUMNS = """
+    file_name STRING, file_row_number BIGINT,
+    id DECIMAL(38,0), first_name STRING, last_name STRING, email STRING, gender STRING
+"""
+
 
 def start_dump_load(
     folder: Folder,
@@ -29,6 +38,7 @@ def start_dump_load(
 ) -> StreamingQuery:
     """Append each dump to ``DUMP_ROWS`` once, as text, with its lineage and load time."""
     table = warehouse.table(DUMP_ROWS, defaults={"loaded_at": F.current_timestamp()})
+    table.declare(_DUMP_COLUMNS)
 
     def load(batch: DataFrame, label: str) -> None:
         table.append(dumps.raw_rows(ScannedFiles(batch)), label)
@@ -44,7 +54,8 @@ def start_batch_load(
     glob: str = batches.CHOSEN_FILES,
 ) -> StreamingQuery:
     """Append sound files to ``BATCH_ROWS``; a bad one is noted in ``BATCH_REPORT`` and skipped."""
-    table, reports = warehouse.table(BATCH_ROWS), warehouse.table(BATCH_REPORT)
+    table = warehouse.table(BATCH_ROWS).declare(_BATCH_COLUMNS)
+    reports = warehouse.table(BATCH_REPORT)
 
     def load(batch: DataFrame, label: str) -> None:
         files = ScannedFiles(batch)

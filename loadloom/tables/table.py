@@ -9,13 +9,14 @@ that dies leaves only a folder that nobody looks at. A table has one writer at a
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadloom.filesystem import Location
 from loadloom.operators.mutations import delete_where, update_where
+from loadloom.sources.generate import literal_rows
 
 REPLACE, APPEND = "replace", "append"
 _LABEL = r"[\w-]*"
@@ -66,7 +67,8 @@ class Table:
         """The writes that make up a version: the last replace and the appends after it."""
         writes = self.writes()[:version]
         if not writes or version not in (None, len(writes)):
-            raise LookupError(f"{self.path} has no version {1 if version is None else version}")
+            problem = "does not exist" if version is None else f"has no version {version}"
+            raise LookupError(f"the table {self.path} {problem}")
         start = max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0)
         return writes[start:]
 
@@ -90,6 +92,11 @@ class Table:
         if not self.version():
             self.replace(rows)
 
+    def declare(self, columns: StructType | str) -> Self:
+        """Create the table empty, with these columns and those that have defaults, if absent."""
+        self.create_if_absent(literal_rows(self.spark, [], columns))
+        return self
+
     def append(self, rows: DataFrame, label: str = "") -> Write:
         """Add rows that have the table's columns and types, creating the table if need be."""
         if done := self.find(label):
