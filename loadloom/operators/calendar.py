@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.operators.ordered_lists import in_order
+from loadloom.operators.projection import with_computed
 
 # The standard calendar: 2020-01-01 to 2120-03-16.
 FIRST_DAY = date(2020, 1, 1)
@@ -57,11 +58,11 @@ class Calendar:
         counts = F.concat(F.array(F.lit(0).cast("bigint")), in_order(F.col("through"), ["date"]))
         before = running.agg(counts).scalar()
         first, last = self._clip(start, end)
-        count = F.get(before, F.datediff(last, self._first) + 1) - F.get(
-            before, F.datediff(first, self._first)
-        )
-        known = F.when(start.isNotNull() & end.isNotNull(), F.when(first <= last, count).otherwise(0))
-        return known + F.lit(include_end).cast("bigint") - 1
+        through_last = F.get(before, F.datediff(last, self._first) + 1)
+        before_first = F.get(before, F.datediff(first, self._first))
+        count = F.when(first <= last, through_last - before_first).otherwise(0)
+        is_known = start.isNotNull() & end.isNotNull()
+        return F.when(is_known, count + F.lit(include_end).cast("bigint") - 1)
 
     def spans_per_day(self, spans: DataFrame, start: str, end: str) -> DataFrame:
         """For each ``date``, whether it is ``working``, its ``open_spans`` and ``new_spans``.
@@ -69,8 +70,9 @@ class Calendar:
         A span adds one on its first day in the calendar and takes one off after its last, so the
         spans shrink to two counts per day before anything is shuffled.
         """
-        first, last = self._clip(F.col(start), F.col(end))
-        clipped = spans.dropna(subset=[start, end]).select(first.alias("first"), last.alias("last"))
+        ends = {"_start": F.col(start), "_end": F.col(end)}
+        known = with_computed(spans, ends).dropna(subset=list(ends))
+        clipped = known.select(*self._clip(*map(F.col, ends))).toDF("first", "last")
         edges = F.array(
             F.struct(F.col("first").alias("date"), F.lit(1).alias("step")),
             F.struct(F.date_add("last", 1).alias("date"), F.lit(-1).alias("step")),

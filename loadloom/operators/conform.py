@@ -14,6 +14,8 @@ from loadloom.functions import parsing
 from loadloom.functions.columns import named
 from loadloom.operators.projection import with_computed
 
+_VIOLATION_TYPE = "STRUCT<column_name: STRING, problem: STRING, found_length: INT>"
+
 
 class Checked(NamedTuple):
     """The rows that fit a table, in its types, and the others as given, with their violations."""
@@ -49,8 +51,8 @@ def cast_rows(rows: DataFrame, table: T.StructType) -> DataFrame:
     problem is 'missing', 'too_long', or 'bad' for a value that has no form in the column's type.
     Other columns, such as lineage, pass through.
     """
-    checked = _with_typed(rows, table).withColumn("violation", F.coalesce(*_violations(table)))
-    return checked.withColumns({name: F.col("_typed")[name] for name in table.names}).drop("_typed")
+    prepared, typed, found = _examine(rows, table)
+    return prepared.withColumns({**typed, "violation": F.coalesce(*found)}).drop("_typed")
 
 
 def cast_or_fail(rows: DataFrame, table: T.StructType) -> DataFrame:
@@ -62,22 +64,28 @@ def cast_or_fail(rows: DataFrame, table: T.StructType) -> DataFrame:
 
 def check_rows(rows: DataFrame, table: T.StructType) -> Checked:
     """Split off the rows that the table would refuse, each with all of its ``violations``."""
-    found = _violations(table)
-    rejected = _with_typed(rows, table).where(F.coalesce(*found).isNotNull())
+    prepared, _, found = _examine(rows, table)
+    rejected = prepared.where(F.coalesce(*found).isNotNull())
     return Checked(
         cast_rows(rows, table).where(F.col("violation").isNull()).drop("violation"),
         rejected.withColumn("violations", F.array_compact(F.array(*found))).drop("_typed"),
     )
 
 
-def _with_typed(rows: DataFrame, table: T.StructType) -> DataFrame:
+def _examine(
+    rows: DataFrame, table: T.StructType
+) -> tuple[DataFrame, dict[str, Column], list[Column]]:
+    """The rows with their casts computed, those casts by name, and a violation per column."""
     given = {field.name: field.dataType for field in rows.schema}
-    values = [_convert(named(f.name), given[f.name], _stored_type(f)).alias(f.name) for f in table]
-    return with_computed(rows, {"_typed": F.struct(*values)})
-
-
-def _violations(table: T.StructType) -> list[Column]:
-    return [_violation(field, named(field.name), F.col("_typed")[field.name]) for field in table]
+    casts = {
+        field.name: _convert(named(field.name), given[field.name], _stored_type(field))
+        for field in table
+        if given[field.name] != _stored_type(field)
+    }
+    if casts:
+        rows = with_computed(rows, {"_typed": F.struct(*(c.alias(n) for n, c in casts.items()))})
+    typed = {name: F.col("_typed")[name] for name in casts}
+    return rows, typed, [_violation(field, typed.get(field.name)) for field in table]
 
 
 def _stored_type(field: T.StructField) -> T.DataType:
@@ -87,8 +95,6 @@ def _stored_type(field: T.StructField) -> T.DataType:
 def _convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """``value`` in the target type, or null if it has no such form."""
     match source, target:
-        case _ if source == target:
-            return value
         case T.StringType(), T.IntegralType():
             return parsing.parse_integer(value, target)
         case T.StringType(), T.DecimalType():
@@ -103,20 +109,21 @@ def _convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
             return value.try_cast(target)
 
 
-def _violation(field: T.StructField, given: Column, typed: Column) -> Column:
-    """What is wrong with one value, or null."""
-
-    def violation(problem: str, found_length: Column | None = None) -> Column:
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(problem).alias("problem"),
-            F.lit(found_length).cast("int").alias("found_length"),
-        )
-
-    result = F.when(given.isNotNull() & typed.isNull(), violation("bad"))
+def _violation(field: T.StructField, cast: Column | None) -> Column:
+    """What is wrong with one value, or null. ``cast`` is given if the value changes its type."""
+    given = named(field.name)
+    length = F.length(given if cast is None else cast)
+    problems = {}
     if not field.nullable:
-        result = result.when(given.isNull(), violation("missing"))
+        problems["missing"] = given.isNull()
+    if cast is not None:
+        problems["bad"] = given.isNotNull() & cast.isNull()
     if isinstance(field.dataType, T.VarcharType):
-        length = F.length(typed)
-        result = result.when(length > field.dataType.length, violation("too_long", length))
-    return result
+        problems["too_long"] = length > field.dataType.length
+
+    violation = F.lit(None)
+    for problem, applies in problems.items():
+        found_length = length if problem == "too_long" else F.lit(None)
+        details = F.struct(F.lit(field.name), F.lit(problem), found_length).cast(_VIOLATION_TYPE)
+        violation = F.when(applies, details).otherwise(violation)
+    return violation.cast(_VIOLATION_TYPE)

@@ -74,13 +74,16 @@ def running_sums(
     totals = blocks.groupBy(BLOCK).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     earlier = _earlier_blocks(within)
     carried = F.struct(*(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in sums))
-    so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Leading with a number lets the sort compare prefixes rather than whole structs.
+    key, block_hash = ["_block_hash", BLOCK], F.xxhash64(BLOCK).alias("_block_hash")
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = F.struct(*(F.sum(value).over(so_far).alias(name) for name, value in sums.items()))
     return (
-        blocks.withColumn("_local", local)
-        .join(totals.select(BLOCK, carried.alias("_carried")), BLOCK, "left")
+        blocks.select("*", block_hash)
+        .withColumn("_local", local)
+        .join(totals.select(block_hash, BLOCK, carried.alias("_carried")), key, "left")
         .withColumns({name: F.col("_carried")[name] + F.col("_local")[name] for name in sums})
-        .drop(BLOCK, "_local", "_carried")
+        .drop(*key, "_local", "_carried")
     )
 
 

@@ -92,7 +92,7 @@ def join_periods(
 def period_changes(periods: DataFrame, identity: Sequence[str]) -> DataFrame:
     """An INSERT where a period starts and a DELETE where it ends; an update makes one of each.
 
-    Adds ``commit_no``, ``action``, ``is_update`` and a ``row_id`` that stands for ``identity``.
+    Adds ``commit_no``, ``action``, ``is_update`` and ``row_id``, which is ``identity`` as JSON.
     """
 
     def change(commit: str, action: str, flag: str) -> Column:
@@ -102,13 +102,13 @@ def period_changes(periods: DataFrame, identity: Sequence[str]) -> DataFrame:
             F.col(flag).alias("is_update"),
         )
 
-    both = F.array(change(FROM, INSERT, OPENED_BY_UPDATE), change(TO, DELETE, CLOSED_BY_UPDATE))
+    opening, closing = change(FROM, INSERT, OPENED_BY_UPDATE), change(TO, DELETE, CLOSED_BY_UPDATE)
+    both = F.inline(F.array(opening, closing))
     return (
         periods.dropna("all", subset=[FROM, TO])
-        .select("*", F.inline(both))
+        .withColumn("row_id", pack_object(*identity))
+        .select(*(named(n) for n in periods.columns if n not in PERIOD_COLUMNS), both, "row_id")
         .where(F.col("commit_no").isNotNull())
-        .drop(*PERIOD_COLUMNS)
-        .withColumn("row_id", F.sha2(pack_object(*identity), 256))
     )
 
 

@@ -1,17 +1,12 @@
-"""Statistics that check data: the same figures for several tables, or for every column of one.
-
-Columns are turned into rows before they are aggregated. That keeps the generated code small
-however wide the table is, and each task still shuffles only one row per column.
-"""
+"""Statistics that check data: the same figures for several tables, or for every column of one."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.columns import quoted
+from loadloom.functions.columns import named, quoted
 from loadloom.operators.projection import union_all
-from loadloom.sources.generate import literal_rows
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -23,39 +18,36 @@ def summarize_each(tables: Mapping[str, DataFrame], label: str, *aggregates: Col
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
-    """Per column, its exact ``null_count`` and a ``distinct_estimate`` of its other values."""
-    hashes = ", ".join(f"nvl2({n}, xxhash64({n}), NULL)" for n in map(quoted, rows.columns))
-    cells = rows.selectExpr(f"posexplode(array({hashes})) AS (position, value)")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS))
-    return _per_column(rows, cells, _null_count(), estimate.alias("distinct_estimate"))
+    """Per column, its exact ``null_count`` and a ``distinct_estimate`` of its other values.
+
+    The table is scanned once, and each task shuffles one sketch per column.
+    """
+
+    def figures(name: str) -> Column:
+        hashed = F.expr(f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(named(name).isNull()).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("distinct_estimate"),
+        )
+
+    return rows.agg(F.array(*map(figures, rows.columns)).alias("all")).select(F.inline("all"))
 
 
 def randomness_checks(rows: DataFrame) -> DataFrame:
     """Per integer column: its rows, nulls, negative values, and values equal to the next column's.
 
-    The first column follows the last.
+    The first column follows the last. Cells are turned into rows and counted by position, since
+    hundreds of separate counters would not fit Spark's generated code.
     """
     values = rows.select(F.array(*map(quoted, rows.columns)).alias("row"))
     cells = values.select("row", F.posexplode_outer("row").alias("position", "value"))
-    next_value = F.get("row", (F.col("position") + 1) % len(rows.columns))
-    return _per_column(
-        rows,
-        cells,
+    value, next_value = F.col("value"), F.get("row", (F.col("position") + 1) % len(rows.columns))
+    counts = cells.groupBy("position").agg(
         F.count("*").alias("row_count"),
-        _null_count(),
-        F.count_if(F.col("value") < 0).alias("negative_count"),
-        F.count_if(F.col("value") == next_value).alias("equal_next_count"),
-    )
-
-
-def _null_count() -> Column:
-    return F.count_if(F.col("value").isNull()).alias("null_count")
-
-
-def _per_column(rows: DataFrame, cells: DataFrame, *counts: Column) -> DataFrame:
-    """Aggregate ``cells`` by column, with zeros for a table that has no rows."""
-    names = literal_rows(
-        rows.sparkSession, list(enumerate(rows.columns)), "position INT, column_name STRING"
+        F.count_if(value.isNull()).alias("null_count"),
+        F.count_if(value < 0).alias("negative_count"),
+        F.count_if(value == next_value).alias("equal_next_count"),
     )
-    counted = cells.groupBy("position").agg(*counts)
-    return names.join(counted, "position", "left").drop("position").fillna(0)
+    names = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("position", "column_name")
+    return names.join(counts, "position", "left").drop("position").fillna(0)

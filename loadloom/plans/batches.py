@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadloom.operators.loading import CsvLayout, file_report, load_report, loaded_rows
+from loadloom.sources.loading import CsvLayout, file_report, load_report, loaded_rows
 from loadloom.operators.numbering import number_rows
 from loadloom.scratch import materialize
 from loadloom.sources.csv import CsvFormat, data_lines, split_lines

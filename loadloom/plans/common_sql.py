@@ -112,6 +112,6 @@ def changes(old: str, new: str, identity: str) -> str:
 
 
 def row_id(*key: str) -> str:
-    """The hash that stands for a key."""
+    """The text that stands for a key."""
     members = ", ".join(f"'{name}', {name}" for name in key)
-    return f"sha256(json_object({members})::VARCHAR) AS row_id"
+    return f"json_object({members})::VARCHAR AS row_id"

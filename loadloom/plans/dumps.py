@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadloom.functions.parsing import matches_wholly, parse_decimal
-from loadloom.operators.loading import CsvLayout, faulty_lines, sound_lines
+from loadloom.sources.loading import CsvLayout, faulty_lines, sound_lines
 from loadloom.operators.projection import with_computed
+from loadloom.scratch import materialize
 from loadloom.sources.csv import CsvFormat, data_lines, scan_csv
 from loadloom.sources.datasets import captured_folder
 from loadloom.sources.folder import Folder
@@ -120,10 +121,13 @@ def check_headers(stage: Stage) -> DataFrame:
 def repeated_ids(stage: Stage) -> DataFrame:
     """The ids on several lines: in how many files and spellings, and where each came first."""
     ids = {"id": parse_decimal(FORMAT.first_value(F.col("line")))}
+    # Most ids come once. A cheap count finds the others, and only their lines are compared.
+    counts = with_computed(stage.lines(), ids).groupBy("id").count()
+    suspects = materialize(counts.where(F.col("count") > 1).select("id"))
     first = F.min(F.struct("file_name", "file_row_number"))
     return (
         with_computed(data_lines(stage, FORMAT), ids)
-        .where(F.col("id").isNotNull())
+        .join(suspects, "id", "left_semi")
         .groupBy("id")
         .agg(
             F.count("*").alias("line_count"),

@@ -26,7 +26,9 @@ def land_documents(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns a report on every file: whether it is valid, the type of its root and the root's length.
     """
-    parsed, document = _parsed(files), F.col("document")
+    document = F.col("document")
+    # Opening many small files is the costly part, so it is done once for both tables.
+    parsed = materialize(_parsed(files).withColumn("src", F.when(document.isNull(), F.col("src"))))
     raw, invalid = warehouse.table("raw_documents"), warehouse.table("invalid_documents")
     raw.replace(parsed.where(document.isNotNull()).select("file_name", "document"))
     invalid.replace(parsed.where(document.isNull()).select("file_name", "src"))
@@ -53,7 +55,8 @@ def normalize(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     flat = unnest_monarchs(warehouse.table("raw_documents").read()).select(
         *FILE_ORDER, *(value.alias(name) for name, value in columns.items())
     )
-    in_house = number_rows(flat, FILE_ORDER, "inter_house_id", within=["house"])
+    # Sorting samples its input first, which would otherwise unnest the documents twice.
+    in_house = number_rows(materialize(flat), FILE_ORDER, "inter_house_id", within=["house"])
     numbered = number_rows(in_house, [F.col("birth").asc_nulls_last(), *FILE_ORDER], "id")
     table = warehouse.table("monarchs")
     table.replace(numbered.select("id", "inter_house_id", *columns))

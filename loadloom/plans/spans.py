@@ -17,10 +17,8 @@ DATE_COLUMNS = ("start_date", "end_date")
 
 def typed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements against the table, with dates parsed from either spelling or else null."""
-    log = read_dataset(spark, data_dir, "span_log")
-    return log.select(
-        "commit_no", "op", "span_id", *(parse_date(F.col(n)).alias(n) for n in DATE_COLUMNS)
-    )
+    parsed = [parse_date(F.col(name)).alias(name) for name in DATE_COLUMNS]
+    return read_dataset(spark, data_dir, "span_log").select("commit_no", "op", "span_id", *parsed)
 
 
 def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:

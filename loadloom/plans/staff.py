@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.functions.variants import member, members, pack_object, text_value
+from loadloom.functions.variants import pack_object
 from loadloom.operators.conform import cast_or_fail, check_rows, match_by_name
 from loadloom.operators.joins import null_safe_join
 from loadloom.operators.ordered_lists import collect_in_order
-from loadloom.operators.projection import union_all
+from loadloom.operators.projection import union_all, with_computed
 from loadloom.sources import parquet
 from loadloom.sources.datasets import dataset_path, read_dataset
 from loadloom.sources.generate import literal_rows
@@ -97,12 +97,13 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look at each employee record as one JSON object, without declaring its columns."""
-    record = F.col("record")
-    return parquet.read_records(spark, dataset_path(data_dir, "employees")).select(
-        member(record, "employee_id").cast("bigint").alias("employee_id"),
-        F.to_json(record).alias("record"),
-        F.size(members(record)).alias("field_count"),
-        text_value(member(record, "dept")).alias("dept"),
+    wanted = F.from_json("record", "employee_id BIGINT, dept STRING")
+    records = parquet.read_records(spark, dataset_path(data_dir, "employees"))
+    return with_computed(records, {"wanted": wanted}).select(
+        "wanted.employee_id",
+        "record",
+        F.size(F.json_object_keys("record")).alias("field_count"),
+        "wanted.dept",
     )
 
 

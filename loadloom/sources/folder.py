@@ -12,6 +12,8 @@ from loadloom.operators.numbering import BLOCK, SEQUENCE, block_key, number_bloc
 from loadloom.sources.stage import Stage, is_blank
 
 SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+DOCUMENTS_PER_TASK = 2_000
+BYTES_PER_TASK = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -82,10 +84,18 @@ class Folder(Stage):
         return self.files().select("file_name")
 
     def documents(self) -> DataFrame:
-        """``file_name`` and the whole text ``src`` of each file."""
+        """``file_name`` and the whole text ``src`` of each file.
+
+        Spark gives a task only a few dozen small files, which would make as many tiny files in any
+        table written from them, so the tasks are merged.
+        """
         texts = self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
-        return self._chosen(texts).select(
-            self._file_name().alias("file_name"), F.col("value").alias("src")
+        file_count, size = Location(self.spark, self.path).file_count_and_size()
+        cores = self.spark.sparkContext.defaultParallelism
+        return (
+            self._chosen(texts)
+            .select(self._file_name().alias("file_name"), F.col("value").alias("src"))
+            .coalesce(max(cores, file_count // DOCUMENTS_PER_TASK, size // BYTES_PER_TASK))
         )
 
     def lines(self) -> DataFrame:
@@ -127,12 +137,13 @@ class Folder(Stage):
         return scan
 
     def _file_name(self) -> Column:
-        prefix = Location(self.spark, self.path).folder_uri()
-        name = _percent_decode(F.substr("_metadata.file_path", F.lit(len(prefix) + 1)))
-        return _percent_decode(name) if self.encoded_names else name
+        # This runs for every line, so the path is cut by bytes and decoded only where needed.
+        start = len(Location(self.spark, self.path).folder_uri().encode()) + 1
+        name = F.substr(F.col("_metadata.file_path").cast("binary"), F.lit(start)).cast("string")
+        decoded = _percent_decode(_percent_decode(name) if self.encoded_names else name)
+        return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def _percent_decode(text: Column) -> Column:
     """``url_decode`` alone would also turn '+' into a space."""
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

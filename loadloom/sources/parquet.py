@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadloom.functions.variants import pack_object
@@ -24,8 +23,8 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record as one variant ``record``: an object of its columns that are not null."""
-    return read_delivery(spark, path).select(F.parse_json(pack_object("*")).alias("record"))
+    """Each ``record`` as the text of one JSON object, of the columns that are not null."""
+    return read_delivery(spark, path).select(pack_object("*").alias("record"))
 
 
 def detect_columns(deliveries: Sequence[DataFrame]) -> list[DetectedColumn]:

@@ -4,7 +4,6 @@ Each job keeps its own copy of the columns that it watches, and writes to it onl
 batch has edited.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -25,6 +24,15 @@ LIVE_DELETED_SALES = "live_deleted_sales"
 LIVE_INTERVAL = timedelta(seconds=10)
 LIVE_COMPLETION_TARGET = timedelta(minutes=1)
 
+_ROLE_COLUMNS = """
+    commit_no INT, employee_id BIGINT, dept STRING, job_title STRING,
+    action STRING, is_update BOOLEAN
+"""
+_DELETION_COLUMNS = """
+    commit_no INT, sale_id BIGINT, employee_id BIGINT, last_name STRING, dept STRING,
+    sale_amount DECIMAL(10,2), action STRING, is_update BOOLEAN, row_id STRING
+"""
+
 
 def start_role_archive(
     edits: DataFrame, employees: DataFrame, warehouse: Warehouse, every: timedelta | None = None
@@ -34,14 +42,13 @@ def start_role_archive(
     ``employees`` is the table before the first edit. A batch is one atomic write, so the archive
     never holds half of an update.
     """
-    archive = warehouse.table(ROLE_CHANGES)
+    archive = warehouse.table(ROLE_CHANGES).declare(_ROLE_COLUMNS)
     current = warehouse.keyed_table(f"{ROLE_CHANGES}_employees", roles.KEY)
     current.create_if_absent(employees.select(*roles.KEY, *roles.ROLE_COLUMNS))
 
     def consume(batch: DataFrame, label: str) -> None:
         changes = FieldLog.of(current.read(), batch, roles.KEY).changes()
-        columns = ["commit_no", *roles.KEY, *roles.ROLE_COLUMNS, "action", "is_update"]
-        archive.append(changes.select(*columns), label)
+        archive.append(changes.drop("row_id"), label)
         roles.apply_edits(current, batch, label)
 
     handle = in_commit_order(consume, current.storage, warehouse.table(f"{ROLE_CHANGES}_late"))
@@ -60,11 +67,7 @@ def start_deletion_archive(
     ``edits`` is a combined stream of both logs. The archive is the same however the commits fall
     into batches, and a commit that only inserts still moves the stream on.
     """
-
-    def per_commit(view: JoinView, _batch: DataFrame) -> DataFrame:
-        return view.changes().select("commit_no", *sales_view.CHANGE_COLUMNS)
-
-    handle = _deletion_handler(DELETED_SALES, per_commit, first_sales, employees, warehouse)
+    handle = _deletion_handler(DELETED_SALES, first_sales, employees, warehouse, netted=False)
     return start_stream(DELETED_SALES, edits, handle, warehouse, every)
 
 
@@ -78,27 +81,18 @@ def start_live_deletion_archive(
 ) -> StreamingQuery:
     """Run until stopped, appending the net deletions of each trigger to ``LIVE_DELETED_SALES``.
 
-    Whatever is pending counts as one change up to ``through_commit``, so a row that comes and goes
-    in between leaves no trace and a backlog is caught up in a single pass. A trigger that takes
-    longer than ``target`` is logged.
+    Whatever is pending counts as one change under its last ``commit_no``, so a row that comes and
+    goes in between leaves no trace and a backlog is caught up in a single pass. A trigger that
+    takes longer than ``target`` is logged.
     """
-
-    def netted(view: JoinView, batch: DataFrame) -> DataFrame:
-        through = batch.agg(F.max("commit_no")).scalar().alias("through_commit")
-        return view.netted().changes().select(through, *sales_view.CHANGE_COLUMNS)
-
-    handle = _deletion_handler(LIVE_DELETED_SALES, netted, first_sales, employees, warehouse)
+    handle = _deletion_handler(LIVE_DELETED_SALES, first_sales, employees, warehouse, netted=True)
     return start_stream(LIVE_DELETED_SALES, edits, warn_if_slower(handle, target), warehouse, every)
 
 
 def _deletion_handler(
-    name: str,
-    changes_of: Callable[[JoinView, DataFrame], DataFrame],
-    first_sales: DataFrame,
-    employees: DataFrame,
-    warehouse: Warehouse,
+    name: str, first_sales: DataFrame, employees: DataFrame, warehouse: Warehouse, netted: bool
 ) -> BatchHandler:
-    archive = warehouse.archive(name)
+    archive = warehouse.archive(name).declare(_DELETION_COLUMNS)
     sellers = warehouse.keyed_table(f"{name}_employees", roles.KEY)
     sellers.create_if_absent(employees.select(*roles.KEY, *sales_view.SELLER_COLUMNS))
     sold = warehouse.keyed_table(f"{name}_sales", sales.KEY)
@@ -110,7 +104,12 @@ def _deletion_handler(
             RowLog.of(sold.read(), sale_edits, sales.KEY),
             FieldLog.of(sellers.read(), employee_edits, roles.KEY),
         )
-        archive.append(changes_of(view, batch).where(F.col("action") == DELETE), label)
+        if netted:
+            last_commit = batch.agg(F.max("commit_no")).scalar()
+            changes = view.netted().changes().withColumn("commit_no", last_commit)
+        else:
+            changes = view.changes()
+        archive.append(changes.where(F.col("action") == DELETE), label)
         sellers.merge(view.dimension.outcome(), label)
         sold.merge(view.facts.outcome(), label)
 

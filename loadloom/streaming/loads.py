@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.operators.keywords import KeywordMatcher
-from loadloom.operators.loading import file_report, loaded_rows
+from loadloom.sources.loading import file_report, loaded_rows
 from loadloom.plans import batches, dumps
 from loadloom.sources.csv import count_data_lines, data_lines
 from loadloom.sources.folder import Folder, ScannedFiles
+from loadloom.sources.generate import literal_rows
 from loadloom.streaming.runner import start_stream
 from loadloom.tables.keyed import KeyedTable
 from loadloom.tables.warehouse import Warehouse
@@ -28,6 +29,7 @@ _BATCH_COLUMNS = """
     file_name STRING, file_row_number BIGINT,
     id DECIMAL(38,0), first_name STRING, last_name STRING, email STRING, gender STRING
 """
+_AUDIT_COLUMNS = "filename STRING, number_of_rows BIGINT"
 
 
 def start_dump_load(
@@ -81,6 +83,7 @@ def start_keyword_audit(
     Spark's state store holds one count per file and emits the counts that a batch has raised.
     """
     audit, matcher = keyword_audit(warehouse), KeywordMatcher(keywords)
+    audit.create_if_absent(literal_rows(warehouse.spark, [], _AUDIT_COLUMNS))
 
     def upsert(counts: DataFrame, _label: str) -> None:
         # Totals can safely be set twice, and the state store needs every batch to be computed.

@@ -16,6 +16,10 @@ RECORD_SCHEMA = ", ".join(f"{name} STRING" for name in ("file_name", *milk.FIELD
 ENRICHED = "streamed_milkings"
 TOTALS = "farm_step_totals"
 
+_TOTALS_COLUMNS = """
+    farm_code STRING, step STRING, row_count BIGINT, total_minutes BIGINT, total_energy DECIMAL(38,2)
+"""
+
 
 def start_enrichment(
     records: DataFrame, warehouse: Warehouse, every: timedelta | None = None, zone: str = milk.ZONE
@@ -24,7 +28,7 @@ def start_enrichment(
 
     No record is too late, as ``TOTALS`` is kept per farm and step rather than per window of time.
     """
-    enriched, totals = warehouse.table(ENRICHED), warehouse.table(TOTALS)
+    enriched, totals = warehouse.table(ENRICHED), warehouse.table(TOTALS).declare(_TOTALS_COLUMNS)
 
     def enrich(batch: DataFrame, label: str) -> None:
         write = enriched.append(milk.enrich(batch, datetime.now(UTC), zone), label)

@@ -53,7 +53,6 @@ class KeyedTable:
 
     def merge(self, outcome: DataFrame, label: str = "") -> int:
         """Write at most one row per key: set or add it, or remove it if flagged ``DELETED``."""
-        self.create_if_absent(outcome.drop(DELETED).limit(0))
         write = self.storage.append(outcome.withColumn(COMMIT, F.lit(self.version() + 1)), label)
         if len(self.storage.parts()) > self._compact_after:
             self.compact()
