@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.plans import batches, dumps, fragments, inventory, keywords, milk, monarchs, staff
 from loadloom.plans.reports import REPORTS
+from loadloom.scratch import scratch_released
 from loadloom.session import build_session
 from loadloom.sources.csv import CsvFormat, scan_csv
 from loadloom.sources.folder import Folder
@@ -104,7 +105,13 @@ def archive_deletions(
 
 def show_table(warehouse: Warehouse, table: str, version: int | None) -> DataFrame:
     """Read a table of the warehouse, as it is or as it was at an earlier version."""
-    return warehouse.table(table).read(version)
+    return warehouse.read(table, version)
+
+
+def sql(warehouse: Warehouse, query: str) -> DataFrame:
+    """Run a Spark SQL query over the tables of the warehouse."""
+    warehouse.publish_tables()
+    return warehouse.spark.sql(query)
 
 
 def report(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -128,6 +135,7 @@ COMMANDS = (
     stream_batches,
     archive_deletions,
     show_table,
+    sql,
     report,
 )
 
@@ -141,6 +149,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "sales": {"help": "the sales before the first edit, in Parquet"},
     "employees": {"help": "the employees before the first edit, in Parquet"},
     "table": {"help": "the name of the table"},
+    "query": {"help": "a query that calls the tables by their names"},
     "name": {"choices": REPORTS, "metavar": "name", "help": "the report, from the list below"},
     "data_dir": {"help": "the folder of datasets"},
     "fields": {"default": 5, "type": int, "help": "how many fields to show"},
@@ -169,11 +178,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, output = arguments.pop("command"), arguments.pop("output")
     spark = SparkSession.getActiveSession() or build_session(f"loadloom {command.__name__}")
     context = Warehouse(spark, arguments.pop("warehouse")) if "warehouse" in arguments else spark
-    result = command(context, **arguments)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
+    with scratch_released():
+        result = command(context, **arguments)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

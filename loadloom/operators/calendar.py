@@ -11,6 +11,7 @@ from loadloom.operators.projection import with_computed
 # The standard calendar: 2020-01-01 to 2120-03-16.
 FIRST_DAY = date(2020, 1, 1)
 DAY_COUNT = 36_600
+SUNDAY, SATURDAY = 0, 6
 
 
 def date_dimension(
@@ -32,7 +33,7 @@ def date_dimension(
 
 def is_weekday() -> Column:
     """Whether a row of the date dimension is Monday to Friday."""
-    return F.col("day_of_week").between(1, 5)
+    return ~F.col("day_of_week").isin(SUNDAY, SATURDAY)
 
 
 class Calendar:

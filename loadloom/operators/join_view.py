@@ -1,5 +1,6 @@
 """A view that joins a fact table to a dimension while both are being edited."""
 
+from collections.abc import Hashable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -38,7 +39,7 @@ class JoinView:
         """The view with all commits later than ``after`` taken as one."""
         return JoinView(self.facts.netted(after), self.dimension.netted(after))
 
-    def hot_partners(self) -> DataFrame:
+    def hot_partners(self) -> dict[Hashable, int]:
         """The dimension keys that have very many facts at any time, from a scan of one column."""
         partners = self.facts.base.select(self.on).union(self.facts.edits.select(self.on))
         return hot_keys(partners, self.on)

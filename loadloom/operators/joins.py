@@ -1,9 +1,13 @@
 """Equi-joins for keys that are hot or null."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loadloom.literals import literal_rows
 
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 10_000
@@ -11,16 +15,16 @@ MAX_SLICES = 10_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def hot_keys(
+    rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> dict[Hashable, int]:
     """The keys that have too many rows for one task, each with the number of slices it needs."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).count()
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
-    return (
-        counts.where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", slices.alias("_slices"))
-    )
+    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
+    hottest = counts.where(F.col("_rows") > rows_per_slice).orderBy(F.desc("_rows"))
+    return {
+        value: min(ceil(count / rows_per_slice), MAX_SLICES)
+        for value, count in hottest.take(MAX_HOT_KEYS)
+    }
 
 
 def salted_join(
@@ -28,7 +32,7 @@ def salted_join(
     dimension: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    hot: DataFrame | None = None,
+    hot: Mapping[Hashable, int] | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """An inner or left join that spreads the facts of each hot key over many tasks.
@@ -43,16 +47,22 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     hot = hot_keys(facts, key) if hot is None else hot
-    hot = F.broadcast(hot.withColumnRenamed("_hot_key", key))
+    columns = [*facts.columns, *(name for name in dimension.columns if name != key)]
+    if not hot and how == "inner":
+        return facts.join(dimension, key).select(*columns)
+
+    schema = StructType().add(key, facts.schema[key].dataType).add("_slices", "long")
+    slices_by_key = F.broadcast(literal_rows(facts.sparkSession, hot.items(), schema))
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = facts.join(hot, key, "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*spread_by), slices)
+    # A left join keeps the facts without a key. They match nothing, so they can go anywhere.
+    fact_slices = F.when(F.col(key).isNull(), MAX_SLICES).otherwise(slices)
+    sliced = facts.join(slices_by_key, key, "left").select(
+        *facts.columns, F.pmod(F.xxhash64(*spread_by), fact_slices).alias("_slice")
     )
-    repeated = dimension.join(hot, key, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+    repeated = dimension.join(slices_by_key, key, "left").select(
+        *dimension.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    joined = sliced.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], how)
-    return joined.select(*facts.columns, *(name for name in dimension.columns if name != key))
+    return sliced.join(repeated, [key, "_slice"], how).select(*columns)
 
 
 def null_safe_join(

@@ -34,8 +34,9 @@ def bag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row whose number of copies differs, with an ``action`` and by how many."""
     signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
     gain = F.sum("_sign")
+    action = F.when(gain > 0, INSERT).otherwise(DELETE)
     return (
         signed.groupBy(*map(quoted, old.columns))
-        .agg(F.when(gain > 0, INSERT).otherwise(DELETE).alias("action"), F.abs(gain).alias("copies"))
+        .agg(action.alias("action"), F.abs(gain).alias("copies"))
         .where(F.col("copies") > 0)
     )

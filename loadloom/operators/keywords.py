@@ -76,8 +76,9 @@ def _as_regex(keyword: Column) -> Column:
 
 def _anchor(keyword: Column) -> Column:
     """The end of the keyword's longest run without wildcards, in the longest length that fits."""
-    runs = F.transform(F.split(keyword, "[_%]"), lambda run: F.struct(F.length(run), run.alias("r")))
-    longest = F.array_max(runs)["r"]
+    runs = F.split(keyword, "[_%]")
+    by_length = F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run")))
+    longest = F.array_max(by_length)["run"]
     fitting = [F.when(F.length(longest) >= length, length) for length in ANCHOR_LENGTHS]
     return F.right(longest, F.greatest(*fitting))
 

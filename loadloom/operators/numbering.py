@@ -45,17 +45,22 @@ def number_blocks(blocks: DataFrame, name: str, within: Sequence[str]) -> DataFr
     """Number each group from 1, given a ``SEQUENCE`` that has no gaps inside a ``BLOCK``.
 
     Nothing is sorted: every block is shifted by a constant. The rows are not even shuffled as long
-    as those constants fit a broadcast.
+    as those constants fit a broadcast. ``blocks`` is read twice; should it come out differently
+    the second time, the query fails rather than misnumber a row.
     """
     sizes = blocks.groupBy(BLOCK).agg(F.min(SEQUENCE).alias("_first"), F.count("*").alias("_size"))
     rows_before = F.coalesce(F.sum("_size").over(_earlier_blocks(within)), F.lit(0))
-    shifts = sizes.select(BLOCK, (rows_before + 1 - F.col("_first")).alias("_shift"))
+    offsets = sizes.withColumn("_rows_before", rows_before)
     # Without groups there is one block per partition; with them the planner checks the size.
-    shifts = materialize(shifts) if within else F.broadcast(shifts)
-    numbered = blocks.join(shifts, BLOCK, "left").withColumn(
-        name, F.col(SEQUENCE) + F.col("_shift")
+    offsets = materialize(offsets) if within else F.broadcast(offsets)
+    in_block = F.col(SEQUENCE) - F.col("_first") + 1
+    number = F.when(in_block.between(1, F.col("_size")), F.col("_rows_before") + in_block)
+    complaint = F.raise_error("the input was split differently when it was counted")
+    return (
+        blocks.join(offsets, BLOCK, "left")
+        .withColumn(name, number.otherwise(complaint))
+        .drop(SEQUENCE, *offsets.columns)
     )
-    return numbered.drop(BLOCK, SEQUENCE, "_shift")
 
 
 def running_sums(

@@ -7,7 +7,7 @@ it. The changes of a table, and of a join of tables, are then read off single pe
 are ever built and compared.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -65,14 +65,19 @@ def periods_after(periods: DataFrame, commit: int) -> DataFrame:
 
 
 def join_periods(
-    facts: DataFrame, dimension: DataFrame, on: str, fact_key: Sequence[str], hot: DataFrame
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    spread_by: Sequence[str],
+    hot: Mapping[Hashable, int],
 ) -> DataFrame:
     """The periods of an inner join: the overlaps of the periods of its two sides.
 
     ``on`` is the key of ``dimension``, so a fact meets at most one period per commit.
+    ``spread_by`` and ``hot`` are as for ``salted_join``.
     """
     other = {name: f"_other_{name}" for name in PERIOD_COLUMNS}
-    pairs = salted_join(facts, dimension.withColumnsRenamed(other), on, fact_key, hot)
+    pairs = salted_join(facts, dimension.withColumnsRenamed(other), on, spread_by, hot)
     # greatest and least skip nulls, which is what an open start or end needs.
     start, end = F.greatest(FROM, other[FROM]), F.least(TO, other[TO])
 
@@ -112,6 +117,18 @@ def period_changes(periods: DataFrame, identity: Sequence[str]) -> DataFrame:
     )
 
 
+def with_final_row(periods: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the key's ``final_row``, null if it gets removed, and whether this one ``is_final``."""
+    row = F.struct(*(named(name) for name in periods.columns if name not in PERIOD_COLUMNS))
+    final_row = F.max(F.when(F.col(TO).isNull(), row)).over(Window.partitionBy(*key))
+    return periods.withColumns({"final_row": final_row, "is_final": is_true(final_row == row)})
+
+
+def weigh_periods(periods: DataFrame, *keep: Column | str) -> DataFrame:
+    """Merge periods that agree in their commits and in ``keep``, counting them as ``weight``."""
+    return periods.groupBy(*keep, *PERIOD_COLUMNS).agg(F.count("*").alias("weight"))
+
+
 def totals_by_commit(commits: DataFrame, weighted: Mapping[str, DataFrame]) -> DataFrame:
     """Sum up sets of periods, which have a ``weight``, at every ``commit_no`` of ``commits``.
 

@@ -105,7 +105,8 @@ def changes(old: str, new: str, identity: str) -> str:
 
     def missing_from(rows: str, other: str, action: str) -> str:
         same = " AND ".join(f"o.{name} = r.{name}" for name in identity.split(", "))
-        return f"""SELECT r.*, '{action}' AS action, EXISTS (FROM {other} o WHERE {same}) AS is_update
+        return f"""
+            SELECT r.*, '{action}' AS action, EXISTS (FROM {other} o WHERE {same}) AS is_update
             FROM (FROM {rows} EXCEPT FROM {other}) r"""
 
     return f"({missing_from(old, new, 'DELETE')} UNION ALL {missing_from(new, old, 'INSERT')})"

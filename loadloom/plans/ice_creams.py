@@ -37,9 +37,8 @@ def ice_cream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the products and publish them without the milk type and with a readable owner name."""
     offered = read_dataset(spark, data_dir, "ice_creams")
     products = insert_products(offered, Warehouse.scratch(spark))
-    return products.select(
-        *star(products, exclude=["milktype"], rename={"icecreambrandowner": "ice_cream_brand_owner"})
-    )
+    rename = {"icecreambrandowner": "ice_cream_brand_owner"}
+    return products.select(*star(products, exclude=["milktype"], rename=rename))
 
 
 def conform_violations(spark: SparkSession, data_dir: str) -> DataFrame:

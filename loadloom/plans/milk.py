@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from loadloom.attempts import Attempt, run_with_retries
 from loadloom.functions.dates import minutes_between
 from loadloom.functions.parsing import matches_wholly, parse_decimal, parse_timestamp
+from loadloom.literals import literal_rows
 from loadloom.operators.mutations import UpdateStep, apply_steps, count_stamped
 from loadloom.sources.csv import CsvFormat, scan_csv
 from loadloom.sources.datasets import read_dataset
-from loadloom.sources.generate import literal_rows
 from loadloom.sources.stage import Stage
 from loadloom.tables.warehouse import Warehouse
 

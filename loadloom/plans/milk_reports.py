@@ -52,7 +52,7 @@ def farm_weekly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centrifuge_minutes_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each farm's usual and slow centrifuge times from sketches that merge across tasks."""
+    """Estimate each farm's usual and slow centrifuge times from mergeable sketches."""
     runs = with_computed(_skimmed(spark, data_dir), {"minutes": milk.centrifuge_minutes()})
     quantiles = F.percentile_approx("minutes", [0.5, 0.95], QUANTILE_ACCURACY)
     return (

@@ -150,7 +150,7 @@ def monarch_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which keys and value types the monarchs really have, before choosing paths and casts."""
+    """Count the keys and value types that monarchs really have, to help choose paths and casts."""
     members = F.explode(variants.members(F.col("monarch"))).alias("key_name", "value")
     return (
         _monarchs(spark, data_dir)

@@ -76,7 +76,6 @@ REPORTS = {
         roles.changed_columns_report,
         roles.employee_role_history,
         roles.dept_moves,
-        sales.insert_with_defaults,
         sales.delete_worthless_sales,
         sales.merge_sale_edits,
         sales.restore_sales_changes,

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadloom.literals import literal_rows
 from loadloom.operators.edits import ORDER, FieldLog, editable
 from loadloom.operators.periods import DELETED, FROM, OPENED_BY_UPDATE, TO
 from loadloom.sources.datasets import read_dataset
-from loadloom.sources.generate import literal_rows
 from loadloom.tables.keyed import KeyedTable
 from loadloom.tables.tracking import ViewTracker
 from loadloom.tables.warehouse import Warehouse
@@ -70,7 +70,7 @@ def tidy_dept_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_role_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each employee's unbroken periods in one role, so that any past state can be looked up."""
+    """List each employee's unbroken periods in one role, so that past states can be looked up."""
     periods = employee_log(spark, data_dir, ROLE_COLUMNS).periods()
     period_no = F.row_number().over(Window.partitionBy(*KEY).orderBy(FROM))
     return periods.select(*KEY, period_no.alias("period_no"), *ROLE_COLUMNS, FROM, TO)

@@ -1,7 +1,5 @@
 """Upkeep of the sales table: merging edits, deleting, restoring, copying and numbering."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from loadloom.operators.numbering import number_rows
 from loadloom.operators.profile import summarize_each
 from loadloom.scratch import materialize
 from loadloom.sources.datasets import read_dataset
-from loadloom.sources.generate import literal_rows
 from loadloom.tables.catalog import Database, session_table
 from loadloom.tables.keyed import KeyedTable
 from loadloom.tables.warehouse import Warehouse
@@ -37,6 +34,18 @@ def apply_edits(sales: KeyedTable, edits: DataFrame, label: str = "") -> int:
     return sales.merge(RowLog.of(sales.read(), edits, KEY).outcome(), label)
 
 
+def import_sales(database: Database, *deliveries: DataFrame) -> DataFrame:
+    """Append rows with any of the columns of ``imported_sales``, and return that table.
+
+    Amounts are rounded to whole numbers. An omitted ``origin`` or ``added_at`` gets its default,
+    while a supplied null stays null.
+    """
+    database.create_table("imported_sales", IMPORT_COLUMNS)
+    for rows in deliveries:
+        database.insert("imported_sales", rows)
+    return database.read("imported_sales")
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales before any edit."""
     return read_dataset(spark, data_dir, "staff_sales").select(*COLUMNS)
@@ -75,19 +84,6 @@ def restore_sales_changes(
     return sales.changes(current).drop("row_id")
 
 
-def insert_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import all sales and two hand entries into a table of whole amounts that has defaults."""
-    database = Database.scratch(spark)
-    database.create_table("imported_sales", IMPORT_COLUMNS)
-    database.insert("imported_sales", read_sales(spark, data_dir))
-    hand_entries = [(Decimal("2.5"), "manual"), (Decimal("-0.5"), None)]
-    database.insert(
-        "imported_sales",
-        literal_rows(spark, hand_entries, "sale_amount DECIMAL(10,2), origin STRING"),
-    )
-    return database.read("imported_sales")
-
-
 def stored_copies_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales in four ways, edit them, and show the size and total that each then has.
 

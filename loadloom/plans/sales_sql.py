@@ -19,13 +19,6 @@ WITH final AS {FINAL_SALES}, restored AS {_sales_after(12)}
 FROM {sql.changes("final", "restored", "sale_id")}
 """
 
-# Without added_at, which is the time of the insert.
-IMPORTED_SALES = """
-SELECT sale_id, employee_id, round(sale_amount)::DECIMAL(38,0) AS sale_amount, 'import' AS origin
-FROM staff_sales
-UNION ALL VALUES (NULL, NULL, 3, 'manual'), (NULL, NULL, -1, NULL)
-"""
-
 COPIES_AND_VIEWS = f"""
 SELECT unnest(['kept', 'session']) AS object_name,
        count(*) AS row_count, sum(sale_amount) AS total_amount

@@ -4,19 +4,27 @@ A sale leaves the view when it is deleted, but also when its seller is, and one
 alters all of that employee's rows. These jobs find, archive and reconcile such changes.
 """
 
+from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.columns import exact_sum, is_true
+from loadloom.functions.columns import exact_sum
 from loadloom.operators.edits import RowLog
 from loadloom.operators.join_view import JoinView
 from loadloom.operators.joins import salted_join
-from loadloom.operators.periods import DELETED, TO, totals_by_commit
+from loadloom.operators.periods import (
+    DELETED,
+    join_periods,
+    totals_by_commit,
+    weigh_periods,
+    with_final_row,
+)
 from loadloom.operators.profile import summarize_each
 from loadloom.plans import roles, sales
+from loadloom.scratch import materialize
 from loadloom.sources.datasets import read_dataset
 from loadloom.tables.catalog import publish_view
 from loadloom.tables.keyed import KeyedTable
@@ -27,6 +35,7 @@ SELLER_COLUMNS = ("last_name", "dept")
 VIEW_COLUMNS = ("sale_id", "employee_id", *SELLER_COLUMNS, "sale_amount")
 CHANGE_COLUMNS = (*VIEW_COLUMNS, "action", "is_update", "row_id")
 DRAIN_AFTER_COMMITS = (8, 16)
+_BOTH_SELLERS = ("employee_id", "final_seller")
 
 
 def join_sellers(all_sales: DataFrame, employees: DataFrame) -> DataFrame:
@@ -139,14 +148,10 @@ def vanished_sales_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("employee_id", final_seller.alias("final_seller"), cause.alias("cause"))
         .agg(F.count("*").alias("sales"), exact_sum(F.col("sale_amount"), scale=2).alias("amount"))
     )
-    hot, sellers = view.hot_partners(), ["employee_id", "final_seller"]
-    remaining = view.dimension.state().select(
-        F.col("employee_id").alias("final_seller"), F.lit(True).alias("stays")
-    )
-    was_in_view = salted_join(fates, view.dimension.base, "employee_id", sellers, hot)
+    hot = view.hot_partners()
+    gone = _with_stays(fates, view, hot).where(~F.col("stays"))
     return (
-        salted_join(was_in_view, remaining, "final_seller", sellers, hot, how="left")
-        .where(F.col("stays").isNull())
+        salted_join(gone, view.dimension.base, view.on, _BOTH_SELLERS, hot)
         .groupBy("dept", "cause")
         .agg(F.sum("sales").alias("sale_count"), F.sum("amount").alias("total_amount"))
     )
@@ -155,15 +160,17 @@ def vanished_sales_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_counts_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the size of the tables and the view after each commit against that commit's changes."""
     view = _edited_view(spark, data_dir)
-    periods = {
-        "employee_rows": view.dimension.periods(),
-        "sale_rows": view.facts.periods(),
-        "view_rows": view.periods(),
+    staff = view.dimension.periods()
+    # Weighing first leaves even the busiest seller a few hundred rows to join.
+    sold = materialize(weigh_periods(view.facts.periods(), view.on))
+    weighted = {
+        "employee_rows": weigh_periods(staff),
+        "sale_rows": sold,
+        "view_rows": join_periods(sold, staff, view.on, spread_by=[], hot={}),
     }
-    counted = {name: each.withColumn("weight", F.lit(1)) for name, each in periods.items()}
-    return totals_by_commit(_commits(spark, data_dir), counted).select(
+    return totals_by_commit(_commits(spark, data_dir), weighted).select(
         "commit_no",
-        *periods,
+        *weighted,
         F.col("view_rows_opened").alias("inserted_rows"),
         F.col("view_rows_closed").alias("deleted_rows"),
     )
@@ -175,10 +182,18 @@ def changes_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     Pending are the sales of the final view that do not have their final row yet, and the sales in
     the view that will have left it. Both are counts of periods, so one pass serves all commits.
     """
-    row = F.struct(*VIEW_COLUMNS)
-    final_row = F.max(F.when(F.col(TO).isNull(), row)).over(Window.partitionBy("sale_id"))
-    weight = F.when(final_row.isNull(), 1).when(is_true(final_row == row), -1).otherwise(0)
-    periods = _edited_view(spark, data_dir).periods().withColumn("weight", weight)
+    view = _edited_view(spark, data_dir)
+    sold = weigh_periods(
+        with_final_row(view.facts.periods(), sales.KEY),
+        view.on,
+        F.col("final_row.employee_id").alias("final_seller"),
+        F.col("is_final").alias("is_final_sale"),
+    )
+    hot = view.hot_partners()
+    staff = with_final_row(view.dimension.periods(), roles.KEY)
+    sign = F.when(~F.col("stays"), 1).when(F.col("is_final_sale") & F.col("is_final"), -1)
+    periods = join_periods(_with_stays(sold, view, hot), staff, view.on, _BOTH_SELLERS, hot)
+    periods = periods.withColumn("weight", sign.otherwise(0) * F.col("weight"))
     totals = totals_by_commit(_commits(spark, data_dir), {"unsettled": periods})
     # After the last commit every row is final, so the total there is minus the final view's size.
     pending = F.col("unsettled") - F.first("unsettled").over(Window.orderBy(F.desc("commit_no")))
@@ -187,6 +202,15 @@ def changes_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_stays(groups: DataFrame, view: JoinView, hot: Mapping[Hashable, int]) -> DataFrame:
+    """Mark the groups of sales whose ``final_seller`` exists after all edits."""
+    remaining = view.dimension.state().select(
+        F.col(view.on).alias("final_seller"), F.lit(True).alias("stays")
+    )
+    marked = salted_join(groups, remaining, "final_seller", _BOTH_SELLERS, hot, how="left")
+    return marked.fillna({"stays": False})
+
+
 def _edited_view(spark: SparkSession, data_dir: str) -> JoinView:
     sellers = roles.employee_log(spark, data_dir, SELLER_COLUMNS)
     return JoinView(sales.sale_log(spark, data_dir), sellers)

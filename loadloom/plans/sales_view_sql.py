@@ -1,4 +1,4 @@
-"""What the reports on the sales view return, in DuckDB SQL that builds and compares whole states."""
+"""What the reports on the sales view return, in DuckDB SQL that compares whole states."""
 
 from loadloom.plans import common_sql as sql
 from loadloom.plans.sales_sql import FINAL_SALES

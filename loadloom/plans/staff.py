@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.functions.variants import pack_object
+from loadloom.literals import literal_rows
 from loadloom.operators.conform import cast_or_fail, check_rows, match_by_name
 from loadloom.operators.joins import null_safe_join
 from loadloom.operators.ordered_lists import collect_in_order
 from loadloom.operators.projection import union_all, with_computed
 from loadloom.sources import parquet
 from loadloom.sources.datasets import dataset_path, read_dataset
-from loadloom.sources.generate import literal_rows
 from loadloom.tables.warehouse import Warehouse
 
 DELIVERIES = ("employees", "new_hires")

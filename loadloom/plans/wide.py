@@ -42,7 +42,7 @@ def wide_sum_by_all_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rename two of the hundred columns in place, keeping the old names in front for old readers."""
+    """Rename two columns in place, keeping their old names in front for existing readers."""
     facts = _facts(spark, data_dir)
     return facts.select("c1", "c2", *star(facts, rename={"c1": "rename_c1", "c2": "rename_c2"}))
 

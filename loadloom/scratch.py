@@ -2,12 +2,31 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class _ScratchFolder(Location):
+    """A folder whose name is made up here, and hence the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = scratch_path(spark, "rows")
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+_made_in_block: ContextVar[list[_ScratchFolder]] = ContextVar("scratch_folders")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
@@ -35,6 +54,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so that it broadcasts the result only if it is small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _ScratchFolder(spark)
+    _made_in_block.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_released() -> Iterator[None]:
+    """Remove what ``materialize`` writes inside this block when it ends.
+
+    Without it such data stays, since a DataFrame that was handed out may still read it.
+    """
+    folders: list[_ScratchFolder] = []
+    token = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from loadloom.filesystem import Location
 from loadloom.functions.parsing import matches_wholly
@@ -110,7 +111,7 @@ class Folder(Stage):
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of whole files as they land. Wrap each micro-batch in ``ScannedFiles``."""
-        reader = self.spark.readStream.schema("value STRING")
+        reader = file_stream_reader(self.spark, "value STRING")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._with_lineage(
@@ -144,6 +145,11 @@ class Folder(Stage):
         return F.when(name.contains("%"), decoded).otherwise(name)
 
 
+def file_stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes files of any age; by default Spark ignores those a week behind."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def _percent_decode(text: Column) -> Column:
     """``url_decode`` alone would also turn '+' into a space."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -1,12 +1,6 @@
-"""Rows that come from a rule or from the program itself."""
+"""Rows that come from a rule."""
 
-from collections.abc import Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 
 def number_sequence(spark: SparkSession, count: int, name: str) -> DataFrame:
@@ -22,12 +16,3 @@ def random_integers(spark: SparkSession, row_count: int, width: int, seed: int)
     return spark.range(row_count).selectExpr(
         *(f"CAST(xxhash64({seed:d}L, {n}, id) AS BIGINT) AS c{n}" for n in range(1, width + 1))
     )
-
-
-def literal_rows(
-    spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str
-) -> DataFrame:
-    """A few rows given as values. Through Arrow they join the plan without a Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -40,9 +40,8 @@ class CsvLayout:
         if self.exact_width:
             error = error.when(F.col("field_count") != len(self.fields), "field_count")
         error = error.otherwise(F.concat("violation.problem", F.lit("_"), "violation.column_name"))
-        return cast_rows(fields, self.fields).select(
-            "file_name", "file_row_number", *map(named, self.fields.names), "line", error.alias("error")
-        )
+        columns = ["file_name", "file_row_number", *map(named, self.fields.names), "line"]
+        return cast_rows(fields, self.fields).select(*columns, error.alias("error"))
 
 
 def sound_lines(checked: DataFrame) -> DataFrame:
@@ -61,7 +60,9 @@ def file_report(checked: DataFrame, file_names: DataFrame) -> DataFrame:
     error_row = F.when(F.col("error").isNotNull(), F.col("file_row_number"))
     # Counting by kind of error first leaves a few rows per file for the costlier min_by.
     by_error = checked.groupBy("file_name", "error").agg(
-        F.count("*").alias("lines"), F.count("error").alias("errors"), F.min(error_row).alias("first")
+        F.count("*").alias("lines"),
+        F.count("error").alias("errors"),
+        F.min(error_row).alias("first"),
     )
     files = (
         by_error.unionByName(file_names, allowMissingColumns=True)

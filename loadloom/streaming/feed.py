@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.filesystem import Location
+from loadloom.sources.folder import file_stream_reader
 from loadloom.streaming.runner import BatchHandler
 from loadloom.tables.table import Table
 
@@ -31,7 +32,7 @@ def publish(rows: DataFrame, feed_path: str) -> None:
 def read_feed(spark: SparkSession, feed_path: str, schema: str) -> DataFrame:
     """The deliveries as a stream. A batch takes all that are new, so it never splits one."""
     Location(spark, feed_path).create()
-    return spark.readStream.schema(schema).parquet(feed_path, recursiveFileLookup=True)
+    return file_stream_reader(spark, schema).parquet(feed_path, recursiveFileLookup=True)
 
 
 def combine_edits(sale_edits: DataFrame, employee_edits: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadloom.literals import literal_rows
 from loadloom.operators.keywords import KeywordMatcher
-from loadloom.sources.loading import file_report, loaded_rows
 from loadloom.plans import batches, dumps
 from loadloom.sources.csv import count_data_lines, data_lines
 from loadloom.sources.folder import Folder, ScannedFiles
-from loadloom.sources.generate import literal_rows
+from loadloom.sources.loading import file_report, loaded_rows
 from loadloom.streaming.runner import start_stream
 from loadloom.tables.keyed import KeyedTable
 from loadloom.tables.warehouse import Warehouse

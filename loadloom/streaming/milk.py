@@ -17,7 +17,8 @@ ENRICHED = "streamed_milkings"
 TOTALS = "farm_step_totals"
 
 _TOTALS_COLUMNS = """
-    farm_code STRING, step STRING, row_count BIGINT, total_minutes BIGINT, total_energy DECIMAL(38,2)
+    farm_code STRING, step STRING,
+    row_count BIGINT, total_minutes BIGINT, total_energy DECIMAL(38,2)
 """
 
 

@@ -38,8 +38,10 @@ class SalesMirror:
     def revisions(self, edits: DataFrame) -> DataFrame:
         """The structs ``old``, null for an unknown sale, and ``new`` wherever an edit is newer."""
         stored = self.table.read()
-        marks = {"last_edit": F.struct("commit_no", "edit_id"), "is_deleted": F.col("op") == "delete"}
-        offered = RowLog.of(stored, edits.withColumns(marks), sales.KEY).outcome().drop(DELETED)
+        marked = edits.withColumns(
+            {"last_edit": F.struct("commit_no", "edit_id"), "is_deleted": F.col("op") == "delete"}
+        )
+        offered = RowLog.of(stored, marked, sales.KEY).outcome().drop(DELETED)
         known = stored.join(offered, sales.KEY, "left_semi")
         return (
             offered.select(*sales.KEY, F.struct("*").alias("new"))

@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loadloom.scratch import scratch_released
 from loadloom.tables.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -33,6 +34,11 @@ def start_stream(
     The stream looks for input at the interval ``every``. Without one it works off what has arrived
     and then ends, which suits a scheduled job.
     """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_released():
+            handle(batch, f"{name}-{batch_id}")
+
     trigger = (
         {"availableNow": True}
         if every is None
@@ -40,7 +46,7 @@ def start_stream(
     )
     return (
         rows.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}-{batch_id}"))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**trigger)
         .start()

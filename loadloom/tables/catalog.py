@@ -46,7 +46,8 @@ class Database:
 
     def create_table(self, name: str, columns: str) -> None:
         """Declare an empty table, unless it exists. ``columns`` is DDL and may give defaults."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING parquet")
+        table = self.qualified(name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows by column name, cast to the table's types, with defaults for the rest."""

@@ -17,6 +17,12 @@ from loadloom.tables.table import APPEND, Table
 COMPACT_AFTER_WRITES = 100
 
 
+def stored_key(storage: Table) -> list[str] | None:
+    """The key that a keyed table notes in its Parquet schema; none for any other table."""
+    schema = storage.read(version=1).schema
+    return schema[DELETED].metadata.get("key") if DELETED in schema.names else None
+
+
 class KeyedTable:
     """Rows that are unique by ``key``, which is never null. Each change returns its version.
 
@@ -96,7 +102,7 @@ class KeyedTable:
 
     def _store_snapshot(self, rows: DataFrame) -> None:
         bookkeeping = {DELETED: F.lit(False), COMMIT: F.lit(self.version() + 1)}
-        self.storage.replace(rows.withColumns(bookkeeping))
+        self.storage.replace(rows.withColumns(bookkeeping).withMetadata(DELETED, {"key": self.key}))
 
     def _log(self, start: int | None, end: int | None) -> RowLog:
         """The snapshot that version ``start`` rests on, and all later writes up to ``end``."""

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadloom.filesystem import Location
+from loadloom.literals import literal_rows
 from loadloom.operators.mutations import delete_where, update_where
-from loadloom.sources.generate import literal_rows
 
 REPLACE, APPEND = "replace", "append"
 _LABEL = r"[\w-]*"

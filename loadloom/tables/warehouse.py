@@ -4,11 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.filesystem import Location
+from loadloom.functions.columns import quoted
 from loadloom.scratch import scratch_path
-from loadloom.tables.keyed import KeyedTable
+from loadloom.tables.keyed import KeyedTable, stored_key
 from loadloom.tables.table import Table
 
 
@@ -36,6 +38,18 @@ class Warehouse:
         """A table for changes, whose ``deleted_at`` defaults to the time of archiving."""
         return self.table(name, defaults={"deleted_at": F.localtimestamp()})
 
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The rows of any table, keyed or not, as they are or were at an earlier version."""
+        table = self.table(name)
+        key = stored_key(table)
+        return (KeyedTable(table, key) if key else table).read(version)
+
+    def publish_tables(self) -> None:
+        """Let this session's SQL read every table by its name, as the table stands now."""
+        for name in Location(self.spark, self.path).names_in("."):
+            if self.table(name).version():
+                self.read(name).createOrReplaceTempView(quoted(name))
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream records its progress. It belongs with the tables that it has written."""
         return f"{self.path}/_checkpoints/{stream_name}"

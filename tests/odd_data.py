@@ -1,4 +1,4 @@
-"""Small datasets full of edge cases. Every name, address and broken text is made up for the tests."""
+"""Small datasets full of edge cases. All names and broken texts are made up for the tests."""
 
 import json
 import random
@@ -91,21 +91,23 @@ KEYWORDS = [
     *("Ash", "unused", "100%", "\U0001f600_x", "[x]", "(_", "a%a%a%a%a%zz"),
 ]
 
+CONSORT = "Consort/Queen Consort"
 MONARCHS = [
     {
         "Name": "Ada I",
         "Nickname": ["the A", None, "the C", "the D"],
-        "Consort/Queen Consort": "Bo",
+        CONSORT: "Bo",
         "Birth": "1582-10-10",
         "Start of Reign": "0001-01-01",
         "End of Reign": "9999-12-31",
         "Age at Time of Death": " 61 YEARS ",
     },
-    {"Name": "Ada I", "Nickname": "lone", "Consort/Queen Consort": [3, "Cy"], "Birth": "1582-10-10"},
-    {"name": "lower", "Name": 5, "Nickname": [], "Consort/Queen Consort": [], "Birth": "1500-02-30"},
+    {"Name": "Ada I", "Nickname": "lone", CONSORT: [3, "Cy"], "Birth": "1582-10-10"},
+    {"name": "lower", "Name": 5, "Nickname": [], CONSORT: [], "Birth": "1500-02-30"},
     {"Name": "", "Nickname": [["deep"]], "Birth": "1500-1-1", "Age at Time of Death": 61},
     {"Name": "Zoë", "Duration": True, "Death": "0000-01-01", "Age at Time of Death": "6years1"},
-    {"Name": "Al", "Nickname": {"0": "object"}, "Height": 1.5, "": None, "Start of Reign": "1700-01-01"},
+    {"Name": "Al", "Nickname": {"0": "object"}, "Start of Reign": "1700-01-01"},
+    {"Height": 1.5, "": None},
     {"Nickname": '["text that looks like an array"]', "Age at Time of Death": "1234567890 years"},
     {},
     None,
@@ -220,12 +222,11 @@ def edited_tables(chance: random.Random) -> dict[str, list[dict]]:
         for _ in range(200)
     ]
     sale_edits.append({**edit(["noop"], **sale(1)), "commit_no": 31})
+    watched = ("dept", "last_name", "job_title")
+    staff = [{"employee_id": n, **{c: chance.choice(texts) for c in watched}} for n in range(12)]
+    loner = {"employee_id": LARGEST, "dept": "alone", "city": 'q"\\\n\U0001f600', "street_num": 7}
     return {
-        "employees": [
-            {"employee_id": n, **{c: chance.choice(texts) for c in ("dept", "last_name", "job_title")}}
-            for n in range(12)
-        ]
-        + [{"employee_id": LARGEST, "dept": "no titles", "city": 'q"\\\n\U0001f600', "street_num": 7}],
+        "employees": [*staff, loner],
         "staff_sales": [sale(n) for n in range(70)],
         "employee_edits": employee_edits + employee_edits[:20],
         "sale_edits": sale_edits + sale_edits[:20],
@@ -236,7 +237,8 @@ def write(folder: Path, empty: bool = False) -> str:
     """Write the datasets, or only their schemas, and return the folder's path."""
     for name, rows in datasets().items():
         schema = pq.read_schema(f"{given_data('sf0.001')}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist([] if empty else rows, schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist([] if empty else rows, schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -247,7 +249,7 @@ def _stage_lines(chance: random.Random) -> list[dict]:
             "file_name": name,
             "line_pos": (index - 2) * 700_000,
             "line": line,
-            "landed_at": chance.choice([datetime(2024, 3, 31, 23, 59, 59)] * 4 + [datetime(2024, 4, 1)]),
+            "landed_at": datetime(2024, 4, 1) - timedelta(seconds=chance.randrange(5)),
         }
         for folder, files in FILES.items()
         for name, lines in files.items()
@@ -257,9 +259,10 @@ def _stage_lines(chance: random.Random) -> list[dict]:
 
 
 def _milkings(chance: random.Random) -> list[dict]:
+    file_names = ["milk_data.csv"] * 8 + ["milk_data.csv.bak", "Milk_data.csv"]
     rows = [
         {
-            "file_name": chance.choice(["milk_data.csv"] * 8 + ["milk_data.csv.bak", "Milk_data.csv"]),
+            "file_name": chance.choice(file_names),
             "milking_datetime": chance.choice(TIMES),
             "fat_percentage": fat,
             "farm_code": chance.choice(["F", "F", "f", "", None]),

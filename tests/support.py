@@ -5,10 +5,18 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.tables.table import Table
+
+# Without these, tiny inputs are broadcast or merged into one task, which hides mistakes.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -42,7 +50,7 @@ def assert_matches_sql(
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        assert columns == [(n, _SPARK_TYPE_NAMES.get(t, t)) for n, t in zip(expected.columns, types)]
+        assert columns == list(zip(expected.columns, map(_SPARK_TYPE_NAMES.get, types, types)))
         wanted = bag(expected.fetchall())
     found = bag([row[name] for name, _ in columns] for row in rows)
     missing, extra = list((wanted - found).items()), list((found - wanted).items())
@@ -64,6 +72,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def failing_write(table_name: str, times: int = 1, after_writing: bool = False) -> Iterator[None]:
+    """Let the next writes to a table fail, just before they start or just after they finish."""
+    write, failures = Table._write, iter(range(1, times + 1))
+
+    def unreliable(table: Table, *arguments):
+        if Path(table.path).name != table_name or not next(failures, 0):
+            return write(table, *arguments)
+        if after_writing:
+            write(table, *arguments)
+        raise OSError("made-up failure")
+
+    with patch.object(Table, "_write", unreliable):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -109,8 +109,3 @@ def test_report(spark, data_dir, report):
 def test_archive_view_changes(spark, data_dir):
     archive = sales_view.archive_view_changes(spark, data_dir)
     assert_matches_sql(archive, sales_view_sql.DRAINED_CHANGES, data_dir, clock_column="deleted_at")
-
-
-def test_insert_with_defaults(spark, data_dir):
-    table = sales.insert_with_defaults(spark, data_dir)
-    assert_matches_sql(table, sales_sql.IMPORTED_SALES, data_dir, clock_column="added_at")
