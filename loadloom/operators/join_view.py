@@ -1,6 +1,5 @@
 """A view that joins a fact table to a dimension while both are being edited."""
 
-from collections.abc import Hashable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.edits import EditLog, RowLog
-from loadloom.operators.joins import hot_keys, salted_join
+from loadloom.operators.joins import HotKeys, hot_keys, salted_join
 from loadloom.operators.periods import join_periods, period_changes
 
 MAX_BROADCAST_EDITS = 1_000_000
@@ -39,7 +38,7 @@ class JoinView:
         """The view with all commits later than ``after`` taken as one."""
         return JoinView(self.facts.netted(after), self.dimension.netted(after))
 
-    def hot_partners(self) -> dict[Hashable, int]:
+    def hot_partners(self) -> HotKeys:
         """The dimension keys that have very many facts at any time, from a scan of one column."""
         partners = self.facts.base.select(self.on).union(self.facts.edits.select(self.on))
         return hot_keys(partners, self.on)

@@ -3,28 +3,30 @@
 from collections.abc import Hashable, Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadloom.functions.columns import named
 from loadloom.literals import literal_rows
 
-ROWS_PER_SLICE = 20_000
-MAX_SLICES = 10_000
+# How many slices the rows of each hot key are cut into.
+HotKeys = Mapping[Hashable, int]
+
+MIN_ROWS_PER_SLICE = 20_000
 # A key that misses this list holds less than a ten-thousandth of the rows and joins unsliced.
 MAX_HOT_KEYS = 10_000
+# Slices grow with the data, so that all hot keys together never get more extra slices than this.
+SLICE_BUDGET = 50_000
 
 
-def hot_keys(
-    rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
-) -> dict[Hashable, int]:
-    """The keys that have too many rows for one task, each with the number of slices it needs."""
-    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
-    hottest = counts.where(F.col("_rows") > rows_per_slice).orderBy(F.desc("_rows"))
-    return {
-        value: min(ceil(count / rows_per_slice), MAX_SLICES)
-        for value, count in hottest.take(MAX_HOT_KEYS)
-    }
+def hot_keys(rows: DataFrame, key: str, weight: Column | int = 1) -> HotKeys:
+    """The keys that have too many rows for one task. A row may stand for ``weight`` of them."""
+    counts = rows.groupBy(key).agg(F.sum(F.lit(weight)).alias("_rows"))
+    large = counts.where(F.col("_rows") > MIN_ROWS_PER_SLICE)
+    hottest = large.orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
+    slice_size = max(MIN_ROWS_PER_SLICE, sum(count for _, count in hottest) / SLICE_BUDGET)
+    return {value: ceil(count / slice_size) for value, count in hottest if count > slice_size}
 
 
 def salted_join(
@@ -32,37 +34,31 @@ def salted_join(
     dimension: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    hot: Mapping[Hashable, int] | None = None,
+    hot: HotKeys,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join that spreads the facts of each hot key over many tasks.
+    """A join that spreads the facts of each hot key over many tasks.
 
     Adaptive execution cannot split a hot key when the other side arrives already partitioned by
     it, as after an aggregate or a window. Here the facts of a hot key are sliced by a hash of
     ``spread_by``, and only that key's dimension rows are repeated, once per slice.
 
-    ``hot`` comes from ``hot_keys`` and decides only the balance, never the result, so it may be
-    counted on something cheaper to read than ``facts``.
+    ``hot`` decides only the balance, never the result, so it may be counted on something that is
+    cheaper to read than ``facts``.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot = hot_keys(facts, key) if hot is None else hot
-    columns = [*facts.columns, *(name for name in dimension.columns if name != key)]
-    if not hot and how == "inner":
-        return facts.join(dimension, key).select(*columns)
-
-    schema = StructType().add(key, facts.schema[key].dataType).add("_slices", "long")
-    slices_by_key = F.broadcast(literal_rows(facts.sparkSession, hot.items(), schema))
-    slices = F.coalesce("_slices", F.lit(1))
-    # A left join keeps the facts without a key. They match nothing, so they can go anywhere.
-    fact_slices = F.when(F.col(key).isNull(), MAX_SLICES).otherwise(slices)
-    sliced = facts.join(slices_by_key, key, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*spread_by), fact_slices).alias("_slice")
-    )
-    repeated = dimension.join(slices_by_key, key, "left").select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
-    return sliced.join(repeated, [key, "_slice"], how).select(*columns)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the repeated dimension rows")
+    sliced, on = facts, [key]
+    if hot:
+        schema = StructType().add("_hot_key", facts.schema[key].dataType).add("_slices", "long")
+        slices = F.broadcast(literal_rows(facts.sparkSession, hot.items(), schema))
+        count = F.coalesce("_slices", F.lit(1))
+        sliced = _with_slice(facts, key, slices, F.pmod(F.xxhash64(*spread_by), count))
+        dimension = _with_slice(dimension, key, slices, F.explode(F.sequence(F.lit(0), count - 1)))
+        on = [key, "_slice"]
+    joined = sliced.join(dimension, on, how)
+    added = [name for name in joined.columns if name not in (*facts.columns, *on)]
+    return joined.select(*map(named, [*facts.columns, *added]))
 
 
 def null_safe_join(
@@ -72,3 +68,8 @@ def null_safe_join(
     key = F.struct(*keys)
     keyed_right = right.withColumn("_key", key).drop(*keys)
     return left.withColumn("_key", key).join(keyed_right, "_key", how).drop("_key")
+
+
+def _with_slice(rows: DataFrame, key: str, slices: DataFrame, choice: Column) -> DataFrame:
+    counted = rows.join(slices, named(key).eqNullSafe(F.col("_hot_key")), "left")
+    return counted.withColumn("_slice", choice).drop(*slices.columns)

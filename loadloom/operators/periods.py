@@ -7,7 +7,7 @@ it. The changes of a table, and of a join of tables, are then read off single pe
 are ever built and compared.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.columns import is_true, named
 from loadloom.functions.variants import pack_object
-from loadloom.operators.joins import salted_join
+from loadloom.operators.joins import HotKeys, salted_join
 
 INSERT, DELETE = "INSERT", "DELETE"
 COMMIT, DELETED = "_commit", "_deleted"
@@ -65,11 +65,7 @@ def periods_after(periods: DataFrame, commit: int) -> DataFrame:
 
 
 def join_periods(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str,
-    spread_by: Sequence[str],
-    hot: Mapping[Hashable, int],
+    facts: DataFrame, dimension: DataFrame, on: str, spread_by: Sequence[str], hot: HotKeys
 ) -> DataFrame:
     """The periods of an inner join: the overlaps of the periods of its two sides.
 

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from loadloom.operators.numbering import number_rows
 from loadloom.scratch import materialize
-from loadloom.sources.csv import CsvFormat, data_lines, split_lines
+from loadloom.sources.csv import LINEAGE, CsvFormat, data_lines, split_lines
 from loadloom.sources.datasets import captured_folder
 from loadloom.sources.loading import CsvLayout, file_report, load_report, loaded_rows
 from loadloom.sources.multiline import data_records
@@ -37,7 +37,7 @@ def preview_sorted(stage: Stage, glob: str = CHOSEN_FILES) -> DataFrame:
     """The uncast fields of every well-quoted line, numbered in the order of the id as text."""
     lines = split_lines(data_lines(stage.matching_glob(glob), FORMAT), FORMAT, FIELDS.names)
     readable = lines.where(F.col("field_count").isNotNull()).drop("line", "field_count")
-    order = [F.col("id").asc_nulls_last(), "file_name", "file_row_number"]
+    order = [F.col("id").asc_nulls_last(), *LINEAGE]
     return number_rows(readable, order, "position").select("position", *FIELDS.names)
 
 
@@ -86,7 +86,7 @@ def load_uploads(stage: Stage, warehouse: Warehouse, label: str = "") -> DataFra
     report.replace(load_report(file_report(checked, stage.file_names()), upload.alias("upload")))
     rows = loaded_rows(checked.withColumn("upload", upload), report.read(), unit="upload")
     warehouse.table("upload_rows").append(rows, label)
-    return report.read()
+    return report.read().drop("rows_parsed")
 
 
 def upload_of(file_name: Column) -> Column:
@@ -112,6 +112,6 @@ def batch_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_first_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten loadable rows with the lowest ids, as the check after a load."""
     chosen = captured_folder(spark, data_dir, FOLDER).matching_glob(CHOSEN_FILES)
-    order = ["id", "file_name", "file_row_number"]
+    order = ["id", *LINEAGE]
     ten = _rows_of_sound_files(chosen).orderBy(*order).limit(10)
     return ten.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *PERSON)

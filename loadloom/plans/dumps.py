@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadloom.functions.parsing import matches_wholly, parse_decimal
+from loadloom.operators.joins import hot_keys, salted_join
 from loadloom.operators.projection import with_computed
 from loadloom.scratch import materialize
-from loadloom.sources.csv import CsvFormat, data_lines, scan_csv
+from loadloom.sources.csv import LINEAGE, CsvFormat, data_lines, scan_csv
 from loadloom.sources.datasets import captured_folder
 from loadloom.sources.folder import Folder
 from loadloom.sources.loading import CsvLayout, faulty_lines, sound_lines
@@ -22,6 +23,7 @@ EXPORT_FORMAT = CsvFormat(separator=";", skip_lines=2)
 # The header that senders agreed on, and the names of the files that hold typed data.
 EXPECTED_HEADER = "id,first_name,last_name,catch_phrase,timestamp"
 DATA_FILES = r".*?week3_data.*?.csv"
+TYPICAL_LINE_BYTES = 60
 
 FIELDS = T.StructType(
     [
@@ -81,7 +83,8 @@ def _load_entered_files(folder: Folder, ledger: Table, entry: Write, history: Ta
     # The age of the oldest new file prunes the listing, so old files are not read again.
     (oldest,) = files.agg(F.min(F.unix_micros("last_modified"))).first()
     recent = raw_rows(folder.modified_since(oldest or 0))
-    history.append(recent.join(files, "file_name", "left_semi"), entry.label)
+    hot = hot_keys(files, "file_name", weight=F.col("size_bytes") / TYPICAL_LINE_BYTES)
+    history.append(salted_join(recent, files, "file_name", LINEAGE, hot, "left_semi"), entry.label)
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
@@ -123,11 +126,12 @@ def repeated_ids(stage: Stage) -> DataFrame:
     ids = {"id": parse_decimal(FORMAT.first_value(F.col("line")))}
     # Most ids come once. A cheap count finds the others, and only their lines are compared.
     counts = with_computed(stage.lines(), ids).groupBy("id").count()
-    suspects = materialize(counts.where(F.col("count") > 1).select("id"))
-    first = F.min(F.struct("file_name", "file_row_number"))
+    suspects = materialize(counts.dropna().where(F.col("count") > 1))
+    hot = hot_keys(suspects, "id", weight=F.col("count"))
+    lines = with_computed(data_lines(stage, FORMAT), ids)
+    first = F.min(F.struct(*LINEAGE))
     return (
-        with_computed(data_lines(stage, FORMAT), ids)
-        .join(suspects, "id", "left_semi")
+        salted_join(lines, suspects, "id", LINEAGE, hot, "left_semi")
         .groupBy("id")
         .agg(
             F.count("*").alias("line_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.numbering import number_rows
 from loadloom.operators.ordered_lists import in_order, join_in_order
-from loadloom.sources.csv import CsvFormat, data_lines
+from loadloom.sources.csv import LINEAGE, CsvFormat, data_lines
 from loadloom.sources.datasets import captured_folder
 from loadloom.sources.stage import Stage, is_blank
 from loadloom.tables.catalog import session_table
@@ -18,7 +18,6 @@ FOLDER = "fragments"
 # The texts that senders write in place of a missing value.
 JUNK_MARKERS = ("NULL", "totally_empty")
 FORMAT = CsvFormat(skip_lines=1, null_markers=JUNK_MARKERS)
-FILE_ORDER = ("file_name", "file_row_number")
 FRAGMENTS_PER_PART = 1_000
 
 
@@ -53,7 +52,7 @@ def whole_text(stage: Stage) -> DataFrame:
 
     One value holds at most 2 GB; ``text_in_parts`` has no such limit.
     """
-    text = join_in_order(_fragments(stage).dropna(), "fragment", " ", FILE_ORDER)
+    text = join_in_order(_fragments(stage).dropna(), "fragment", " ", LINEAGE)
     return session_table(text.toDF("col1", "fragment_count"), "whole_text")
 
 
@@ -70,7 +69,7 @@ def text_per_file(stage: Stage) -> DataFrame:
 
 def text_in_parts(stage: Stage, fragments_per_part: int = FRAGMENTS_PER_PART) -> DataFrame:
     """The whole text at any size, as numbered parts that give it back when joined by spaces."""
-    numbered = number_rows(_fragments(stage).dropna(), FILE_ORDER, "position")
+    numbered = number_rows(_fragments(stage).dropna(), LINEAGE, "position")
     part_no = F.expr(f"(position - 1) DIV {fragments_per_part:d} + 1")
     return numbered.groupBy(part_no.alias("part_no")).agg(
         F.array_join(in_order(F.col("fragment"), ["position"]), " ").alias("part_text"),
@@ -107,7 +106,7 @@ def line_balance(stage: Stage) -> DataFrame:
 def _fragments(stage: Stage) -> DataFrame:
     """Every data line's lineage and ``fragment``, which is null for junk."""
     return data_lines(stage, FORMAT).select(
-        *FILE_ORDER, FORMAT.first_value(F.col("line")).alias("fragment")
+        *LINEAGE, FORMAT.first_value(F.col("line")).alias("fragment")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.keywords import KeywordMatcher
 from loadloom.plans import dumps
-from loadloom.sources.csv import count_data_lines, data_lines, scan_csv
+from loadloom.sources.csv import LINEAGE, count_data_lines, data_lines, scan_csv
 from loadloom.sources.datasets import captured_folder, read_dataset
 from loadloom.sources.stage import Stage
 from loadloom.tables.catalog import publish_view
@@ -56,7 +56,7 @@ def keyword_line_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dump lines whose own text matches a keyword, and tell which hits are literal."""
     stage, keywords = _inputs(spark, data_dir)
     lines = data_lines(stage, dumps.FORMAT)
-    return KeywordMatcher(keywords).matching(lines, "line", key=["file_name", "file_row_number"])
+    return KeywordMatcher(keywords).matching(lines, "line", key=LINEAGE)
 
 
 def keyword_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from loadloom.functions.columns import exact_sum
 from loadloom.operators.edits import RowLog
 from loadloom.operators.numbering import number_rows
 from loadloom.operators.profile import summarize_each
-from loadloom.scratch import materialize
 from loadloom.sources.datasets import read_dataset
 from loadloom.tables.catalog import Database, session_table
 from loadloom.tables.keyed import KeyedTable
@@ -101,7 +100,7 @@ def stored_copies_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     database.create_view("view", f"SELECT * FROM {database.qualified('sales')}")
 
     log = RowLog.of(database.read("sales"), read_dataset(spark, data_dir, "sale_edits"), KEY)
-    database.store("sales", materialize(log.state()), replace=True)
+    database.store("sales", log.state(), replace=True)
     store_copies()
 
     objects = {name: database.read(name) for name in ("kept", "replaced", "view")}

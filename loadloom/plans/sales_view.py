@@ -4,7 +4,6 @@ A sale leaves the view when it is deleted, but also when its seller is, and one
 alters all of that employee's rows. These jobs find, archive and reconcile such changes.
 """
 
-from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.columns import exact_sum
 from loadloom.operators.edits import RowLog
 from loadloom.operators.join_view import JoinView
-from loadloom.operators.joins import salted_join
+from loadloom.operators.joins import HotKeys, hot_keys, salted_join
 from loadloom.operators.periods import (
     DELETED,
     join_periods,
@@ -36,12 +35,14 @@ VIEW_COLUMNS = ("sale_id", "employee_id", *SELLER_COLUMNS, "sale_amount")
 CHANGE_COLUMNS = (*VIEW_COLUMNS, "action", "is_update", "row_id")
 DRAIN_AFTER_COMMITS = (8, 16)
 _BOTH_SELLERS = ("employee_id", "final_seller")
+_DELETED_SALE_SLICES = 10_000
 
 
 def join_sellers(all_sales: DataFrame, employees: DataFrame) -> DataFrame:
     """The view over any state of the two tables. A sale without an existing seller is not in it."""
     sellers = employees.select(*roles.KEY, *SELLER_COLUMNS)
-    return salted_join(all_sales, sellers, "employee_id", sales.KEY).select(*VIEW_COLUMNS)
+    hot = hot_keys(all_sales, "employee_id")
+    return salted_join(all_sales, sellers, "employee_id", sales.KEY, hot).select(*VIEW_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -202,11 +203,13 @@ def changes_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_stays(groups: DataFrame, view: JoinView, hot: Mapping[Hashable, int]) -> DataFrame:
+def _with_stays(groups: DataFrame, view: JoinView, hot: HotKeys) -> DataFrame:
     """Mark the groups of sales whose ``final_seller`` exists after all edits."""
     remaining = view.dimension.state().select(
         F.col(view.on).alias("final_seller"), F.lit(True).alias("stays")
     )
+    # Deleted sales have no final seller, which makes null a hot key as well.
+    hot = {**hot, None: _DELETED_SALE_SLICES}
     marked = salted_join(groups, remaining, "final_seller", _BOTH_SELLERS, hot, how="left")
     return marked.fillna({"stays": False})
 

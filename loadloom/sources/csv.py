@@ -16,6 +16,9 @@ from loadloom.functions.parsing import matches_wholly
 from loadloom.operators.projection import with_computed
 from loadloom.sources.stage import Stage, is_blank
 
+# The columns that say where a row came from, which also give the order of the rows.
+LINEAGE = ("file_name", "file_row_number")
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -113,7 +116,7 @@ def scan_csv(stage: Stage, csv: CsvFormat, fields: Sequence[str] | int) -> DataF
     """
     names = [f"f{n}" for n in range(1, fields + 1)] if isinstance(fields, int) else fields
     rows = split_lines(data_lines(stage, csv), csv, names)
-    return rows.select("file_name", "file_row_number", *names)
+    return rows.select(*LINEAGE, *names)
 
 
 def count_data_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:

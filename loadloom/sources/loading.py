@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from loadloom.functions.columns import named
 from loadloom.operators.conform import cast_rows
-from loadloom.sources.csv import CsvFormat, split_lines
+from loadloom.operators.joins import hot_keys, salted_join
+from loadloom.sources.csv import LINEAGE, CsvFormat, split_lines
 
 LOADED, SKIPPED, ABORTED = "LOADED", "SKIPPED", "ABORTED"
 
@@ -40,7 +41,7 @@ class CsvLayout:
         if self.exact_width:
             error = error.when(F.col("field_count") != len(self.fields), "field_count")
         error = error.otherwise(F.concat("violation.problem", F.lit("_"), "violation.column_name"))
-        columns = ["file_name", "file_row_number", *map(named, self.fields.names), "line"]
+        columns = [*LINEAGE, *map(named, self.fields.names), "line"]
         return cast_rows(fields, self.fields).select(*columns, error.alias("error"))
 
 
@@ -52,7 +53,7 @@ def sound_lines(checked: DataFrame) -> DataFrame:
 def faulty_lines(checked: DataFrame) -> DataFrame:
     """The lineage, whole text and error of the other lines."""
     faulty = checked.where(F.col("error").isNotNull())
-    return faulty.select("file_name", "file_row_number", "line", "error")
+    return faulty.select(*LINEAGE, "line", "error")
 
 
 def file_report(checked: DataFrame, file_names: DataFrame) -> DataFrame:
@@ -86,16 +87,14 @@ def load_report(files: DataFrame, load: Column) -> DataFrame:
     return files.groupBy(load).agg(
         F.when(is_sound, LOADED).otherwise(ABORTED).alias("status"),
         F.count("*").alias("file_count"),
+        F.sum("rows_parsed").alias("rows_parsed"),
         F.sum("errors_seen").alias("bad_lines"),
         F.when(is_sound, F.sum("rows_parsed")).otherwise(0).alias("rows_loaded"),
     )
 
 
 def loaded_rows(checked: DataFrame, report: DataFrame, unit: str = "file_name") -> DataFrame:
-    """The typed rows of the files, or other units, that a report lists as loaded.
-
-    Give it a stored report. The planner then knows its size and broadcasts it if it is small, and
-    otherwise adaptive execution can split the rows of a huge file.
-    """
+    """The typed rows of the files, or other units, that a stored report lists as loaded."""
     refused = report.where(F.col("status") != LOADED).select(unit)
-    return checked.drop("line", "error").join(refused, unit, "left_anti")
+    hot = hot_keys(report, unit, weight=F.col("rows_parsed"))
+    return salted_join(checked.drop("line", "error"), refused, unit, LINEAGE, hot, "left_anti")

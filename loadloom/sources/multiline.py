@@ -7,6 +7,7 @@ inside a field exactly if an odd number of quotes precedes it, and that is a run
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.operators.joins import hot_keys, salted_join
 from loadloom.operators.numbering import running_sums
 from loadloom.operators.ordered_lists import in_order
 from loadloom.scratch import materialize
@@ -25,7 +26,9 @@ def data_records(stage: Stage, csv: CsvFormat) -> DataFrame:
     if csv.quote is None:
         raise ValueError("only a format with a quote can have records of several lines")
     lines = materialize(_with_quote_state(stage.numbered_lines(keep_blank=True), csv))
-    sound = lines.join(materialize(_broken_files(lines, csv)), "file_name", "left_anti")
+    files = materialize(_file_verdicts(lines, csv))
+    hot = hot_keys(files, "file_name", weight=F.col("lines"))
+    sound = salted_join(lines, files.where("broken"), "file_name", ["line_no"], hot, "left_anti")
     numbered = _running_count(sound, "record_no", ~F.col("continues")).withColumn(
         "file_row_number", F.col("record_no") - csv.skip_lines
     )
@@ -48,13 +51,13 @@ def _with_quote_state(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     return marked.where(F.col("continues") | ~is_blank(F.col("line"))).drop("flips", "flip_count")
 
 
-def _broken_files(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+def _file_verdicts(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """A line is judged alone once the quotes that it borrows from its neighbours are added."""
     opening = F.when(F.col("continues"), csv.quote)
     closing = F.when(F.col("leaves_open"), csv.quote)
     is_broken = ~csv.is_well_quoted(F.concat_ws("", opening, "line", closing))
     verdict = F.bool_or(is_broken) | F.max_by("leaves_open", "line_no")
-    return lines.groupBy("file_name").agg(verdict.alias("broken")).where("broken").drop("broken")
+    return lines.groupBy("file_name").agg(verdict.alias("broken"), F.count("*").alias("lines"))
 
 
 def _running_count(lines: DataFrame, name: str, condition: Column) -> DataFrame:

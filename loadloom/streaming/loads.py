@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadloom.literals import literal_rows
 from loadloom.operators.keywords import KeywordMatcher
 from loadloom.plans import batches, dumps
-from loadloom.sources.csv import count_data_lines, data_lines
+from loadloom.sources.csv import LINEAGE, count_data_lines, data_lines
 from loadloom.sources.folder import Folder, ScannedFiles
 from loadloom.sources.loading import file_report, loaded_rows
 from loadloom.streaming.runner import start_stream
@@ -64,7 +64,7 @@ def start_batch_load(
         checked = batches.LAYOUT.check(data_lines(files, batches.FORMAT))
         report = reports.append(file_report(checked, files.file_names()), label)
         rows = loaded_rows(checked, reports.rows_of([report]))
-        table.append(rows.select("file_name", "file_row_number", *batches.PERSON), label)
+        table.append(rows.select(*LINEAGE, *batches.PERSON), label)
 
     lines = folder.matching_glob(glob).stream(files_per_batch)
     return start_stream("batch_load", lines, load, warehouse, every)

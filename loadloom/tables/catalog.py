@@ -21,11 +21,15 @@ def session_table(rows: DataFrame, name: str) -> DataFrame:
 
 
 class Database:
-    """A catalog database of Parquet tables, created at ``location`` unless it exists."""
+    """A catalog database, created at ``location`` unless it exists.
+
+    Each table gets a new Parquet folder of its own, so replacing one removes no files.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         self.spark = spark
         self.name = name
+        self._location = location
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :location",
             {"location": location},
@@ -46,18 +50,30 @@ class Database:
 
     def create_table(self, name: str, columns: str) -> None:
         """Declare an empty table, unless it exists. ``columns`` is DDL and may give defaults."""
-        table = self.qualified(name)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns})"
+            " USING parquet LOCATION :folder",
+            {"folder": self._new_folder()},
+        )
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows by column name, cast to the table's types, with defaults for the rest."""
         self.spark.sql(f"INSERT INTO {self.qualified(name)} BY NAME TABLE {{rows}}", rows=rows)
 
     def store(self, name: str, rows: DataFrame, replace: bool) -> None:
-        """Create a table from a query. An existing one is replaced or else left as it is."""
-        mode = "overwrite" if replace else "ignore"
-        rows.write.saveAsTable(self.qualified(name), "parquet", mode)
+        """Create a table from a query. An existing one is replaced or else left as it is.
+
+        The rows are written before the name moves, so the query may read the table it replaces.
+        """
+        table, folder = self.qualified(name), self._new_folder()
+        if replace or not self.spark.catalog.tableExists(table):
+            rows.write.parquet(folder)
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, folder, "parquet", rows.schema)
 
     def create_view(self, name: str, query: str) -> None:
         """Store a SQL query under a name. It sees its tables as they are when it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
+    def _new_folder(self) -> str:
+        return f"{self._location}/table-{uuid.uuid4().hex}"

@@ -2,10 +2,20 @@
 
 import pytest
 
+from loadloom.operators import joins
 from loadloom.session import build_session
 from loadloom.tables.warehouse import Warehouse
 from tests import odd_data
-from tests.support import given_data
+from tests.support import LIKE_A_CLUSTER, given_data, settings
+
+# Tiny queries spend their time being planned and compiled, which these settings shorten.
+QUICK_START = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
@@ -14,12 +24,12 @@ def spark(tmp_path_factory):
         "loadloom-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.ui.retainedExecutions": "10",
+            **QUICK_START,
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },
@@ -28,6 +38,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session, planning tiny inputs as it would huge ones: shuffled, in many tasks, salted."""
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SLICE", 2)
+    with settings(spark, LIKE_A_CLUSTER):
+        yield spark
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -140,6 +140,14 @@ def test_invalid_documents_are_set_aside_and_valid_ones_can_be_queried(landed, w
     assert invalid.collect() == [("bad.json", files["bad.json"])]
 
 
+def test_stored_documents_keep_keys_that_differ_only_in_case(spark, warehouse):
+    document = [{"Name": "a", "name": 1.25, "": None, "a.b c": [], "NAME": {"x": 10**30}}] * 3
+    files = literal_rows(spark, [("f", json.dumps(document))], "file_name STRING, src STRING")
+    monarchs.land_documents(files, warehouse)
+    (stored,) = warehouse.table("raw_documents").read().selectExpr("to_json(document)").first()
+    assert json.loads(stored) == document
+
+
 def test_staff_rows_that_fail_a_cast_are_quarantined(spark, warehouse):
     delivery = literal_rows(spark, [("007", 1), ("14b", 2)], "Street_Num STRING, EMPLOYEE_ID INT")
     loaded = staff.load_by_name([delivery], warehouse)

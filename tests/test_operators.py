@@ -12,20 +12,14 @@ from pyspark.sql.types import StructType
 from loadloom.literals import literal_rows
 from loadloom.operators.conform import cast_or_fail, check_rows, match_by_name
 from loadloom.operators.intervals import count_points_within
-from loadloom.operators.joins import hot_keys, salted_join
+from loadloom.operators.joins import MAX_HOT_KEYS, SLICE_BUDGET, hot_keys, salted_join
 from loadloom.operators.keywords import KeywordMatcher
 from loadloom.operators.mutations import UpdateStep, apply_steps, delete_where, update_where
 from loadloom.operators.numbering import number_rows, running_sums
 from loadloom.operators.ordered_lists import collect_in_order, join_in_order
 from loadloom.operators.projection import column_at, group_by_all, star
 from tests import odd_data
-from tests.support import LIKE_A_CLUSTER, bag, settings
-
-
-@pytest.fixture
-def cluster(spark):
-    with settings(spark, LIKE_A_CLUSTER):
-        yield spark
+from tests.support import bag
 
 
 @pytest.fixture(scope="module")
@@ -64,21 +58,27 @@ def test_ordered_lists_are_put_together_from_many_ranges(cluster, grouped):
     )
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(cluster, grouped, how):
     facts = literal_rows(cluster, grouped, "g STRING, n INT")
     names = [("hot", "x"), ("hot", "y"), ("g1", "z"), (None, "never")]
     dimension = literal_rows(cluster, names, "g STRING, name STRING")
-    hot = hot_keys(facts, "g", rows_per_slice=20)
+    hot = hot_keys(facts, "g")
     joined = salted_join(facts, dimension, "g", ["n"], hot, how)
-    assert list(hot) == ["hot"]
+    assert hot["hot"] > hot[None] > 50
     assert bag(joined) == bag(facts.join(dimension, "g", how))
     per_task = bag(joined.select("g", F.spark_partition_id()))
-    for key in ["hot", None] if how == "left" else ["hot"]:
+    for key in {g for g, _ in per_task} & set(hot):
         shares = [count for (g, _), count in per_task.items() if g == key]
         assert max(shares) < sum(shares) / 2
 
 
+def test_salting_repeats_a_bounded_number_of_rows_however_large_the_data(spark):
+    hot = hot_keys(spark.range(30_000), "id", weight=F.col("id") * 10**9)
+    assert len(hot) == MAX_HOT_KEYS
+    assert sum(hot.values()) <= MAX_HOT_KEYS + SLICE_BUDGET
+
+
 def test_points_are_counted_inside_intervals(cluster):
     chance = random.Random(2)
     points = [(chance.choice("aab"), chance.randrange(40)) for _ in range(200)]

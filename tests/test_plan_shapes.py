@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from loadloom.literals import literal_rows
 from loadloom.plans import keywords, milk_reports, roles, sales_view, spans, tripling, wide
-from loadloom.scratch import materialize
 from loadloom.sources.loading import loaded_rows
 from tests.support import LIKE_A_CLUSTER, executed_plan, given_data, settings
 
@@ -46,12 +46,14 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark):
 
 
 def test_a_huge_file_is_split_when_the_report_is_too_large_to_broadcast(spark):
-    name = F.when(F.col("id") < 90_000, "huge").otherwise(F.col("id").cast("string"))
-    lines = spark.range(100_000).withColumn("file_name", name)
-    report = materialize(lines.where("id >= 99000").withColumn("status", F.lit("SKIPPED")))
-    small_sizes = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, {**LIKE_A_CLUSTER, **small_sizes}):
-        assert "skew=true" in executed_plan(loaded_rows(lines, report))
+    lines = spark.range(200_000).selectExpr("'huge' AS file_name", "id AS file_row_number")
+    report = literal_rows(
+        spark,
+        [("huge", "LOADED", 200_000), ("bad", "SKIPPED", 1)],
+        "file_name STRING, status STRING, rows_parsed BIGINT",
+    )
+    with settings(spark, LIKE_A_CLUSTER):
+        by_task = loaded_rows(lines, report).groupBy(F.spark_partition_id())
+        per_task = dict(by_task.count().collect())
+    assert sum(per_task.values()) == 200_000
+    assert max(per_task.values()) < 100_000

@@ -1,5 +1,7 @@
 """Every report with a fixed result equals its DuckDB statement on ordinary, odd and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadloom.plans import (
@@ -101,9 +103,37 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The outcome for each selected report. They run side by side to keep the cores busy."""
+
+    def compare(report):
+        assert_matches_sql(report(spark, data_dir), STATEMENTS[report], data_dir)
+
+    tests = [item for item in request.session.items if item.function is test_report]
+    selected = dict.fromkeys(item.callspec.params["report"] for item in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {report: pool.submit(compare, report) for report in selected}
+
+
 @pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
-def test_report(spark, data_dir, report):
-    assert_matches_sql(report(spark, data_dir), STATEMENTS[report], data_dir)
+def test_report(comparisons, report):
+    comparisons[report].result()
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        batches.batch_first_ten,
+        dumps.dump_repeated_ids,
+        sales_view.changes_has_data,
+        sales_view.sales_view_as_of,
+        sales_view.vanished_sales_by_dept,
+        sales_view.view_change_feed,
+    ],
+)
+def test_report_with_salted_joins(cluster, odd_dir, report):
+    assert_matches_sql(report(cluster, odd_dir), STATEMENTS[report], odd_dir)
 
 
 def test_archive_view_changes(spark, data_dir):

@@ -99,6 +99,7 @@ def test_changing_a_keyed_table_writes_only_the_changed_rows(spark, warehouse):
 def test_a_catalog_table_enforces_lengths_and_fills_defaults(spark):
     database = Database.scratch(spark)
     database.create_table("t", "code VARCHAR(2), origin STRING DEFAULT 'import'")
+    assert database.read("t").isEmpty()
     database.insert("t", literal_rows(spark, [("ab",)], "code STRING"))
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         database.insert("t", literal_rows(spark, [("abc",)], "code STRING"))
