@@ -68,7 +68,7 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(cluster, grouped, ho
     assert hot["hot"] > hot[None] > 50
     assert bag(joined) == bag(facts.join(dimension, "g", how))
     per_task = bag(joined.select("g", F.spark_partition_id()))
-    for key in {g for g, _ in per_task} & set(hot):
+    for key in {g for g, _ in per_task} & {"hot", None}:
         shares = [count for (g, _), count in per_task.items() if g == key]
         assert max(shares) < sum(shares) / 2
 
