@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.plans import batches, dumps, fragments, inventory, keywords, milk, monarchs, staff
 from loadloom.plans.reports import REPORTS
-from loadloom.scratch import scratch_released
 from loadloom.session import build_session
 from loadloom.sources.csv import CsvFormat, scan_csv
 from loadloom.sources.folder import Folder
@@ -178,12 +177,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, output = arguments.pop("command"), arguments.pop("output")
     spark = SparkSession.getActiveSession() or build_session(f"loadloom {command.__name__}")
     context = Warehouse(spark, arguments.pop("warehouse")) if "warehouse" in arguments else spark
-    with scratch_released():
-        result = command(context, **arguments)
-        if output:
-            result.write.parquet(output)
-        else:
-            result.show(truncate=60)
+    result = command(context, **arguments)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,3 +44,20 @@ class Location:
         source, target = self._new_path(self._path, name), self._new_path(self._path, new_name)
         if not self._files.rename(source, target):
             raise OSError(f"could not rename {source} to {target}")
+
+
+class OwnFolder(Location):
+    """A new folder under a name that is made up here, and so the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self.create()
+        self._files.deleteOnExit(self._path)

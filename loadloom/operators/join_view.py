@@ -6,9 +6,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.columns import named
 from loadloom.operators.edits import EditLog, RowLog
 from loadloom.operators.joins import HotKeys, hot_keys, salted_join
-from loadloom.operators.periods import join_periods, period_changes
+from loadloom.operators.periods import bounded_periods, join_periods, period_changes
+from loadloom.scratch import materialize
 
 MAX_BROADCAST_EDITS = 1_000_000
 
@@ -49,30 +51,36 @@ class JoinView:
             self.facts.state(), self.dimension.state(), self.on, self.facts.key, self.hot_partners()
         )
 
-    def periods(self) -> DataFrame:
-        """The validity periods of the view's rows."""
-        facts = self.facts.periods(identity=[self.on])
-        return join_periods(
-            facts, self.dimension.periods(), self.on, self.facts.key, self.hot_partners()
-        )
-
     def changes(self, max_broadcast_edits: int = MAX_BROADCAST_EDITS) -> DataFrame:
         """What each commit did to the view, whichever side caused it.
 
-        With few edits their keys are broadcast, and the facts they cannot affect are dropped at
-        the scan. With more, such a filter would itself shuffle the facts, so all take part.
+        With few edits their keys are broadcast, and the rows that they cannot affect are dropped at
+        the scans. With more, such a filter would itself shuffle the tables, so all rows take part.
         """
         edits = self.facts.edited_keys().select().union(self.dimension.edited_keys().select())
-        view = self._affected() if edits.count() <= max_broadcast_edits else self
-        return period_changes(view.periods(), [*self.facts.key, self.on])
-
-    def _affected(self) -> Self:
+        if edits.count() <= max_broadcast_edits:
+            facts = materialize(self._affected_facts().periods(identity=[self.on]))
+            dimension, hot = self._affected_dimension(facts), hot_keys(facts, self.on)
+        else:
+            facts = self.facts.periods(identity=[self.on])
+            dimension, hot = self.dimension, self.hot_partners()
+        periods = join_periods(facts, dimension.periods(), self.on, self.facts.key, hot)
+        return period_changes(periods, [*self.facts.key, self.on])
+
+    def _affected_facts(self) -> RowLog:
+        """The facts that are edited themselves or whose partner is."""
         own = self.facts.edited_keys().distinct().withColumn("_own", F.lit(True))
         partner = self.dimension.edited_keys().distinct().withColumn("_partner", F.lit(True))
         base = (
             self.facts.base.join(F.broadcast(own), self.facts.key, "left")
             .join(F.broadcast(partner), self.on, "left")
             .where(F.col("_own") | F.col("_partner"))
-            .select(*self.facts.base.columns)
+            .select(*map(named, self.facts.base.columns))
         )
-        return replace(self, facts=replace(self.facts, base=base))
+        return replace(self.facts, base=base)
+
+    def _affected_dimension(self, fact_periods: DataFrame) -> EditLog:
+        """The edited partners, and those of changed facts, of which an edit names at most two."""
+        partners = bounded_periods(fact_periods).select(self.on).union(self.dimension.edited_keys())
+        base = self.dimension.base.join(F.broadcast(partners), self.on, "left_semi")
+        return replace(self.dimension, base=base)

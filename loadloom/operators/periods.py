@@ -64,6 +64,11 @@ def periods_after(periods: DataFrame, commit: int) -> DataFrame:
     return lasting.withColumn(FROM, F.when(F.col(FROM) > commit, F.col(FROM)))
 
 
+def bounded_periods(periods: DataFrame) -> DataFrame:
+    """The periods that start or end with a commit, leaving out the rows that never changed."""
+    return periods.dropna("all", subset=[FROM, TO])
+
+
 def join_periods(
     facts: DataFrame, dimension: DataFrame, on: str, spread_by: Sequence[str], hot: HotKeys
 ) -> DataFrame:
@@ -106,7 +111,7 @@ def period_changes(periods: DataFrame, identity: Sequence[str]) -> DataFrame:
     opening, closing = change(FROM, INSERT, OPENED_BY_UPDATE), change(TO, DELETE, CLOSED_BY_UPDATE)
     both = F.inline(F.array(opening, closing))
     return (
-        periods.dropna("all", subset=[FROM, TO])
+        bounded_periods(periods)
         .withColumn("row_id", pack_object(*identity))
         .select(*(named(n) for n in periods.columns if n not in PERIOD_COLUMNS), both, "row_id")
         .where(F.col("commit_no").isNotNull())

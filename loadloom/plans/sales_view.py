@@ -192,12 +192,14 @@ def changes_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     hot = view.hot_partners()
     staff = with_final_row(view.dimension.periods(), roles.KEY)
-    sign = F.when(~F.col("stays"), 1).when(F.col("is_final_sale") & F.col("is_final"), -1)
-    periods = join_periods(_with_stays(sold, view, hot), staff, view.on, _BOTH_SELLERS, hot)
-    periods = periods.withColumn("weight", sign.otherwise(0) * F.col("weight"))
-    totals = totals_by_commit(_commits(spark, data_dir), {"unsettled": periods})
-    # After the last commit every row is final, so the total there is minus the final view's size.
-    pending = F.col("unsettled") - F.first("unsettled").over(Window.orderBy(F.desc("commit_no")))
+    rows = join_periods(_with_stays(sold, view, hot), staff, view.on, _BOTH_SELLERS, hot)
+    will_leave, is_done = ~F.col("stays"), F.col("is_final_sale") & F.col("is_final")
+    weight = F.when(will_leave, 1).when(is_done, -1).otherwise(0) * F.col("weight")
+    totals = totals_by_commit(
+        _commits(spark, data_dir), {"balance": rows.withColumn("weight", weight)}
+    )
+    # After the last commit every row is done, so the balance there is minus the view's size.
+    pending = F.col("balance") - F.first("balance").over(Window.orderBy(F.desc("commit_no")))
     return totals.select(
         "commit_no", (pending > 0).alias("has_data"), pending.alias("pending_sales")
     )

@@ -1,4 +1,4 @@
-"""Intermediate data on shared storage, where it outlives any executor."""
+"""Intermediate data on shared storage, where it outlives any executor but not the application."""
 
 import tempfile
 import uuid
@@ -8,23 +8,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.filesystem import Location
+from loadloom.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-class _ScratchFolder(Location):
-    """A folder whose name is made up here, and hence the only kind that may be removed."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.path = scratch_path(spark, "rows")
-        super().__init__(spark, self.path)
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
-
-_made_in_block: ContextVar[list[_ScratchFolder]] = ContextVar("scratch_folders")
+_application_folders: dict[str, OwnFolder] = {}
+_made_in_block: ContextVar[list[OwnFolder]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used before, and that lasts until the application ends."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so that it broadcasts the result only if it is small.
     """
     spark = rows.sparkSession
-    folder = _ScratchFolder(spark)
+    folder = OwnFolder(spark, _application_folder(spark), "rows")
     _made_in_block.get([]).append(folder)
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
@@ -62,11 +51,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_released() -> Iterator[None]:
-    """Remove what ``materialize`` writes inside this block when it ends.
-
-    Without it such data stays, since a DataFrame that was handed out may still read it.
-    """
-    folders: list[_ScratchFolder] = []
+    """Remove what ``materialize`` writes inside this block as soon as the block ends."""
+    folders: list[OwnFolder] = []
     token = _made_in_block.set(folders)
     try:
         yield
@@ -74,3 +60,12 @@ def scratch_released() -> Iterator[None]:
         _made_in_block.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = OwnFolder(spark, shared_folder(spark), "loadloom")
+        folder.remove_at_exit()
+        _application_folders[application] = folder
+    return _application_folders[application].path

@@ -75,11 +75,12 @@ class Folder(Stage):
     def files(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and ``last_modified`` of each file, from the listing."""
         listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return self._chosen(listing).select(
+        files = self._chosen(listing).select(
             self._file_name().alias("file_name"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("last_modified"),
         )
+        return files.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def file_names(self) -> DataFrame:
         return self.files().select("file_name")
