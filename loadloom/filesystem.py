@@ -16,6 +16,8 @@ class Location:
 
     def folder_uri(self) -> str:
         """The URI, with a closing slash, of this folder or of the one that holds this file."""
+        if not self._files.exists(self._path):
+            raise FileNotFoundError(self._path.toString())
         folder = self._path if self._files.isDirectory(self._path) else self._path.getParent()
         return folder.toUri().toString().rstrip("/") + "/"
 

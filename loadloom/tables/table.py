@@ -67,7 +67,7 @@ class Table:
         """The writes that make up a version: the last replace and the appends after it."""
         writes = self.writes()[:version]
         if not writes or version not in (None, len(writes)):
-            problem = "does not exist" if version is None else f"has no version {version}"
+            problem = f"has no version {version}" if self._writes else "does not exist"
             raise LookupError(f"the table {self.path} {problem}")
         start = max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0)
         return writes[start:]

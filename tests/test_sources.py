@@ -32,6 +32,12 @@ def test_a_single_file_is_a_stage_too(spark, tmp_path):
     assert bag(rows) == bag([("a.csv", 1, "1", "2", None), ("a.csv", 2, "3", None, None)])
 
 
+def test_a_folder_must_exist_and_is_no_glob(spark, tmp_path):
+    write_files(tmp_path, {"day 1/a.csv": "1\n"})
+    with pytest.raises(FileNotFoundError):
+        Folder(spark, f"{tmp_path}/*/a.csv").lines()
+
+
 def test_encoded_names_are_restored(spark, tmp_path):
     folder = Folder(spark, write_files(tmp_path, {"%5Fa+%25.csv": "x\n"}), encoded_names=True)
     assert folder.matching("_a.*").file_names().collect() == [("_a+%.csv",)]
