@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from loadloom.functions.columns import is_true, named
+from loadloom.operators.joins import is_among
 from loadloom.operators.periods import COMMIT, DELETED, period_changes, periods_after, to_periods
 
 ORDER = "_order"
@@ -63,8 +64,11 @@ class EditLog(ABC):
 
     def edited_rows(self) -> Self:
         """The log without the rows that no edit can have changed."""
-        edited = self.base.join(self.edited_keys().distinct(), self.key, "left_semi")
-        return replace(self, base=edited.select(*self._columns()))
+        return self.where(is_among(self.edited_keys().distinct()))
+
+    def where(self, condition: Column) -> Self:
+        """The log with only those of its original rows that meet a condition."""
+        return replace(self, base=self.base.where(condition))
 
     def periods(self, identity: Sequence[str] = ()) -> DataFrame:
         """The validity periods of all rows; see ``loadloom.operators.periods``."""
@@ -136,7 +140,7 @@ class FieldLog(EditLog):
         return self._patched("left").where(~is_true(F.col(DELETED))).drop(DELETED)
 
     def outcome(self) -> DataFrame:
-        return self._patched("inner")
+        return self.edited_rows()._patched("inner")
 
     def _versions(self) -> DataFrame:
         originals = self.base.select(*self.key, F.struct(*self._columns()).alias("_original"))

@@ -1,14 +1,13 @@
 """A view that joins a fact table to a dimension while both are being edited."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.columns import named
 from loadloom.operators.edits import EditLog, RowLog
-from loadloom.operators.joins import HotKeys, hot_keys, salted_join
+from loadloom.operators.joins import HotKeys, hot_keys, is_among, salted_join
 from loadloom.operators.periods import bounded_periods, join_periods, period_changes
 from loadloom.scratch import materialize
 
@@ -69,18 +68,10 @@ class JoinView:
 
     def _affected_facts(self) -> RowLog:
         """The facts that are edited themselves or whose partner is."""
-        own = self.facts.edited_keys().distinct().withColumn("_own", F.lit(True))
-        partner = self.dimension.edited_keys().distinct().withColumn("_partner", F.lit(True))
-        base = (
-            self.facts.base.join(F.broadcast(own), self.facts.key, "left")
-            .join(F.broadcast(partner), self.on, "left")
-            .where(F.col("_own") | F.col("_partner"))
-            .select(*map(named, self.facts.base.columns))
-        )
-        return replace(self.facts, base=base)
+        own, partner = (log.edited_keys().distinct() for log in (self.facts, self.dimension))
+        return self.facts.where(is_among(F.broadcast(own)) | is_among(F.broadcast(partner)))
 
     def _affected_dimension(self, fact_periods: DataFrame) -> EditLog:
         """The edited partners, and those of changed facts, of which an edit names at most two."""
         partners = bounded_periods(fact_periods).select(self.on).union(self.dimension.edited_keys())
-        base = self.dimension.base.join(F.broadcast(partners), self.on, "left_semi")
-        return replace(self.dimension, base=base)
+        return self.dimension.where(is_among(F.broadcast(partners)))

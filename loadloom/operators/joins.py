@@ -1,4 +1,4 @@
-"""Equi-joins for keys that are hot or null."""
+"""Equi-joins for keys that are hot, null or few."""
 
 from collections.abc import Hashable, Mapping, Sequence
 from math import ceil
@@ -61,6 +61,16 @@ def salted_join(
     return joined.select(*map(named, [*facts.columns, *added]))
 
 
+def is_among(keys: DataFrame) -> Column:
+    """Whether a row has the same values as one of ``keys`` in the columns of those names.
+
+    Spark moves such a filter through unions and anti joins down to the scans before it turns it
+    into a semi join. A semi join that is written as one stays above an anti join.
+    """
+    columns = [named(name) for name in keys.columns]
+    return (F.struct(*columns) if len(columns) > 1 else columns[0]).isin(keys)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadloom.operators.joins import is_among
 from loadloom.operators.projection import union_all
 from loadloom.plans import roles
 from loadloom.scratch import materialize
@@ -106,7 +107,7 @@ def _sale_facts(sales: DataFrame, is_added: bool) -> DataFrame:
 
 def _seller_revisions(sellers: DataFrame, facts: DataFrame) -> DataFrame:
     """The structs ``old`` and ``new`` of each seller about whom there are facts."""
-    touched = sellers.join(facts.select(*roles.KEY).distinct(), roles.KEY, "left_semi")
+    touched = sellers.where(is_among(facts.select(*roles.KEY).distinct()))
     stored = touched.withColumn("old", F.struct(*_MAXIMA, *_SUMS))
     return (
         stored.unionByName(facts, allowMissingColumns=True)

@@ -37,12 +37,11 @@ class SalesMirror:
 
     def revisions(self, edits: DataFrame) -> DataFrame:
         """The structs ``old``, null for an unknown sale, and ``new`` wherever an edit is newer."""
-        stored = self.table.read()
         marked = edits.withColumns(
             {"last_edit": F.struct("commit_no", "edit_id"), "is_deleted": F.col("op") == "delete"}
         )
-        offered = RowLog.of(stored, marked, sales.KEY).outcome().drop(DELETED)
-        known = stored.join(offered, sales.KEY, "left_semi")
+        log = RowLog.of(self.table.read(), marked, sales.KEY)
+        offered, known = log.outcome().drop(DELETED), log.edited_rows().base
         return (
             offered.select(*sales.KEY, F.struct("*").alias("new"))
             .join(known.select(*sales.KEY, F.struct("*").alias("old")), sales.KEY, "left")

@@ -72,6 +72,13 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that all tasks of the session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    metrics = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    return metrics.counter("shuffleBytesWritten").getCount()
+
+
 @contextmanager
 def failing_write(table_name: str, times: int = 1, after_writing: bool = False) -> Iterator[None]:
     """Let the next writes to a table fail, just before they start or just after they finish."""

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.literals import literal_rows
+from loadloom.operators.edits import FieldLog, RowLog
+from loadloom.operators.join_view import JoinView
 from loadloom.plans import keywords, milk_reports, roles, sales_view, spans, tripling, wide
+from loadloom.scratch import materialize
 from loadloom.sources.loading import loaded_rows
-from tests.support import LIKE_A_CLUSTER, executed_plan, given_data, settings
+from loadloom.streaming.mirror import SalesMirror
+from tests.support import LIKE_A_CLUSTER, executed_plan, given_data, settings, shuffled_bytes
 
 
 def plan_of(spark, report):
@@ -57,3 +61,36 @@ def test_a_huge_file_is_split_when_the_report_is_too_large_to_broadcast(spark):
         per_task = dict(by_task.count().collect())
     assert sum(per_task.values()) == 200_000
     assert max(per_task.values()) < 100_000
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_tables(spark, warehouse):
+    numbers = spark.range(200_000).selectExpr("id AS sale_id", "id AS employee_id")
+    sales = numbers.withColumn("sale_amount", F.lit(1).cast("decimal(10,2)"))
+    staff = roles.employee_table(warehouse, numbers.selectExpr("employee_id", "'a' AS dept"))
+    mirror = SalesMirror(warehouse)
+    mirror.create_if_absent(sales)
+    for table in (staff, mirror.table):
+        table.upsert(table.read().where("employee_id < 20000"))
+    edit = materialize(
+        spark.sql(
+            """SELECT *, 1 AS commit_no, 1L AS edit_id, 'update' AS op,
+                      'dept' AS field_name, 'b' AS new_value
+               FROM {sales} LIMIT 1""",
+            sales=sales,
+        )
+    )
+    staff_log = FieldLog.of(staff.read(), edit, ["employee_id"])
+    jobs = {
+        "join changes": JoinView(RowLog.of(mirror.read(), edit, ["sale_id"]), staff_log).changes,
+        "role changes": staff_log.changes,
+        "field update": staff_log.outcome,
+        "mirror": lambda: mirror.revisions(edit),
+    }
+    shuffled = {}
+    # The edit fits this limit, while the earlier writes do not.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        for name, job in jobs.items():
+            before = shuffled_bytes(spark)
+            assert job().collect()
+            shuffled[name] = shuffled_bytes(spark) - before
+    assert max(shuffled.values()) < 1_000_000, shuffled
