@@ -1,9 +1,12 @@
-"""Hold rows to a declared table: its column names, types, lengths and required columns.
+"""Hold rows to a declared table: its column names, types, lengths, required columns and key.
 
 A table is declared as a ``StructType``, most easily by
 ``StructType.fromDDL("id BIGINT NOT NULL, flavour VARCHAR(15)")``.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,7 @@ from pyspark.sql import types as T
 
 from loadloom.functions import parsing
 from loadloom.functions.columns import named
+from loadloom.functions.variants import pack_object
 from loadloom.operators.projection import with_computed
 
 _VIOLATION_TYPE = "STRUCT<column_name: STRING, problem: STRING, found_length: INT>"
@@ -72,6 +76,15 @@ def check_rows(rows: DataFrame, table: T.StructType) -> Checked:
     )
 
 
+def require_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, but the job fails if a value of ``key`` is null or comes twice."""
+    row = F.struct(*map(named, rows.columns))
+    grouped = rows.groupBy(*key).agg(F.count("*").alias("_copies"), F.first(row).alias("_row"))
+    is_sound = reduce(and_, (named(name).isNotNull() for name in key), F.col("_copies") == 1)
+    complaint = F.raise_error(F.concat(F.lit("key is null or not unique: "), pack_object(*key)))
+    return grouped.where(F.when(is_sound, True).otherwise(complaint)).select("_row.*")
+
+
 def _examine(
     rows: DataFrame, table: T.StructType
 ) -> tuple[DataFrame, dict[str, Column], list[Column]]:

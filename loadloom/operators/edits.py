@@ -19,19 +19,18 @@ from loadloom.operators.joins import is_among
 from loadloom.operators.periods import COMMIT, DELETED, period_changes, periods_after, to_periods
 
 ORDER = "_order"
+# The two commits of a netted log. Settled edits shape the outset and are no changes.
+_SETTLED, _PENDING = 0, 1
 
 
 @dataclass(frozen=True)
 class EditLog(ABC):
-    """``base``, whose ``key`` is unique and never null, and the ``edits`` that came after it.
-
-    Commits up to ``settled`` count as part of the outset: they shape states but are no changes.
-    """
+    """``base``, whose ``key`` is unique and never null, and the ``edits`` that came after it."""
 
     base: DataFrame
     edits: DataFrame
     key: list[str]
-    settled: int | None = None
+    is_netted: bool = False
 
     @abstractmethod
     def state(self) -> DataFrame:
@@ -47,20 +46,20 @@ class EditLog(ABC):
 
     def until(self, commit: int) -> Self:
         """The log cut off just after ``commit``."""
-        return replace(self, edits=self.edits.where(F.col(COMMIT) <= commit))
+        return replace(self, edits=self.edits.where(self._commit_no() <= commit))
 
     def netted(self, after: int | None = None) -> Self:
         """The log as seen by one who last looked just after a commit, or before all of them.
 
         All later edits fall into a single commit, so changes that cancel out disappear.
         """
-        is_new = F.lit(True) if after is None else F.col(COMMIT) > after
-        return replace(self, edits=self.edits.withColumn(COMMIT, is_new.cast("int")), settled=0)
+        commit = F.when(self._commit_no() <= after, _SETTLED).otherwise(_PENDING)
+        return replace(self, edits=self.edits.withColumn(COMMIT, commit), is_netted=True)
 
     def edited_keys(self) -> DataFrame:
         """The key of every edit that is not settled, repeats included."""
-        is_new = F.lit(True) if self.settled is None else F.col(COMMIT) > self.settled
-        return self.edits.where(is_new).select(*self.key)
+        edits = self.edits.where(F.col(COMMIT) == _PENDING) if self.is_netted else self.edits
+        return edits.select(*self.key)
 
     def edited_rows(self) -> Self:
         """The log without the rows that no edit can have changed."""
@@ -73,12 +72,17 @@ class EditLog(ABC):
     def periods(self, identity: Sequence[str] = ()) -> DataFrame:
         """The validity periods of all rows; see ``loadloom.operators.periods``."""
         periods = to_periods(self._versions(), self.key, identity)
-        return periods if self.settled is None else periods_after(periods, self.settled)
+        return periods_after(periods, _SETTLED) if self.is_netted else periods
 
     def changes(self) -> DataFrame:
         """What each commit did to the table, as DELETE and INSERT rows."""
         return period_changes(self.edited_rows().periods(), self.key)
 
+    def _commit_no(self) -> Column:
+        if self.is_netted:
+            raise ValueError("a netted log no longer knows its commits; cut it before netting it")
+        return F.col(COMMIT)
+
     def _columns(self) -> list[Column]:
         return [named(name) for name in self.base.columns]
 
@@ -95,9 +99,14 @@ class RowLog(EditLog):
     @classmethod
     def between(cls, old: DataFrame, new: DataFrame, key: Sequence[str]) -> Self:
         """The single commit that turns one snapshot of a table into another."""
-        gone = old.withColumns({DELETED: F.lit(True), ORDER: F.lit(0)})
-        added = new.withColumns({DELETED: F.lit(False), ORDER: F.lit(1)})
-        return cls(old, gone.unionByName(added).withColumn(COMMIT, F.lit(1)), list(key))
+        values = F.struct(*(named(name) for name in old.columns if name not in key))
+        pairs = old.select(*key, values.alias("_old")).join(
+            new.select(*key, values.alias("_new")), list(key), "full"
+        )
+        edits = pairs.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+            *key, "_new.*", F.col("_new").isNull().alias(DELETED)
+        )
+        return cls(old, edits.withColumns({COMMIT: F.lit(1), ORDER: F.lit(1)}), list(key))
 
     def select(self, *columns: str) -> Self:
         """The log of a view of the key and some columns. Edits of the others change nothing."""

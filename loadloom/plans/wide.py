@@ -48,7 +48,7 @@ def wide_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each column's distinct values, to judge which are worth grouping by."""
+    """Estimate each column's distinct values, to tell which are worth grouping by."""
     return distinct_estimates(_facts(spark, data_dir))
 
 

@@ -63,9 +63,9 @@ def scratch_released() -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(spark, shared_folder(spark), "loadloom")
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        folder = OwnFolder(spark, shared, "loadloom")
         folder.remove_at_exit()
-        _application_folders[application] = folder
-    return _application_folders[application].path
+        _application_folders[shared] = folder
+    return _application_folders[shared].path

@@ -52,7 +52,7 @@ def _with_quote_state(lines: DataFrame, csv: CsvFormat) -> DataFrame:
 
 
 def _file_verdicts(lines: DataFrame, csv: CsvFormat) -> DataFrame:
-    """A line is judged alone once the quotes that it borrows from its neighbours are added."""
+    """A line is checked alone once the quotes that it borrows from its neighbours are added."""
     opening = F.when(F.col("continues"), csv.quote)
     closing = F.when(F.col("leaves_open"), csv.quote)
     is_broken = ~csv.is_well_quoted(F.concat_ws("", opening, "line", closing))

@@ -60,7 +60,7 @@ def start_dept_totals(
         before, after = (revised_sellers.select(*roles.KEY, side) for side in ("old.*", "new.*"))
         shares = [_dept_shares(before, is_added=False), _dept_shares(after, is_added=True)]
         add_to_totals(totals, union_all(shares), ["dept"], label)
-        sellers.upsert(after, label)
+        sellers.merge(after, label)
         mirror.store(revised_sales, label)
 
     return start_stream(TOTALS, combine_edits(sale_edits, employee_edits), apply, warehouse, every)

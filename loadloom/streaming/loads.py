@@ -88,7 +88,7 @@ def start_keyword_audit(
     def upsert(counts: DataFrame, _label: str) -> None:
         # Totals can safely be set twice, and the state store needs every batch to be computed.
         important = matcher.matching(counts, "file_name", key=["file_name"])
-        audit.upsert(important.select("file_name", "row_count").toDF("filename", "number_of_rows"))
+        audit.merge(important.select("file_name", "row_count").toDF("filename", "number_of_rows"))
 
     counts = count_data_lines(lines, dumps.FORMAT)
     return start_stream("keyword_audit", counts, upsert, warehouse, every, output_mode="update")

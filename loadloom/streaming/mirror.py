@@ -51,7 +51,7 @@ class SalesMirror:
 
     def store(self, revisions: DataFrame, label: str) -> None:
         """Write the new side of ``revisions``."""
-        self.table.upsert(revisions.select("new.*"), label)
+        self.table.merge(revisions.select("new.*"), label)
 
 
 def start_sales_mirror(

@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.operators.conform import require_key
 from loadloom.operators.edits import ORDER, RowLog
 from loadloom.operators.mutations import update_where
-from loadloom.operators.periods import COMMIT, DELETE, DELETED, INSERT
+from loadloom.operators.periods import COMMIT, DELETED, INSERT
 from loadloom.tables.table import APPEND, Table
 
 COMPACT_AFTER_WRITES = 100
@@ -41,7 +42,10 @@ class KeyedTable:
         return self.storage.version()
 
     def create_if_absent(self, rows: DataFrame) -> None:
-        """Store the first snapshot, unless the table exists."""
+        """Store the first snapshot, unless the table exists.
+
+        The key is trusted, which spares a shuffle; pass doubtful rows through ``require_key``.
+        """
         if not self.version():
             self._store_snapshot(rows)
 
@@ -57,22 +61,23 @@ class KeyedTable:
         """The net changes after ``version``, with ``action``, ``is_update`` and ``row_id``."""
         return self.since(version, until).changes().drop("commit_no")
 
-    def merge(self, outcome: DataFrame, label: str = "") -> int:
-        """Write at most one row per key: set or add it, or remove it if flagged ``DELETED``."""
-        write = self.storage.append(outcome.withColumn(COMMIT, F.lit(self.version() + 1)), label)
+    def merge(self, rows: DataFrame, label: str = "") -> int:
+        """Set or add rows that are known to be unique by key, or remove any flagged ``DELETED``."""
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        write = self.storage.append(flagged.withColumn(COMMIT, F.lit(self.version() + 1)), label)
         if len(self.storage.parts()) > self._compact_after:
             self.compact()
         return write.version
 
     def upsert(self, rows: DataFrame, label: str = "") -> int:
-        """Set or add rows."""
-        return self.merge(rows.withColumn(DELETED, F.lit(False)), label)
+        """Set or add rows, after checking their key."""
+        return self.merge(require_key(rows, self.key), label)
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> int:
         """Set columns outside the key on the rows where ``condition`` is true."""
         if set(assignments) & set(self.key):
             raise ValueError("an update cannot set a column of the key")
-        return self.upsert(update_where(self.read().where(condition), F.lit(True), assignments))
+        return self.merge(update_where(self.read().where(condition), F.lit(True), assignments))
 
     def delete(self, condition: Column) -> int:
         """Remove the rows where ``condition`` is true; those where it is unknown stay."""
@@ -84,22 +89,20 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make the table equal to a full new delivery, writing only the rows that differ."""
-        return self._merge_changes(RowLog.between(self.read(), rows, self.key).changes(), INSERT)
+        difference = RowLog.between(self.read(), require_key(rows, self.key), self.key)
+        return self.merge(difference.outcome())
 
     def restore(self, version: int) -> int:
         """Undo everything after ``version``, as a new version."""
-        return self._merge_changes(self.since(version).changes(), DELETE)
+        # The old side of each change comes back, and a row that has only a new side goes.
+        is_new = F.col("action") == INSERT
+        undone = self.changes(version).where(~(is_new & F.col("is_update")))
+        return self.merge(undone.withColumn(DELETED, is_new).drop("action", "is_update", "row_id"))
 
     def compact(self) -> None:
         """Store the current rows as a snapshot. No row changes and no version is lost."""
         self._store_snapshot(self.read())
 
-    def _merge_changes(self, changes: DataFrame, wanted: str) -> int:
-        """Keep the rows of the ``wanted`` action, and remove those that have only the other."""
-        unwanted = F.col("action") != wanted
-        rows = changes.where(~(unwanted & F.col("is_update"))).withColumn(DELETED, unwanted)
-        return self.merge(rows.drop("commit_no", "action", "is_update", "row_id"))
-
     def _store_snapshot(self, rows: DataFrame) -> None:
         bookkeeping = {DELETED: F.lit(False), COMMIT: F.lit(self.version() + 1)}
         self.storage.replace(rows.withColumns(bookkeeping).withMetadata(DELETED, {"key": self.key}))

@@ -58,6 +58,12 @@ def test_a_repeated_key_is_an_error_rather_than_a_made_up_change(spark):
         RowLog.between(rows, rows, ["id"]).changes().collect()
 
 
+def test_a_netted_log_cannot_be_cut_at_a_commit(spark):
+    netted = view_of(spark, Replay(random.Random(1))).netted(after=3)
+    with pytest.raises(ValueError, match="netted"):
+        netted.until(12)
+
+
 def test_a_keyless_table_is_truncated_reloaded_and_restored(spark):
     statements = [(1, "insert", 1), (1, "insert", 1), (1, "insert", None), (2, "truncate", None)]
     log = literal_rows(spark, [*statements, (2, "insert", 1)], "commit_no INT, op STRING, id INT")

@@ -96,6 +96,15 @@ def test_changing_a_keyed_table_writes_only_the_changed_rows(spark, warehouse):
         table.update(F.lit(True), {"id": F.lit(0)})
 
 
+@pytest.mark.parametrize("keys", [[(7,), (7,)], [(None,)]])
+def test_an_upsert_refuses_a_repeated_or_null_key(spark, warehouse, keys):
+    table = warehouse.keyed_table("t", ["id"])
+    table.create_if_absent(spark.range(1))
+    with pytest.raises(Exception, match="key is null or not unique"):
+        table.upsert(literal_rows(spark, keys, "id BIGINT"))
+    assert ids(table.read()) == [0]
+
+
 def test_a_catalog_table_enforces_lengths_and_fills_defaults(spark):
     database = Database.scratch(spark)
     database.create_table("t", "code VARCHAR(2), origin STRING DEFAULT 'import'")
