@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark reads the strings of a variant in the JVM's default charset; this tests that it is UTF-8.
+_CHARSET_PROBE = "é"
+
 
 def parse_document(text: Column) -> Column:
     """The variant for text that is exactly one JSON value with no repeated key, else null.
@@ -11,9 +14,12 @@ def parse_document(text: Column) -> Column:
     array, followed by its own hash: only a complete value leaves that hash in second place.
     """
     seal = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    closing = F.lit(f',"{_CHARSET_PROBE}"]')
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, closing))
     is_sealed = F.try_variant_get(wrapped, "$[1]", "bigint") == seal
-    return F.when(is_sealed, element(wrapped, 0))
+    is_intact = F.try_variant_get(wrapped, "$[2]", "string") == _CHARSET_PROBE
+    complaint = F.raise_error("JSON text would be garbled: run Java with -Dfile.encoding=UTF-8")
+    return F.when(is_sealed, F.when(is_intact, element(wrapped, 0)).otherwise(complaint))
 
 
 def member(value: Column, key: str) -> Column:

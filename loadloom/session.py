@@ -4,6 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Java 17 takes the charset for file names and JSON variants from the locale.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Line offsets and load reports have a row per file or split; this fits millions of them.
@@ -16,8 +21,8 @@ SQL_DEFAULTS = {
 def build_session(
     app_name: str = "loadloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` win over the cluster's own, and those over the defaults."""
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    """Start a session. ``settings`` always win, and the cluster's own win over the SQL defaults."""
+    chosen = {**START_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
