@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.functions.registry import register_functions
 from loadloom.plans import batches, dumps, fragments, inventory, keywords, milk, monarchs, staff
 from loadloom.plans.reports import REPORTS
 from loadloom.session import build_session
@@ -108,7 +109,8 @@ def show_table(warehouse: Warehouse, table: str, version: int | None) -> DataFra
 
 
 def sql(warehouse: Warehouse, query: str) -> DataFrame:
-    """Run a Spark SQL query over the tables of the warehouse."""
+    """Run a Spark SQL query over the tables of the warehouse, with this library's functions."""
+    register_functions(warehouse.spark)
     warehouse.publish_tables()
     return warehouse.spark.sql(query)
 

@@ -10,6 +10,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+def register_functions(spark: SparkSession) -> None:
+    """Register all functions of this module."""
+    register_sql_triple(spark)
+    register_python_triple(spark)
+    register_day_counts(spark)
+
+
 def register_sql_function(spark: SparkSession, signature: str, returns: str, body: str) -> None:
     """Define, for this session, a function such as ``half(x DOUBLE)`` by a SQL expression."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {returns} RETURN {body}")

@@ -33,6 +33,14 @@ FIELDS = T.StructType(
 LAYOUT = CsvLayout(FORMAT, FIELDS)
 
 
+def check_files(stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The checked lines of all files, and the report on each file."""
+    # Listed last, a file that lands meanwhile would be reported as loaded without being read.
+    names = stage.file_names()
+    checked = LAYOUT.check(data_lines(stage, FORMAT))
+    return checked, file_report(checked, names)
+
+
 def preview_sorted(stage: Stage, glob: str = CHOSEN_FILES) -> DataFrame:
     """The uncast fields of every well-quoted line, numbered in the order of the id as text."""
     lines = split_lines(data_lines(stage.matching_glob(glob), FORMAT), FORMAT, FIELDS.names)
@@ -54,10 +62,9 @@ def load_for_session(stage: Stage, glob: str = CHOSEN_FILES) -> DataFrame:
 
 def load_with_report(stage: Stage, warehouse: Warehouse, glob: str = CHOSEN_FILES) -> DataFrame:
     """Load the files that have no error into ``batch_rows``, and return the report on all files."""
-    chosen = stage.matching_glob(glob)
-    checked = LAYOUT.check(data_lines(chosen, FORMAT))
+    checked, files = check_files(stage.matching_glob(glob))
     report = warehouse.table("batch_report")
-    report.replace(file_report(checked, chosen.file_names()))
+    report.replace(files)
     warehouse.table("batch_rows").replace(loaded_rows(checked, report.read()))
     return report.read()
 
@@ -80,10 +87,10 @@ def load_uploads(stage: Stage, warehouse: Warehouse, label: str = "") -> DataFra
 
     All sound uploads go in with one write, which a ``label`` makes safe to repeat.
     """
-    checked = LAYOUT.check(data_lines(stage, FORMAT))
+    checked, files = check_files(stage)
     upload = upload_of(F.col("file_name"))
     report = warehouse.table("upload_report")
-    report.replace(load_report(file_report(checked, stage.file_names()), upload.alias("upload")))
+    report.replace(load_report(files, upload.alias("upload")))
     rows = loaded_rows(checked.withColumn("upload", upload), report.read(), unit="upload")
     warehouse.table("upload_rows").append(rows, label)
     return report.read().drop("rows_parsed")
@@ -95,8 +102,8 @@ def upload_of(file_name: Column) -> Column:
 
 
 def _rows_of_sound_files(stage: Stage) -> DataFrame:
-    checked = LAYOUT.check(data_lines(stage, FORMAT))
-    return loaded_rows(checked, materialize(file_report(checked, stage.file_names())))
+    checked, files = check_files(stage)
+    return loaded_rows(checked, materialize(files))
 
 
 def batch_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,14 +52,14 @@ def normalize(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     land_documents(files, warehouse)
     columns = _flat_columns()
-    flat = unnest_monarchs(warehouse.table("raw_documents").read()).select(
-        *FILE_ORDER, *(value.alias(name) for name, value in columns.items())
-    )
-    # Sorting samples its input first, which would otherwise unnest the documents twice.
-    in_house = number_rows(materialize(flat), FILE_ORDER, "inter_house_id", within=["house"])
-    numbered = number_rows(in_house, [F.col("birth").asc_nulls_last(), *FILE_ORDER], "id")
+    monarchs = unnest_monarchs(warehouse.table("raw_documents").read())
+    flat = materialize(monarchs.select(*FILE_ORDER, *(c.alias(n) for n, c in columns.items())))
+    # Only the narrow keys go through the two sorts; the other columns are joined back once.
+    keys = flat.select(*FILE_ORDER, "house", "birth")
+    in_house = number_rows(keys, FILE_ORDER, "inter_house_id", within=["house"]).drop("house")
+    ids = number_rows(in_house, [F.col("birth").asc_nulls_last(), *FILE_ORDER], "id").drop("birth")
     table = warehouse.table("monarchs")
-    table.replace(numbered.select("id", "inter_house_id", *columns))
+    table.replace(flat.join(ids, list(FILE_ORDER)).select("id", "inter_house_id", *columns))
     return table.read()
 
 

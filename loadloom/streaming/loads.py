@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loadloom.literals import literal_rows
 from loadloom.operators.keywords import KeywordMatcher
 from loadloom.plans import batches, dumps
-from loadloom.sources.csv import LINEAGE, count_data_lines, data_lines
+from loadloom.scratch import materialize
+from loadloom.sources.csv import LINEAGE, count_data_lines
 from loadloom.sources.folder import Folder, ScannedFiles
-from loadloom.sources.loading import file_report, loaded_rows
+from loadloom.sources.loading import loaded_rows
 from loadloom.streaming.runner import start_stream
 from loadloom.tables.keyed import KeyedTable
 from loadloom.tables.warehouse import Warehouse
@@ -60,10 +61,8 @@ def start_batch_load(
     reports = warehouse.table(BATCH_REPORT)
 
     def load(batch: DataFrame, label: str) -> None:
-        files = ScannedFiles(batch)
-        checked = batches.LAYOUT.check(data_lines(files, batches.FORMAT))
-        report = reports.append(file_report(checked, files.file_names()), label)
-        rows = loaded_rows(checked, reports.rows_of([report]))
+        checked, report = batches.check_files(ScannedFiles(batch))
+        rows = loaded_rows(checked, reports.rows_of([reports.append(report, label)]))
         table.append(rows.select(*LINEAGE, *batches.PERSON), label)
 
     lines = folder.matching_glob(glob).stream(files_per_batch)
@@ -86,8 +85,9 @@ def start_keyword_audit(
     audit.create_if_absent(literal_rows(warehouse.spark, [], _AUDIT_COLUMNS))
 
     def upsert(counts: DataFrame, _label: str) -> None:
-        # Totals can safely be set twice, and the state store needs every batch to be computed.
-        important = matcher.matching(counts, "file_name", key=["file_name"])
+        # The state store needs each batch computed once and in full, even a replayed one. No label
+        # is needed, as totals can safely be set twice.
+        important = matcher.matching(materialize(counts), "file_name", key=["file_name"])
         audit.merge(important.select("file_name", "row_count").toDF("filename", "number_of_rows"))
 
     counts = count_data_lines(lines, dumps.FORMAT)

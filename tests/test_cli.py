@@ -26,6 +26,8 @@ def test_a_later_command_carries_on_in_the_same_warehouse(spark, tmp_path, capsy
     assert "whole_milk_updates_3at2024-07-01 00:00:00" in capsys.readouterr().out
     cli.main(["show-table", warehouse, "milkings", "--version", "1"])
     assert "whole_milk" not in capsys.readouterr().out
+    cli.main(["sql", warehouse, "SELECT triple_sql(cow_number::INT) AS n FROM milkings"])
+    assert " 21|" in capsys.readouterr().out
 
 
 def test_a_report_can_be_stored(spark, tmp_path):

@@ -111,6 +111,16 @@ def test_the_audit_adds_up_the_pieces_of_a_file(spark, warehouse, inbox):
     assert bag(loads.keyword_audit(warehouse).read()) == bag([("urgent 1", 1), ("urgent 2", 2)])
 
 
+def test_the_audit_keeps_counting_while_no_keyword_is_listed(spark, warehouse, inbox):
+    lines = feed.read_feed(spark, str(inbox), loads.LINE_SCHEMA)
+    many_keywords = [(f"file {number}.",) for number in range(300)]
+    for keywords in ([], many_keywords):
+        feed.publish(literal_rows(spark, [("file 7.", "x")] * 2, loads.LINE_SCHEMA), str(inbox))
+        listed = literal_rows(spark, keywords, "keyword STRING")
+        loads.start_keyword_audit(lines, listed, warehouse).awaitTermination()
+    assert loads.keyword_audit(warehouse).read().collect() == [("file 7.", 3)]
+
+
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_milk_totals_count_each_record_once(spark, warehouse, inbox, after_writing):
     run = ("2024-01-01 06:00:00", "2024-01-01 07:30:00", "12.5", None, None, None)
