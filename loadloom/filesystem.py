@@ -32,11 +32,6 @@ class Location:
         """Whether a file or folder exists below this folder."""
         return self._files.exists(self._new_path(self._path, relative_path))
 
-    def file_count_and_size(self) -> tuple[int, int]:
-        """The number of files at or below this place, and their bytes."""
-        summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     def create(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

@@ -64,18 +64,26 @@ def normalize(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def unnest_monarchs(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per monarch: the variants ``era``, ``house`` and ``monarch`` with their positions."""
-    eras = flatten(documents, F.col("document"), "era", keep_empty)
-    houses = flatten(eras, member(F.col("era"), "Houses"), "house", keep_empty)
-    return flatten(houses, member(F.col("house"), "Monarchs"), "monarch", keep_empty)
+    """One row per variant ``monarch``, with its place in the files and its ``era`` and ``house``.
+
+    Each level keeps only its name, so that no row drags a copy of its parents along.
+    """
+    eras = flatten(documents, F.col("document"), "era", keep_empty).withColumns(
+        {"era": _text("Era", of="era"), "houses": member(F.col("era"), "Houses")}
+    )
+    houses = flatten(eras, F.col("houses"), "house", keep_empty).withColumns(
+        {"house": _text("House", of="house"), "monarchs": member(F.col("house"), "Monarchs")}
+    )
+    monarchs = flatten(houses, F.col("monarchs"), "monarch", keep_empty)
+    return monarchs.select(*FILE_ORDER, "era", "house", "monarch")
 
 
 def _flat_columns() -> dict[str, Column]:
     nicknames = variants.elements(member(F.col("monarch"), NICKNAME))
     consorts = variants.one_or_many(member(F.col("monarch"), CONSORT))
     return {
-        "era": _text("Era", of="era"),
-        "house": _text("House", of="house"),
+        "era": F.col("era"),
+        "house": F.col("house"),
         "name": _text("Name"),
         **_spread("nickname", nicknames),
         "birth": _date("Birth"),
@@ -123,12 +131,8 @@ def normalize_monarchs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_keep_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline the chronicles, keeping documents, eras and houses that have nothing below them."""
-    return _monarchs(spark, data_dir, keep_empty=True).select(
-        *FILE_ORDER,
-        _text("Era", of="era").alias("era"),
-        _text("House", of="house").alias("house"),
-        _text("Name").alias("name"),
-    )
+    outline = _monarchs(spark, data_dir, keep_empty=True)
+    return outline.select(*FILE_ORDER, "era", "house", _text("Name").alias("name"))
 
 
 def monarch_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +168,8 @@ def house_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each house's size, eras, period and rulers in order of succession."""
     reigns = materialize(
         _monarchs(spark, data_dir).select(
-            _text("House", of="house").alias("house"),
-            _text("Era", of="era").alias("era"),
+            "house",
+            "era",
             _text("Name").alias("name"),
             _date("Start of Reign").alias("start"),
             _date("End of Reign").alias("end"),

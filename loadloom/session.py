@@ -24,7 +24,12 @@ def build_session(
     """Start a session. ``settings`` always win, and the cluster's own win over the SQL defaults."""
     chosen = {**START_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    set_unless_chosen(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_unless_chosen(spark: SparkSession, defaults: Mapping[str, str | int]) -> None:
+    """Apply SQL settings, except those for which the session was already given a value."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark

@@ -1,5 +1,6 @@
 """Landed files in a folder, read with the name of the file and the number of the line."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -9,12 +10,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from loadloom.filesystem import Location
 from loadloom.functions.parsing import matches_wholly
+from loadloom.literals import literal_rows
 from loadloom.operators.numbering import BLOCK, SEQUENCE, block_key, number_blocks
+from loadloom.session import set_unless_chosen
 from loadloom.sources.stage import Stage, is_blank
 
-SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
-DOCUMENTS_PER_TASK = 2_000
-BYTES_PER_TASK = 64 * 2**20
+# Parsing text is slow next to opening a file. With Spark's 4 MB, many small files make the splits
+# so large that a big file among them becomes a straggler.
+OPEN_COST_BYTES = 64 * 1024
+_LINE_COLUMNS = {"split_start": "_metadata.file_block_start", "line": "value"}
 
 
 @dataclass(frozen=True)
@@ -74,40 +78,21 @@ class Folder(Stage):
 
     def files(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and ``last_modified`` of each file, from the listing."""
-        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        files = self._chosen(listing).select(
-            self._file_name().alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("last_modified"),
+        return self._read(
+            "binaryFile", {"size_bytes": "length", "last_modified": "modificationTime"}
         )
-        return files.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def file_names(self) -> DataFrame:
         return self.files().select("file_name")
 
     def documents(self) -> DataFrame:
-        """``file_name`` and the whole text ``src`` of each file.
-
-        Spark gives a task only a few dozen small files, which would make as many tiny files in any
-        table written from them, so the tasks are merged.
-        """
-        texts = self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
-        file_count, size = Location(self.spark, self.path).file_count_and_size()
-        cores = self.spark.sparkContext.defaultParallelism
-        return (
-            self._chosen(texts)
-            .select(self._file_name().alias("file_name"), F.col("value").alias("src"))
-            .coalesce(max(cores, file_count // DOCUMENTS_PER_TASK, size // BYTES_PER_TASK))
-        )
+        """``file_name`` and the whole text ``src`` of each file."""
+        return self._read("text", {"src": "value"}, wholetext=True)
 
     def lines(self) -> DataFrame:
         return self._scan().lines()
 
     def numbered_lines(self, keep_blank: bool = False) -> DataFrame:
-        # Numbering scans twice. Spark sizes splits by the cores it has at the moment unless told
-        # otherwise, so an executor lost between the scans would move them.
-        if self.spark.conf.get(SPLIT_COUNT_SETTING, None) is None:
-            self.spark.conf.set(SPLIT_COUNT_SETTING, self.spark.sparkContext.defaultParallelism)
         return self._scan().numbered_lines(keep_blank)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -115,28 +100,27 @@ class Folder(Stage):
         reader = file_stream_reader(self.spark, "value STRING")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_lineage(
-            reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
-        )
+        text = reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
+        return self._chosen(text, _LINE_COLUMNS)
 
     def _scan(self) -> ScannedFiles:
-        text = self.spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
-        return ScannedFiles(self._with_lineage(text))
-
-    def _with_lineage(self, text: DataFrame) -> DataFrame:
-        return self._chosen(text).select(
-            self._file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
-        )
+        options = {} if self.line_end is None else {"lineSep": self.line_end}
+        return ScannedFiles(self._read("text", _LINE_COLUMNS, **options))
+
+    def _read(self, source: str, columns: Mapping[str, str], **options: object) -> DataFrame:
+        reader = _scanning_session(self.spark).read.option("recursiveFileLookup", True)
+        rows = self._chosen(reader.load(self.path, source, **options), columns)
+        # A union belongs to the session of its first part, which hands the rows back to ours.
+        return literal_rows(self.spark, [], rows.schema).union(rows)
 
     def _where(self, condition: Column) -> Self:
         return replace(self, conditions=(*self.conditions, condition))
 
-    def _chosen(self, scan: DataFrame) -> DataFrame:
+    def _chosen(self, scan: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         for condition in self.conditions:
             scan = scan.where(condition)
-        return scan
+        renamed = (F.col(source).alias(name) for name, source in columns.items())
+        return scan.select(self._file_name().alias("file_name"), *renamed)
 
     def _file_name(self) -> Column:
         # This runs for every line, so the path is cut by bytes and decoded only where needed.
@@ -151,6 +135,21 @@ def file_stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
+def _scanning_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that fixes how files are split; a scan keeps the one that made it.
+
+    Numbering scans twice, and Spark would otherwise size the splits by the cores that it has at the
+    moment, so that an executor lost between the scans would move them.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    defaults = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+    }
+    set_unless_chosen(session, defaults)
+    return session
+
+
 def _percent_decode(text: Column) -> Column:
     """``url_decode`` alone would also turn '+' into a space."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

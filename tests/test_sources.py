@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from loadloom.sources import multiline
 from loadloom.sources.csv import CsvFormat, count_data_lines, scan_csv, split_lines
-from loadloom.sources.folder import Folder
+from loadloom.sources.folder import Folder, ScannedFiles
 from loadloom.sources.generate import random_integers
 from tests.support import bag, executed_plan, settings, write_files
 
@@ -65,8 +65,19 @@ def test_row_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, broad
     assert counts == bag([("long.csv", 2_000), ("short.csv", 1)])
 
 
-def test_a_split_size_that_changes_between_the_two_scans_is_an_error(spark, tmp_path):
+def test_a_folder_keeps_its_splits_and_leaves_the_session_alone(spark, tmp_path):
+    before = spark.conf.getAll
     numbered = Folder(spark, write_files(tmp_path, {"a.csv": "line\n" * 1_000})).numbered_lines()
+    assert numbered.sparkSession is spark and spark.conf.getAll == before
+    with settings(spark, SMALL_SPLITS):
+        assert sorted(row.line_no for row in numbered.collect()) == list(range(1, 1_001))
+
+
+def test_a_scan_whose_splits_do_move_is_an_error(spark, tmp_path):
+    scan = spark.read.text(write_files(tmp_path, {"a.csv": "line\n" * 1_000})).selectExpr(
+        "'a.csv' AS file_name", "_metadata.file_block_start AS split_start", "value AS line"
+    )
+    numbered = ScannedFiles(scan).numbered_lines()
     with settings(spark, SMALL_SPLITS), pytest.raises(Exception, match="split differently"):
         numbered.collect()
 
