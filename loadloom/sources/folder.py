@@ -1,16 +1,15 @@
 """Landed files in a folder, read with the name of the file and the number of the line."""
 
-from collections.abc import Mapping
+import uuid
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from loadloom.filesystem import Location
 from loadloom.functions.parsing import matches_wholly
-from loadloom.literals import literal_rows
 from loadloom.operators.numbering import BLOCK, SEQUENCE, block_key, number_blocks
 from loadloom.session import set_unless_chosen
 from loadloom.sources.stage import Stage, is_blank
@@ -78,16 +77,15 @@ class Folder(Stage):
 
     def files(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and ``last_modified`` of each file, from the listing."""
-        return self._read(
-            "binaryFile", {"size_bytes": "length", "last_modified": "modificationTime"}
-        )
+        listing = self._reader().load(self.path, "binaryFile")
+        return self._chosen(listing, size_bytes="length", last_modified="modificationTime")
 
     def file_names(self) -> DataFrame:
         return self.files().select("file_name")
 
     def documents(self) -> DataFrame:
         """``file_name`` and the whole text ``src`` of each file."""
-        return self._read("text", {"src": "value"}, wholetext=True)
+        return self._chosen(self._reader().text(self.path, wholetext=True), src="value")
 
     def lines(self) -> DataFrame:
         return self._scan().lines()
@@ -97,30 +95,27 @@ class Folder(Stage):
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of whole files as they land. Wrap each micro-batch in ``ScannedFiles``."""
-        reader = file_stream_reader(self.spark, "value STRING")
+        reader = file_stream_reader(_scanning_session(self.spark), "value STRING")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         text = reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
-        return self._chosen(text, _LINE_COLUMNS)
+        return self._chosen(text, **_LINE_COLUMNS)
 
     def _scan(self) -> ScannedFiles:
-        options = {} if self.line_end is None else {"lineSep": self.line_end}
-        return ScannedFiles(self._read("text", _LINE_COLUMNS, **options))
+        text = self._reader().text(self.path, lineSep=self.line_end)
+        return ScannedFiles(self._chosen(text, **_LINE_COLUMNS))
 
-    def _read(self, source: str, columns: Mapping[str, str], **options: object) -> DataFrame:
-        reader = _scanning_session(self.spark).read.option("recursiveFileLookup", True)
-        rows = self._chosen(reader.load(self.path, source, **options), columns)
-        # A union belongs to the session of its first part, which hands the rows back to ours.
-        return literal_rows(self.spark, [], rows.schema).union(rows)
+    def _reader(self) -> DataFrameReader:
+        return _scanning_session(self.spark).read.option("recursiveFileLookup", True)
 
     def _where(self, condition: Column) -> Self:
         return replace(self, conditions=(*self.conditions, condition))
 
-    def _chosen(self, scan: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    def _chosen(self, scan: DataFrame, **columns: str) -> DataFrame:
         for condition in self.conditions:
             scan = scan.where(condition)
         renamed = (F.col(source).alias(name) for name, source in columns.items())
-        return scan.select(self._file_name().alias("file_name"), *renamed)
+        return _hand_over(scan.select(self._file_name().alias("file_name"), *renamed), self.spark)
 
     def _file_name(self) -> Column:
         # This runs for every line, so the path is cut by bytes and decoded only where needed.
@@ -142,14 +137,27 @@ def _scanning_session(spark: SparkSession) -> SparkSession:
     moment, so that an executor lost between the scans would move them.
     """
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
-        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.minPartitionNum": cores,
         "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+        # A stream would otherwise start a listing task for every single new file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     set_unless_chosen(session, defaults)
     return session
 
 
+def _hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of another session, by way of a view that both can see."""
+    name = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def _percent_decode(text: Column) -> Column:
     """``url_decode`` alone would also turn '+' into a space."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 
 from loadloom.sources import multiline
 from loadloom.sources.csv import CsvFormat, count_data_lines, scan_csv, split_lines
@@ -69,6 +70,7 @@ def test_a_folder_keeps_its_splits_and_leaves_the_session_alone(spark, tmp_path)
     before = spark.conf.getAll
     numbered = Folder(spark, write_files(tmp_path, {"a.csv": "line\n" * 1_000})).numbered_lines()
     assert numbered.sparkSession is spark and spark.conf.getAll == before
+    assert SparkSession.active() is spark
     with settings(spark, SMALL_SPLITS):
         assert sorted(row.line_no for row in numbered.collect()) == list(range(1, 1_001))
 
