@@ -24,6 +24,7 @@ FILES = {
         "header only.csv": ["result"],
         "junk.csv": ["result", "NULL", "totally_empty"],
         "blank.csv": ["", "   "],
+        "mark for a header.csv": ["\ufeff", "kept"],
         "\U0001f600.csv": ["result", "last by code point"],
         "～.csv": ["result", "last by UTF-16 unit"],
     },
@@ -51,6 +52,7 @@ FILES = {
         "week3_datacsv": [DUMP_HEADER.replace("s", "ſ", 1), "0,long s"],
         "Week3_Data3_late-drop.csv": [DUMP_HEADER + ",remark", "1,a,b,c,d", "2,a,b,c,d,e"],
         "urgent header only.csv": [DUMP_HEADER],
+        "marked.csv": ["\ufeff" + DUMP_HEADER, "\ufeff15,mark inside", "16,none"],
         "urgent blank.csv": [" "],
         "_week3_data_hidden.csv": [DUMP_HEADER, "11,underscore"],
         ".week3_data 50%25 #?[x]:y.csv": [DUMP_HEADER, "12,punctuation"],
