@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,18 @@ def scratch_released() -> Iterator[None]:
             folder.remove()
 
 
+def materialized[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job store its result, and then remove all that it materialized on the way there."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_released():
+            return caller.run(materialize, job(*arguments, **options))
+
+    return run
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _application_folders:
