@@ -10,8 +10,10 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.filesystem import OwnFolder
+from loadloom.session import settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, OwnFolder] = {}
 _made_in_block: ContextVar[list[OwnFolder]] = ContextVar("scratch_folders")
@@ -41,12 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
     This fixes values that a second evaluation might not repeat, and tells the planner the true
-    size, so that it broadcasts the result only if it is small.
+    size, so that it broadcasts the result only if it is small. The shuffle files behind the rows
+    are of no further use, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, _application_folder(spark), "rows")
     _made_in_block.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    with settings(spark, {_SHUFFLE_CLEANUP_SETTING: True}):
+        rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

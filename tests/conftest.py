@@ -3,10 +3,10 @@
 import pytest
 
 from loadloom.operators import joins
-from loadloom.session import build_session
+from loadloom.session import build_session, settings
 from loadloom.tables.warehouse import Warehouse
 from tests import odd_data
-from tests.support import LIKE_A_CLUSTER, given_data, settings
+from tests.support import LIKE_A_CLUSTER, given_data
 
 # Tiny queries spend their time being planned and compiled, which these settings shorten.
 QUICK_START = {

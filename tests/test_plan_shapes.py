@@ -12,7 +12,8 @@ from loadloom.plans import keywords, milk_reports, roles, sales_view, spans, tri
 from loadloom.scratch import materialize
 from loadloom.sources.loading import loaded_rows
 from loadloom.streaming.mirror import SalesMirror
-from tests.support import LIKE_A_CLUSTER, executed_plan, given_data, settings, shuffled_bytes
+from loadloom.session import settings
+from tests.support import LIKE_A_CLUSTER, executed_plan, given_data, shuffled_bytes
 
 
 def plan_of(spark, report):

@@ -10,11 +10,12 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import SparkSession
 
+from loadloom.session import settings
 from loadloom.sources import multiline
 from loadloom.sources.csv import CsvFormat, count_data_lines, scan_csv, split_lines
 from loadloom.sources.folder import Folder, ScannedFiles
 from loadloom.sources.generate import random_integers
-from tests.support import bag, executed_plan, settings, write_files
+from tests.support import bag, executed_plan, write_files
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 1}
 
