@@ -31,8 +31,8 @@ def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
 
     Equal texts have equal fingerprints. All texts without words, null included, share one.
     """
-    lowest = [F.min(_bid(number)).alias(f"sample_{number}") for number in range(samples)]
-    sampled = _weighted_terms(docs).groupBy("doc_id", "text_hash").agg(*lowest)
+    lowest = [F.expr(f"min(if(sample = {n}, bid, {_NO_BID})) AS bid_{n}") for n in range(samples)]
+    sampled = _bids(_weighted_terms(docs), samples).groupBy("doc_id", "text_hash").agg(*lowest)
     labels = F.transform(
         F.array(*sampled.columns[2:]),
         lambda sample: F.lpad(F.hex(sample.bitwiseAND(_LABEL_MASK)), _LABEL_DIGITS, "0"),
@@ -81,30 +81,32 @@ def _weighted_terms(docs: DataFrame) -> DataFrame:
     )
 
 
-def _bid(number: int) -> Column:
-    """A term's bid for one sample: its value in the high bits, a label of (term, step) in the low.
+def _bids(terms: DataFrame, samples: int) -> DataFrame:
+    """Each term's ``bid`` per ``sample``: a value in the high bits, (term, step) in the low ones.
 
     The scheme draws r and c from Gamma(2, 1) and a uniform offset b. With r = -ln(u v), the share
     b = -ln(u) / r is uniform and independent of r. The step floor(ln(weight) / r + b) is then 0
     whenever weight * v < 1, and the value c / exp(r (step - b + 1)) is c v (u v)^step. A lower
-    bound on it needs no logarithm, and rules out most terms.
+    bound on it needs no logarithm, and rules out most bids.
     """
-    bits, weight = F.xxhash64("term", F.lit(number)), F.col("weight")
+    weight = F.col("weight")
+    random_bits = F.array(*(F.expr(f"xxhash64(term ^ {number})") for number in range(samples)))
 
     def uniform(shift: int, width: int) -> Column:
-        return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << width) - 1) + 0.5) * 0.5**width
+        return (F.shiftrightunsigned("bits", shift).bitwiseAND((1 << width) - 1) + 0.5) * 0.5**width
 
     def packed(value: Column, label: Column) -> Column:
         rank = F.shiftleft(F.floor(value * _VALUE_SCALE), _LABEL_BITS)
-        return rank.bitwiseOR(label.bitwiseAND(_LABEL_MASK))
+        return F.coalesce(rank.bitwiseOR(label.bitwiseAND(_LABEL_MASK)), F.lit(_NO_BID))
 
     u, v, product = uniform(24, 12), uniform(36, 28), uniform(0, 12) * uniform(12, 12)
     c, r = -F.log(product), -F.log(u * v)
-    step = F.floor(F.log(weight * v) / r) + 1
-    at_least = (1 - product) * v * F.col("words")
-    first_step = F.when(at_least < _HOPELESS, packed(c * v, F.col("term")))
-    later_step = F.when(
-        at_least * u < _HOPELESS * weight,
-        packed(c * v * F.exp(-r * step), F.xxhash64("term", step)),
+    is_first, step = weight * v < 1, F.col("step")
+    at_least = (1 - product) * v * F.when(is_first, 1.0).otherwise(u / weight)
+    later = packed(c * v * F.pow(u * v, step), F.xxhash64("term", step))
+    return (
+        terms.select("*", F.posexplode(random_bits).alias("sample", "bits"))
+        .where(at_least * F.col("words") < _HOPELESS)
+        .withColumn("step", F.when(is_first, 0).otherwise(F.floor(F.log(weight * v) / r) + 1))
+        .withColumn("bid", F.when(step == 0, packed(c * v, F.col("term"))).otherwise(later))
     )
-    return F.coalesce(F.when(weight * v < 1, first_step).otherwise(later_step), F.lit(_NO_BID))
