@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loadloom.llm import main_text, mixing, personal_data, secret_scan, token_counts, toxicity
 from loadloom.llm.decontamination import contamination
+from loadloom.llm.jaccard_join import near_duplicates
 from loadloom.llm.lexicon_learning import learn_lexicon
+from loadloom.llm.line_dedup import dedup_lines
 from loadloom.llm.spans import Rule, sort_spans
 from loadloom.scratch import materialize
 from loadloom.sources.datasets import read_dataset
@@ -24,6 +26,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allotted.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    found = near_duplicates(read_dataset(spark, data_dir, "documents"), width=3, similarity=0.9)
+    component_id = F.col("first.doc_id").alias("component_id")
+    return found.select("doc.doc_id", "n_shingles", component_id, "n_links")
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without menus, adverts, comments and markup."""
     pages = read_dataset(spark, data_dir, "pages")
@@ -69,6 +78,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that repeat an earlier passage."""
+    shortened = dedup_lines(read_dataset(spark, data_dir, "documents"))
+    return shortened.select("doc_id", "text", "runs_removed", "lines_removed")
+
+
 def allot_to_sources(sized: DataFrame) -> DataFrame:
     """The production mix: sources weigh 3, 1 and 2 in turn, and none is read more than twice."""
     return mixing.allot(sized, mixing.cyclic_weights(sized, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
