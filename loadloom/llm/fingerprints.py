@@ -5,40 +5,50 @@ agree at any one position with a probability equal to the generalised Jaccard si
 bags: the sum of the smaller weights over the sum of the larger ones.
 
 Words are counted inside their row and sampled in the partial aggregate of the same task, so only
-finished fingerprints are shuffled.
+the winning samples are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.corpus import WORD, keyed_texts, with_findings
+from loadloom.operators.ordered_lists import in_order
 from loadloom.scratch import materialize
 
 SAMPLES = 64
-_LABEL_BITS = 24
+# Samples are aggregated this many to a row, as every bid has to pass all columns of its row.
+_BAND = 8
+_LABEL_BITS = 16
 _LABEL_MASK = (1 << _LABEL_BITS) - 1
 _LABEL_DIGITS = _LABEL_BITS // 4
 _NO_BID = (1 << 63) - 1
 # A sample's value stays below 32, so at this scale it fills the bits above the label.
 _VALUE_SCALE = float(1 << (63 - _LABEL_BITS - 5))
 # The lowest value in a text of n words is exponential with rate n. It exceeds this number over n
-# with probability e^-20, which is far less often than two labels collide.
-_HOPELESS = 20.0
+# with probability e^-12, which is less often than two labels collide.
+_HOPELESS = 12.0
 
 
 def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
-    """One row per document: its key ``doc`` and ``fingerprint``, six hex digits per sample.
+    """One row per document: its key ``doc`` and ``fingerprint``, four hex digits per sample.
 
     Equal texts have equal fingerprints. All texts without words, null included, share one.
     """
-    lowest = [F.expr(f"min(if(sample = {n}, bid, {_NO_BID})) AS bid_{n}") for n in range(samples)]
-    sampled = _bids(_weighted_terms(docs), samples).groupBy("doc_id", "text_hash").agg(*lowest)
-    labels = F.transform(
-        F.array(*sampled.columns[2:]),
-        lambda sample: F.lpad(F.hex(sample.bitwiseAND(_LABEL_MASK)), _LABEL_DIGITS, "0"),
+    if samples < 1 or samples % _BAND:
+        raise ValueError(f"the number of samples must be a multiple of {_BAND}, unlike {samples}")
+    sample = F.col("sample")
+
+    def label(place: int) -> Column:
+        lowest = F.min(F.when(sample % _BAND == place, F.col("bid")).otherwise(_NO_BID))
+        return F.lpad(F.hex(lowest.bitwiseAND(_LABEL_MASK)), _LABEL_DIGITS, "0")
+
+    return (
+        _bids(_weighted_terms(docs), samples)
+        .groupBy("doc_id", "text_hash", (sample - sample % _BAND).alias("band"))
+        .agg(F.lower(F.concat(*map(label, range(_BAND)))).alias("labels"))
+        .groupBy(F.struct("doc_id", "text_hash").alias("doc"))
+        .agg(F.array_join(in_order(F.col("labels"), ["band"]), "").alias("fingerprint"))
     )
-    fingerprint = F.lower(F.array_join(labels, "")).alias("fingerprint")
-    return sampled.select(F.struct("doc_id", "text_hash").alias("doc"), fingerprint)
 
 
 def with_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
