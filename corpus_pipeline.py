@@ -18,9 +18,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines of 50 words or more, and documents that are no more."""
-    shortened = line_dedup.drop_repeated_lines(docs)
-    return shortened.withColumn("n_chars", F.length("text").cast("long"))
+    """Delete later copies of runs of lines of 50 words or more, and documents left empty."""
+    return _measured(line_dedup.drop_repeated_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +34,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or cut each source to its target: one row per document and epoch."""
-    return mixing.mixed_documents(queries.allot_to_sources(mixing.with_sizes(docs)))
+    return _measured(mixing.mixed_documents(queries.allot_to_sources(mixing.with_sizes(docs))))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
