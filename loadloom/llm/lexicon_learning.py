@@ -1,13 +1,12 @@
 """Learn a toxicity lexicon from labelled documents.
 
-Spark counts in how many toxic and clean documents each word and stem occurs. Of those that are
-nearly always toxic, the lexicon takes the ones that explain documents which others do not, so that
-the rare words of one much-copied toxic text do not crowd it.
+Spark counts in how many toxic and clean documents each word and stem occurs. Those that lean toxic
+are matched against the examples, and a sparse logistic regression weighs them together. So a word
+that is sometimes harmless weighs too little to condemn a text alone, and the rare words that happen
+to stand in toxic texts get no weight at all.
 """
 
-import heapq
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +15,14 @@ from pyspark.sql import functions as F
 
 from loadloom.llm.corpus import whole_text
 from loadloom.llm.folding import folded_words
-from loadloom.llm.toxicity import HARMLESS_PHRASES, STEM_MARK, Lexicon
+from loadloom.llm.toxicity import HARMLESS_PHRASES, STEM_MARK, Lexicon, hits
 from loadloom.scratch import materialize, scratch_released
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MIN_TOXIC_TEXTS = 3
-_MIN_PRECISION = 0.8
-_MIN_GAIN = 1.0
+_MIN_TEXTS = 3
+# The pull of every weight towards 0: constant, which zeroes most, and in proportion to its size.
+_LASSO, _RIDGE = 1.0, 0.05
+_STEPS = 400
 
 
 def learn_lexicon(
@@ -34,44 +34,38 @@ def learn_lexicon(
     and copies of a text count once. ``max_entries`` bounds the entries and the learned exceptions,
     which are the harmless words that begin with a toxic stem. No toxic text gives no entries.
     """
+    entry, in_toxic, in_clean = F.col("entry"), F.col("in_toxic"), F.col("in_clean")
     with scratch_released():
         examples = materialize(_examples(docs, labels, max_labelled))
-        entries = examples.select("example", "toxic", F.explode(_entries()).alias("entry"))
-        counts = entries.groupBy("entry").agg(
-            F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
+        words = F.array_distinct(F.split("words", " "))
+        counts = materialize(
+            examples.select("toxic", words.alias("words"))
+            .withColumn("entry", F.explode_outer(_with_stems(F.col("words"))))
+            .groupBy(entry)
+            .agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
+            .toDF("entry", "in_toxic", "in_clean")
         )
-        counts = materialize(counts)
-        in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-        candidates = (
-            counts.where(in_toxic >= _MIN_TOXIC_TEXTS)
-            .where(in_toxic >= _MIN_PRECISION * (in_toxic + in_clean))
-            .orderBy(in_toxic.desc(), "entry")
-            .limit(max_entries)
-        )
-        evidence = (
-            entries.where("toxic")
-            .join(F.broadcast(candidates), "entry")
-            .groupBy("entry", "in_clean")
-            .agg(F.collect_list("example").alias("examples"))
-        )
-        weights = _choose(evidence.toArrow())
-        stems = [entry for entry in weights if entry.endswith(STEM_MARK)]
-        harmless = (
-            counts.where((in_clean > in_toxic) & ~F.col("entry").endswith(STEM_MARK))
-            .where(F.exists(_stems(F.col("entry")), lambda stem: stem.isin(stems)))
-            .orderBy(in_clean.desc(), "entry")
-            .limit(max_entries)
-        )
-        return Lexicon(weights, (*HARMLESS_PHRASES, *(row.entry for row in harmless.collect())))
+
+        def most_common(rows: DataFrame, texts: Column) -> list[str]:
+            best = rows.where(texts >= _MIN_TEXTS).orderBy(texts.desc(), entry).limit(max_entries)
+            return [row.entry for row in best.collect()]
+
+        candidates = most_common(counts.where(in_toxic >= in_clean), in_toxic)
+        stems = [each for each in candidates if each.endswith(STEM_MARK)]
+        has_stem = F.exists(_stems(F.concat(entry, F.lit(" "))), lambda stem: stem.isin(stems))
+        harmless = counts.where((in_clean > 2 * in_toxic) & ~entry.endswith(STEM_MARK) & has_stem)
+        exceptions = (*HARMLESS_PHRASES, *most_common(harmless, in_clean))
+        weights, bias = _fit(_count_hits(examples, candidates, exceptions), len(candidates))
+    chosen = {each: float(weight) for each, weight in zip(candidates, weights) if weight > 0}
+    return Lexicon(chosen, exceptions, bias)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The different texts of the sample: ``example``, ``toxic`` and their distinct ``words``."""
+    """The different texts of the sample: their folded ``words``, and whether they are ``toxic``."""
 
     @F.arrow_udf("string")
-    def vocabulary(texts: pa.Array) -> pa.Array:
-        distinct = (dict.fromkeys(folded_words(text.as_py())) for text in texts)
-        return pa.array(map(" ".join, distinct), pa.string())
+    def fold(texts: pa.Array) -> pa.Array:
+        return pa.array([" ".join(folded_words(text.as_py())) for text in texts], pa.string())
 
     sample = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -83,52 +77,53 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .groupBy(vocabulary(whole_text()).alias("words"))
+        .groupBy(fold(whole_text()).alias("words"))
         .agg(F.bool_or("toxic").alias("toxic"))
-        .withColumn("example", F.xxhash64("words"))
     )
 
 
-def _entries() -> Column:
-    words = F.split("words", " ")
+def _with_stems(words: Column) -> Column:
     return F.array_union(words, F.flatten(F.transform(words, _stems)))
 
 
 def _stems(word: Column) -> Column:
-    lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda length: length <= F.length(word))
+    lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda length: length < F.length(word))
     return F.transform(lengths, lambda length: F.concat(F.left(word, length), F.lit(STEM_MARK)))
 
 
-def _choose(evidence: pa.Table) -> dict[str, float]:
-    """Take entries greedily. Each halves what its toxic texts are worth to the next ones.
-
-    An entry's weight is the evidence at which a single hit scores its smoothed precision.
-    """
-    lists = evidence["examples"].combine_chunks()
-    examples, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    entries = evidence["entry"].to_pylist()
-    holders = dict(zip(entries, np.split(numbers, lists.offsets.to_numpy()[1:-1])))
-    in_clean = dict(zip(entries, evidence["in_clean"].to_pylist()))
-    worth, chosen = np.ones(len(examples)), {}
-
-    def ranked(entry: str) -> tuple[float, bool, int, str]:
-        gain = worth[holders[entry]].sum() - in_clean[entry]
-        return -gain, entry.endswith(STEM_MARK), -len(entry), entry
-
-    queue = sorted(map(ranked, entries))
-    while queue and -queue[0][0] >= _MIN_GAIN:
-        best = heapq.heappop(queue)
-        entry = best[-1]
-        if ranked(entry) != best:
-            heapq.heappush(queue, ranked(entry))
-        elif not _overlaps(entry, chosen):
-            chosen[entry] = math.log1p(len(holders[entry]) / (in_clean[entry] + 1))
-            worth[holders[entry]] /= 2
-    return chosen
-
-
-def _overlaps(entry: str, others: Sequence[str]) -> bool:
-    def covers(stem: str, other: str) -> bool:
-        return stem.endswith(STEM_MARK) and other.startswith(stem.removesuffix(STEM_MARK))
-
-    return any(covers(entry, other) or covers(other, entry) for other in others)
+def _count_hits(examples: DataFrame, entries: list[str], exceptions: tuple[str, ...]) -> pa.Table:
+    """Per example, in a fixed order: ``toxic``, its numbered ``entries`` and their ``hits``."""
+    lexicon = Lexicon(dict.fromkeys(entries, 0.0), exceptions)
+    number = {entry: index for index, entry in enumerate(entries)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = lexicon.automaton()
+        for batch in batches:
+            found = [hits(automaton, words.as_py().split()) for words in batch["words"]]
+            numbers = pa.array([[number[e] for e in own] for own in found], pa.list_(pa.int64()))
+            amounts = pa.array([list(own.values()) for own in found], pa.list_(pa.float64()))
+            columns = [batch["key"], batch["toxic"], numbers, amounts]
+            yield pa.record_batch(columns, ["key", "toxic", "entries", "hits"])
+
+    keyed = examples.select(F.xxhash64("words").alias("key"), "toxic", "words")
+    schema = "key bigint, toxic boolean, entries array<bigint>, hits array<double>"
+    return keyed.mapInArrow(count, schema).toArrow().sort_by("key")
+
+
+def _fit(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
+    """Weights that are never negative, and the bias, by projected gradient steps."""
+    lists = examples["entries"].combine_chunks()
+    entry, example = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    amount = examples["hits"].combine_chunks().flatten().to_numpy()
+    toxic = examples["toxic"].to_numpy().astype(float)
+    start = np.append(np.zeros(size), Lexicon({}).bias)
+    values, squares = start.copy(), np.full(size + 1, 1e-8)
+    for _ in range(_STEPS):
+        evidence = values[-1] + np.bincount(example, amount * values[entry], len(toxic))
+        error = toxic - (1 + np.tanh(evidence / 2)) / 2
+        by_entry = np.bincount(entry, amount * error[example], size) - _LASSO
+        slope = np.append(by_entry, error.sum()) - _RIDGE * (values - start)
+        squares = 0.98 * squares + slope**2
+        values += slope / np.sqrt(squares + 1)
+        values[:-1] = values[:-1].clip(0)
+    return values[:-1], float(values[-1])

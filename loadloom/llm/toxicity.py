@@ -1,6 +1,7 @@
 """Score texts for toxicity with a weighted lexicon, matched in one pass by Aho-Corasick."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -37,28 +38,30 @@ class Lexicon:
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = HARMLESS_PHRASES
+    bias: float = -4.0
 
     def score(self, text: Column) -> Column:
-        """1 - exp(-evidence), where evidence is the weight of all hits, damped in long texts.
-
-        The damping is the square root of the length beyond 200 words. No words give 0.
-        """
+        """The logistic function of the bias plus the weight of all ``hits``."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            automaton = self._automaton()
+            automaton = self.automaton()
             for texts in batches:
-                yield pa.array([_score(automaton, text.as_py()) for text in texts], pa.float64())
+                found = (hits(automaton, folded_words(text.as_py())) for text in texts)
+                evidence = (sum(self.weights[e] * n for e, n in own.items()) for own in found)
+                scores = [(1 + math.tanh((self.bias + each) / 2)) / 2 for each in evidence]
+                yield pa.array(scores, pa.float64())
 
         return toxicity(text)
 
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each folded entry to its length and weight; an exception has no weight."""
+    def automaton(self) -> ahocorasick.Automaton:
+        """Maps each folded pattern to its length and entry; an exception has no entry."""
         automaton = ahocorasick.Automaton()
-        for entry, weight in {**self.weights, **dict.fromkeys(self.exceptions)}.items():
-            if words := " ".join(folded_words(entry)):
-                pattern = f" {words}" if entry.endswith(STEM_MARK) else f" {words} "
-                automaton.add_word(pattern, (len(pattern), weight))
+        entries = {entry: entry for entry in self.weights} | dict.fromkeys(self.exceptions)
+        for phrase, entry in entries.items():
+            if words := " ".join(folded_words(phrase)):
+                pattern = f" {words}" if phrase.endswith(STEM_MARK) else f" {words} "
+                automaton.add_word(pattern, (len(pattern), entry))
         automaton.make_automaton()
         return automaton
 
@@ -66,7 +69,8 @@ class Lexicon:
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up, else 0.
 
-    Only the text counts, and a null or empty one scores 0. Nothing is shuffled.
+    Only the text counts, and a null or empty one scores as a text without hits.
+    Nothing is shuffled.
     """
     scored = docs.withColumn("score", lexicon.score(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -77,18 +81,19 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
     return docs.where(lexicon.score(whole_text()) < threshold)
 
 
-def _score(automaton: ahocorasick.Automaton, text: str) -> float:
-    words = folded_words(text)
-    if not words or not len(automaton):
-        return 0.0
+def hits(automaton: ahocorasick.Automaton, words: Sequence[str]) -> dict[str, float]:
+    """How often each entry occurs in folded words outside exceptions, normalised by length.
+
+    Beyond 200 words, a hit counts less by the square root of the length.
+    """
     folded = f" {' '.join(words)} "
-    hits, excused = [], bytearray(len(folded))
-    for last, (length, weight) in automaton.iter(folded):
+    found, excused = [], bytearray(len(folded))
+    for last, (length, entry) in automaton.iter(folded) if len(automaton) else ():
         start = last + 1 - length
-        if weight is None:
+        if entry is None:
             excused[start : last + 1] = b"\1" * length
         else:
-            hits.append((start, last + 1, weight))
-    evidence = sum(weight for start, end, weight in hits if not all(excused[start:end]))
+            found.append((start, last + 1, entry))
+    counts = Counter(entry for start, end, entry in found if not all(excused[start:end]))
     damping = math.sqrt(max(1.0, len(words) / _FULL_WEIGHT_WORDS))
-    return 1 - math.exp(-max(evidence, 0.0) / damping)
+    return {entry: count / damping for entry, count in counts.items()}
