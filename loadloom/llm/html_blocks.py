@@ -34,6 +34,7 @@ FURNITURE_WORDS = frozenset(
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -61,7 +62,9 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order. Unclosed and stray tags are tolerated."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿").replace("<![", "<!"))
+    # The standard parser raises errors for unknown marked sections and for endless numbers.
+    tame = _ENDLESS_REFERENCE.sub(r"&#\1", html.replace("<![", "<!"))
+    parser.feed(tame.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     parser.close()
     parser.end_block()
     return parser.blocks
