@@ -1,10 +1,18 @@
 """The few folder operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import re
 import uuid
+from itertools import count
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in the form that a reader does not take for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on HDFS, an object store or a mounted disk."""
 
@@ -28,6 +36,29 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(folder)]
 
+    def files_named(self, glob: str) -> list[str]:
+        """The URIs of the files at or below here whose name, or a folder's on the way, matches.
+
+        The file system does the matching, so only the matches pass through Python.
+        """
+        is_folder = self._files.isDirectory(self._path)
+        top = self._path if is_folder else self._path.getParent()
+        literal, found = literal_path(top.toString().rstrip("/")), set()
+        for depth in count() if is_folder else [0]:
+            above = literal + "/*" * depth
+            if not self._files.globStatus(self._new_path(f"{above}/*")):
+                break
+            for entry in self._files.globStatus(self._new_path(f"{above}/{glob}")):
+                if is_folder or entry.getPath().equals(self._path):
+                    found.update(self._files_below(entry))
+        return sorted(found)
+
+    def modified_millis(self, relative_path: str) -> int:
+        """When a file below this folder, or this file itself, was last changed."""
+        is_folder = self._files.isDirectory(self._path)
+        path = self._new_path(self._path, relative_path) if is_folder else self._path
+        return self._files.getFileStatus(path).getModificationTime()
+
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below this folder."""
         return self._files.exists(self._new_path(self._path, relative_path))
@@ -42,6 +73,12 @@ class Location:
         if not self._files.rename(source, target):
             raise OSError(f"could not rename {source} to {target}")
 
+    def _files_below(self, entry: JavaObject) -> list[str]:
+        if not entry.isDirectory():
+            return [self._new_path(entry.getPath().toString()).toUri().toString()]
+        children = self._files.listStatus(entry.getPath())
+        return [uri for child in children for uri in self._files_below(child)]
+
 
 class OwnFolder(Location):
     """A new folder under a name that is made up here, and so the only kind that may be removed."""

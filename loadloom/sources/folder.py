@@ -1,15 +1,20 @@
 """Landed files in a folder, read with the name of the file and the number of the line."""
 
+import hashlib
 import uuid
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from pathlib import PurePosixPath
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from loadloom.filesystem import Location
 from loadloom.functions.parsing import matches_wholly
+from loadloom.literals import literal_rows
 from loadloom.operators.numbering import BLOCK, SEQUENCE, block_key, number_blocks
 from loadloom.session import set_unless_chosen
 from loadloom.sources.stage import Stage, is_blank
@@ -18,6 +23,13 @@ from loadloom.sources.stage import Stage, is_blank
 # so large that a big file among them becomes a straggler.
 OPEN_COST_BYTES = 64 * 1024
 _LINE_COLUMNS = {"split_start": "_metadata.file_block_start", "line": "value"}
+# Spark's listing passes over these names, even where a file is asked for by its path.
+_HIDDEN_NAMES = "{[_.]*,*._COPYING_}"
+_ALIAS_ROOT = "viewfs://hidden-files-"
+_EMPTY_FILE = """
+    _metadata STRUCT<file_path: STRING, file_modification_time: TIMESTAMP>,
+    length BIGINT, value STRING
+"""
 
 
 @dataclass(frozen=True)
@@ -58,8 +70,8 @@ class Folder(Stage):
     Names are relative to the folder. Choosing files by name or age prunes Spark's listing, so the
     others are never opened. Lines end at LF, CR or CRLF unless ``line_end`` says which.
 
-    Spark passes over empty files and names that start with '_' or '.', and unpacks endings such as
-    '.gz'. A sender can percent-encode such names; ``encoded_names`` then restores them.
+    Every file counts, also an empty one and one whose name starts with '_' or '.'. Endings such as
+    '.gz' are unpacked. A sender can percent-encode names; ``encoded_names`` then restores them.
     """
 
     spark: SparkSession
@@ -67,25 +79,29 @@ class Folder(Stage):
     line_end: str | None = None
     encoded_names: bool = False
     conditions: tuple[Column, ...] = ()
+    only_hidden: bool = False
 
     def matching(self, pattern: str) -> Self:
         return self._where(matches_wholly(self._file_name(), pattern))
 
     def modified_since(self, unix_micros: int) -> Self:
-        """Only the files last changed at or after an instant."""
         return self._where(F.unix_micros("_metadata.file_modification_time") >= unix_micros)
 
+    def hidden_files(self) -> Self | None:
+        """The files that ``stream`` cannot see for their names, if there are any."""
+        return replace(self, only_hidden=True) if self._aliases() else None
+
     def files(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and ``last_modified`` of each file, from the listing."""
-        listing = self._reader().load(self.path, "binaryFile")
-        return self._chosen(listing, size_bytes="length", last_modified="modificationTime")
+        columns = {"size_bytes": "length", "last_modified": "_metadata.file_modification_time"}
+        return self._with_empty_files(self._load("binaryFile"), **columns)
 
     def file_names(self) -> DataFrame:
         return self.files().select("file_name")
 
     def documents(self) -> DataFrame:
         """``file_name`` and the whole text ``src`` of each file."""
-        return self._chosen(self._reader().text(self.path, wholetext=True), src="value")
+        return self._with_empty_files(self._load("text", wholetext=True), src="value")
 
     def lines(self) -> DataFrame:
         return self._scan().lines()
@@ -94,7 +110,10 @@ class Folder(Stage):
         return self._scan().numbered_lines(keep_blank)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of whole files as they land. Wrap each micro-batch in ``ScannedFiles``."""
+        """The lines of whole files as they land, but for the ``hidden_files``.
+
+        Wrap each micro-batch in ``ScannedFiles``.
+        """
         reader = file_stream_reader(_scanning_session(self.spark), "value STRING")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -102,11 +121,45 @@ class Folder(Stage):
         return self._chosen(text, **_LINE_COLUMNS)
 
     def _scan(self) -> ScannedFiles:
-        text = self._reader().text(self.path, lineSep=self.line_end)
+        text = self._load("text", **({"lineSep": self.line_end} if self.line_end else {}))
         return ScannedFiles(self._chosen(text, **_LINE_COLUMNS))
 
-    def _reader(self) -> DataFrameReader:
-        return _scanning_session(self.spark).read.option("recursiveFileLookup", True)
+    def _load(self, file_format: str, **options: str | bool) -> DataFrame:
+        """Scan all files. The hidden ones are mounted under other names, and read like the rest."""
+        aliases = self._aliases()
+        root = _ALIAS_ROOT + hashlib.sha256(repr(aliases).encode()).hexdigest()[:32]
+        mounts = f"fs.viewfs.mounttable.{root.partition('//')[2]}.link."
+        options |= {f"{mounts}/{alias}": uri for alias, uri in aliases.items()}
+        paths = [f"{root}/{alias}" for alias in aliases] + ([] if self.only_hidden else [self.path])
+        reader = _scanning_session(self.spark).read
+        return reader.load(paths, file_format, recursiveFileLookup=True, **options)
+
+    def _aliases(self) -> dict[str, str]:
+        """The URI of each hidden file, by its relative one in hex with any plain ending."""
+        location, aliases = Location(self.spark, self.path), {}
+        folder = location.folder_uri()
+        for uri in location.files_named(_HIDDEN_NAMES):
+            ending = PurePosixPath(uri).suffix
+            in_hex = uri.removeprefix(folder).encode().hex()
+            aliases[in_hex + ending if ending[1:].isalnum() else in_hex] = uri
+        return aliases
+
+    def _with_empty_files(self, scan: DataFrame, **columns: str) -> DataFrame:
+        """Spark lists an empty file but makes no task for it, so it gets its row here."""
+        rows, listing = self._chosen(scan, **columns), self._load("binaryFile")
+        if listing.count() == len(listing._jdf.inputFiles()):
+            return rows
+        location = Location(self.spark, self.path)
+        listed = literal_rows(self.spark, zip(listing.inputFiles()), "uri STRING")
+        # The listing spells a missing host as '///', and a scan as '/'.
+        listed = listed.select(F.regexp_replace("uri", ":///", ":/").alias("file_path"))
+        unread = listed.subtract(listing.select("_metadata.file_path"))
+        unread = unread.select(F.struct("file_path").alias("_metadata"))
+        empty = []
+        for uri, relative in unread.select("_metadata.file_path", self._relative_uri()).collect():
+            seconds = location.modified_millis(unquote(relative)) / 1_000
+            empty.append(((uri, datetime.fromtimestamp(seconds, UTC)), 0, ""))
+        return rows.union(self._chosen(literal_rows(self.spark, empty, _EMPTY_FILE), **columns))
 
     def _where(self, condition: Column) -> Self:
         return replace(self, conditions=(*self.conditions, condition))
@@ -117,10 +170,16 @@ class Folder(Stage):
         renamed = (F.col(source).alias(name) for name, source in columns.items())
         return _hand_over(scan.select(self._file_name().alias("file_name"), *renamed), self.spark)
 
-    def _file_name(self) -> Column:
+    def _relative_uri(self) -> Column:
         # This runs for every line, so the path is cut by bytes and decoded only where needed.
+        uri = F.col("_metadata.file_path")
         start = len(Location(self.spark, self.path).folder_uri().encode()) + 1
-        name = F.substr(F.col("_metadata.file_path").cast("binary"), F.lit(start)).cast("string")
+        behind_alias = F.unhex(F.substring_index(F.substring_index(uri, "/", -1), ".", 1))
+        in_folder = F.substr(uri.cast("binary"), F.lit(start))
+        return F.when(uri.startswith(_ALIAS_ROOT), behind_alias).otherwise(in_folder).cast("string")
+
+    def _file_name(self) -> Column:
+        name = self._relative_uri()
         decoded = _percent_decode(_percent_decode(name) if self.encoded_names else name)
         return F.when(name.contains("%"), decoded).otherwise(name)
 

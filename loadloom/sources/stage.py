@@ -35,10 +35,20 @@ class Stage(ABC):
         """Only the files whose name matches a glob such as ``*1.csv``. Case matters."""
         return self.matching(fnmatch.translate(glob))
 
+    def modified_since(self, unix_micros: int) -> Self:
+        """Leave out the files that are known to have been last changed before an instant."""
+        return self
+
     @abstractmethod
     def file_names(self) -> DataFrame:
         """One row per file: ``file_name``."""
 
+    def files(self) -> DataFrame:
+        """``file_name``, ``size_bytes`` and, where it is known, ``last_modified`` of each file."""
+        size = F.sum(F.octet_length("line") + 1).alias("size_bytes")
+        sizes = self.lines().groupBy("file_name").agg(size)
+        return sizes.withColumn("last_modified", F.lit(None).cast("timestamp"))
+
     @abstractmethod
     def lines(self) -> DataFrame:
         """Every line: ``file_name``, ``line`` and a ``line_pos`` that sorts in file order."""
@@ -65,11 +75,19 @@ class LineTable(Stage):
 
     def numbered_lines(self, keep_blank: bool = False) -> DataFrame:
         kept = self.lines() if keep_blank else self.lines().where(~is_blank(F.col("line")))
-        numbered = running_sums(
-            kept,
-            {"line_no": F.lit(1)},
-            within=["file_name"],
-            order=["line_pos"],
-            block=F.shiftright("line_pos", LINE_BLOCK_BITS),
-        )
-        return numbered.drop("line_pos")
+        return _numbered(kept).drop("line_pos")
+
+    def number_among_all(self, chosen: DataFrame) -> DataFrame:
+        """Add ``line_no`` to some of the ``lines``, dropping blank ones. No other text is moved."""
+        places = self.lines().where(~is_blank(F.col("line"))).drop("line")
+        return _numbered(places).join(chosen, ["file_name", "line_pos"]).drop("line_pos")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return running_sums(
+        lines,
+        {"line_no": F.lit(1)},
+        within=["file_name"],
+        order=["line_pos"],
+        block=F.shiftright("line_pos", LINE_BLOCK_BITS),
+    )
