@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# The accepted spellings, as regular expressions.
-INTEGER = r"-?[0-9]{1,18}"
-DECIMAL = r"-?[0-9]{1,30}([.][0-9]+)?"
+# The accepted spellings, as regular expressions. A number may be as large as its type allows.
+INTEGER = r"-?[0-9]+"
+DECIMAL = r"-?[0-9]+([.][0-9]+)?"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 MONTH_DAY_YEAR = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 TIMESTAMP = ISO_DATE + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -21,9 +21,11 @@ def matches_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?s)\A(?:{pattern})\z")
 
 
-def parse_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
+def parse_integer(
+    text: Column, data_type: DataType | str = "bigint", pattern: str = INTEGER
+) -> Column:
     """A whole number written in plain digits."""
-    return F.when(matches_wholly(text, INTEGER), text).try_cast(data_type)
+    return F.when(matches_wholly(text, pattern), text).try_cast(data_type)
 
 
 def parse_decimal(

@@ -6,12 +6,27 @@ from pyspark.sql import functions as F
 # Spark reads the strings of a variant in the JVM's default charset; this tests that it is UTF-8.
 _CHARSET_PROBE = "é"
 
-
-def parse_document(text: Column) -> Column:
+# The sizes from which Spark's parser may refuse valid JSON.
+_MAX_DEPTH, _MAX_DIGITS, _MAX_KEY_LENGTH, _MAX_TEXT_LENGTH = 999, 1_000, 50_000, 16_000_000
+# The grammar of RFC 8259, for a text in which every string has been emptied.
+_STRING = r'''"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'''
+_SPACE = r"[ \t\n\r]*+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_SCALAR = f'{_SPACE}(?:""|{_NUMBER}|true|false|null){_SPACE}'
+_MEMBER = f'{_SPACE}""{_SPACE}:{_SCALAR}'
+_FLAT_ARRAY = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})]"
+_FLAT_OBJECT = rf"\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})}}"
+_INNERMOST = f"{_FLAT_ARRAY}|{_FLAT_OBJECT}"
+
+
+def parse_document(text: Column, source: Column | None = None) -> Column:
     """The variant for text that is exactly one JSON value with no repeated key, else null.
 
     ``try_parse_json`` ignores whatever follows the first value. So the text is parsed inside an
     array, followed by its own hash: only a complete value leaves that hash in second place.
+
+    Valid JSON is never taken for invalid. If it is too much for Spark's parser, such as a number of
+    a thousand digits or as many levels of nesting, the job stops and names its ``source``.
     """
     seal = F.xxhash64(text)
     closing = F.lit(f',"{_CHARSET_PROBE}"]')
@@ -19,7 +34,9 @@ def parse_document(text: Column) -> Column:
     is_sealed = F.try_variant_get(wrapped, "$[1]", "bigint") == seal
     is_intact = F.try_variant_get(wrapped, "$[2]", "string") == _CHARSET_PROBE
     complaint = F.raise_error("JSON text would be garbled: run Java with -Dfile.encoding=UTF-8")
-    return F.when(is_sealed, F.when(is_intact, element(wrapped, 0)).otherwise(complaint))
+    problem = F.concat_ws(" in ", F.lit("valid JSON is beyond the parser's limits"), F.lit(source))
+    document = F.when(is_intact, element(wrapped, 0)).otherwise(complaint)
+    return F.when(is_sealed, document).when(_is_valid_but_too_large(text), F.raise_error(problem))
 
 
 def member(value: Column, key: str) -> Column:
@@ -69,3 +86,27 @@ def json_type(value: Column) -> Column:
 def pack_object(*columns: Column | str) -> Column:
     """The JSON text of one object with a member for each of the columns that is not null."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+
+
+def _is_valid_but_too_large(text: Column) -> Column:
+    """The syntax is checked without limits by folding up the innermost arrays and objects."""
+
+    def level(rest: Column, depth: Column) -> Column:
+        return F.struct(rest.alias("rest"), depth.alias("depth"))
+
+    def fold(state: Column, _: Column) -> Column:
+        rest = state["rest"]
+        folded = level(F.regexp_replace(rest, _INNERMOST, " null "), state["depth"] + 1)
+        is_done = rest.rlike(rf"\A{_SCALAR}\z")
+        return F.when(is_done, state).when(rest.rlike(_INNERMOST), folded)
+
+    outline = F.regexp_replace(text, _STRING, '""')
+    strings = F.regexp_extract_all(text, F.lit(_STRING), 0)
+    is_long = (
+        (F.length(text) > _MAX_TEXT_LENGTH)
+        | outline.rlike(f"[-+.eE0-9]{{{_MAX_DIGITS}}}")
+        | F.exists(strings, lambda string: F.length(string) > _MAX_KEY_LENGTH)
+    )
+    passes = F.sequence(F.lit(0), F.regexp_count(outline, F.lit(r"[\[{]")))
+    depth = F.aggregate(passes, level(outline, F.lit(0)), fold)["depth"]
+    return depth > F.when(is_long, -1).otherwise(_MAX_DEPTH)

@@ -18,6 +18,7 @@ from loadloom.functions.columns import named
 from loadloom.functions.variants import pack_object
 from loadloom.operators.projection import with_computed
 
+_PATTERN = "pattern"
 _VIOLATION_TYPE = "STRUCT<column_name: STRING, problem: STRING, found_length: INT>"
 
 
@@ -28,6 +29,16 @@ class Checked(NamedTuple):
     rejected: DataFrame
 
 
+def with_patterns(table: T.StructType, **patterns: str) -> T.StructType:
+    """The table with a narrower spelling, as a regular expression, for some of its numbers."""
+
+    def declared(field: T.StructField) -> T.StructField:
+        own = {_PATTERN: patterns[field.name]} if field.name in patterns else {}
+        return T.StructField(field.name, field.dataType, field.nullable, field.metadata | own)
+
+    return T.StructType([declared(field) for field in table])
+
+
 def match_by_name(rows: DataFrame, table: T.StructType, case_sensitive: bool = False) -> DataFrame:
     """Arrange ``rows`` as the table's columns, not yet cast.
 
@@ -91,7 +102,7 @@ def _examine(
     """The rows with their casts computed, those casts by name, and a violation per column."""
     given = {field.name: field.dataType for field in rows.schema}
     casts = {
-        field.name: _convert(named(field.name), given[field.name], _stored_type(field))
+        field.name: _convert(field, given[field.name])
         for field in table
         if given[field.name] != _stored_type(field)
     }
@@ -105,13 +116,14 @@ def _stored_type(field: T.StructField) -> T.DataType:
     return T.StringType() if isinstance(field.dataType, T.VarcharType) else field.dataType
 
 
-def _convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
-    """``value`` in the target type, or null if it has no such form."""
+def _convert(field: T.StructField, source: T.DataType) -> Column:
+    """The field's value in its declared type, or null if it has no such form."""
+    value, target, pattern = named(field.name), _stored_type(field), field.metadata.get(_PATTERN)
     match source, target:
         case T.StringType(), T.IntegralType():
-            return parsing.parse_integer(value, target)
+            return parsing.parse_integer(value, target, pattern or parsing.INTEGER)
         case T.StringType(), T.DecimalType():
-            return parsing.parse_decimal(value, target)
+            return parsing.parse_decimal(value, target, pattern or parsing.DECIMAL)
         case T.StringType(), T.DateType():
             return parsing.parse_date(value)
         case T.StringType(), T.TimestampNTZType():
