@@ -1,12 +1,23 @@
 """Read Parquet deliveries whose columns are not known beforehand."""
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadloom.filesystem import literal_path
 from loadloom.functions.variants import pack_object
+from loadloom.literals import literal_rows
+from loadloom.operators.conform import cast_or_fail, match_by_name
+from loadloom.operators.projection import union_all
 
 
 class DetectedColumn(NamedTuple):
@@ -18,8 +29,43 @@ class DetectedColumn(NamedTuple):
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or a folder of files, with every column that any of their footers lists."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    """A file, or a folder of files, with every column that any of their footers lists.
+
+    A column on whose type the files disagree becomes text.
+    """
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    return stacked(files_by_schema(spark, path))
+
+
+def files_by_schema(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The files at or below a path, as one DataFrame for each set of columns that they have.
+
+    Executors read the footers with PyArrow, which must know the file system.
+    """
+
+    # A nested function travels by value, so workers need not have this package installed.
+    @F.arrow_udf("string")
+    def schema_digest(uris: pa.Array) -> pa.Array:
+        schemas = (pq.read_schema(uri.replace("s3a://", "s3://", 1)) for uri in uris.to_pylist())
+        bare = (schema.remove_metadata().serialize() for schema in schemas)
+        return pa.array([hashlib.sha256(each).hexdigest() for each in bare], pa.string())
+
+    uris = spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+    digests = literal_rows(spark, zip(uris), "uri STRING").select("uri", schema_digest("uri"))
+    groups = defaultdict(list)
+    for uri, digest in sorted(digests.collect()):
+        groups[digest].append(literal_path(unquote(uri)))
+    return [spark.read.parquet(*paths) for paths in groups.values()]
+
+
+def stacked(deliveries: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all deliveries in their ``detect_schema``, with null for missing columns."""
+    schema = detect_schema(deliveries)
+    return union_all([cast_or_fail(match_by_name(rows, schema), schema) for rows in deliveries])
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
