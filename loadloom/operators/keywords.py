@@ -5,66 +5,60 @@ characters; nothing escapes them and case matters. A hit is also *literal* if th
 keyword as it is written. A null keyword matches nothing, an empty one everything.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 200
-ANCHOR_LENGTHS = (0, 1, 2, 4, 8, 16)
+from loadloom.functions.columns import named
+
+ANCHOR_BYTES = (4, 12)
 
 
 class KeywordMatcher:
-    """Matches texts against the ``keyword`` column of a table.
+    """Matches texts against the ``keyword`` column of a table, with one plan at any size.
 
-    Up to ``inline_limit`` keywords become one filter expression, which needs no shuffle. A longer
-    list is joined to the texts on a short literal piece of each keyword, its anchor, and the
-    candidates are then checked in full. Both ways give the same rows.
+    A keyword is joined to the texts on a literal piece of it, its anchor, and the candidates are
+    then checked in full. A keyword without four literal bytes in a row would make a hot join key,
+    so those few are tried on each text in place.
     """
 
-    def __init__(self, keywords: DataFrame, inline_limit: int = INLINE_LIMIT) -> None:
-        distinct = keywords.select("keyword").dropna().distinct()
-        self._keywords = distinct.withColumn("_regex", _as_regex(F.col("keyword")))
-        first = self._keywords.take(inline_limit + 1)
-        self._inline = sorted(first) if 0 < len(first) <= inline_limit else None
-
-    def matching(self, rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
-        """The rows with any hit, once each, plus ``is_literal``. ``key`` identifies a row."""
-        if self._inline is None:
-            hits = self.hits(rows, text, key)
-            flags = hits.groupBy(*key).agg(F.bool_or("is_literal").alias("is_literal"))
-            return rows.join(flags, list(key)).select(*rows.columns, "is_literal")
-        any_hit = reduce(or_, (_is_hit(F.col(text), keyword) for keyword in self._inline))
-        any_literal = reduce(or_, (F.col(text).contains(each.keyword) for each in self._inline))
-        return rows.where(any_hit).withColumn("is_literal", any_literal)
-
-    def hits(self, rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
+    def __init__(self, keywords: DataFrame) -> None:
+        keyword = F.col("keyword")
+        distinct = keywords.select(keyword).dropna().distinct()
+        self._keywords = distinct.select(
+            keyword, _as_regex(keyword).alias("_regex"), _longest_literal(keyword).alias("_literal")
+        )
+
+    def matching(self, rows: DataFrame, text: str) -> DataFrame:
+        """The distinct rows with any hit, plus ``is_literal``."""
+        by_row = self.hits(rows, text).groupBy(*map(named, rows.columns))
+        return by_row.agg(F.bool_or("is_literal").alias("is_literal"))
+
+    def hits(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row once per ``keyword`` that it matches, plus ``is_literal``."""
-        if self._inline is None:
-            pairs = rows.join(self._candidates(rows, text, key), list(key)).where(
-                F.regexp_like(text, "_regex")
-            )
-        else:
-            found = [F.when(_is_hit(F.col(text), each), each.keyword) for each in self._inline]
-            pairs = rows.withColumn("keyword", F.explode(F.array_compact(F.array(*found))))
-        is_literal = F.col(text).contains(F.col("keyword"))
-        return pairs.select(*rows.columns, "keyword", is_literal.alias("is_literal"))
-
-    def _candidates(self, rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
-        anchored = self._keywords.withColumn("_anchor", _anchor(F.col("keyword")))
-        lengths = anchored.agg(F.collect_set(F.length("_anchor"))).scalar()
-        by_length = rows.select(*key, F.col(text).alias("_text"), F.explode(lengths).alias("_size"))
-        pieces = by_length.select(
-            *key, F.explode(_substrings(F.col("_text"), F.col("_size"))).alias("_anchor")
+        has_anchor = F.octet_length("_literal") >= min(ANCHOR_BYTES)
+        loose = self._keywords.where(~has_anchor).agg(F.collect_list(F.struct("*"))).scalar()
+        possible = F.filter("_loose", lambda each: named(text).contains(each["_literal"]))
+        tried = rows.withColumn("_loose", loose).select("*", F.inline(possible)).drop("_loose")
+        candidates = tried.unionByName(_joined(rows, text, self._keywords.where(has_anchor)))
+        is_literal = named(text).contains(F.col("keyword"))
+        return candidates.where(is_literal | F.regexp_like(named(text), "_regex")).select(
+            *map(named, rows.columns), "keyword", is_literal.alias("is_literal")
         )
-        return pieces.join(anchored, "_anchor").drop("_anchor")
 
 
-def _is_hit(text: Column, keyword: Row) -> Column:
-    has_wildcard = "_" in keyword.keyword or "%" in keyword.keyword
-    return text.rlike(keyword["_regex"]) if has_wildcard else text.contains(keyword.keyword)
+def _joined(rows: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
+    """Each row with the keywords whose anchor it holds."""
+    literal, raw = F.col("_literal").cast("binary"), named(text).cast("binary")
+    fitting = F.greatest(*(F.when(F.length(literal) >= size, size) for size in ANCHOR_BYTES))
+    anchored = keywords.withColumn("_anchor", F.xxhash64(F.substring(literal, -fitting, fitting)))
+
+    def pieces(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("_raw") - size + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring("_raw", start, size)))
+
+    anchors = F.array_distinct(F.concat(*map(pieces, ANCHOR_BYTES)))
+    exploded = rows.withColumn("_raw", raw).withColumn("_anchor", F.explode(anchors))
+    return exploded.join(anchored, "_anchor").drop("_raw", "_anchor")
 
 
 def _as_regex(keyword: Column) -> Column:
@@ -74,16 +68,8 @@ def _as_regex(keyword: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>.*?"), parts, F.lit(")"))
 
 
-def _anchor(keyword: Column) -> Column:
-    """The end of the keyword's longest run without wildcards, in the longest length that fits."""
+def _longest_literal(keyword: Column) -> Column:
+    """The keyword's longest run without wildcards."""
     runs = F.split(keyword, "[_%]")
-    by_length = F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run")))
-    longest = F.array_max(by_length)["run"]
-    fitting = [F.when(F.length(longest) >= length, length) for length in ANCHOR_LENGTHS]
-    return F.right(longest, F.greatest(*fitting))
-
-
-def _substrings(text: Column, size: Column) -> Column:
-    """The distinct runs of ``size`` characters. The lookahead lets the matches overlap."""
-    pattern = F.concat(F.lit("(?s)(?=(.{"), size, F.lit("}))"))
-    return F.array_distinct(F.regexp_extract_all(text, pattern, 1))
+    by_length = F.transform(runs, lambda run: F.struct(F.octet_length(run), run.alias("run")))
+    return F.array_max(by_length)["run"]
