@@ -63,7 +63,7 @@ class EditLog(ABC):
 
     def edited_rows(self) -> Self:
         """The log without the rows that no edit can have changed."""
-        return self.where(is_among(self.edited_keys().distinct()))
+        return self.where(is_among(self.edited_keys()))
 
     def where(self, condition: Column) -> Self:
         """The log with only those of its original rows that meet a condition."""

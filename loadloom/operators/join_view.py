@@ -1,6 +1,6 @@
 """A view that joins a fact table to a dimension while both are being edited."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,6 @@ from loadloom.operators.joins import HotKeys, hot_keys, is_among, salted_join
 from loadloom.operators.periods import bounded_periods, join_periods, period_changes
 from loadloom.scratch import materialize
 
-MAX_BROADCAST_EDITS = 1_000_000
-
 
 @dataclass(frozen=True)
 class JoinView:
@@ -50,28 +48,23 @@ class JoinView:
             self.facts.state(), self.dimension.state(), self.on, self.facts.key, self.hot_partners()
         )
 
-    def changes(self, max_broadcast_edits: int = MAX_BROADCAST_EDITS) -> DataFrame:
+    def changes(self) -> DataFrame:
         """What each commit did to the view, whichever side caused it.
 
-        With few edits their keys are broadcast, and the rows that they cannot affect are dropped at
-        the scans. With more, such a filter would itself shuffle the tables, so all rows take part.
+        The rows that no edit can affect are dropped at the scans, on both sides.
         """
-        edits = self.facts.edited_keys().select().union(self.dimension.edited_keys().select())
-        if edits.count() <= max_broadcast_edits:
-            facts = materialize(self._affected_facts().periods(identity=[self.on]))
-            dimension, hot = self._affected_dimension(facts), hot_keys(facts, self.on)
-        else:
-            facts = self.facts.periods(identity=[self.on])
-            dimension, hot = self.dimension, self.hot_partners()
+        facts = materialize(self._affected_facts().periods(identity=[self.on]))
+        dimension, hot = self._affected_dimension(facts), hot_keys(facts, self.on)
         periods = join_periods(facts, dimension.periods(), self.on, self.facts.key, hot)
         return period_changes(periods, [*self.facts.key, self.on])
 
     def _affected_facts(self) -> RowLog:
-        """The facts that are edited themselves or whose partner is."""
-        own, partner = (log.edited_keys().distinct() for log in (self.facts, self.dimension))
-        return self.facts.where(is_among(F.broadcast(own)) | is_among(F.broadcast(partner)))
+        """The facts that are edited themselves, and the others whose partner is."""
+        of_partners = self.facts.base.where(is_among(self.dimension.edited_keys()))
+        others = of_partners.join(self.facts.edited_keys().distinct(), self.facts.key, "left_anti")
+        return replace(self.facts, base=self.facts.edited_rows().base.unionByName(others))
 
     def _affected_dimension(self, fact_periods: DataFrame) -> EditLog:
-        """The edited partners, and those of changed facts, of which an edit names at most two."""
+        """The edited partners, and those of changed facts."""
         partners = bounded_periods(fact_periods).select(self.on).union(self.dimension.edited_keys())
-        return self.dimension.where(is_among(F.broadcast(partners)))
+        return self.dimension.where(is_among(partners))

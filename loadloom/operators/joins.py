@@ -18,6 +18,8 @@ MIN_ROWS_PER_SLICE = 20_000
 MAX_HOT_KEYS = 10_000
 # Slices grow with the data, so that all hot keys together never get more extra slices than this.
 SLICE_BUDGET = 50_000
+# So many keys at most are handed to a scan as values.
+MAX_PUSHED_KEYS = 256
 
 
 def hot_keys(rows: DataFrame, key: str, weight: Column | int = 1) -> HotKeys:
@@ -65,10 +67,14 @@ def is_among(keys: DataFrame) -> Column:
     """Whether a row has the same values as one of ``keys`` in the columns of those names.
 
     Spark moves such a filter through unions and anti joins down to the scans before it turns it
-    into a semi join. A semi join that is written as one stays above an anti join.
+    into a semi join. A semi join that is written as one stays above an anti join. A few keys are
+    also spelled out, which changes no result but lets Parquet skip the pages without them.
     """
-    columns = [named(name) for name in keys.columns]
-    return (F.struct(*columns) if len(columns) > 1 else columns[0]).isin(keys)
+    columns, first = [named(name) for name in keys.columns], keys.take(MAX_PUSHED_KEYS + 1)
+    condition = (F.struct(*columns) if len(columns) > 1 else columns[0]).isin(keys.distinct())
+    if len(first) <= MAX_PUSHED_KEYS:
+        condition &= columns[0].isin(list({row[0] for row in first} - {None}))
+    return condition
 
 
 def null_safe_join(
