@@ -10,7 +10,10 @@ from loadloom.scratch import materialize, scratch_path
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Name a query for this session. It is computed anew whenever it is read."""
+    """Name a query for this session. It is computed anew, from the same files, at each read.
+
+    For a view that follows later writes to its tables, see ``Warehouse.create_view``.
+    """
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
 

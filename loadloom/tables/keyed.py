@@ -5,6 +5,8 @@ them, without comparing whole states.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from loadloom.operators.conform import require_key
 from loadloom.operators.edits import ORDER, RowLog
 from loadloom.operators.mutations import update_where
 from loadloom.operators.periods import COMMIT, DELETED, INSERT
+from loadloom.scratch import materialize
 from loadloom.tables.table import APPEND, Table
 
 COMPACT_AFTER_WRITES = 100
@@ -28,26 +31,34 @@ class KeyedTable:
     """Rows that are unique by ``key``, which is never null. Each change returns its version.
 
     After ``compact_after`` writes a new snapshot is stored, which bounds the cost of a read.
+
+    With ``clustered_by``, a snapshot has a file per range of those columns and is sorted by key
+    within each. A lookup by either then reads a few files or a few pages of each.
     """
 
     def __init__(
-        self, storage: Table, key: Sequence[str], compact_after: int = COMPACT_AFTER_WRITES
+        self,
+        storage: Table,
+        key: Sequence[str],
+        compact_after: int = COMPACT_AFTER_WRITES,
+        clustered_by: Sequence[str] = (),
     ) -> None:
         self.storage = storage
         self.key = list(key)
         self._compact_after = compact_after
+        self._clustered_by = clustered_by
 
     def version(self) -> int:
         """The latest version, or 0 while the table does not exist."""
         return self.storage.version()
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Store the first snapshot, unless the table exists.
+    def create_if_absent(self, rows: DataFrame, trusted: bool = False) -> None:
+        """Store the first snapshot, unless the table exists. A null or repeated key is refused.
 
-        The key is trusted, which spares a shuffle; pass doubtful rows through ``require_key``.
+        Rows whose key is ``trusted`` are not checked, which spares a shuffle.
         """
         if not self.version():
-            self._store_snapshot(rows)
+            self._store_snapshot(rows if trusted else require_key(rows, self.key))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they stand, or as they stood at an earlier version."""
@@ -65,10 +76,34 @@ class KeyedTable:
         """Set or add rows that are known to be unique by key, or remove any flagged ``DELETED``."""
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         write = self.storage.append(flagged.withColumn(COMMIT, F.lit(self.version() + 1)), label)
-        if len(self.storage.parts()) > self._compact_after:
+        if self.version() - self.storage.parts()[0].version >= self._compact_after:
             self.compact()
         return write.version
 
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Add all of ``rows`` or none, and return the keys that stand in the way.
+
+        Each has a ``row_count`` and the first ``problem`` of 'null_key', 'already_loaded' and
+        'repeated_key'. The table is created by the first delivery that it accepts.
+        """
+        counts = rows.groupBy(*self.key).agg(F.count("*").alias("row_count"))
+        known = (self.read() if self.version() else rows.limit(0)).select(*self.key)
+        problem = (
+            F.when(reduce(or_, map(F.isnull, self.key)), "null_key")
+            .when(F.col("_is_known"), "already_loaded")
+            .when(F.col("row_count") > 1, "repeated_key")
+        )
+        conflicts = materialize(
+            counts.join(known.withColumn("_is_known", F.lit(True)), self.key, "left")
+            .select(*self.key, problem.alias("problem"), "row_count")
+            .dropna(subset="problem")
+        )
+        if conflicts.isEmpty():
+            if self.version():
+                self.merge(rows)
+            self.create_if_absent(rows, trusted=True)
+        return conflicts
+
     def upsert(self, rows: DataFrame, label: str = "") -> int:
         """Set or add rows, after checking their key."""
         return self.merge(require_key(rows, self.key), label)
@@ -104,6 +139,9 @@ class KeyedTable:
         self._store_snapshot(self.read())
 
     def _store_snapshot(self, rows: DataFrame) -> None:
+        if self._clustered_by:
+            ranges = rows.repartitionByRange(*dict.fromkeys([*self._clustered_by, *self.key]))
+            rows = ranges.sortWithinPartitions(*self.key)
         bookkeeping = {DELETED: F.lit(False), COMMIT: F.lit(self.version() + 1)}
         self.storage.replace(rows.withColumns(bookkeeping).withMetadata(DELETED, {"key": self.key}))
 
@@ -111,11 +149,8 @@ class KeyedTable:
         """The snapshot that version ``start`` rests on, and all later writes up to ``end``."""
         snapshot = self.storage.parts(start)[0]
         last = self.storage.parts(end)[-1].version
-        later = [
-            write
-            for write in self.storage.writes()
-            if write.mode == APPEND and snapshot.version < write.version <= last
-        ]
+        writes = map(self.storage.write_of, range(snapshot.version + 1, last + 1))
+        later = [write for write in writes if write.mode == APPEND]
         base = self.storage.rows_of([snapshot])
         edits = self.storage.rows_of(later) if later else base.limit(0)
         return RowLog(base.drop(COMMIT, DELETED), edits.withColumn(ORDER, F.col(COMMIT)), self.key)

@@ -4,11 +4,14 @@ Every write is an ordinary Parquet write into a new folder,
 ``<version>/<replace|append>.<label>.<random>``, and counts once Spark has put ``_SUCCESS`` there.
 Nothing is overwritten or removed, so a table can be replaced by a query that reads it, and a job
 that dies leaves only a folder that nobody looks at. A table has one writer at a time.
+
+No step visits every past version. The latest is found by bisection, a label through a marker folder,
+and runs of appends are also stored merged, so a read lists a logarithmic number of folders.
 """
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +21,10 @@ from loadloom.filesystem import Location
 from loadloom.literals import literal_rows
 from loadloom.operators.mutations import delete_where, update_where
 
-REPLACE, APPEND = "replace", "append"
+REPLACE, APPEND, _MERGED = "replace", "append", "merged"
+APPENDS_PER_MERGE = 32
 _LABEL = r"[\w-]*"
-_FOLDER_NAME = re.compile(rf"({REPLACE}|{APPEND})\.({_LABEL})\.\w+")
+_FOLDER_NAME = re.compile(rf"({REPLACE}|{APPEND}|{_MERGED})\.({_LABEL})\.\w+")
 
 
 class Write(NamedTuple):
@@ -40,37 +44,62 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, defaults: Mapping[str, Column] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        defaults: Mapping[str, Column] | None = None,
+        after_write: Callable[[], None] = lambda: None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._defaults = dict(defaults or {})
         self._location = Location(spark, path)
-        self._writes: list[Write] = []
+        self._after_write = after_write
+        self._writes: dict[int, Write] = {}
+        self._latest = 0
         self._schemas: dict[str, StructType] = {}
 
-    def writes(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        while write := self._finished(len(self._writes) + 1):
-            self._writes.append(write)
-        return list(self._writes)
-
     def version(self) -> int:
         """The number of the latest write, or 0 while the table does not exist."""
-        return len(self.writes())
+        step = 1
+        while self.write_of(self._latest + step):
+            self._latest, step = self._latest + step, step * 2
+        while step := step // 2:
+            self._latest += step if self.write_of(self._latest + step) else 0
+        return self._latest
+
+    def write_of(self, version: int) -> Write | None:
+        """The write that made a version, if it has finished."""
+        if version not in self._writes and (found := self._finished(version, REPLACE, APPEND)):
+            if len(found) > 1:
+                raise RuntimeError(f"two writers both made version {version} of {self.path}")
+            self._writes[version] = found[0]
+        return self._writes.get(version)
+
+    def newest_first(self) -> Iterator[Write]:
+        """The finished writes from the latest back, each looked up only when it is asked for."""
+        return map(self.write_of, range(self.version(), 0, -1))
 
     def find(self, label: str) -> Write | None:
         """The write with this label, if there is one."""
-        return next((w for w in self.writes() if w.label == label), None) if label else None
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a label holds only letters, digits, '_' and '-', unlike {label!r}")
+        tried = self._location.names_in(f"_labels/{label}") if label else []
+        writes = (self.write_of(int(version)) for version in tried)
+        return next((write for write in writes if write and write.label == label), None)
 
     def parts(self, version: int | None = None) -> list[Write]:
-        """The writes that make up a version: the last replace and the appends after it."""
-        writes = self.writes()[:version]
-        if not writes or version not in (None, len(writes)):
-            problem = f"has no version {version}" if self._writes else "does not exist"
+        """The folders that make up a version: the last replace and the appends after it."""
+        latest = self.version()
+        at, parts = latest if version is None else version, []
+        if not 0 < at <= latest:
+            problem = f"has no version {version}" if latest else "does not exist"
             raise LookupError(f"the table {self.path} {problem}")
-        start = max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0)
-        return writes[start:]
+        while at and not (parts and parts[-1].mode == REPLACE):
+            merged = self._finished(at, _MERGED) if at % APPENDS_PER_MERGE == 0 else []
+            parts.append(merged[0] if merged else self.write_of(at))
+            at = int(merged[0].label) if merged else at - 1
+        return parts[::-1]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they stand, or as they stood at an earlier version."""
@@ -103,7 +132,7 @@ class Table:
             return done
         rows = self._with_defaults(rows)
         if self.version():
-            expected = self.rows_of(self.writes()[-1:]).dtypes
+            expected = self.rows_of([next(self.newest_first())]).dtypes
             if sorted(rows.dtypes) != sorted(expected):
                 raise ValueError(f"{self.path} has the columns {expected}, not {rows.dtypes}")
         return self._write(rows, APPEND, label)
@@ -124,26 +153,41 @@ class Table:
         """Make an earlier version the current one again, as a new version."""
         return self.replace(self.read(version))
 
-    def _finished(self, version: int) -> Write | None:
+    def _finished(self, version: int, *modes: str) -> list[Write]:
         folder = f"{version:06d}"
-        found = [
+        return [
             Write(version, parts[1], parts[2], f"{self.path}/{folder}/{name}")
             for name in self._location.names_in(folder)
             if (parts := _FOLDER_NAME.fullmatch(name))
+            and parts[1] in modes
             and self._location.holds(f"{folder}/{name}/_SUCCESS")
         ]
-        if len(found) > 1:
-            raise RuntimeError(f"two writers both made version {version} of {self.path}")
-        return found[0] if found else None
 
     def _with_defaults(self, rows: DataFrame) -> DataFrame:
         omitted = {n: value for n, value in self._defaults.items() if n not in rows.columns}
         return rows.withColumns(omitted) if omitted else rows
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> Write:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label holds only letters, digits, '_' and '-', unlike {label!r}")
         version = self.version() + 1
+        if label:
+            Location(self.spark, f"{self.path}/_labels/{label}/{version}").create()
+        write = self._store(rows, version, mode, label)
+        if version % APPENDS_PER_MERGE == 0:
+            self._merge_appends(version)
+        self._after_write()
+        return write
+
+    def _merge_appends(self, version: int) -> None:
+        """Store the last 32, 32², ... appends as one, labelled with the version before them."""
+        span = APPENDS_PER_MERGE
+        while version % (span * APPENDS_PER_MERGE) == 0:
+            span *= APPENDS_PER_MERGE
+        parts = self.parts(version)
+        before = max(version - span, parts[0].version if parts[0].mode == REPLACE else 0)
+        if len(appends := [part for part in parts if part.version > before]) > 1:
+            self._store(self.rows_of(appends), version, _MERGED, str(before))
+
+    def _store(self, rows: DataFrame, version: int, mode: str, label: str) -> Write:
         path = f"{self.path}/{version:06d}/{mode}.{label}.{uuid.uuid4().hex[:12]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._schemas[path] = rows.schema

@@ -1,6 +1,7 @@
 """Follow the changes of a view over stored tables, and move them into an archive."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,12 @@ from loadloom.operators.join_view import JoinView
 from loadloom.tables.keyed import KeyedTable
 from loadloom.tables.table import Table
 
-_POSITION_PREFIX = "through-"
+_POSITION_PREFIX = "drain-"
+
+
+class _Drain(NamedTuple):
+    number: int
+    position: list[int]
 
 
 class ViewTracker:
@@ -30,24 +36,24 @@ class ViewTracker:
         self.archive = archive
         self._tables = tables
         self._view = view
-        if not self._positions():
+        if not self._last_drain():
             now = self._versions()
             self._store(self._changes(now, now).limit(0), now)
 
     def pending(self) -> DataFrame:
         """The net changes since the last drain. Reading them does not consume them."""
-        return self._changes(self._positions()[-1], self._versions())
+        return self._changes(self._last_drain().position, self._versions())
 
     def has_data(self) -> bool:
         """Whether the view differs from what it was at the last drain."""
-        return self._positions()[-1] != self._versions() and not self.pending().isEmpty()
+        return self._last_drain().position != self._versions() and not self.pending().isEmpty()
 
     def drain(self, only: Column | None = None) -> None:
         """Archive the pending changes under the next ``drain_no``, leaving none pending.
 
         With ``only``, changes that do not meet the condition are passed over for good.
         """
-        position, now = self._positions()[-1], self._versions()
+        position, now = self._last_drain().position, self._versions()
         if position != now:
             changes = self._changes(position, now)
             self._store(changes if only is None else changes.where(only), now)
@@ -57,15 +63,16 @@ class ViewTracker:
         return self._view(*logs).changes().drop("commit_no")
 
     def _store(self, changes: DataFrame, position: Sequence[int]) -> None:
-        numbered = changes.select(F.lit(len(self._positions())).alias("drain_no"), "*")
-        self.archive.append(numbered, _POSITION_PREFIX + "-".join(map(str, position)))
+        number = last.number + 1 if (last := self._last_drain()) else 0
+        label = _POSITION_PREFIX + "-".join(map(str, [number, *position]))
+        self.archive.append(changes.select(F.lit(number).alias("drain_no"), "*"), label)
 
     def _versions(self) -> list[int]:
         return [table.version() for table in self._tables]
 
-    def _positions(self) -> list[list[int]]:
-        return [
-            [int(version) for version in write.label.removeprefix(_POSITION_PREFIX).split("-")]
-            for write in self.archive.writes()
-            if write.label.startswith(_POSITION_PREFIX)
-        ]
+    def _last_drain(self) -> _Drain | None:
+        for write in self.archive.newest_first():
+            if write.label.startswith(_POSITION_PREFIX):
+                number, *position = map(int, write.label.removeprefix(_POSITION_PREFIX).split("-"))
+                return _Drain(number, position)
+        return None

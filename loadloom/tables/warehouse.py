@@ -1,8 +1,8 @@
 """The folder in which a job keeps its tables and the checkpoints of its streams."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,14 @@ from loadloom.tables.keyed import KeyedTable, stored_key
 from loadloom.tables.table import Table
 
 
+class _View(NamedTuple):
+    table_paths: set[str]
+    point_at_latest: Callable[[], None]
+
+
+_views: dict[tuple[SparkSession, str], _View] = {}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables by name under ``path``. A job that is given the same path again carries on there."""
@@ -28,11 +36,14 @@ class Warehouse:
 
     def table(self, name: str, defaults: Mapping[str, Column] | None = None) -> Table:
         """The table of this name, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", defaults)
+        path = f"{self.path}/{name}"
+        return Table(self.spark, path, defaults, after_write=lambda: _update_views(path))
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, key: Sequence[str], clustered_by: Sequence[str] = ()
+    ) -> KeyedTable:
         """The keyed table of this name, which need not exist yet."""
-        return KeyedTable(self.table(name), key)
+        return KeyedTable(self.table(name), key, clustered_by=clustered_by)
 
     def archive(self, name: str) -> Table:
         """A table for changes, whose ``deleted_at`` defaults to the time of archiving."""
@@ -44,12 +55,34 @@ class Warehouse:
         key = stored_key(table)
         return (KeyedTable(table, key) if key else table).read(version)
 
+    def create_view(
+        self, name: str, tables: Sequence[str], definition: Callable[..., DataFrame]
+    ) -> None:
+        """Name, for this session, what ``definition`` makes of the rows of some existing tables.
+
+        Every later write of this application points the name at the new rows, so it is current
+        whenever it is read by name, also from a view that SQL defines on top of it.
+        """
+
+        def point_at_latest() -> None:
+            definition(*map(self.read, tables)).createOrReplaceTempView(quoted(name))
+
+        point_at_latest()
+        paths = {self.table(table).path for table in tables}
+        _views[self.spark, name.lower()] = _View(paths, point_at_latest)
+
     def publish_tables(self) -> None:
-        """Let this session's SQL read every table by its name, as the table stands now."""
+        """Let this session's SQL read every table by its name; see ``create_view``."""
         for name in Location(self.spark, self.path).names_in("."):
             if self.table(name).version():
-                self.read(name).createOrReplaceTempView(quoted(name))
+                self.create_view(name, [name], lambda rows: rows)
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream records its progress. It belongs with the tables that it has written."""
         return f"{self.path}/_checkpoints/{stream_name}"
+
+
+def _update_views(table_path: str) -> None:
+    for view in list(_views.values()):
+        if table_path in view.table_paths:
+            view.point_at_latest()
