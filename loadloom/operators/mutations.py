@@ -57,21 +57,17 @@ def apply_steps(
     return rows
 
 
-def count_stamped(
+def count_changed(
     rows: DataFrame, steps: Sequence[UpdateStep], stamp_column: str, run_time: str
 ) -> DataFrame:
-    """``step_no``, ``step`` and the ``row_count`` that bears its stamp, for every step of a run.
+    """``step_no``, ``step`` and the ``row_count`` that it changes, for a run over ``rows``.
 
-    A row must also meet the step's condition, which rules out a stamp that was entered by hand.
+    Each condition is tested on the row as its step sees it: after the earlier steps, not its own.
     """
-    counts = [
-        F.struct(
-            F.lit(number).alias("step_no"),
-            F.lit(step.name).alias("step"),
-            F.count_if((named(stamp_column) == step.stamp(run_time)) & step.condition).alias(
-                "row_count"
-            ),
-        )
-        for number, step in enumerate(steps, start=1)
-    ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    counts = []
+    for number, step in enumerate(steps, start=1):
+        flag = f"_changed_by_{number}"
+        rows = apply_steps(rows.withColumn(flag, step.condition), [step], stamp_column, run_time)
+        counts.append(F.struct(F.lit(number), F.lit(step.name), F.count_if(flag)))
+    lines = rows.agg(F.array(*counts).alias("counts"))
+    return lines.select(F.inline("counts").alias("step_no", "step", "row_count"))

@@ -4,24 +4,25 @@ Whole milk, at 3 percent fat, is not spun, so the first step clears its centrifu
 second derives the minutes and the energy spent on all other milk. Each stamps the rows it changes.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.attempts import Attempt, run_with_retries
 from loadloom.functions.dates import minutes_between
-from loadloom.functions.parsing import matches_wholly, parse_decimal, parse_timestamp
+from loadloom.functions.parsing import matches_wholly, parse_decimal, parse_integer, parse_timestamp
 from loadloom.literals import literal_rows
-from loadloom.operators.mutations import UpdateStep, apply_steps, count_stamped
-from loadloom.sources.csv import CsvFormat, scan_csv
+from loadloom.operators.mutations import UpdateStep, apply_steps, count_changed
+from loadloom.sources.csv import CsvFormat
 from loadloom.sources.datasets import read_dataset
+from loadloom.sources.multiline import scan_records
 from loadloom.sources.stage import Stage
 from loadloom.tables.warehouse import Warehouse
 
-# The names of the files that hold milking records, and their fields in order.
+# The names of the files that hold milking records, their format and their fields in order.
 MILK_FILES = r".*milk_data.*[.]csv"
+FORMAT = CsvFormat(skip_lines=1, quote='"')
 FIELDS = (
     "milking_datetime",
     "cow_number",
@@ -39,11 +40,16 @@ WHOLE_MILK_STEP = "whole_milk_updates_3"
 SKIM_MILK_STEP = "skim_milk_updates_1or2"
 WHOLE_MILK_FAT = 3
 NUMBER = r"-?[0-9]{1,9}([.][0-9]{1,6})?"
+MINUTES = r"-?[0-9]{1,10}"
 
 ZONE = "Asia/Tokyo"
-TIME_LIMIT = timedelta(minutes=90)
-RETRIES = 5
+SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 REPORTED_RUNS = tuple(datetime(2024, 7, 1, hour, tzinfo=UTC) for hour in range(3))
+_LOAD_MARK = "-of_load_"
+_ATTEMPT_COLUMNS = """
+    scheduled_time TIMESTAMP, state STRING, started_at TIMESTAMP, completed_at TIMESTAMP,
+    error STRING
+"""
 
 
 def number(field: str) -> Column:
@@ -95,7 +101,7 @@ def from_milk_files(records: DataFrame) -> DataFrame:
 
 def read_milk_files(stage: Stage) -> DataFrame:
     """The ten fields of the records in a stage's milk files, which are CSV with a header."""
-    return scan_csv(stage.matching(MILK_FILES), CsvFormat(skip_lines=1), FIELDS).select(*FIELDS)
+    return scan_records(stage.matching(MILK_FILES), FORMAT, FIELDS).select(*FIELDS)
 
 
 def read_milkings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,47 +122,54 @@ class MilkJob:
         """Create or replace the table."""
         self.milkings.replace(records)
 
-    def run(
-        self,
-        run_time: datetime,
-        zone: str = ZONE,
-        time_limit: timedelta = TIME_LIMIT,
-        retries: int = RETRIES,
-    ) -> None:
-        """Update the table for one run, whether a clock or a person starts it.
+    def run(self, run_time: datetime, zone: str = ZONE) -> None:
+        """Make one attempt at a run, and record how it went. Retrying is up to whoever starts it.
 
-        A run is known by its time, so repeating one only finishes what was left undone.
+        A run is known by its time and the load that it works on, so repeating one only finishes
+        what was left undone, while the same run after a new load updates the new rows.
         """
+        local_time, started_at = _local_text(run_time, zone), datetime.now(UTC)
+
+        def record(state: str, error: str | None = None) -> None:
+            attempt = (run_time, state, started_at, datetime.now(UTC), error)
+            self._attempts.append(literal_rows(self._spark, [attempt], _ATTEMPT_COLUMNS))
 
-        def record(attempt: Attempt) -> None:
-            columns = """
-                scheduled_time TIMESTAMP, attempt INT, state STRING,
-                started_at TIMESTAMP, completed_at TIMESTAMP, error STRING
-            """
-            self._attempts.append(literal_rows(self._spark, [(run_time, *attempt)], columns))
+        try:
+            self._update(run_time, local_time)
+        except Exception as error:
+            record(FAILED, f"{type(error).__name__}: {error}")
+            raise
+        record(SUCCEEDED)
 
-        local_time = _local_text(run_time, zone)
-        run_with_retries(
-            self._spark, lambda: self._update(run_time, local_time), record, time_limit, retries
-        )
+    def stamps(self) -> DataFrame:
+        """The rows and processing minutes of the stored table, per ``task_used``."""
+        minutes = parse_integer(F.col("centrifuge_processing_time"), pattern=MINUTES)
+        by_stamp = self.milkings.read().groupBy("task_used")
+        return by_stamp.agg(F.count("*").alias("row_count"), F.sum(minutes).alias("total_minutes"))
 
     def step_audit(self) -> DataFrame:
-        """How many rows each step stamped in each run, numbered from the newest."""
+        """How many rows each step stamped in each run, on its latest load, from the newest run."""
+        steps = self._audit.read().groupBy("scheduled_time", "step_no", "step")
+        latest = steps.agg(*(F.max_by(n, "load").alias(n) for n in ("run_time", "row_count")))
         newest_first = Window.orderBy(F.desc("scheduled_time"), F.desc("step_no"))
         position = F.row_number().over(newest_first).cast("bigint").alias("position")
-        return self._audit.read().select(position, "run_time", "step", "row_count")
+        return latest.select(position, "run_time", "step", "row_count")
 
     def history(self) -> DataFrame:
-        """Every attempt with its state, times and error, newest first."""
-        return self._attempts.read().orderBy(F.desc("scheduled_time"), F.desc("started_at"))
+        """Every attempt with its number, state, times and error, newest first."""
+        in_turn = Window.partitionBy("scheduled_time").orderBy("started_at")
+        attempts = self._attempts.read().withColumn("attempt", F.row_number().over(in_turn))
+        return attempts.orderBy(F.desc("scheduled_time"), F.desc("started_at"))
 
     def _update(self, run_time: datetime, local_time: str) -> None:
-        label, steps = f"run-{run_time.astimezone(UTC):%Y%m%dT%H%M%S}", update_steps()
+        latest, steps = self.milkings.write_of(self.milkings.parts()[-1].version), update_steps()
+        load = int(latest.label.partition(_LOAD_MARK)[2] or latest.version)
+        label = f"run-{run_time.astimezone(UTC):%Y%m%dT%H%M%S}{_LOAD_MARK}{load}"
         updated = apply_steps(self.milkings.read(), steps, "task_used", local_time)
-        stored = self.milkings.rows_of([self.milkings.replace(updated, label)])
-        counts = count_stamped(stored, steps, "task_used", local_time)
-        times = {"scheduled_time": F.lit(run_time), "run_time": F.lit(local_time)}
-        self._audit.append(counts.withColumns(times), label)
+        before = self.milkings.read(self.milkings.replace(updated, label).version - 1)
+        run = {"scheduled_time": run_time, "run_time": local_time, "load": load}
+        counts = count_changed(before, steps, "task_used", local_time)
+        self._audit.append(counts.withColumns({n: F.lit(value) for n, value in run.items()}), label)
 
 
 def _local_text(run_time: datetime, zone: str) -> str:

@@ -4,6 +4,8 @@ Spark's ``multiLine`` option gives a whole file to one task. Under strict quotin
 inside a field exactly if an odd number of quotes precedes it, and that is a running sum.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,30 @@ from loadloom.operators.joins import hot_keys, salted_join
 from loadloom.operators.numbering import running_sums
 from loadloom.operators.ordered_lists import in_order
 from loadloom.scratch import materialize
-from loadloom.sources.csv import CsvFormat
+from loadloom.sources.csv import LINEAGE, CsvFormat, split_lines
 from loadloom.sources.stage import Stage, is_blank
 
 LINES_PER_BLOCK = 65_536
 
 
-def data_records(stage: Stage, csv: CsvFormat) -> DataFrame:
+def scan_records(stage: Stage, csv: CsvFormat, fields: Sequence[str]) -> DataFrame:
+    """Like ``csv.scan_csv`` for whole records. A file whose quoting is broken stops the job."""
+    return split_lines(data_records(stage, csv, strict=True), csv, fields).select(*LINEAGE, *fields)
+
+
+def data_records(stage: Stage, csv: CsvFormat, strict: bool = False) -> DataFrame:
     """Like ``csv.data_lines``, but ``line`` is a whole record and ``file_row_number`` counts those.
 
-    A file whose quoting is broken anywhere gives no rows, as its records cannot be told apart.
-    Such files are found first, so a quote left open never gathers the rest of a file in one task.
+    A file whose quoting is broken anywhere gives no rows, or if ``strict`` an error, as its records
+    cannot be told apart. Such files are found first, so a quote left open never gathers the rest of
+    a file in one task.
     """
     if csv.quote is None:
         raise ValueError("only a format with a quote can have records of several lines")
     lines = materialize(_with_quote_state(stage.numbered_lines(keep_blank=True), csv))
     files = materialize(_file_verdicts(lines, csv))
+    if strict and (broken := files.where("broken").first()):
+        raise ValueError(f"the quoting of {broken.file_name} is broken")
     hot = hot_keys(files, "file_name", weight=F.col("lines"))
     sound = salted_join(lines, files.where("broken"), "file_name", ["line_no"], hot, "left_anti")
     numbered = _running_count(sound, "record_no", ~F.col("continues")).withColumn(
