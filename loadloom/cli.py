@@ -30,7 +30,7 @@ def scan(spark: SparkSession, folder: str, fields: int, separator: str, skip: in
 
 
 def load_fragments(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Load text fragments with their lineage and delete the junk."""
+    """Append new text fragments with their lineage and delete the junk."""
     return fragments.load_fragments(Folder(warehouse.spark, folder), warehouse)
 
 
@@ -41,10 +41,15 @@ def load_dumps(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def load_typed_dumps(warehouse: Warehouse, folder: str, pattern: str) -> DataFrame:
-    """Load the matching dumps into a typed table, setting aside the lines that do not fit."""
+    """Append the new matching dumps to a typed table, setting aside the lines that do not fit."""
     return dumps.load_typed(Folder(warehouse.spark, folder), warehouse, pattern)
 
 
+def load_deliveries(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Append the new files of the subfolders dumps and exports to one typed table."""
+    return dumps.append_typed(Folder(warehouse.spark, folder), warehouse)
+
+
 def audit_keywords(warehouse: Warehouse, folder: str, keyword_file: str) -> DataFrame:
     """Count the rows of the dumps whose names match a keyword."""
     listed = keywords.read_keyword_file(Folder(warehouse.spark, keyword_file))
@@ -52,18 +57,23 @@ def audit_keywords(warehouse: Warehouse, folder: str, keyword_file: str) -> Data
 
 
 def load_batches(warehouse: Warehouse, folder: str, glob: str) -> DataFrame:
-    """Load quoted CSV files, skipping whole any file with an error, and report on each."""
+    """Append new quoted CSV files, skipping whole any file with an error, and report on each."""
     return batches.load_with_report(Folder(warehouse.spark, folder), warehouse, glob)
 
 
 def load_staff(warehouse: Warehouse, deliveries: Sequence[str]) -> DataFrame:
-    """Load Parquet deliveries into the staff table, matching columns by name."""
+    """Append Parquet deliveries to the staff table, matching columns by name."""
     return staff.load_by_name([read_delivery(warehouse.spark, p) for p in deliveries], warehouse)
 
 
+def load_location(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Load Parquet files whose columns differ into a detected table, and report the differences."""
+    return staff.load_location(folder, warehouse)
+
+
 def load_monarchs(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Land JSON chronicles and flatten them into the table of monarchs."""
-    return monarchs.normalize(Folder(warehouse.spark, folder).documents(), warehouse)
+    """Land the new JSON chronicles and rebuild the table of monarchs."""
+    return monarchs.refresh(Folder(warehouse.spark, folder), warehouse)
 
 
 def load_milk(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -74,7 +84,7 @@ def load_milk(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def update_milk(warehouse: Warehouse, run_time: datetime | None, zone: str) -> DataFrame:
-    """Run the two milk updates, with retries, and show the audit. Start it hourly or by hand."""
+    """Run the two milk updates and show the audit. Start it hourly or by hand."""
     job = milk.MilkJob(warehouse)
     job.run(run_time or datetime.now(UTC), zone)
     return job.step_audit()
@@ -126,9 +136,11 @@ COMMANDS = (
     load_fragments,
     load_dumps,
     load_typed_dumps,
+    load_deliveries,
     audit_keywords,
     load_batches,
     load_staff,
+    load_location,
     load_monarchs,
     load_milk,
     update_milk,

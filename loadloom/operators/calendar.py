@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadloom.functions.registry import register_sql_function
 from loadloom.operators.ordered_lists import in_order
 from loadloom.operators.projection import with_computed
+from loadloom.scratch import materialize
 
 # The standard calendar: 2020-01-01 to 2120-03-16.
 FIRST_DAY = date(2020, 1, 1)
@@ -36,6 +38,12 @@ def is_weekday() -> Column:
     return ~F.col("day_of_week").isin(SUNDAY, SATURDAY)
 
 
+def with_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add ``is_holiday`` to a date dimension, however often a ``holiday_date`` is listed."""
+    listed = holidays.select(F.col("holiday_date").alias("date"), F.lit(True).alias("is_holiday"))
+    return days.join(listed.distinct(), "date", "left").fillna({"is_holiday": False})
+
+
 class Calendar:
     """Counts over a date dimension. Days outside it are never counted.
 
@@ -55,9 +63,7 @@ class Calendar:
 
         A row costs two lookups in the calendar's running count, however long its span is.
         """
-        running = self._days.withColumn("through", F.sum("working").over(_days_so_far()))
-        counts = F.concat(F.array(F.lit(0).cast("bigint")), in_order(F.col("through"), ["date"]))
-        before = running.agg(counts).scalar()
+        before = self._running_counts().select("before").scalar()
         first, last = self._clip(start, end)
         through_last = F.get(before, F.datediff(last, self._first) + 1)
         before_first = F.get(before, F.datediff(first, self._first))
@@ -65,6 +71,24 @@ class Calendar:
         is_known = start.isNotNull() & end.isNotNull()
         return F.when(is_known, count + F.lit(include_end).cast("bigint") - 1)
 
+    def register(self, name: str) -> None:
+        """Let this session's SQL call ``business_days`` as ``name(start, end, include_end)``."""
+        view = f"{name}_calendar"
+        materialize(self._running_counts()).createOrReplaceTempView(view)
+
+        def before(day: str) -> str:
+            place = f"datediff({day}, (SELECT first FROM {view}))"
+            last_place = f"(SELECT size(before) - 1 FROM {view})"
+            return f"(SELECT before FROM {view})[least(greatest({place}, 0), {last_place})]"
+
+        count = f"greatest({before('date_add(last_day, 1)')} - {before('first_day')}, 0)"
+        register_sql_function(
+            self._days.sparkSession,
+            f"{name}(first_day DATE, last_day DATE, include_end BOOLEAN)",
+            "BIGINT",
+            f"if(first_day IS NULL OR last_day IS NULL, NULL, {count} - int(NOT include_end))",
+        )
+
     def spans_per_day(self, spans: DataFrame, start: str, end: str) -> DataFrame:
         """For each ``date``, whether it is ``working``, its ``open_spans`` and ``new_spans``.
 
@@ -91,6 +115,12 @@ class Calendar:
             .drop("step")
         )
 
+    def _running_counts(self) -> DataFrame:
+        """One row: the ``first`` day, and the working days ``before`` each day and the end."""
+        running = self._days.withColumn("through", F.sum("working").over(_days_so_far()))
+        counts = F.concat(F.array(F.lit(0).cast("bigint")), in_order(F.col("through"), ["date"]))
+        return running.agg(F.min("date").alias("first"), counts.alias("before"))
+
     def _clip(self, start: Column, end: Column) -> tuple[Column, Column]:
         return F.greatest(start, self._first), F.least(end, self._last)
 

@@ -1,8 +1,8 @@
 """Gather the values of a group, in a given order, into one array or one text.
 
-The result is a single cell, so it has to fit in memory and in Spark's 2 GB limit for a value.
-Sorting and packing still run in parallel: each range of a group becomes a finished piece, and the
-last step only puts the pieces end to end.
+``join_in_parts`` serves groups of any size. The other results are a single cell, which has to fit in
+memory and in Spark's 2 GB limit for a value. Their sorting and packing still run in parallel: each
+range of a group becomes a finished piece, and the last step only puts the pieces end to end.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.operators.numbering import number_rows
+
+VALUES_PER_PART = 1_000
+
 
 def in_order(value: Column, order: Sequence[Column | str]) -> Column:
     """Aggregate a group of bounded size into an array, ascending by ``order`` with nulls first."""
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
 
 
+def join_in_parts(
+    rows: DataFrame,
+    value: str,
+    separator: str,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    per_part: int = VALUES_PER_PART,
+) -> DataFrame:
+    """Each group's non-null values as rows of ``part_no``, ``part_text`` and ``value_count``.
+
+    No part has more than ``per_part`` values, and joining the parts gives the group's whole text.
+    """
+    numbered = number_rows(rows.dropna(subset=value), order, "_position", within)
+    part_no = F.expr(f"(_position - 1) DIV {per_part:d} + 1").alias("part_no")
+    return numbered.groupBy(*within, part_no).agg(
+        F.array_join(in_order(F.col(value), ["_position"]), separator).alias("part_text"),
+        F.count("*").alias("value_count"),
+    )
+
+
 def collect_in_order(
     rows: DataFrame, value: str, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:

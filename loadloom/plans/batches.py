@@ -1,17 +1,23 @@
 """Uploads of people records: quoted CSV files, of which a faulty one must not be loaded in part."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadloom.operators.conform import with_patterns
 from loadloom.operators.numbering import number_rows
-from loadloom.scratch import materialize
+from loadloom.plans.dumps import ID_PATTERN
+from loadloom.scratch import materialize, scratch_released
 from loadloom.sources.csv import LINEAGE, CsvFormat, data_lines, split_lines
 from loadloom.sources.datasets import captured_folder
-from loadloom.sources.loading import CsvLayout, file_report, load_report, loaded_rows
+from loadloom.sources.loading import CsvLayout, file_report, load_report, loaded_rows, stored
 from loadloom.sources.multiline import data_records
 from loadloom.sources.stage import Stage
-from loadloom.tables.catalog import session_table
+from loadloom.tables.catalog import publish_view
+from loadloom.tables.ledger import LoadRun, load_once
+from loadloom.tables.table import Table
 from loadloom.tables.warehouse import Warehouse
 
 FOLDER = "batches"
@@ -30,14 +36,14 @@ FIELDS = T.StructType(
         T.StructField("ip_address", T.StringType()),
     ]
 )
-LAYOUT = CsvLayout(FORMAT, FIELDS)
+LAYOUT = CsvLayout(FORMAT, with_patterns(FIELDS, id=ID_PATTERN))
 
 
 def check_files(stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The checked lines of all files, and the report on each file."""
+    """The checked and stored lines of all files, and the report on each file."""
     # Listed last, a file that lands meanwhile would be reported as loaded without being read.
     names = stage.file_names()
-    checked = LAYOUT.check(data_lines(stage, FORMAT))
+    checked = stored(LAYOUT.check(data_lines(stage, FORMAT)))
     return checked, file_report(checked, names)
 
 
@@ -57,18 +63,30 @@ def load_for_session(stage: Stage, glob: str = CHOSEN_FILES) -> DataFrame:
     people = _rows_of_sound_files(stage.matching_glob(glob)).select(
         "id", "first_name", "last_name", F.col("email").alias("email2"), "gender", "email"
     )
-    return session_table(people, "batch_people")
+    return publish_view(people, "batch_people")
 
 
 def load_with_report(stage: Stage, warehouse: Warehouse, glob: str = CHOSEN_FILES) -> DataFrame:
-    """Load the files that have no error into ``batch_rows``, and return the report on all files."""
-    checked, files = check_files(stage.matching_glob(glob))
-    report = warehouse.table("batch_report")
-    report.replace(files)
-    warehouse.table("batch_rows").replace(loaded_rows(checked, report.read()))
+    """Append the new files without an error to ``batch_rows``; return the report on all so far."""
+    report, table = warehouse.table("batch_report"), warehouse.table("batch_rows")
+
+    def load(run: LoadRun) -> None:
+        with scratch_released():
+            append_sound_files(run, report, table, run.label)
+
+    load_once(stage.matching_glob(glob), warehouse.table("batch_files"), table, load)
     return report.read()
 
 
+def append_sound_files(
+    stage: Stage, report: Table, table: Table, label: str, fields: Sequence[str] = FIELDS.names
+) -> None:
+    """Append a verdict on every file to ``report``, and the rows of the sound ones to ``table``."""
+    checked, files = check_files(stage)
+    rows = loaded_rows(checked, report.rows_of([report.append(files, label)]))
+    table.append(rows.select(*LINEAGE, *fields), label)
+
+
 def load_multiline(stage: Stage, warehouse: Warehouse, glob: str = CHOSEN_FILES) -> DataFrame:
     """Load files whose quoted fields may hold line breaks into ``batch_records``.
 

@@ -52,6 +52,17 @@ def any_date(text: str) -> str:
         ELSE {iso_date(text)} END"""
 
 
+def in_parts(rows: str, group: str, value: str, separator: str, order: str) -> str:
+    """Each group's values in order, joined in parts of a thousand."""
+    return f"""
+        SELECT {group}, (place - 1) // 1000 + 1 AS part_no,
+               string_agg({value}, '{separator}' ORDER BY place) AS part_text,
+               count(*) AS value_count
+        FROM (SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place
+              FROM {rows} WHERE {value} IS NOT NULL)
+        GROUP BY ALL"""
+
+
 def employees_at(commits: str) -> str:
     """A subquery of the watched employee columns just after each ``commit_no`` of ``commits``."""
     values = ", ".join(employee_value(name, "c.commit_no") for name in WATCHED_COLUMNS)

@@ -1,19 +1,22 @@
 """Contact dumps: CSV files that are inspected, loaded as text or typed, and traced by lineage."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadloom.functions.parsing import matches_wholly, parse_decimal
+from loadloom.operators.conform import with_patterns
 from loadloom.operators.joins import hot_keys, salted_join
-from loadloom.operators.projection import with_computed
-from loadloom.scratch import materialize
-from loadloom.sources.csv import LINEAGE, CsvFormat, data_lines, scan_csv
+from loadloom.operators.projection import union_all, with_computed
+from loadloom.scratch import materialize, scratch_released
+from loadloom.sources.csv import LINEAGE, CsvFormat, after_skipped_lines, data_lines, scan_csv
 from loadloom.sources.datasets import captured_folder
-from loadloom.sources.folder import Folder
-from loadloom.sources.loading import CsvLayout, faulty_lines, sound_lines
-from loadloom.sources.stage import Stage, is_blank
-from loadloom.tables.table import Table, Write
+from loadloom.sources.loading import CsvLayout, faulty_lines, sound_lines, stored
+from loadloom.sources.stage import LineTable, Stage, is_blank
+from loadloom.tables.ledger import LoadRun, load_once
 from loadloom.tables.warehouse import Warehouse
 
 FOLDER = "dumps"
@@ -23,7 +26,9 @@ EXPORT_FORMAT = CsvFormat(separator=";", skip_lines=2)
 # The header that senders agreed on, and the names of the files that hold typed data.
 EXPECTED_HEADER = "id,first_name,last_name,catch_phrase,timestamp"
 DATA_FILES = r".*?week3_data.*?.csv"
-TYPICAL_LINE_BYTES = 60
+# How senders may spell an id, and the format of the files in each landing folder.
+ID_PATTERN = r"-?[0-9]{1,30}([.][0-9]+)?"
+DELIVERY_FORMATS = {"dumps/.*": FORMAT, "exports/.*": EXPORT_FORMAT}
 
 FIELDS = T.StructType(
     [
@@ -34,7 +39,7 @@ FIELDS = T.StructType(
         T.StructField("time_stamp", T.DateType()),
     ]
 )
-LAYOUT = CsvLayout(FORMAT, FIELDS, exact_width=False)
+LAYOUT = CsvLayout(FORMAT, with_patterns(FIELDS, id=ID_PATTERN), exact_width=False)
 
 
 def raw_rows(stage: Stage, csv: CsvFormat = FORMAT) -> DataFrame:
@@ -50,41 +55,38 @@ def load_raw(stage: Stage, warehouse: Warehouse) -> DataFrame:
 
 
 def load_typed(stage: Stage, warehouse: Warehouse, pattern: str = DATA_FILES) -> DataFrame:
-    """Load the matching files into ``dump_typed``; lines that fail go to ``dump_quarantine``."""
-    checked = LAYOUT.check(data_lines(stage.matching(pattern), FORMAT))
-    warehouse.table("dump_quarantine").replace(faulty_lines(checked))
-    table = warehouse.table("dump_typed")
-    table.replace(sound_lines(checked))
-    return table.read()
+    """Append the new dumps whose names match a pattern; see ``append_typed``."""
+    return append_typed(stage, warehouse, {pattern: FORMAT}).drop("load_run")
 
 
-def load_new_files(folder: Folder, warehouse: Warehouse) -> None:
-    """Append to ``dump_history`` the files whose names no earlier run has loaded.
+def append_typed(
+    stage: Stage, warehouse: Warehouse, formats: Mapping[str, CsvFormat] = DELIVERY_FORMATS
+) -> DataFrame:
+    """Append the new files to ``dump_typed``, each in the format of the pattern that it matches.
 
-    A run first enters its files in the ledger ``dump_files`` and then loads exactly those. If it
-    dies in between, the next run finishes that load before it looks for new files.
+    Rows note their ``load_run``. Lines that fail go to ``dump_quarantine``, also just once.
     """
+    table = warehouse.table("dump_typed")
+
+    def load(run: LoadRun) -> None:
+        with scratch_released():
+            by_format = [
+                replace(LAYOUT, csv=csv).check(data_lines(run.matching(pattern), csv))
+                for pattern, csv in formats.items()
+            ]
+            checked = stored(union_all(by_format))
+            warehouse.table("dump_quarantine").append(faulty_lines(checked), run.label)
+            table.append(sound_lines(checked).withColumn("load_run", F.lit(run.number)), run.label)
+
+    chosen = stage.matching("|".join(f"(?:{pattern})" for pattern in formats))
+    load_once(chosen, warehouse.table("dump_typed_files"), table, load)
+    return table.read()
+
+
+def load_new_files(stage: Stage, warehouse: Warehouse) -> None:
+    """Append to ``dump_history``, as text, the files that are not in ``dump_files`` yet."""
     ledger, history = warehouse.table("dump_files"), warehouse.table("dump_history")
-    new_files = folder.files()
-    if ledger.version():
-        _load_entered_files(folder, ledger, ledger.writes()[-1], history)
-        new_files = new_files.join(ledger.read(), "file_name", "left_anti")
-        if new_files.isEmpty():
-            return
-    run = ledger.version() + 1
-    entry = ledger.append(new_files.withColumn("load_run", F.lit(run)), f"run-{run}")
-    _load_entered_files(folder, ledger, entry, history)
-
-
-def _load_entered_files(folder: Folder, ledger: Table, entry: Write, history: Table) -> None:
-    if history.find(entry.label):
-        return
-    files = ledger.rows_of([entry])
-    # The age of the oldest new file prunes the listing, so old files are not read again.
-    (oldest,) = files.agg(F.min(F.unix_micros("last_modified"))).first()
-    recent = raw_rows(folder.modified_since(oldest or 0))
-    hot = hot_keys(files, "file_name", weight=F.col("size_bytes") / TYPICAL_LINE_BYTES)
-    history.append(salted_join(recent, files, "file_name", LINEAGE, hot, "left_semi"), entry.label)
+    load_once(stage, ledger, history, lambda run: history.append(raw_rows(run), run.label))
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:
@@ -121,17 +123,17 @@ def check_headers(stage: Stage) -> DataFrame:
     )
 
 
-def repeated_ids(stage: Stage) -> DataFrame:
+def repeated_ids(stage: LineTable) -> DataFrame:
     """The ids on several lines: in how many files and spellings, and where each came first."""
     ids = {"id": parse_decimal(FORMAT.first_value(F.col("line")))}
     # Most ids come once. A cheap count finds the others, and only their lines are compared.
-    counts = with_computed(stage.lines(), ids).groupBy("id").count()
-    suspects = materialize(counts.dropna().where(F.col("count") > 1))
+    lines = with_computed(stage.lines(), ids)
+    suspects = materialize(lines.groupBy("id").count().dropna().where(F.col("count") > 1))
     hot = hot_keys(suspects, "id", weight=F.col("count"))
-    lines = with_computed(data_lines(stage, FORMAT), ids)
+    chosen = salted_join(lines, suspects, "id", ["file_name", "line_pos"], hot, "left_semi")
     first = F.min(F.struct(*LINEAGE))
     return (
-        salted_join(lines, suspects, "id", LINEAGE, hot, "left_semi")
+        after_skipped_lines(stage.number_among_all(chosen), FORMAT)
         .groupBy("id")
         .agg(
             F.count("*").alias("line_count"),

@@ -27,15 +27,24 @@ GROUP BY id
 HAVING count(*) > 1
 """
 
-TYPED_LINES = f"""(
-    SELECT file_name, file_row_number, {whole_number(plain_field(1))} AS id,
-           {plain_field(2)} AS first_name, {plain_field(3)} AS last_name,
-           {plain_field(4)} AS catch_phrase, {any_date(plain_field(5))} AS time_stamp, line,
-           CASE WHEN id IS NULL AND {plain_field(1)} IS NOT NULL THEN 'bad_id'
-                WHEN time_stamp IS NULL AND {plain_field(5)} IS NOT NULL THEN 'bad_time_stamp'
-           END AS error
-    FROM {data_lines("dumps", files="regexp_full_match(file_name, '.*week3_data.+csv', 's')")}
-)"""
+
+def typed_lines(lines: str, separator: str = ",") -> str:
+    """A subquery of the typed fields of data lines, with each line's text and error."""
+    number, first_name, last_name, phrase, day = (plain_field(n, separator) for n in range(1, 6))
+    return f"""(
+        SELECT file_name, file_row_number, {whole_number(number)} AS id,
+               {first_name} AS first_name, {last_name} AS last_name,
+               {phrase} AS catch_phrase, {any_date(day)} AS time_stamp, line,
+               CASE WHEN id IS NULL AND {number} IS NOT NULL THEN 'bad_id'
+                    WHEN time_stamp IS NULL AND {day} IS NOT NULL THEN 'bad_time_stamp'
+               END AS error
+        FROM {lines}
+    )"""
+
+
+TYPED_LINES = typed_lines(
+    data_lines("dumps", files="regexp_full_match(file_name, '.*week3_data.+csv', 's')")
+)
 
 REJECTED_LINES = f"""
 SELECT file_name, file_row_number, line, error FROM {TYPED_LINES} WHERE error IS NOT NULL

@@ -6,19 +6,19 @@ These jobs load the pieces with their lineage, account for every line and put th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.operators.numbering import number_rows
-from loadloom.operators.ordered_lists import in_order, join_in_order
+from loadloom.operators.ordered_lists import VALUES_PER_PART, join_in_order, join_in_parts
 from loadloom.sources.csv import LINEAGE, CsvFormat, data_lines
 from loadloom.sources.datasets import captured_folder
 from loadloom.sources.stage import Stage, is_blank
 from loadloom.tables.catalog import session_table
+from loadloom.tables.ledger import LoadRun, load_once
+from loadloom.tables.table import APPEND
 from loadloom.tables.warehouse import Warehouse
 
 FOLDER = "fragments"
 # The texts that senders write in place of a missing value.
 JUNK_MARKERS = ("NULL", "totally_empty")
 FORMAT = CsvFormat(skip_lines=1, null_markers=JUNK_MARKERS)
-FRAGMENTS_PER_PART = 1_000
 
 
 def create_first_field_table(stage: Stage, warehouse: Warehouse) -> DataFrame:
@@ -30,20 +30,24 @@ def create_first_field_table(stage: Stage, warehouse: Warehouse) -> DataFrame:
 
 
 def load_fragments(stage: Stage, warehouse: Warehouse) -> DataFrame:
-    """Load all data lines with file, row number and load time, then delete the junk rows.
+    """Append the data lines of new files with their lineage and load time, then delete the junk.
 
     The table's previous version still shows where the junk was.
     """
     table = warehouse.table("fragments")
-    table.replace(
-        _fragments(stage).select(
+
+    def load(run: LoadRun) -> None:
+        rows = _fragments(run).select(
             F.col("fragment").alias("result"),
             F.col("file_name").alias("filename"),
             "file_row_number",
             F.current_timestamp().alias("loaded_at"),
         )
-    )
-    table.delete(F.col("result").isNull())
+        table.append(rows, run.label)
+
+    load_once(stage, warehouse.table("fragment_files"), table, load)
+    if next(table.newest_first()).mode == APPEND:
+        table.delete(F.col("result").isNull())
     return table.read()
 
 
@@ -67,14 +71,10 @@ def text_per_file(stage: Stage) -> DataFrame:
     )
 
 
-def text_in_parts(stage: Stage, fragments_per_part: int = FRAGMENTS_PER_PART) -> DataFrame:
+def text_in_parts(stage: Stage, fragments_per_part: int = VALUES_PER_PART) -> DataFrame:
     """The whole text at any size, as numbered parts that give it back when joined by spaces."""
-    numbered = number_rows(_fragments(stage).dropna(), LINEAGE, "position")
-    part_no = F.expr(f"(position - 1) DIV {fragments_per_part:d} + 1")
-    return numbered.groupBy(part_no.alias("part_no")).agg(
-        F.array_join(in_order(F.col("fragment"), ["position"]), " ").alias("part_text"),
-        F.count("*").alias("fragment_count"),
-    )
+    parts = join_in_parts(_fragments(stage), "fragment", " ", LINEAGE, per_part=fragments_per_part)
+    return parts.withColumnRenamed("value_count", "fragment_count")
 
 
 def line_balance(stage: Stage) -> DataFrame:
@@ -120,6 +120,12 @@ def reassemble_text_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_in_parts(captured_folder(spark, data_dir, FOLDER))
 
 
+def file_texts_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each captured fragment file's text, however long, in parts of a thousand pieces."""
+    pieces = _fragments(captured_folder(spark, data_dir, FOLDER))
+    return join_in_parts(pieces, "fragment", " ", ["file_row_number"], within=["file_name"])
+
+
 def fragment_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of the captured fragment files."""
     return line_balance(captured_folder(spark, data_dir, FOLDER))

@@ -1,6 +1,6 @@
 """What the fragment reports return, in DuckDB SQL."""
 
-from loadloom.plans.common_sql import data_lines, file_names, plain_field
+from loadloom.plans.common_sql import data_lines, file_names, in_parts, plain_field
 
 FRAGMENTS = f"""(
     FROM (SELECT file_name, file_row_number, {plain_field(1)} AS fragment
@@ -25,6 +25,8 @@ FROM (SELECT fragment, row_number() OVER (ORDER BY file_name, file_row_number) A
 GROUP BY part_no
 """
 
+FILE_TEXT_PARTS = in_parts(FRAGMENTS, "file_name", "fragment", " ", "file_row_number")
+
 LINE_BALANCE = f"""
 WITH data AS (SELECT file_name, count(*) AS n FROM {data_lines("fragments")} GROUP BY file_name),
 loaded AS (SELECT file_name, count(*) AS n FROM {FRAGMENTS} GROUP BY file_name),

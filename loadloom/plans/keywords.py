@@ -5,43 +5,57 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.keywords import KeywordMatcher
 from loadloom.plans import dumps
-from loadloom.sources.csv import LINEAGE, count_data_lines, data_lines, scan_csv
+from loadloom.sources.csv import LINEAGE, CsvFormat, after_skipped_lines, count_data_lines
 from loadloom.sources.datasets import captured_folder, read_dataset
-from loadloom.sources.stage import Stage
-from loadloom.tables.catalog import publish_view
+from loadloom.sources.multiline import scan_records
+from loadloom.sources.stage import LineTable, Stage
 from loadloom.tables.warehouse import Warehouse
 
 KEYWORD_FIELDS = ("keyword", "added_by", "nonsense")
+KEYWORD_FORMAT = CsvFormat(skip_lines=1, quote='"')
 
 
 def read_keyword_file(stage: Stage) -> DataFrame:
     """The rows of a keyword list that is itself delivered as a CSV file."""
-    return scan_csv(stage, dumps.FORMAT, KEYWORD_FIELDS)
+    return scan_records(stage, KEYWORD_FORMAT, KEYWORD_FIELDS).select(*KEYWORD_FIELDS)
 
 
 def audit_files(stage: Stage, keywords: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Record the row count of each file whose name matches a keyword pattern.
 
-    Stores the ``keywords``, publishes the view ``keyword_files`` and fills ``keyword_audit`` from
-    it. Rows are counted first, so each file name is matched once rather than once per line.
+    Stores the ``keywords``, defines the view ``keyword_files``, which follows that table, and fills
+    ``keyword_audit`` from it. Rows are counted first, so each name is matched once, not per line.
     """
-    keyword_table = warehouse.table("keywords")
-    keyword_table.replace(keywords)
-    important = _important_files(stage, keyword_table.read()).select(
-        F.col("file_name").alias("filename"),
-        F.col("row_count").cast("decimal(38,0)").alias("number_of_rows"),
-    )
+
+    def important(listed: DataFrame) -> DataFrame:
+        return _important_files(stage, listed).select(
+            F.col("file_name").alias("filename"),
+            F.col("row_count").cast("decimal(38,0)").alias("number_of_rows"),
+        )
+
+    warehouse.table("keywords").replace(keywords)
+    warehouse.create_view("keyword_files", ["keywords"], important)
     audit = warehouse.table("keyword_audit")
-    audit.replace(publish_view(important, "keyword_files"))
+    audit.replace(warehouse.spark.table("keyword_files"))
     return audit.read()
 
 
+def define_important_dumps(warehouse: Warehouse) -> None:
+    """Define the view ``important_dumps``, which follows both ``dump_history`` and ``keywords``."""
+
+    def important(rows: DataFrame, listed: DataFrame) -> DataFrame:
+        files = rows.groupBy("file_name").agg(F.count("*").alias("number_of_rows"))
+        return KeywordMatcher(listed).matching(files, "file_name").drop("is_literal")
+
+    warehouse.create_view("important_dumps", ["dump_history", "keywords"], important)
+
+
 def _important_files(stage: Stage, keywords: DataFrame) -> DataFrame:
     files = count_data_lines(stage.lines(), dumps.FORMAT)
-    return KeywordMatcher(keywords).matching(files, "file_name", key=["file_name"])
+    return KeywordMatcher(keywords).matching(files, "file_name")
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[Stage, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[LineTable, DataFrame]:
     stage = captured_folder(spark, data_dir, dumps.FOLDER)
     return stage, read_dataset(spark, data_dir, "file_keywords")
 
@@ -55,8 +69,8 @@ def keyword_file_audit_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_line_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dump lines whose own text matches a keyword, and tell which hits are literal."""
     stage, keywords = _inputs(spark, data_dir)
-    lines = data_lines(stage, dumps.FORMAT)
-    return KeywordMatcher(keywords).matching(lines, "line", key=LINEAGE)
+    found = stage.number_among_all(KeywordMatcher(keywords).matching(stage.lines(), "line"))
+    return after_skipped_lines(found, dumps.FORMAT).select(*LINEAGE, "line", "is_literal")
 
 
 def keyword_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +79,7 @@ def keyword_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     files = count_data_lines(stage.lines(), dumps.FORMAT)
     usage = (
         KeywordMatcher(keywords)
-        .hits(files, "file_name", key=["file_name"])
+        .hits(files, "file_name")
         .groupBy("keyword")
         .agg(
             F.count("*").alias("pattern_files"),

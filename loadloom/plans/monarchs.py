@@ -9,10 +9,12 @@ from loadloom.functions.variants import member, text_value
 from loadloom.operators.flatten import flatten
 from loadloom.operators.joins import null_safe_join
 from loadloom.operators.numbering import number_rows
-from loadloom.operators.ordered_lists import join_in_order
+from loadloom.operators.ordered_lists import join_in_order, join_in_parts
 from loadloom.operators.projection import with_computed
-from loadloom.scratch import materialize
+from loadloom.scratch import materialize, scratch_released
 from loadloom.sources.datasets import read_dataset
+from loadloom.sources.folder import Folder
+from loadloom.tables.ledger import LoadRun, load_once
 from loadloom.tables.warehouse import Warehouse
 
 FILE_ORDER = ("file_name", "era_index", "house_index", "monarch_index")
@@ -21,48 +23,57 @@ NICKNAME, CONSORT = "Nickname", "Consort/Queen Consort"
 NAME_COLUMNS_PER_LIST = 3
 
 
-def land_documents(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store each valid ``src`` whole in ``raw_documents`` and the others in ``invalid_documents``.
+def land_documents(files: DataFrame, warehouse: Warehouse, label: str = "") -> DataFrame:
+    """Append each ``src`` whole to ``raw_documents``: as a ``document``, or else ``invalid_text``.
 
     Returns a report on every file: whether it is valid, the type of its root and the root's length.
     """
-    document = F.col("document")
-    # Opening many small files is the costly part, so it is done once for both tables.
-    parsed = materialize(_parsed(files).withColumn("src", F.when(document.isNull(), F.col("src"))))
-    raw, invalid = warehouse.table("raw_documents"), warehouse.table("invalid_documents")
-    raw.replace(parsed.where(document.isNotNull()).select("file_name", "document"))
-    invalid.replace(parsed.where(document.isNull()).select("file_name", "src"))
-    return (
-        raw.read()
-        .unionByName(invalid.read().select("file_name"), allowMissingColumns=True)
-        .select(
-            "file_name",
-            document.isNotNull().alias("is_valid"),
-            variants.json_type(document).alias("root_type"),
-            F.array_size(variants.elements(document)).alias("element_count"),
-        )
+    document, raw = F.col("document"), warehouse.table("raw_documents")
+    set_aside = F.when(document.isNull(), F.col("src")).alias("invalid_text")
+    raw.append(_parsed(files).select("file_name", document, set_aside), label)
+    return raw.read().select(
+        "file_name",
+        document.isNotNull().alias("is_valid"),
+        variants.json_type(document).alias("root_type"),
+        F.array_size(variants.elements(document)).alias("element_count"),
     )
 
 
-def normalize(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Land the documents and rebuild the flat table ``monarchs`` from them.
+def normalize(files: DataFrame, warehouse: Warehouse, label: str = "") -> DataFrame:
+    """Land more documents, and rebuild the flat table ``monarchs`` from all that have landed.
 
     ``id`` counts by birth, unknown births last, and ``inter_house_id`` counts each house's monarchs
     in the order of the files.
     """
-    land_documents(files, warehouse)
-    columns = _flat_columns()
+    land_documents(files, warehouse, label)
+    columns, table = _flat_columns(), warehouse.table("monarchs")
     monarchs = unnest_monarchs(warehouse.table("raw_documents").read())
-    flat = materialize(monarchs.select(*FILE_ORDER, *(c.alias(n) for n, c in columns.items())))
-    # Only the narrow keys go through the two sorts; the other columns are joined back once.
-    keys = flat.select(*FILE_ORDER, "house", "birth")
-    in_house = number_rows(keys, FILE_ORDER, "inter_house_id", within=["house"]).drop("house")
-    ids = number_rows(in_house, [F.col("birth").asc_nulls_last(), *FILE_ORDER], "id").drop("birth")
+    with scratch_released():
+        flat = materialize(monarchs.select(*FILE_ORDER, *(c.alias(n) for n, c in columns.items())))
+        in_house = number_rows(flat, FILE_ORDER, "inter_house_id", within=["house"])
+        numbered = number_rows(in_house, [F.col("birth").asc_nulls_last(), *FILE_ORDER], "id")
+        table.replace(numbered.select("id", "inter_house_id", *columns, *FILE_ORDER), label)
+    return table.read()
+
+
+def refresh(folder: Folder, warehouse: Warehouse) -> DataFrame:
+    """``normalize`` the files that no earlier run has loaded, if any, and return the flat table."""
+
+    def load(run: LoadRun) -> None:
+        normalize(run.restrict(run.stage.documents()), warehouse, run.label)
+
     table = warehouse.table("monarchs")
-    table.replace(flat.join(ids, list(FILE_ORDER)).select("id", "inter_house_id", *columns))
+    load_once(folder, warehouse.table("document_files"), table, load)
     return table.read()
 
 
+def id_moves(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Each monarch of a flat table with their ``earlier_id`` in another; null if they are new."""
+    before = earlier.select(*FILE_ORDER, F.col("id").alias("earlier_id"))
+    both = current.join(before, list(FILE_ORDER), "left")
+    return both.select("id", "earlier_id", *FILE_ORDER, "house", "name", "birth")
+
+
 def unnest_monarchs(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per variant ``monarch``, with its place in the files and its ``era`` and ``house``.
 
@@ -117,7 +128,8 @@ def _date(key: str) -> Column:
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    return with_computed(files, {"document": variants.parse_document(F.col("src"))})
+    document = variants.parse_document(F.col("src"), source=F.col("file_name"))
+    return with_computed(files, {"document": document})
 
 
 def _monarchs(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
@@ -126,7 +138,8 @@ def _monarchs(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> D
 
 def normalize_monarchs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the chronicles into one typed, numbered table of monarchs."""
-    return normalize(read_dataset(spark, data_dir, "monarch_docs"), Warehouse.scratch(spark))
+    files = read_dataset(spark, data_dir, "monarch_docs")
+    return normalize(files, Warehouse.scratch(spark)).drop(*FILE_ORDER)
 
 
 def flatten_keep_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,3 +198,12 @@ def house_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rulers = join_in_order(reigns, "name", " > ", order, within=["house"])
     succession = rulers.select("house", F.col("name").alias("succession"))
     return null_safe_join(figures, succession, ["house"])
+
+
+def house_succession_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each house's rulers in order of succession, however many, in parts of a thousand."""
+    reigns = _monarchs(spark, data_dir).select(
+        "house", _text("Name").alias("name"), _date("Start of Reign").alias("start"), *FILE_ORDER
+    )
+    order = [F.col("start").asc_nulls_last(), "name", *FILE_ORDER]
+    return join_in_parts(materialize(reigns), "name", " > ", order, within=["house"])

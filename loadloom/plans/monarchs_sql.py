@@ -4,7 +4,7 @@ DuckDB takes repeated keys, trailing commas and NaN for valid JSON, so these sta
 for documents without them.
 """
 
-from loadloom.plans.common_sql import iso_date
+from loadloom.plans.common_sql import in_parts, iso_date
 
 _CONSORT = "Consort/Queen Consort"
 _FILE_ORDER = "file_name, era_index, house_index, monarch_index"
@@ -97,3 +97,9 @@ SELECT house, count(*) AS monarch_count, count(DISTINCT era) AS era_count,
 FROM ({FLAT_MONARCHS})
 GROUP BY house
 """
+
+SUCCESSION_PARTS = in_parts(
+    f"({FLAT_MONARCHS})", "house", "name", " > ", "start_of_reign NULLS LAST, name"
+)
+
+BIRTHS = f"SELECT {_FILE_ORDER}, {_NAMES}, {iso_date(_text('Birth'))} AS birth FROM {_MONARCHS}"

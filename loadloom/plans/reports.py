@@ -24,6 +24,7 @@ REPORTS = {
         fragments.fragment_load_balance,
         fragments.reassemble_text_per_file,
         fragments.reassemble_text_in_parts,
+        fragments.file_texts_in_parts,
         dumps.csv_header_check,
         dumps.dump_rejected_lines,
         dumps.dump_repeated_ids,
@@ -38,12 +39,15 @@ REPORTS = {
         staff.employee_load_by_name,
         staff.employee_load_inferred,
         staff.dept_title_lists,
+        staff.dept_titles_in_parts,
         staff.union_roles,
+        staff.delivery_key_conflicts,
         monarchs.json_key_census,
         monarchs.flatten_keep_parents,
         monarchs.normalize_monarchs,
         monarchs.monarch_name_lists,
         monarchs.house_summary,
+        monarchs.house_succession_in_parts,
         milk_reports.milk_preview,
         milk_reports.distinct_fat_values,
         milk.milk_enrich_in_steps,
@@ -58,6 +62,7 @@ REPORTS = {
         spans.restored_span_day_counts,
         spans.span_calendar_days,
         spans.span_business_days,
+        spans.business_days_with_holidays,
         spans.business_days_per_month,
         spans.open_spans_by_day,
         ice_creams.ice_cream_catalog,
@@ -73,6 +78,7 @@ REPORTS = {
         roles.apply_employee_edits,
         roles.track_role_changes,
         roles.tidy_dept_changes,
+        roles.snapshot_delivery_changes,
         roles.changed_columns_report,
         roles.employee_role_history,
         roles.dept_moves,
@@ -82,6 +88,7 @@ REPORTS = {
         sales.stored_copies_and_views,
         sales.number_sales,
         sales_view.employee_sales_view,
+        sales_view.live_sales_view,
         sales_view.sales_view_as_of,
         sales_view.view_pending_changes,
         sales_view.view_change_feed,
@@ -90,5 +97,6 @@ REPORTS = {
         sales_view.reconcile_counts,
         sales_view.view_counts_by_commit,
         sales_view.vanished_sales_by_dept,
+        sales_view.late_edits,
     )
 }

@@ -18,9 +18,9 @@ ROLE_COLUMNS = ("dept", "job_title")
 
 
 def employee_table(warehouse: Warehouse, first_load: DataFrame) -> KeyedTable:
-    """The table ``employees``, filled from ``first_load`` unless it exists."""
+    """The table ``employees``, filled from ``first_load``, with unique ids, unless it exists."""
     table = warehouse.keyed_table("employees", KEY)
-    table.create_if_absent(first_load)
+    table.create_if_absent(first_load, trusted=True)
     return table
 
 
@@ -69,6 +69,14 @@ def tidy_dept_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.pending()
 
 
+def snapshot_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the employees by a full new delivery, and show who came, went or changed with it."""
+    employees = employee_table(Warehouse.scratch(spark), read_dataset(spark, data_dir, "employees"))
+    loaded = employees.version()
+    employees.replace(read_dataset(spark, data_dir, "employee_snapshot"))
+    return employees.changes(loaded)
+
+
 def employee_role_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each employee's unbroken periods in one role, so that past states can be looked up."""
     periods = employee_log(spark, data_dir, ROLE_COLUMNS).periods()

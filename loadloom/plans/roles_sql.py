@@ -74,3 +74,8 @@ CHANGED_COLUMNS = f"WITH final AS MATERIALIZED ({EDITED_EMPLOYEES})" + " UNION A
     """
     for name in _TEXT_COLUMNS
 )
+
+DELIVERY_CHANGES = f"""
+SELECT *, {sql.row_id("employee_id")}
+FROM {sql.changes("employees", "employee_snapshot", "employee_id")}
+"""

@@ -22,9 +22,9 @@ IMPORT_COLUMNS = """
 
 
 def sales_table(warehouse: Warehouse, first_load: DataFrame) -> KeyedTable:
-    """The table ``sales``, filled from ``first_load`` unless it exists."""
+    """The table ``sales``, filled from ``first_load``, with unique ids, unless it exists."""
     table = warehouse.keyed_table("sales", KEY)
-    table.create_if_absent(first_load)
+    table.create_if_absent(first_load, trusted=True)
     return table
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from loadloom.functions.columns import exact_sum
 from loadloom.operators.edits import RowLog
 from loadloom.operators.join_view import JoinView
-from loadloom.operators.joins import HotKeys, hot_keys, salted_join
+from loadloom.operators.joins import HotKeys, salted_join
+from loadloom.operators.lateness import overtaken_edits
 from loadloom.operators.periods import (
     DELETED,
     join_periods,
@@ -22,6 +23,7 @@ from loadloom.operators.periods import (
     with_final_row,
 )
 from loadloom.operators.profile import summarize_each
+from loadloom.operators.projection import union_all
 from loadloom.plans import roles, sales
 from loadloom.scratch import materialize
 from loadloom.sources.datasets import read_dataset
@@ -41,8 +43,7 @@ _DELETED_SALE_SLICES = 10_000
 def join_sellers(all_sales: DataFrame, employees: DataFrame) -> DataFrame:
     """The view over any state of the two tables. A sale without an existing seller is not in it."""
     sellers = employees.select(*roles.KEY, *SELLER_COLUMNS)
-    hot = hot_keys(all_sales, "employee_id")
-    return salted_join(all_sales, sellers, "employee_id", sales.KEY, hot).select(*VIEW_COLUMNS)
+    return all_sales.join(sellers, "employee_id").select(*VIEW_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,43 @@ def employee_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(view, "employee_sales")
 
 
+def live_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the sales per dept from one view, as its tables are edited, replaced and truncated."""
+    warehouse = Warehouse.scratch(spark)
+    sold = sales.sales_table(warehouse, sales.read_sales(spark, data_dir))
+    staff = roles.employee_table(warehouse, read_dataset(spark, data_dir, "employees"))
+    warehouse.create_view("live_employee_sales", ["sales", "employees"], join_sellers)
+    sale_edits, employee_edits = _edits(spark, data_dir, F.lit(True))
+
+    def reading(number: int) -> DataFrame:
+        view = spark.table("live_employee_sales")
+        return view.groupBy(F.lit(number).alias("reading_no"), "dept").agg(
+            F.count("*").alias("sale_count"),
+            exact_sum(F.col("sale_amount"), scale=2).alias("total_amount"),
+        )
+
+    readings = [reading(1)]
+    sales.apply_edits(sold, sale_edits)
+    readings.append(reading(2))
+    roles.apply_edits(staff, employee_edits)
+    readings.append(reading(3))
+    staff.replace(read_dataset(spark, data_dir, "employee_snapshot"))
+    readings.append(reading(4))
+    sold.truncate()
+    return union_all([*readings, reading(5)])
+
+
+def late_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the edits of either log that arrived after a later commit, and so out of turn."""
+    edits = [
+        read_dataset(spark, data_dir, name)
+        .withColumns({"log_name": F.lit(name), "row_key": F.col(key)})
+        .select("log_name", "edit_id", "commit_no", "received_at", "row_key")
+        for name, key in (("employee_edits", "employee_id"), ("sale_edits", "sale_id"))
+    ]
+    return overtaken_edits(union_all(edits), row=["log_name", "row_key"]).drop("row_key")
+
+
 def sales_view_as_of(
     spark: SparkSession, data_dir: str, commit: int = sales.REMEMBERED_COMMIT
 ) -> DataFrame:

@@ -81,3 +81,25 @@ SELECT 1 AS drain_no, * FROM {changes_between(sql.OUTSET, 8)}
 UNION ALL SELECT 2, * FROM {changes_between(8, 16)}
 UNION ALL SELECT 3, * FROM {changes_between(16, sql.END)}
 """
+
+LIVE_DEPT_TOTALS = f"""
+SELECT reading_no, dept, count(*) AS sale_count, sum(sale_amount) AS total_amount
+FROM (
+    SELECT 1 AS reading_no, dept, sale_amount FROM ({UNEDITED_VIEW})
+    UNION ALL SELECT 2, dept, sale_amount FROM {FINAL_SALES} JOIN employees USING (employee_id)
+    UNION ALL SELECT 3, dept, sale_amount FROM {view_after(sql.END)}
+    UNION ALL
+    SELECT 4, dept, sale_amount FROM {FINAL_SALES} JOIN employee_snapshot USING (employee_id))
+GROUP BY ALL
+"""
+
+OVERTAKEN_EDITS = """
+WITH edits AS (
+    SELECT 'employee_edits' AS log_name, edit_id, commit_no, received_at, employee_id AS row_key
+    FROM employee_edits
+    UNION SELECT 'sale_edits', edit_id, commit_no, received_at, sale_id FROM sale_edits)
+SELECT e.* EXCLUDE row_key, max(o.commit_no) AS newest_commit_no,
+       bool_or(o.log_name = e.log_name AND o.row_key = e.row_key) AS same_row_overtaken
+FROM edits e JOIN edits o ON o.commit_no > e.commit_no AND o.received_at < e.received_at
+GROUP BY ALL
+"""

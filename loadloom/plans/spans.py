@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import dates
 from loadloom.functions.parsing import parse_date
 from loadloom.functions.registry import register_day_counts
-from loadloom.operators.calendar import Calendar, date_dimension
+from loadloom.operators.calendar import Calendar, date_dimension, is_weekday, with_holidays
 from loadloom.operators.keyless import bag_changes, restoring_commit, rows_as_of
 from loadloom.sources.datasets import read_dataset
 from loadloom.tables.warehouse import Warehouse
@@ -80,6 +80,23 @@ def span_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def business_days_with_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each span's working days and weekday holidays from SQL, over a stored calendar."""
+    days = Warehouse.scratch(spark).table("calendar")
+    days.replace(with_holidays(date_dimension(spark), read_dataset(spark, data_dir, "holidays")))
+    Calendar(days.read(), is_weekday() & ~F.col("is_holiday")).register("working_days")
+    Calendar(days.read(), is_weekday() & F.col("is_holiday")).register("weekday_holidays")
+    return spark.sql(
+        """
+        SELECT *, working_days(start_date, end_date, true) AS including,
+               working_days(start_date, end_date, false) AS excluding,
+               weekday_holidays(start_date, end_date, true) AS holiday_count
+        FROM {spans}
+        """,
+        spans=_inserted(spark, data_dir),
+    )
+
+
 def business_days_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, for each month of the calendar, the spans that touch it and their weekdays in it."""
     days = Calendar(date_dimension(spark)).spans_per_day(_inserted(spark, data_dir), *DATE_COLUMNS)

@@ -55,6 +55,20 @@ SELECT *, {_weekdays("start_date", "end_date")} AS including, including - 1 AS e
 FROM {_SPANS}
 """
 
+WORKING_DAYS = f"""
+SELECT span_id, start_date, end_date, weekdays - days_off AS including, including - 1 AS excluding,
+       weekdays - including AS holiday_count
+FROM (
+    SELECT *,
+           {_weekdays("first_day", "last_day")} AS weekdays,
+           (SELECT count(DISTINCT holiday_date) FROM holidays
+            WHERE holiday_date BETWEEN first_day AND last_day AND isodow(holiday_date) <= 5)
+               AS days_off
+    FROM (SELECT *, greatest(start_date, DATE '2020-01-01') AS first_day,
+                 least(end_date, DATE '2120-03-16') AS last_day
+          FROM {_SPANS}))
+"""
+
 BUSINESS_DAYS_PER_MONTH = f"""
 WITH months AS (
     SELECT min(date) AS month_start, max(date) AS month_end

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadloom.functions.columns import named
 from loadloom.functions.variants import pack_object
 from loadloom.literals import literal_rows
-from loadloom.operators.conform import cast_or_fail, check_rows, match_by_name
+from loadloom.operators.conform import check_rows, match_by_name, with_patterns
 from loadloom.operators.joins import null_safe_join
-from loadloom.operators.ordered_lists import collect_in_order
+from loadloom.operators.ordered_lists import collect_in_order, join_in_parts
 from loadloom.operators.projection import union_all, with_computed
 from loadloom.sources import parquet
 from loadloom.sources.datasets import dataset_path, read_dataset
@@ -23,17 +24,22 @@ EMPLOYEE_COLUMNS = """
     payroll_iban STRING, postcode STRING, street_name STRING, street_num BIGINT,
     time_zone STRING, title STRING
 """
+# How a sending system may spell a street number that it holds as text.
+NUMBER_PATTERN = r"-?[0-9]{1,18}"
 
 
 def load_by_name(
-    deliveries: Sequence[DataFrame], warehouse: Warehouse, case_sensitive: bool = False
+    deliveries: Sequence[DataFrame],
+    warehouse: Warehouse,
+    case_sensitive: bool = False,
+    label: str = "",
 ) -> DataFrame:
-    """Load deliveries into the declared table ``staff``, matching their columns by name.
+    """Append deliveries to the declared table ``staff``, matching their columns by name.
 
     A row with a value that cannot be cast goes to ``staff_quarantine`` as JSON, with the position
-    of its delivery and its violations.
+    of its delivery and its violations. A ``label`` makes the load safe to repeat.
     """
-    declared = StructType.fromDDL(EMPLOYEE_COLUMNS)
+    declared = with_patterns(StructType.fromDDL(EMPLOYEE_COLUMNS), street_num=NUMBER_PATTERN)
     checked = [
         check_rows(match_by_name(delivery, declared, case_sensitive), declared)
         for delivery in deliveries
@@ -44,22 +50,44 @@ def load_by_name(
         )
         for number, each in enumerate(checked, start=1)
     ]
-    warehouse.table("staff_quarantine").replace(union_all(rejected))
+    warehouse.table("staff_quarantine").append(union_all(rejected), label)
     table = warehouse.table("staff")
-    table.replace(union_all([each.accepted for each in checked]))
+    table.append(union_all([each.accepted for each in checked]), label)
     return table.read()
 
 
 def load_inferred(deliveries: Sequence[DataFrame], warehouse: Warehouse) -> DataFrame:
     """Create ``staff_inferred`` with the columns found in the deliveries, then append them all."""
-    detected = parquet.detect_schema(deliveries)
     table = warehouse.table("staff_inferred")
-    table.replace(literal_rows(warehouse.spark, [], detected))
-    matched = [match_by_name(delivery, detected) for delivery in deliveries]
-    table.append(union_all([cast_or_fail(rows, detected) for rows in matched]))
+    table.replace(literal_rows(warehouse.spark, [], parquet.detect_schema(deliveries)))
+    table.append(parquet.stacked(deliveries))
     return table.read()
 
 
+def load_location(location: str, warehouse: Warehouse) -> DataFrame:
+    """Load all Parquet files of a location into a detected table, and report where they differ.
+
+    There is a row per column and type found, with the rows and nulls of the files that have it so,
+    and the column's type and nulls in the table.
+    """
+    groups = parquet.files_by_schema(warehouse.spark, location)
+    found = union_all([_column_figures(files) for files in groups])
+    found = found.groupBy("column_name", F.col("type").alias("found_type")).agg(
+        F.sum("rows").alias("source_rows"), F.sum("nulls").alias("source_nulls")
+    )
+    loaded = _column_figures(load_inferred(groups, warehouse)).drop("rows")
+    return found.join(loaded.toDF("column_name", "table_type", "table_nulls"), "column_name")
+
+
+def _column_figures(rows: DataFrame) -> DataFrame:
+    figures = [
+        F.struct(F.lit(name.lower()), F.lit(kind), F.count("*"), F.count_if(named(name).isNull()))
+        for name, kind in rows.dtypes
+    ]
+    totals = rows.agg(F.array(*figures).alias("figures"))
+    return totals.select(F.inline("figures").alias("column_name", "type", "rows", "nulls"))
+
+
 def titles_by_dept(employees: DataFrame) -> DataFrame:
     """Each dept's ``employee_count`` and the sorted array of its distinct ``job_titles``."""
     roles = employees.groupBy("dept", "job_title").count()
@@ -117,6 +145,21 @@ def dept_title_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dept_titles_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the job titles of each dept, however many, in parts of a thousand joined by '|'."""
+    roles = read_dataset(spark, data_dir, "employees").select("dept", "job_title").distinct()
+    return join_in_parts(roles, "job_title", "|", ["job_title"], within=["dept"])
+
+
+def delivery_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer new hires, employees and new hires again to a keyed table; list the refused keys."""
+    table, conflicts = Warehouse.scratch(spark).keyed_table("roles", ["employee_id"]), []
+    for number, name in enumerate(("new_hires", "employees", "new_hires"), start=1):
+        delivery = read_dataset(spark, data_dir, name).select("employee_id", "dept", "job_title")
+        conflicts.append(table.insert(delivery).select(F.lit(number).alias("load_no"), "*"))
+    return union_all(conflicts)
+
+
 def union_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List once each role that is held in a country according to either delivery."""
     roles = [each.select("country", "dept", "job_title") for each in _deliveries(spark, data_dir)]

@@ -1,5 +1,7 @@
 """What the staff loads and reports return, in DuckDB SQL."""
 
+from loadloom.plans.common_sql import in_parts
+
 LOAD_BY_NAME = """
 FROM employees
 UNION ALL BY NAME
@@ -37,3 +39,27 @@ SELECT country, dept, job_title FROM employees
 UNION
 SELECT country, dept, job_title FROM new_hires
 """
+
+TITLE_PARTS = in_parts(
+    "(SELECT DISTINCT dept, job_title FROM employees)", "dept", "job_title", "|", "job_title"
+)
+
+
+def _conflicts(load_no: int, delivery: str, accepted: str) -> str:
+    return f"""(
+        SELECT {load_no} AS load_no, employee_id,
+               CASE WHEN employee_id IS NULL THEN 'null_key'
+                    WHEN employee_id IN ({accepted}) THEN 'already_loaded'
+                    WHEN row_count > 1 THEN 'repeated_key' END AS problem,
+               row_count
+        FROM (SELECT employee_id, count(*) AS row_count FROM {delivery} GROUP BY employee_id)
+        WHERE problem IS NOT NULL)"""
+
+
+KEY_CONFLICTS = f"""
+WITH one AS {_conflicts(1, "new_hires", "NULL")},
+after_one AS (SELECT employee_id FROM new_hires WHERE NOT EXISTS (FROM one)),
+two AS {_conflicts(2, "employees", "FROM after_one")},
+after_two AS (FROM after_one UNION SELECT employee_id FROM employees WHERE NOT EXISTS (FROM two))
+FROM one UNION ALL FROM two UNION ALL {_conflicts(3, "new_hires", "FROM after_two")}
+"""

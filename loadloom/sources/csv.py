@@ -87,11 +87,13 @@ class CsvFormat:
 
 def data_lines(stage: Stage, csv: CsvFormat) -> DataFrame:
     """``file_name``, ``file_row_number`` from 1 and ``line`` for what follows the skipped lines."""
-    return (
-        stage.numbered_lines()
-        .where(F.col("line_no") > csv.skip_lines)
-        .select("file_name", (F.col("line_no") - csv.skip_lines).alias("file_row_number"), "line")
-    )
+    return after_skipped_lines(stage.numbered_lines(), csv).select(*LINEAGE, "line")
+
+
+def after_skipped_lines(numbered: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Keep the data lines, and turn their ``line_no`` into ``file_row_number``."""
+    rows = numbered.withColumn("file_row_number", F.col("line_no") - csv.skip_lines)
+    return rows.where(F.col("line_no") > csv.skip_lines).drop("line_no")
 
 
 def split_lines(lines: DataFrame, csv: CsvFormat, names: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from loadloom.functions.columns import named
 from loadloom.operators.conform import cast_rows
 from loadloom.operators.joins import hot_keys, salted_join
+from loadloom.scratch import materialize
 from loadloom.sources.csv import LINEAGE, CsvFormat, split_lines
 
 LOADED, SKIPPED, ABORTED = "LOADED", "SKIPPED", "ABORTED"
@@ -45,6 +46,12 @@ class CsvLayout:
         return cast_rows(fields, self.fields).select(*columns, error.alias("error"))
 
 
+def stored(checked: DataFrame) -> DataFrame:
+    """Checked lines, computed once for all their readers. Only faulty ones keep their text."""
+    text = F.when(F.col("error").isNotNull(), F.col("line"))
+    return materialize(checked.withColumn("line", text))
+
+
 def sound_lines(checked: DataFrame) -> DataFrame:
     """The typed rows, with lineage, of the lines that have no error."""
     return checked.where(F.col("error").isNull()).drop("line", "error")
