@@ -1,7 +1,7 @@
 """Archive changes as commits stream in. The commits must arrive whole and in order.
 
-Each job keeps its own copy of the columns that it watches, and writes to it only the rows that a
-batch has edited.
+Each job keeps its own copy of the columns that it watches, starting from tables with unique ids. The
+copy is clustered for lookups, so a small batch reads and writes little more than the rows it edits.
 """
 
 from datetime import timedelta
@@ -43,15 +43,15 @@ def start_role_archive(
     never holds half of an update.
     """
     archive = warehouse.table(ROLE_CHANGES).declare(_ROLE_COLUMNS)
-    current = warehouse.keyed_table(f"{ROLE_CHANGES}_employees", roles.KEY)
-    current.create_if_absent(employees.select(*roles.KEY, *roles.ROLE_COLUMNS))
+    current = warehouse.keyed_table(f"{ROLE_CHANGES}_employees", roles.KEY, clustered_by=roles.KEY)
+    current.create_if_absent(employees.select(*roles.KEY, *roles.ROLE_COLUMNS), trusted=True)
 
     def consume(batch: DataFrame, label: str) -> None:
         changes = FieldLog.of(current.read(), batch, roles.KEY).changes()
         archive.append(changes.drop("row_id"), label)
         roles.apply_edits(current, batch, label)
 
-    handle = in_commit_order(consume, current.storage, warehouse.table(f"{ROLE_CHANGES}_late"))
+    handle = in_commit_order(consume, warehouse.table(f"{ROLE_CHANGES}_seen"))
     return start_stream(ROLE_CHANGES, edits, handle, warehouse, every)
 
 
@@ -93,10 +93,10 @@ def _deletion_handler(
     name: str, first_sales: DataFrame, employees: DataFrame, warehouse: Warehouse, netted: bool
 ) -> BatchHandler:
     archive = warehouse.archive(name).declare(_DELETION_COLUMNS)
-    sellers = warehouse.keyed_table(f"{name}_employees", roles.KEY)
-    sellers.create_if_absent(employees.select(*roles.KEY, *sales_view.SELLER_COLUMNS))
-    sold = warehouse.keyed_table(f"{name}_sales", sales.KEY)
-    sold.create_if_absent(first_sales.select(*sales.COLUMNS))
+    sellers = warehouse.keyed_table(f"{name}_employees", roles.KEY, clustered_by=roles.KEY)
+    sellers.create_if_absent(employees.select(*roles.KEY, *sales_view.SELLER_COLUMNS), trusted=True)
+    sold = warehouse.keyed_table(f"{name}_sales", sales.KEY, clustered_by=roles.KEY)
+    sold.create_if_absent(first_sales.select(*sales.COLUMNS), trusted=True)
 
     def consume(batch: DataFrame, label: str) -> None:
         sale_edits, employee_edits = split_edits(batch)
@@ -113,4 +113,4 @@ def _deletion_handler(
         sellers.merge(view.dimension.outcome(), label)
         sold.merge(view.facts.outcome(), label)
 
-    return in_commit_order(consume, sold.storage, warehouse.table(f"{name}_late"))
+    return in_commit_order(consume, warehouse.table(f"{name}_seen"))

@@ -40,12 +40,12 @@ def start_dept_totals(
 ) -> StreamingQuery:
     """Follow both edit streams, starting from the unedited tables; see ``read_dept_totals``."""
     mirror = SalesMirror(warehouse, f"{TOTALS}_sales")
-    sellers = warehouse.keyed_table(f"{TOTALS}_sellers", roles.KEY)
+    sellers = warehouse.keyed_table(f"{TOTALS}_sellers", roles.KEY, clustered_by=roles.KEY)
     totals = warehouse.table(TOTALS)
 
     mirror.create_if_absent(first_sales)
     first_facts = _listed(employees).unionByName(_sale_facts(first_sales, is_added=True))
-    sellers.create_if_absent(first_facts.groupBy(*roles.KEY).agg(*_combined_facts()))
+    sellers.create_if_absent(first_facts.groupBy(*roles.KEY).agg(*_combined_facts()), trusted=True)
     add_to_totals(totals, _dept_shares(sellers.read(), is_added=True), ["dept"], "first_load")
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -107,7 +107,7 @@ def _sale_facts(sales: DataFrame, is_added: bool) -> DataFrame:
 
 def _seller_revisions(sellers: DataFrame, facts: DataFrame) -> DataFrame:
     """The structs ``old`` and ``new`` of each seller about whom there are facts."""
-    touched = sellers.where(is_among(facts.select(*roles.KEY).distinct()))
+    touched = sellers.where(is_among(facts.select(*roles.KEY)))
     stored = touched.withColumn("old", F.struct(*_MAXIMA, *_SUMS))
     return (
         stored.unionByName(facts, allowMissingColumns=True)

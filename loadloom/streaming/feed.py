@@ -15,9 +15,14 @@ EMPLOYEE_EDIT_SCHEMA = f"{_EDIT}, field_name STRING, new_value STRING"
 SALE_EDIT_SCHEMA = f"{_EDIT}, sale_id BIGINT, sale_amount DECIMAL(10,2)"
 COMBINED_SCHEMA = f"{SALE_EDIT_SCHEMA}, field_name STRING, new_value STRING, edited_table STRING"
 
+_EDIT_IDENTITY = ("edited_table", "commit_no", "edit_id")
 _COMMIT_MARK = "-through_commit_"
 
 
+class LateEditError(RuntimeError):
+    """An edit arrived after its commit had been worked off."""
+
+
 def publish(rows: DataFrame, feed_path: str) -> None:
     """Add a delivery to a feed folder so that a stream sees all of it or nothing.
 
@@ -48,27 +53,26 @@ def split_edits(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     return combined.where(table == "sales"), combined.where(table == "employees")
 
 
-def in_commit_order(handle: BatchHandler, last_written: Table, late_edits: Table) -> BatchHandler:
+def in_commit_order(handle: BatchHandler, seen_edits: Table) -> BatchHandler:
     """Guard a handler that needs commits whole and in order.
 
-    Edits of a commit that it has already seen, whether copies or stragglers, go to ``late_edits``
-    instead. The highest commit seen is kept in the label of the table that the handler writes last.
+    The ids of the edits that it has handled are kept in ``seen_edits``. A copy of one is dropped.
+    Any other edit of an old commit stops the stream, since all later results would drift.
     """
 
     def guarded(batch: DataFrame, batch_label: str) -> None:
         lowest, highest = batch.agg(F.min("commit_no"), F.max("commit_no")).first()
-        label = f"{batch_label}{_COMMIT_MARK}{highest}" if highest is not None else batch_label
-        if last_written.find(label):
+        last = next(seen_edits.newest_first(), None)
+        if highest is None or (last and last.label.startswith(batch_label + _COMMIT_MARK)):
             return
-        seen = _highest_commit(last_written)
-        if seen is not None and lowest is not None and lowest <= seen:
-            late_edits.append(batch.where(F.col("commit_no") <= seen), batch_label)
-            batch = batch.where(F.col("commit_no") > seen)
-        handle(batch, label)
+        identity = [name for name in batch.columns if name in _EDIT_IDENTITY]
+        if last and lowest <= (done := int(last.label.rpartition(_COMMIT_MARK)[2])):
+            is_old = F.col("commit_no").between(lowest, done)
+            late = batch.where(is_old).join(seen_edits.read().where(is_old), identity, "left_anti")
+            if example := late.select(*identity).first():
+                raise LateEditError(f"{example} came after commit {done} and was never applied")
+            batch, highest = batch.where(~is_old), max(highest, done)
+        handle(batch, batch_label)
+        seen_edits.append(batch.select(*identity), f"{batch_label}{_COMMIT_MARK}{highest}")
 
     return guarded
-
-
-def _highest_commit(table: Table) -> int | None:
-    labels = [write.label for write in table.writes() if _COMMIT_MARK in write.label]
-    return max((int(label.rpartition(_COMMIT_MARK)[2]) for label in labels), default=None)

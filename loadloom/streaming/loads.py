@@ -1,5 +1,6 @@
 """Load and audit CSV files as they land."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,13 @@ from loadloom.literals import literal_rows
 from loadloom.operators.keywords import KeywordMatcher
 from loadloom.plans import batches, dumps
 from loadloom.scratch import materialize
-from loadloom.sources.csv import LINEAGE, count_data_lines
+from loadloom.sources.csv import count_data_lines
 from loadloom.sources.folder import Folder, ScannedFiles
-from loadloom.sources.loading import loaded_rows
-from loadloom.streaming.runner import start_stream
+from loadloom.sources.stage import Stage
+from loadloom.streaming.runner import BatchHandler, start_stream
 from loadloom.tables.keyed import KeyedTable
+from loadloom.tables.ledger import load_once
+from loadloom.tables.table import Table
 from loadloom.tables.warehouse import Warehouse
 
 LINE_SCHEMA = "file_name STRING, line STRING"
@@ -43,10 +46,11 @@ def start_dump_load(
     table = warehouse.table(DUMP_ROWS, defaults={"loaded_at": F.current_timestamp()})
     table.declare(_DUMP_COLUMNS)
 
-    def load(batch: DataFrame, label: str) -> None:
-        table.append(dumps.raw_rows(ScannedFiles(batch)), label)
+    def load(files: Stage, label: str) -> None:
+        table.append(dumps.raw_rows(files), label)
 
-    return start_stream("dump_load", folder.stream(files_per_batch), load, warehouse, every)
+    handle = _file_handler(folder, load, table, warehouse.table(f"{DUMP_ROWS}_hidden_files"))
+    return start_stream("dump_load", folder.stream(files_per_batch), handle, warehouse, every)
 
 
 def start_batch_load(
@@ -60,13 +64,29 @@ def start_batch_load(
     table = warehouse.table(BATCH_ROWS).declare(_BATCH_COLUMNS)
     reports = warehouse.table(BATCH_REPORT)
 
-    def load(batch: DataFrame, label: str) -> None:
-        checked, report = batches.check_files(ScannedFiles(batch))
-        rows = loaded_rows(checked, reports.rows_of([reports.append(report, label)]))
-        table.append(rows.select(*LINEAGE, *batches.PERSON), label)
+    def load(files: Stage, label: str) -> None:
+        batches.append_sound_files(files, reports, table, label, batches.PERSON)
 
-    lines = folder.matching_glob(glob).stream(files_per_batch)
-    return start_stream("batch_load", lines, load, warehouse, every)
+    chosen = folder.matching_glob(glob)
+    handle = _file_handler(chosen, load, table, warehouse.table(f"{BATCH_ROWS}_hidden_files"))
+    return start_stream("batch_load", chosen.stream(files_per_batch), handle, warehouse, every)
+
+
+def _file_handler(
+    folder: Folder, load: Callable[[Stage, str], None], target: Table, ledger: Table
+) -> BatchHandler:
+    """Spark's stream does not see hidden files, so they are loaded now and after every batch."""
+
+    def load_hidden_files() -> None:
+        if hidden := folder.hidden_files():
+            load_once(hidden, ledger, target, lambda run: load(run, run.label))
+
+    def handle(batch: DataFrame, label: str) -> None:
+        load(ScannedFiles(batch), label)
+        load_hidden_files()
+
+    load_hidden_files()
+    return handle
 
 
 def keyword_audit(warehouse: Warehouse) -> KeyedTable:
@@ -87,7 +107,7 @@ def start_keyword_audit(
     def upsert(counts: DataFrame, _label: str) -> None:
         # The state store needs each batch computed once and in full, even a replayed one. No label
         # is needed, as totals can safely be set twice.
-        important = matcher.matching(materialize(counts), "file_name", key=["file_name"])
+        important = matcher.matching(materialize(counts), "file_name")
         audit.merge(important.select("file_name", "row_count").toDF("filename", "number_of_rows"))
 
     counts = count_data_lines(lines, dumps.FORMAT)

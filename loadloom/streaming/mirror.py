@@ -24,12 +24,13 @@ class SalesMirror:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "sales_mirror") -> None:
-        self.table = warehouse.keyed_table(name, sales.KEY)
+        self.table = warehouse.keyed_table(name, sales.KEY, clustered_by=sales.KEY)
 
     def create_if_absent(self, first_sales: DataFrame) -> None:
-        """Start from the table as it was before any edit."""
+        """Start from the table as it was before any edit, whose ids must be unique."""
         unedited = {"last_edit": F.lit(None).cast(EDIT_POSITION_TYPE), "is_deleted": F.lit(False)}
-        self.table.create_if_absent(first_sales.select(*sales.COLUMNS).withColumns(unedited))
+        rows = first_sales.select(*sales.COLUMNS).withColumns(unedited)
+        self.table.create_if_absent(rows, trusted=True)
 
     def read(self) -> DataFrame:
         """The sales that exist."""

@@ -13,7 +13,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loadloom.operators.joins import MAX_PUSHED_KEYS
 from loadloom.scratch import scratch_released
+from loadloom.session import set_unless_chosen
 from loadloom.tables.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -34,6 +36,9 @@ def start_stream(
     The stream looks for input at the interval ``every``. Without one it works off what has arrived
     and then ends, which suits a scheduled job.
     """
+    # Parquet then looks for each key of a small batch, not for all between the least and greatest.
+    lookups = {"spark.sql.parquet.pushdown.inFilterThreshold": MAX_PUSHED_KEYS}
+    set_unless_chosen(warehouse.spark, lookups)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_released():
