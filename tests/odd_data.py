@@ -22,6 +22,8 @@ FILES = {
         "piece_10.csv": ["NULL", "ten", "ten", "totally_empty", "\t", "carriage\rreturn"],
         "Piece 1+copy.csv": ["result", " ", "café", "café"],
         "header only.csv": ["result"],
+        "_piece.csv": ["result", "underscore"],
+        ".piece [1].csv": ["result", "dot"],
         "junk.csv": ["result", "NULL", "totally_empty"],
         "blank.csv": ["", "   "],
         "mark for a header.csv": ["\ufeff", "kept"],
@@ -29,6 +31,7 @@ FILES = {
         "～.csv": ["result", "last by UTF-16 unit"],
     },
     "dumps": {
+        "_week3_data_urgent.csv": [DUMP_HEADER, "8,Hid,Den,,2024-01-01"],
         "week3_data1_urgent.csv": [
             DUMP_HEADER,
             "7,Ann,Ash,hi,2024-02-29",
@@ -118,6 +121,8 @@ MONARCHS = [
 ]
 
 DOCUMENTS = {
+    "_no bytes.json": "",
+    ".hidden.json": "[]",
     "a.json": json.dumps([{"Era": "E1", "Houses": [{"House": "H", "Monarchs": MONARCHS}]}]),
     "B 2+.json": json.dumps(
         [
@@ -187,6 +192,13 @@ def datasets() -> dict[str, list[dict]]:
         ]
         + [{"c1": 5}, {"c1": 6, "c100": LARGEST}, {"c1": 6, "c100": LARGEST}],
         **edited_tables(chance),
+        "employee_snapshot": [
+            {"employee_id": n, "dept": chance.choice(["A", "", None])} for n in range(3, 15)
+        ],
+        "holidays": [
+            {"holiday_date": day and date.fromisoformat(day)}
+            for day in (None, "2019-12-31", "2020-01-01", "2020-01-01", "2024-03-02", "2120-03-18")
+        ],
     }
 
 

@@ -22,6 +22,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 
 def given_data(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -74,9 +76,14 @@ def executed_plan(rows: DataFrame) -> str:
 
 def shuffled_bytes(spark: SparkSession) -> int:
     """The bytes that all tasks of the session have written to shuffles so far."""
+    return task_total(spark, "shuffleBytesWritten")
+
+
+def task_total(spark: SparkSession, metric: str) -> int:
+    """A counter, such as 'recordsRead', summed over all tasks of the session so far."""
     context = spark.sparkContext._jsc.sc()
     metrics = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
-    return metrics.counter("shuffleBytesWritten").getCount()
+    return metrics.counter(metric).getCount()
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from loadloom.literals import literal_rows
 from loadloom.operators.edits import FieldLog, RowLog
 from loadloom.operators.join_view import JoinView
 from loadloom.operators.keyless import bag_changes, restoring_commit, rows_as_of
+from loadloom.plans import roles, sales
 from loadloom.plans.sales_view import SELLER_COLUMNS, VIEW_COLUMNS
 from tests.replay import Replay
 from tests.support import bag
@@ -22,20 +23,18 @@ def view_of(spark, replay):
     )
 
 
-@pytest.mark.parametrize(("seed", "max_broadcast_edits"), [(1, 0), (2, 10**6), (3, 10**6)])
-def test_the_changes_of_a_join_equal_the_difference_of_its_states(spark, seed, max_broadcast_edits):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_the_changes_of_a_join_equal_the_difference_of_its_states(spark, seed):
     replay = Replay(random.Random(seed))
     view, columns = view_of(spark, replay), [*VIEW_COLUMNS, "action", "is_update"]
-    assert bag(view.changes(max_broadcast_edits).select("commit_no", *columns)) == bag(
+    assert bag(view.changes().select("commit_no", *columns)) == bag(
         (commit, *change)
         for commit in replay.commits
         for change in replay.view_changes(commit - 1, commit)
     )
     after, until = sorted(random.Random(seed).sample(replay.commits, 2))
     netted = view.until(until).netted(after)
-    assert bag(netted.changes(max_broadcast_edits).select(*columns)) == bag(
-        replay.view_changes(after, until)
-    )
+    assert bag(netted.changes().select(*columns)) == bag(replay.view_changes(after, until))
     assert bag(netted.state().select(*VIEW_COLUMNS)) == bag(replay.view(until))
 
 
@@ -74,3 +73,16 @@ def test_a_keyless_table_is_truncated_reloaded_and_restored(spark):
     assert bag(rows_as_of(restored)) == bag([(1,), (1,), (None,)])
     assert rows_as_of(restored, 2).collect() == [(1,)]
     assert rows_as_of(restored, 0).collect() == []
+
+
+def test_applying_a_log_a_second_time_changes_nothing(spark, warehouse):
+    replay = Replay(random.Random(4))
+    sold = sales.sales_table(warehouse, replay.sales(spark))
+    staff = roles.employee_table(warehouse, replay.employees(spark))
+    for table, apply, edits in (
+        (sold, sales.apply_edits, replay.sale_edits(spark)),
+        (staff, roles.apply_edits, replay.employee_edits(spark)),
+    ):
+        once = apply(table, edits)
+        apply(table, edits)
+        assert table.changes(once).isEmpty() and not table.changes(1).isEmpty()

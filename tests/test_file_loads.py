@@ -107,6 +107,27 @@ def test_the_audit_reads_its_keywords_from_a_file_and_publishes_a_view(spark, la
     listed = keywords.read_keyword_file(folder.matching("keywords.csv"))
     audit = keywords.audit_files(folder, listed, warehouse)
     assert audit.collect() == spark.table("keyword_files").collect() == [("late-drop.csv", 2)]
+    warehouse.table("keywords").append(listed.replace("drop", "DROP"))
+    assert ("late-DROP.csv", 1) in bag(spark.table("keyword_files"))
+
+
+def test_a_second_delivery_is_added_and_a_rerun_adds_nothing(landed, warehouse):
+    dumps.append_typed(landed({"dumps/a": "header\n1\nx\n"}), warehouse)
+    folder = landed({"exports/a": "title\nheader\n2;Bo\ny\n", "other/a": "header\n3\n"})
+    with failing_write("dump_typed"), pytest.raises(OSError):
+        dumps.append_typed(folder, warehouse)
+    for _ in range(2):
+        loaded = dumps.append_typed(folder, warehouse).select("file_name", "id", "load_run")
+        assert bag(loaded) == bag([("dumps/a", 1, 1), ("exports/a", 2, 2)])
+    assert bag(warehouse.table("dump_quarantine").read().select("line")) == bag("xy")
+
+
+def test_fragments_and_batch_files_are_appended_too(landed, warehouse):
+    for files in ({"a-1.csv": UPLOADS["a-2.csv"]}, {"b-1.csv": UPLOADS["b-11.csv"]}):
+        pieces = fragments.load_fragments(landed(files), warehouse)
+        batches.load_with_report(landed(files), warehouse)
+    assert bag(pieces.select("result")) == bag("24")
+    assert bag(warehouse.table("batch_rows").read().select("id")) == bag([(2,), (4,)])
 
 
 def test_a_bad_batch_file_is_skipped_whole(spark, landed, warehouse):
@@ -135,9 +156,8 @@ def test_invalid_documents_are_set_aside_and_valid_ones_can_be_queried(landed, w
     report = monarchs.land_documents(landed(files).documents(), warehouse)
     assert bag(report) == bag([("good.json", True, "array", 2), ("bad.json", False, None, None)])
     raw = warehouse.table("raw_documents").read()
-    assert raw.selectExpr("variant_get(document, '$[0].Era', 'string')").collect() == [("First",)]
-    invalid = warehouse.table("invalid_documents").read()
-    assert invalid.collect() == [("bad.json", files["bad.json"])]
+    stored = raw.selectExpr("variant_get(document, '$[0].Era', 'string')", "invalid_text")
+    assert bag(stored) == bag([("First", None), (None, files["bad.json"])])
 
 
 def test_stored_documents_keep_keys_that_differ_only_in_case(spark, warehouse):

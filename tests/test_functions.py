@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from functools import partial
 from decimal import Decimal
 from itertools import product
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import dates, parsing, registry, variants
 from loadloom.literals import literal_rows
 from loadloom.operators.calendar import Calendar, date_dimension, is_weekday
+from loadloom.plans.dumps import ID_PATTERN
 
 
 def applied(spark, function, texts):
@@ -22,11 +24,16 @@ def applied(spark, function, texts):
 @pytest.mark.parametrize(
     ("parse", "accepted", "refused"),
     [
-        (parsing.parse_integer, {"007": 7, "-3": -3}, ["+1", "1.0", " 1", "1\n", "9" * 19, "１"]),
+        (
+            parsing.parse_integer,
+            {"007": 7, "-3": -3, str(2**63 - 1): 2**63 - 1},
+            ["+1", "1.0", " 1", "1\n", "9" * 19, "１"],
+        ),
+        (partial(parsing.parse_decimal, pattern=ID_PATTERN), {"9" * 30: 10**30 - 1}, ["9" * 31]),
         (
             parsing.parse_decimal,
-            {"2.5": 3, "-2.5": -3, "0.4" + "9" * 50: 0, "9" * 30 + ".5": 10**30},
-            ["1e3", ".5", "1.", "9" * 31, "NaN"],
+            {"2.5": 3, "-2.5": -3, "0.4" + "9" * 50: 0, "9" * 37 + ".5": 10**37},
+            ["1e3", ".5", "1.", "9" * 39, "NaN"],
         ),
         (
             parsing.parse_date,
@@ -123,3 +130,18 @@ def test_both_triples_are_exact_at_the_ends_of_the_range(spark):
     triples = [None if n is None else Decimal(3 * n) for n in numbers]
     found = rows.selectExpr("triple_sql(n)", "triple_python(n)")
     assert found.collect() == [*zip(triples, triples)]
+
+
+@pytest.mark.parametrize(
+    "valid",
+    ["[" + "1" * 1_001 + "]", '{"' + "k" * 50_001 + '": 1}', '[{"a": ' * 600 + "[]" + "}]" * 600],
+    ids=["long number", "long key", "deep nesting"],
+)
+def test_json_beyond_the_parser_is_named_rather_than_called_invalid(spark, valid):
+    def parse(text):
+        return F.to_json(variants.parse_document(text, source=F.lit("big.json")))
+
+    with pytest.raises(Exception, match="beyond the parser's limits in big.json"):
+        applied(spark, parse, [valid])
+    broken = [valid[:-1], valid + "x", valid[:-1] + "," + valid[-1]]
+    assert applied(spark, parse, broken) == dict.fromkeys(broken)

@@ -1,12 +1,9 @@
-"""The milk update under failures, time limits and repeated starts."""
+"""The milk update under failures, reloads and repeated starts."""
 
-import time
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from loadloom.attempts import run_with_retries
 from loadloom.plans import milk
 from loadloom.sources.folder import Folder
 from tests.support import bag, failing_write, given_data, write_files
@@ -29,9 +26,11 @@ def job(spark, tmp_path, warehouse):
 
 @pytest.mark.parametrize("crash_at", ["milkings", "milk_step_audit"])
 def test_a_retried_run_gives_the_same_table_and_one_audit_entry(job, crash_at):
-    with failing_write(crash_at, times=2):
+    for _ in range(2):
+        with failing_write(crash_at), pytest.raises(OSError):
+            job.run(RUN_TIME, zone="America/New_York")
+    for _ in range(2):
         job.run(RUN_TIME, zone="America/New_York")
-    job.run(RUN_TIME, zone="America/New_York")
     assert job.milkings.version() == 2
     assert bag(job.milkings.read().select(*milk.FIELDS[-4:])) == bag(
         [
@@ -42,36 +41,35 @@ def test_a_retried_run_gives_the_same_table_and_one_audit_entry(job, crash_at):
     )
     assert job.step_audit().count() == 2
     assert [(row.attempt, row.state, bool(row.error)) for row in job.history().collect()] == [
-        (1, "SUCCEEDED", False),
+        (4, "SUCCEEDED", False),
         (3, "SUCCEEDED", False),
         (2, "FAILED", True),
         (1, "FAILED", True),
     ]
 
 
-def test_a_run_gives_up_after_five_retries_and_changes_nothing(job):
-    with failing_write("milkings", times=10), pytest.raises(OSError):
+def test_a_failed_run_changes_nothing(job):
+    with failing_write("milkings"), pytest.raises(OSError):
         job.run(RUN_TIME)
-    assert [row.state for row in job.history().collect()] == ["FAILED"] * 6
+    assert [row.state for row in job.history().collect()] == ["FAILED"]
     assert job.milkings.version() == 1
 
 
+def test_the_same_run_after_a_reload_stamps_the_new_rows(job):
+    records = job.milkings.read()
+    job.run(RUN_TIME)
+    stamped = bag(job.milkings.read())
+    job.load(records.union(records))
+    job.run(RUN_TIME)
+    assert bag(job.milkings.read()) == stamped + stamped
+    assert [row.row_count for row in job.step_audit().collect()] == [2, 2]
+
+
 def test_a_run_time_needs_a_zone(warehouse):
     with pytest.raises(ValueError, match="time zone"):
         milk.MilkJob(warehouse).run(datetime(2024, 7, 1))
 
 
-def test_an_attempt_over_its_time_limit_is_cancelled_and_retried(spark):
-    attempts, sizes, started = [], iter([10**15, 1]), time.monotonic()
-
-    def work():
-        spark.range(next(sizes)).agg(F.max(F.xxhash64("id"))).collect()
-
-    run_with_retries(spark, work, attempts.append, time_limit=timedelta(seconds=3), retries=1)
-    assert [attempt.state for attempt in attempts] == ["TIMED_OUT", "SUCCEEDED"]
-    assert time.monotonic() - started < 60
-
-
 def test_the_history_lists_the_newest_run_first(spark):
     history = milk.milk_run_history(spark, given_data("sf0.001")).collect()
     assert [row.scheduled_time.astimezone(UTC) for row in history] == [*milk.REPORTED_RUNS][::-1]

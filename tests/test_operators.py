@@ -14,9 +14,15 @@ from loadloom.operators.conform import cast_or_fail, check_rows, match_by_name
 from loadloom.operators.intervals import count_points_within
 from loadloom.operators.joins import MAX_HOT_KEYS, SLICE_BUDGET, hot_keys, salted_join
 from loadloom.operators.keywords import KeywordMatcher
-from loadloom.operators.mutations import UpdateStep, apply_steps, delete_where, update_where
+from loadloom.operators.mutations import (
+    UpdateStep,
+    apply_steps,
+    count_changed,
+    delete_where,
+    update_where,
+)
 from loadloom.operators.numbering import number_rows, running_sums
-from loadloom.operators.ordered_lists import collect_in_order, join_in_order
+from loadloom.operators.ordered_lists import collect_in_order, join_in_order, join_in_parts
 from loadloom.operators.projection import column_at, group_by_all, star
 from tests import odd_data
 from tests.support import bag
@@ -58,6 +64,15 @@ def test_ordered_lists_are_put_together_from_many_ranges(cluster, grouped):
     )
 
 
+def test_no_part_grows_with_a_hot_group(cluster, grouped):
+    rows = literal_rows(cluster, [(g, n, str(n)) for g, n in grouped], "g STRING, n INT, v STRING")
+    parts = join_in_parts(rows, "v", "+", ["n"], ["g"], per_part=7).orderBy("part_no").collect()
+    assert max(part.value_count for part in parts) == 7
+    for group in ("hot", None, "g1"):
+        whole = "+".join(str(n) for n in sorted(n for g, n in grouped if g == group))
+        assert "+".join(part.part_text for part in parts if part.g == group) == whole
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(cluster, grouped, how):
     facts = literal_rows(cluster, grouped, "g STRING, n INT")
@@ -95,26 +110,26 @@ def test_points_are_counted_inside_intervals(cluster):
     )
 
 
-@pytest.mark.parametrize("inline_limit", [200, 0], ids=["filter", "join"])
+@pytest.mark.parametrize("unused", [0, 500])
 @pytest.mark.parametrize("extra", [[], ["", "%", "__", "x" * 40]], ids=["plain", "matching_all"])
-def test_keywords_match_alike_as_a_filter_and_as_a_join(cluster, inline_limit, extra):
-    keywords = [*odd_data.KEYWORDS, *extra]
+def test_keywords_match_alike_in_a_list_of_any_size(cluster, unused, extra):
+    keywords = [*odd_data.KEYWORDS, *extra, *(f"unused {n}" for n in range(unused))]
     files = odd_data.FILES["dumps"]
     texts = sorted({"", "a" * 5_000, "redo\nfinal", *files, *sum(files.values(), [])})
     wildcards = {"_": ".", "%": ".*"}
     expected = {
-        (number, text, keyword, keyword in text)
+        (number or None, text, keyword, keyword in text)
         for number, text in enumerate(texts)
         for keyword in set(keywords) - {None}
         if all(piece in text for piece in re.split("[_%]", keyword))
         and re.search("".join(wildcards.get(c, re.escape(c)) for c in keyword), text, re.DOTALL)
     }
-    rows = literal_rows(cluster, enumerate(texts), "id INT, text STRING")
+    rows = literal_rows(cluster, enumerate(texts), "id INT, text STRING").replace(0, None)
     listed = literal_rows(cluster, [(keyword,) for keyword in keywords], "keyword STRING")
-    matcher = KeywordMatcher(listed, inline_limit)
-    assert bag(matcher.hits(rows, "text", ["id"])) == bag(expected)
+    matcher = KeywordMatcher(listed)
+    assert bag(matcher.hits(rows, "text")) == bag(expected)
     literal = {number for number, _, _, is_literal in expected if is_literal}
-    assert bag(matcher.matching(rows, "text", ["id"])) == bag(
+    assert bag(matcher.matching(rows, "text")) == bag(
         {(number, text, number in literal) for number, text, _, _ in expected}
     )
 
@@ -122,7 +137,7 @@ def test_keywords_match_alike_as_a_filter_and_as_a_join(cluster, inline_limit, e
 def test_no_keywords_match_nothing(spark):
     matcher = KeywordMatcher(literal_rows(spark, [(None,)], "keyword STRING"))
     rows = literal_rows(spark, [("a",)], "text STRING")
-    assert matcher.matching(rows, "text", ["text"]).isEmpty()
+    assert matcher.matching(rows, "text").isEmpty()
 
 
 def test_an_update_sees_the_old_row_and_a_later_step_the_new_one(spark):
@@ -135,6 +150,7 @@ def test_an_update_sees_the_old_row_and_a_later_step_the_new_one(spark):
         UpdateStep("clear", F.col("a") == 2, {"b": F.lit(None)}),
     ]
     assert apply_steps(rows, steps, "stamp", "9:00").first() == (2, None, "clearat9:00")
+    assert bag(count_changed(rows, steps, "stamp", "")) == bag([(1, "swap", 1), (2, "clear", 1)])
     with pytest.raises(ValueError, match="no such column: c"):
         update_where(rows, F.lit(True), {"c": F.lit(1)})
 

@@ -8,12 +8,32 @@ from pyspark.sql import functions as F
 from loadloom.literals import literal_rows
 from loadloom.operators.edits import FieldLog, RowLog
 from loadloom.operators.join_view import JoinView
-from loadloom.plans import keywords, milk_reports, roles, sales_view, spans, tripling, wide
+from loadloom.plans import (
+    batches,
+    dumps,
+    keywords,
+    milk_reports,
+    monarchs,
+    roles,
+    sales_view,
+    spans,
+    tripling,
+    wide,
+)
 from loadloom.scratch import materialize
+from loadloom.session import settings
+from loadloom.sources.folder import Folder
 from loadloom.sources.loading import loaded_rows
+from loadloom.sources.stage import LineTable
 from loadloom.streaming.mirror import SalesMirror
-from loadloom.session import settings
-from tests.support import LIKE_A_CLUSTER, executed_plan, given_data, shuffled_bytes
+from tests.support import (
+    LIKE_A_CLUSTER,
+    executed_plan,
+    given_data,
+    shuffled_bytes,
+    task_total,
+    write_files,
+)
 
 
 def plan_of(spark, report):
@@ -95,3 +115,52 @@ def test_a_small_batch_does_not_shuffle_the_stored_tables(spark, warehouse):
             assert job().collect()
             shuffled[name] = shuffled_bytes(spark) - before
     assert max(shuffled.values()) < 1_000_000, shuffled
+
+
+def test_one_edit_of_each_table_reads_a_small_share_of_the_stored_rows(spark, warehouse):
+    size = 2_000_000
+    sold = warehouse.keyed_table("sold", ["sale_id"], clustered_by=["employee_id"])
+    staff = warehouse.keyed_table("staff", ["employee_id"], clustered_by=["employee_id"])
+    numbers = spark.range(size).selectExpr("id AS sale_id", f"id * 7919 % {size} AS employee_id")
+    with settings(spark, LIKE_A_CLUSTER):
+        sold.create_if_absent(numbers, trusted=True)
+        staff.create_if_absent(numbers.selectExpr("employee_id", "'a' AS dept"), trusted=True)
+    edit = spark.sql(
+        """SELECT 77L AS sale_id, 5L AS employee_id, 1 AS commit_no, 1L AS edit_id, 'update' AS op,
+                  'dept' AS field_name, 'b' AS new_value"""
+    )
+    view = JoinView(
+        RowLog.of(sold.read(), edit, ["sale_id"]), FieldLog.of(staff.read(), edit, ["employee_id"])
+    )
+    before = task_total(spark, "recordsRead")
+    assert view.changes().count() == 4
+    assert task_total(spark, "recordsRead") - before < 2 * size / 5
+
+
+@pytest.mark.parametrize("load", ["batches", "dumps"])
+def test_a_load_reads_its_files_only_to_count_and_to_check(spark, warehouse, tmp_path, load):
+    text = "header\n" + f"1,a,b,{'c' * 1_000},,e\n" * 2_000
+    folder = Folder(spark, write_files(tmp_path / "landing", {"week3_data-1.csv": text}))
+    before = task_total(spark, "bytesRead")
+    with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        is_batch = load == "batches"
+        rows = batches.load_for_session(folder) if is_batch else dumps.load_typed(folder, warehouse)
+        assert rows.count() == 2_000
+    assert task_total(spark, "bytesRead") - before < 2.5 * len(text)
+
+
+def test_documents_are_written_once(spark, warehouse):
+    files = spark.range(100).selectExpr("string(id) AS file_name", "repeat('[]', id % 3) AS src")
+    before = task_total(spark, "recordsWritten")
+    monarchs.land_documents(files, warehouse)
+    assert task_total(spark, "recordsWritten") - before == 100
+
+
+def test_only_the_lines_of_repeated_ids_are_shuffled_with_their_text(spark):
+    noise = "array_join(transform(sequence(1, 16), n -> sha2(string(id * 16 + n), 256)), '')"
+    lines = spark.range(5_000).selectExpr(
+        "'a' AS file_name", "id AS line_pos", f"concat(id % 4990, ',', {noise}) AS line"
+    )
+    stage, before = LineTable(materialize(lines)), shuffled_bytes(spark)
+    assert dumps.repeated_ids(stage).count() == 9
+    assert shuffled_bytes(spark) - before < 500_000

@@ -44,6 +44,7 @@ STATEMENTS = {
     dumps.csv_header_check: dumps_sql.HEADER_CHECK,
     dumps.dump_rejected_lines: dumps_sql.REJECTED_LINES,
     dumps.dump_repeated_ids: dumps_sql.REPEATED_IDS,
+    fragments.file_texts_in_parts: fragments_sql.FILE_TEXT_PARTS,
     fragments.fragment_load_balance: fragments_sql.LINE_BALANCE,
     fragments.reassemble_text_in_parts: fragments_sql.TEXT_IN_PARTS,
     fragments.reassemble_text_per_file: fragments_sql.TEXT_PER_FILE,
@@ -59,6 +60,7 @@ STATEMENTS = {
     milk_reports.milk_update_check: milk_sql.UPDATE_CHECK,
     milk_reports.milkings_during_runs: milk_sql.MILKINGS_DURING_RUNS,
     monarchs.flatten_keep_parents: monarchs_sql.OUTLINE_WITH_PARENTS,
+    monarchs.house_succession_in_parts: monarchs_sql.SUCCESSION_PARTS,
     monarchs.house_summary: monarchs_sql.HOUSE_SUMMARY,
     monarchs.json_key_census: monarchs_sql.KEY_CENSUS,
     monarchs.monarch_name_lists: monarchs_sql.NAME_LISTS,
@@ -67,6 +69,7 @@ STATEMENTS = {
     roles.changed_columns_report: roles_sql.CHANGED_COLUMNS,
     roles.dept_moves: roles_sql.DEPT_MOVES,
     roles.employee_role_history: roles_sql.ROLE_HISTORY,
+    roles.snapshot_delivery_changes: roles_sql.DELIVERY_CHANGES,
     roles.tidy_dept_changes: roles_sql.TIDY_DEPT_CHANGES,
     roles.track_role_changes: roles_sql.ROLE_CHANGES,
     sales.delete_worthless_sales: sales_sql.SALES_WITH_WORTH,
@@ -76,6 +79,8 @@ STATEMENTS = {
     sales.stored_copies_and_views: sales_sql.COPIES_AND_VIEWS,
     sales_view.changes_has_data: sales_view_sql.PENDING_BY_COMMIT,
     sales_view.employee_sales_view: sales_view_sql.UNEDITED_VIEW,
+    sales_view.late_edits: sales_view_sql.OVERTAKEN_EDITS,
+    sales_view.live_sales_view: sales_view_sql.LIVE_DEPT_TOTALS,
     sales_view.reconcile_counts: sales_view_sql.RECONCILED_COUNTS,
     sales_view.sales_view_as_of: sales_view_sql.VIEW_AS_OF,
     sales_view.vanished_sales_by_dept: sales_view_sql.VANISHED_SALES,
@@ -83,13 +88,16 @@ STATEMENTS = {
     sales_view.view_counts_by_commit: sales_view_sql.COUNTS_BY_COMMIT,
     sales_view.view_pending_changes: sales_view_sql.PENDING_CHANGES,
     spans.business_days_per_month: spans_sql.BUSINESS_DAYS_PER_MONTH,
+    spans.business_days_with_holidays: spans_sql.WORKING_DAYS,
     spans.keyless_span_changes: spans_sql.KEYLESS_CHANGES,
     spans.open_spans_by_day: spans_sql.OPEN_SPANS_BY_DAY,
     spans.restored_span_day_counts: spans_sql.RESTORED_DAY_COUNTS,
     spans.span_business_days: spans_sql.BUSINESS_DAYS,
     spans.span_calendar_days: spans_sql.CALENDAR_DAYS,
     spans.truncate_reload: spans_sql.CURRENT_SPANS,
+    staff.delivery_key_conflicts: staff_sql.KEY_CONFLICTS,
     staff.dept_title_lists: staff_sql.TITLES_BY_DEPT,
+    staff.dept_titles_in_parts: staff_sql.TITLE_PARTS,
     staff.employee_load_by_name: staff_sql.LOAD_BY_NAME,
     staff.employee_load_inferred: staff_sql.LOAD_INFERRED,
     staff.infer_schema: staff_sql.DETECTED_COLUMNS,

@@ -15,6 +15,7 @@ from loadloom.sources import multiline
 from loadloom.sources.csv import CsvFormat, count_data_lines, scan_csv, split_lines
 from loadloom.sources.folder import Folder, ScannedFiles
 from loadloom.sources.generate import random_integers
+from loadloom.sources.parquet import read_delivery
 from tests.support import bag, executed_plan, write_files
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 1}
@@ -28,6 +29,19 @@ def test_names_are_relative_and_keep_their_odd_characters(spark, tmp_path):
     assert bag(folder.numbered_lines()) == bag((name, "é", 1) for name in names)
 
 
+def test_hidden_and_empty_files_count_like_any_other(spark, tmp_path):
+    filled = ["a.csv", "_b.csv", ".c c.csv", "_day/d.csv", "day/_e", "f.csv._COPYING_"]
+    files = dict.fromkeys(filled, "x\n") | dict.fromkeys(["no bytes.csv", "day/_none.csv"], "")
+    folder = Folder(spark, write_files(tmp_path / "landing", files))
+    assert bag(folder.files().dropna().drop("last_modified")) == bag(
+        (name, len(text)) for name, text in files.items()
+    )
+    assert bag(folder.documents()) == bag(files.items())
+    assert bag(folder.numbered_lines()) == bag((name, "x", 1) for name in filled)
+    assert bag(folder.matching("_b.*|no.*").file_names()) == bag([("_b.csv",), ("no bytes.csv",)])
+    assert Folder(spark, f"{folder.path}/_b.csv").documents().collect() == [("_b.csv", "x\n")]
+
+
 def test_a_single_file_is_a_stage_too(spark, tmp_path):
     write_files(tmp_path, {"a.csv": "1,2\r\n3\r\n", "b.csv": "other\n"})
     rows = scan_csv(Folder(spark, str(tmp_path / "a.csv")), CsvFormat(), fields=3)
@@ -134,3 +148,15 @@ def test_random_integers_depend_on_the_seed_alone(spark):
             return bag(random_integers(spark, 200, 3, seed))
 
     assert generated(1, partitions=2) == generated(1, partitions=7) != generated(-1, partitions=2)
+
+
+def test_files_of_one_folder_may_disagree_on_a_type(spark, tmp_path):
+    for columns in (["1L AS id", "true AS flag"], ["'2b' AS id"]):
+        spark.range(1).selectExpr(*columns).write.parquet(str(tmp_path / "a b"), mode="append")
+    assert bag(read_delivery(spark, str(tmp_path / "a b"))) == bag([("1", True), ("2b", None)])
+
+
+def test_a_strict_scan_names_the_file_whose_quoting_is_broken(spark, tmp_path):
+    folder = Folder(spark, write_files(tmp_path, {"open.csv": '"a,b\n'}))
+    with pytest.raises(ValueError, match="open.csv"):
+        multiline.scan_records(folder, CsvFormat(quote='"'), ["a"])

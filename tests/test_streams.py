@@ -52,7 +52,7 @@ def run_with_crash(deliver, start, crash_at, after_writing=False):
 
 
 def test_dumps_are_loaded_once(spark, warehouse, inbox):
-    waves = [{"a b": "header\n1\n\n1\n", "c": "header\n2\n"}, {"d": "header\n3\n"}]
+    waves = [{"a b": "header\n1\n\n1\n", "_c": "header\n2\n"}, {"d": "h\n3\n", ".e": "h\n4\n"}]
     folder = Folder(spark, write_files(inbox, {}))
     loads.start_dump_load(folder, warehouse).awaitTermination()
     assert warehouse.table(loads.DUMP_ROWS).read().isEmpty()
@@ -64,7 +64,7 @@ def test_dumps_are_loaded_once(spark, warehouse, inbox):
     )
     rows = warehouse.table(loads.DUMP_ROWS).read().dropna(subset="loaded_at")
     assert bag(rows.select("file_name", "file_row_number", "id")) == bag(
-        [("a b", 1, "1"), ("a b", 2, "1"), ("c", 1, "2"), ("d", 1, "3")]
+        [("a b", 1, "1"), ("a b", 2, "1"), ("_c", 1, "2"), ("d", 1, "3"), (".e", 1, "4")]
     )
 
 
@@ -156,8 +156,18 @@ def test_role_changes_are_archived_by_commit(spark, warehouse, inbox, replay, af
         for commit in replay.commits
         for change in replay.role_changes(commit - 1, commit)
     )
-    late = warehouse.table("role_changes_late").read()
-    assert bag(late) == bag(replay.employee_edits(spark, BY_COMMIT[0]))
+
+
+def test_a_late_edit_that_was_never_applied_stops_the_stream(spark, warehouse, inbox, replay):
+    edits = feed.read_feed(spark, str(inbox), feed.EMPLOYEE_EDIT_SCHEMA)
+
+    def deliver(*edit):
+        feed.publish(literal_rows(spark, [edit], feed.EMPLOYEE_EDIT_SCHEMA), str(inbox))
+        archives.start_role_archive(edits, replay.employees(spark), warehouse).awaitTermination()
+
+    deliver(2, 2, "update", 1, "dept", "Legal")
+    with pytest.raises(StreamingQueryException, match="after commit 2 and was never applied"):
+        deliver(1, 1, "delete", 1, None, None)
 
 
 def combined(spark, replay, chosen):
@@ -188,6 +198,16 @@ def test_deletions_are_archived_by_commit(spark, warehouse, inbox, replay):
     )
 
 
+def test_a_batch_of_inserts_archives_nothing_but_is_remembered(spark, warehouse, inbox, replay):
+    edits = feed.read_feed(spark, str(inbox), feed.COMBINED_SCHEMA)
+    tables = replay.sales(spark), replay.employees(spark)
+    for commit, op, archived in ((1, "insert", []), (2, "delete", [(900,)])):
+        edit = literal_rows(spark, [(commit, commit, op, 1, 900, None)], feed.SALE_EDIT_SCHEMA)
+        feed.publish(feed.combine_edits(edit, replay.employee_edits(spark).limit(0)), str(inbox))
+        archives.start_deletion_archive(edits, *tables, warehouse).awaitTermination()
+        assert warehouse.read(archives.DELETED_SALES).select("sale_id").collect() == archived
+
+
 def test_the_live_archive_nets_what_is_pending_within_a_minute(spark, warehouse, inbox, replay):
     edits = feed.read_feed(spark, str(inbox), feed.COMBINED_SCHEMA)
     query = archives.start_live_deletion_archive(

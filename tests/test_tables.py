@@ -3,13 +3,16 @@
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadloom.filesystem import Location
 from loadloom.literals import literal_rows
 from loadloom.plans.sales import import_sales
-from loadloom.scratch import materialize, scratch_released, shared_folder
+from loadloom.scratch import materialize, materialized, scratch_released, shared_folder
+from loadloom.tables import table as table_module
 from loadloom.tables.catalog import Database
 from loadloom.tables.keyed import KeyedTable
 from tests.support import bag
@@ -90,15 +93,17 @@ def test_changing_a_keyed_table_writes_only_the_changed_rows(spark, warehouse):
     table = warehouse.keyed_table("t", ["id"])
     table.create_if_absent(spark.range(1_000))
     table.delete(F.col("id") == 5)
-    assert table.storage.rows_of(table.storage.writes()[-1:]).count() == 1
+    assert table.storage.rows_of(table.storage.parts()[-1:]).count() == 1
     assert ids(table.changes(1)) == [5]
     with pytest.raises(ValueError, match="key"):
         table.update(F.lit(True), {"id": F.lit(0)})
 
 
 @pytest.mark.parametrize("keys", [[(7,), (7,)], [(None,)]])
-def test_an_upsert_refuses_a_repeated_or_null_key(spark, warehouse, keys):
+def test_a_first_load_and_an_upsert_refuse_a_repeated_or_null_key(spark, warehouse, keys):
     table = warehouse.keyed_table("t", ["id"])
+    with pytest.raises(Exception, match="key is null or not unique"):
+        table.create_if_absent(literal_rows(spark, keys, "id BIGINT"))
     table.create_if_absent(spark.range(1))
     with pytest.raises(Exception, match="key is null or not unique"):
         table.upsert(literal_rows(spark, keys, "id BIGINT"))
@@ -131,6 +136,32 @@ def test_sql_reads_plain_and_keyed_tables_by_name(spark, warehouse):
     assert ids(spark.sql("TABLE plain EXCEPT TABLE keyed")) == [1]
 
 
+def test_a_view_that_is_defined_once_follows_every_kind_of_write(spark, warehouse):
+    warehouse.table("numbers").replace(spark.range(2))
+    warehouse.publish_tables()
+    spark.sql("CREATE OR REPLACE TEMPORARY VIEW doubled AS SELECT 2 * id AS id FROM numbers")
+    warehouse.table("numbers").append(spark.range(2, 3))
+    assert ids(spark.table("doubled")) == [0, 2, 4]
+    warehouse.table("numbers").update(F.col("id") == 0, {"id": F.lit(5)})
+    assert ids(spark.table("doubled")) == [2, 4, 10]
+    warehouse.table("numbers").delete(F.col("id") < 3)
+    assert ids(spark.table("doubled")) == [10]
+
+
+def test_opening_and_reading_a_table_visits_few_of_its_versions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "APPENDS_PER_MERGE", 3)
+    table = warehouse.table("t").declare("id BIGINT")
+    for number in range(2, 32):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    with patch.object(Location, "names_in", autospec=True, side_effect=Location.names_in) as listed:
+        reopened = warehouse.table("t")
+        assert ids(reopened.read()) == list(range(2, 32))
+        assert reopened.find("batch-5").version == 5 and not reopened.find("batch-32")
+    assert len({call.args[1] for call in listed.call_args_list}) < 16
+    assert len(reopened.parts()) == 4
+    assert ids(reopened.read(version=20)) == list(range(2, 21))
+
+
 def test_only_scratch_data_made_inside_a_block_is_released(spark):
     kept = materialize(spark.range(1))
     with scratch_released():
@@ -139,6 +170,18 @@ def test_only_scratch_data_made_inside_a_block_is_released(spark):
     assert kept.count() == 1
 
 
+def test_a_materialized_job_keeps_only_its_result(spark):
+    steps = []
+
+    @materialized
+    def job(size):
+        steps.append(materialize(spark.range(size, numPartitions=1)))
+        return steps[0]
+
+    assert ids(job(2)) == [0, 1]
+    assert not Path.from_uri(steps[0].inputFiles()[0]).exists()
+
+
 def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert Path.from_uri(file).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
