@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.session import set_unless_chosen
+
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_HASHED_ROW = 64
@@ -34,6 +36,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), whole_text().alias("text"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands texts to Python a few megabytes at a time."""
+    set_unless_chosen(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+    return rows
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

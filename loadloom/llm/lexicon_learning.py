@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.corpus import whole_text
+from loadloom.llm.corpus import in_small_batches, whole_text
 from loadloom.llm.folding import folded_words
 from loadloom.llm.toxicity import HARMLESS_PHRASES, STEM_MARK, Lexicon, hits
 from loadloom.scratch import materialize, scratch_released
@@ -36,7 +36,7 @@ def learn_lexicon(
     """
     entry, in_toxic, in_clean = F.col("entry"), F.col("in_toxic"), F.col("in_clean")
     with scratch_released():
-        examples = materialize(_examples(docs, labels, max_labelled))
+        examples = materialize(_examples(in_small_batches(docs), labels, max_labelled))
         words = F.array_distinct(F.split("words", " "))
         counts = materialize(
             examples.select("toxic", words.alias("words"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.corpus import whole_text
+from loadloom.llm.corpus import in_small_batches, whole_text
 from loadloom.llm.crf import Crf
 from loadloom.llm.html_blocks import CONTENT_TAGS, FURNITURE_TAGS, Block, leaf_blocks
 
@@ -50,7 +50,7 @@ def with_main_text(pages: DataFrame, model: Crf) -> DataFrame:
     def main_text(htmls: pa.Array) -> pa.Array:
         return pa.array([extract(html.as_py()) for html in htmls], pa.string())
 
-    return pages.withColumn("text", main_text(whole_text("html")))
+    return in_small_batches(pages).withColumn("text", main_text(whole_text("html")))
 
 
 def train(

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.corpus import DOCUMENT_KEY_TYPE, keyed_texts, whole_text
+from loadloom.llm.corpus import DOCUMENT_KEY_TYPE, in_small_batches, keyed_texts, whole_text
 from loadloom.llm.word_batches import (
     BETWEEN_PUNCTUATION,
     bounded_batches,
@@ -43,7 +43,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     its ``docs`` and their ``lengths`` in words, and its ``terms`` with spaces between them. Term by
     term, ``positions`` holds as many 32-bit places as ``frequencies`` says.
     """
-    return keyed_texts(docs).mapInArrow(_build_segments, _SEGMENT)
+    return in_small_batches(keyed_texts(docs)).mapInArrow(_build_segments, _SEGMENT)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int, slop: int = 0)
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
         shared = index.sparkSession.sparkContext.broadcast(own.toArrow())
         task = partial(_search_segments, shared, window, slop)
-        matches = materialize(index.mapInArrow(task, _MATCH))
+        matches = materialize(in_small_batches(index).mapInArrow(task, _MATCH))
         shared.unpersist()
         return matches
 

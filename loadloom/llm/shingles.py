@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.corpus import DOCUMENT_KEY_TYPE, keyed_texts, shuffle_partitions
+from loadloom.llm.corpus import DOCUMENT_KEY_TYPE, in_small_batches, keyed_texts, shuffle_partitions
 from loadloom.llm.word_batches import (
     BETWEEN_WHITE_SPACE,
     bounded_batches,
@@ -39,7 +39,7 @@ def set_summaries(docs: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"doc": batch["doc"], "size": sizes, "digest": digests})
 
     schema = f"doc {DOCUMENT_KEY_TYPE}, size bigint, digest binary"
-    return keyed_texts(docs).mapInArrow(summarise, schema)
+    return in_small_batches(keyed_texts(docs)).mapInArrow(summarise, schema)
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -51,7 +51,8 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
             shingles = list_column(list(map(len, sets)), np.concatenate(sets))
             yield pa.record_batch({"doc": batch["doc"], "shingles": shingles})
 
-    return keyed_texts(docs).mapInArrow(shingle, f"doc {DOCUMENT_KEY_TYPE}, shingles array<bigint>")
+    schema = f"doc {DOCUMENT_KEY_TYPE}, shingles array<bigint>"
+    return in_small_batches(keyed_texts(docs)).mapInArrow(shingle, schema)
 
 
 def private_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
@@ -64,7 +65,7 @@ def private_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFram
     buckets = max(shuffle_partitions(docs), math.ceil(total_shingles / _SHINGLES_PER_BUCKET))
     packed = "bucket bigint, owners binary, counts binary"
     return (
-        keyed_texts(docs)
+        in_small_batches(keyed_texts(docs))
         .mapInArrow(partial(_deal_shingles, width, buckets), f"{packed}, shingles binary")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _count_private(bucket, buckets), packed)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.corpus import whole_text
+from loadloom.llm.corpus import in_small_batches, whole_text
 from loadloom.operators.numbering import running_sums
 from loadloom.scratch import materialize, materialized
 
@@ -41,7 +41,7 @@ def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFra
         for texts in batches:
             yield pa.array([count(text.as_py()) for text in texts], pa.int64())
 
-    return docs.withColumn("n_tokens", count_tokens(whole_text()))
+    return in_small_batches(docs).withColumn("n_tokens", count_tokens(whole_text()))
 
 
 @materialized

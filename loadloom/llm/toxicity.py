@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.corpus import whole_text
+from loadloom.llm.corpus import in_small_batches, whole_text
 from loadloom.llm.folding import folded_words
 
 THRESHOLD = 0.3
@@ -72,13 +72,13 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOL
     Only the text counts, and a null or empty one scores as a text without hits.
     Nothing is shuffled.
     """
-    scored = docs.withColumn("score", lexicon.score(whole_text()))
+    scored = in_small_batches(docs).withColumn("score", lexicon.score(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    return docs.where(lexicon.score(whole_text()) < threshold)
+    return in_small_batches(docs).where(lexicon.score(whole_text()) < threshold)
 
 
 def hits(automaton: ahocorasick.Automaton, words: Sequence[str]) -> dict[str, float]:
