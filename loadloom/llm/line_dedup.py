@@ -51,11 +51,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Data
 
 @materialized
 def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """Per affected ``doc``, the maximal ``runs`` of repeated lines: ``start`` and exclusive ``end``.
+    """Per affected ``doc``, its maximal ``runs`` of repeated lines, from ``start`` up to ``end``.
 
     A line is repeated if it lies in a run of ``min_words`` or more words that also starts earlier,
     by document id and then line, in the same document or another. Lines are compared without the
-    white space around them, and blank lines neither count nor interrupt a run.
+    white space around them. Blank lines neither count nor interrupt a run, and those between two
+    repeated lines go with them.
     """
     lines = _shared_stretches(docs, min_words)
     suffixes = suffix_array(lines.select("place", "last", "symbol"))
@@ -63,7 +64,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
 
     in_order = Window.partitionBy("doc").orderBy("place", "length")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.col("start") <= F.max("end").over(earlier)
+    continues = F.col("position") <= F.max(F.col("position") + F.col("length")).over(earlier)
     return (
         copies.withColumn("opens", ~continues.eqNullSafe(True))
         .withColumn("run", F.count_if("opens").over(in_order))
@@ -78,7 +79,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
 def _shared_stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """The lines that occur more than once, as sequences in corpus order.
 
-    Each has its ``doc``, its ``line`` number there, and its number of ``words`` up to the minimum.
+    Each has its ``doc``, its ``line`` number there, its ``position`` among the lines that are not
+    blank, and its number of ``words`` up to the minimum.
     """
     numbered = F.transform(
         F.split("text", "\n"),
@@ -106,7 +108,7 @@ def _shared_stretches(docs: DataFrame, min_words: int) -> DataFrame:
         .where(~F.col("is_twin"))
         .withColumn("place", F.monotonically_increasing_id())
         .withColumn("last", F.max("place").over(stretch))
-        .drop("position", "is_twin")
+        .drop("is_twin")
     )
 
 
@@ -116,7 +118,7 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     Every longer repeat is covered by such runs, and each of them is a repeat too.
     """
     stretch = Window.partitionBy("last")
-    line, words = F.struct("place", "line", "before", "up_to"), F.col("words")
+    line, words = F.struct("place", "position", "line", "before", "up_to"), F.col("words")
     up_to = F.sum(words).over(stretch.orderBy("place"))
     ahead = F.last(line).over(stretch.orderBy("before").rangeBetween(0, min_words - 1))
     behind = F.first(line).over(stretch.orderBy("up_to").rangeBetween(1 - min_words, 0))
@@ -124,6 +126,7 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     def run(first: Column, final: Column) -> Column:
         return F.struct(
             first["place"].alias("place"),
+            first["position"].alias("position"),
             (final["place"] - first["place"] + 1).alias("length"),
             first["line"].alias("start"),
             (final["line"] + 1).alias("end"),

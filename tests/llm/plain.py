@@ -5,7 +5,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -60,8 +60,10 @@ def dedup_lines(docs, min_words):
         for start, end in combinations(range(len(filled) + 1), 2):
             run = hash(tuple(keys[start:end]))
             if run in seen and sum(counts[start:end]) >= min_words:
-                gone.update(range(filled[start], filled[end - 1] + 1))
+                gone.update(filled[start:end])
             seen.add(run)
+        for line, following in pairwise(filled):
+            gone.update(range(line, following) if {line, following} <= gone else ())
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
         results.append((doc_id, kept if gone else text, len(gone)))
     return results
