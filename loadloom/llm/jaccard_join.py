@@ -50,7 +50,6 @@ def near_duplicates(
         _linkable(docs, filled, width, threshold)
         .groupBy("digest", "size")
         .agg(F.min(by_id)["doc"].alias("doc"), F.count("*").alias("copies"))
-        .sortWithinPartitions("digest")
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     found = _join_sets(_ordered_sets(docs, sets, width), threshold)
@@ -116,7 +115,7 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     return (
         held.join(shared, "shingle")
         .groupBy("set_id")
-        .agg(F.sort_array(F.array_distinct(F.collect_list("token"))).alias("tokens"))
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
         .join(sets.select("set_id", "size", "copies"), "set_id")
     )
 

@@ -32,7 +32,7 @@ class SetBlock:
         self._up_to_word = np.cumsum(np.bitwise_count(self.bits), axis=1, dtype=np.int32)
 
     def common(self, sets: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words of the bit matrix that a run of tokens touches, and what the sets have of it."""
+        """The words of the bit matrix that a run of tokens touches, and each set's part of it."""
         words = run >> _WORD_BITS
         firsts = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
         masks = np.bitwise_or.reduceat(_bit(run), firsts)

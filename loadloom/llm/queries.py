@@ -37,7 +37,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without menus, adverts, comments and markup."""
     pages = read_dataset(spark, data_dir, "pages")
     extracted = main_text.with_main_text(pages, main_text.train(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ _ASSIGNMENT = (
 
 # Values given to a telling name, cloud access key ids, and long hexadecimal numbers.
 GENERIC_RULES = (
-    Rule("assign", _ASSIGNMENT, lambda found: F.length(F.regexp_extract(found, _ASSIGNMENT, 2)) > 5),
+    Rule("assign", _ASSIGNMENT, lambda text: F.length(F.regexp_extract(text, _ASSIGNMENT, 2)) >= 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )

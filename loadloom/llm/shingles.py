@@ -7,12 +7,11 @@ words confuse one of theirs about once in a hundred million comparisons.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadloom.llm.corpus import DOCUMENT_KEY_TYPE, in_small_batches, keyed_texts, shuffle_partitions
@@ -26,6 +25,9 @@ from loadloom.llm.word_batches import (
 
 SHINGLE_BITS = 56
 _SHINGLES_PER_BUCKET = 2_000_000
+# A task deals into at most this many buckets, so that its packs stay large.
+_MAX_FAN_OUT = 4_096
+_PACK = "bucket bigint, owners binary, counts binary"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,22 +58,39 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def private_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """Per ``doc_id``, with null as 0: a lower bound on its ``private`` shingles, in no other row.
+    """Rows that add up, per ``doc_id`` with null as 0, to no more than its ``private`` shingles.
 
-    This is the only step that shuffles every shingle of the corpus, so it packs them: four bytes
-    each, in buckets of a bounded size. Shingles that collide there merely pass for shared. One that
-    is repeated within a batch is sent at most twice, so a common one makes no bucket large.
+    Those are the ones that no other row has. Only this step shuffles every shingle of the corpus,
+    so it packs them: four bytes each, in buckets of a bounded size. Shingles that collide there
+    merely pass for shared. One that is repeated within a batch is sent at most twice, so a common
+    one makes no bucket large. Beyond a few thousand buckets they are dealt in two steps, as in a
+    radix sort.
     """
     buckets = max(shuffle_partitions(docs), math.ceil(total_shingles / _SHINGLES_PER_BUCKET))
-    packed = "bucket bigint, owners binary, counts binary"
-    return (
-        in_small_batches(keyed_texts(docs))
-        .mapInArrow(partial(_deal_shingles, width, buckets), f"{packed}, shingles binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _count_private(bucket, buckets), packed)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _add_counts(bucket), "doc_id bigint, private bigint")
+    together, dealt = math.ceil(buckets / _MAX_FAN_OUT), f"{_PACK}, shingles binary"
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            sets, ids = _sets(batch["text"], width), batch["doc"].field("doc_id").fill_null(0)
+            owners = np.repeat(ids.to_numpy(), list(map(len, sets)))
+            if len(owners):
+                yield from _dealt(np.concatenate(sets), owners, buckets, together).to_batches()
+
+    def deal_again(packs: pa.Table) -> pa.Table:
+        owners = np.repeat(*_owner_counts(packs))
+        return _dealt(_unpack(packs["shingles"], "<i8"), owners, buckets, together=1)
+
+    def in_bounded_groups(packs: DataFrame) -> GroupedData:
+        shares = packs.withColumn("share", F.spark_partition_id() % together)
+        return shares.groupBy("bucket", "share")
+
+    packs = in_small_batches(keyed_texts(docs)).mapInArrow(deal, dealt)
+    if together > 1:
+        packs = in_bounded_groups(packs).applyInArrow(deal_again, dealt)
+    replies = packs.groupBy("bucket").applyInArrow(
+        lambda bucket: _count_private(bucket, buckets // together), _PACK
     )
+    return in_bounded_groups(replies).applyInArrow(_add_counts, "doc_id bigint, private bigint")
 
 
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -95,24 +114,19 @@ def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [own[_opens_run(own)] for own in ordered]
 
 
-def _deal_shingles(
-    width: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches):
-        sets = _sets(batch["text"], width)
-        shingles = np.concatenate(sets)
-        ids = batch["doc"].field("doc_id").fill_null(0).to_numpy()
-        owners = np.repeat(ids, list(map(len, sets)))
-        order = np.argsort(shingles)
-        wanted = np.ones(len(order), bool)
-        wanted[order[2:]] = shingles[order[2:]] != shingles[order[:-2]]
-        shingles, owners = shingles[wanted], owners[wanted]
-        rows = [
-            _pack(bucket, owners[own]) | {"shingles": shingles[own].astype("<u4").tobytes()}
-            for bucket, own in _grouped((shingles >> 32) % buckets)
+def _dealt(shingles: np.ndarray, owners: np.ndarray, buckets: int, together: int) -> pa.Table:
+    """A pack for every so many buckets. In a single one, the low half of a shingle is enough."""
+    order = np.argsort(shingles)
+    wanted = np.ones(len(order), bool)
+    wanted[order[2:]] = shingles[order[2:]] != shingles[order[:-2]]
+    shingles, owners = shingles[wanted], owners[wanted]
+    sent = shingles.astype("<u4" if together == 1 else "<i8")
+    return pa.Table.from_pylist(
+        [
+            _pack(bucket, owners[own]) | {"shingles": sent[own].tobytes()}
+            for bucket, own in _grouped((shingles >> 32) % buckets // together)
         ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+    )
 
 
 def _count_private(bucket: pa.Table, buckets: int) -> pa.Table:

@@ -28,9 +28,8 @@ def test_hits_are_exact_in_many_segments_and_blocks(spark, monkeypatch, window,
     rows = [(n, ", ".join(prose(chance, n % 50, vocabulary=7))) for n in range(150)]
     rows += [*ODD_DOCS, (200, "w0 " * 50_000 + items[11][1].upper())]
     found = contamination(documents(spark, rows), benchmark(spark, items), window, slop)
-    assert bag(found.select("doc.doc_id", "n_words", "n_hit", F.array_join("item_ids", ","))) == bag(
-        plain.contamination(rows, items, window, slop)
-    )
+    found = found.select("doc.doc_id", "n_words", "n_hit", F.array_join("item_ids", ","))
+    assert bag(found) == bag(plain.contamination(rows, items, window, slop))
 
 
 def test_only_documents_with_a_hit_are_dropped(spark):

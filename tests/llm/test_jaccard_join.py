@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loadloom.literals import literal_rows
-from loadloom.llm import jaccard_join, queries, queries_sql
+from loadloom.llm import jaccard_join, queries, queries_sql, shingles
 from loadloom.llm.components import connected_components
 from loadloom.llm.prefix_tree import SetBlock, similar_sets
 from tests.llm import plain
@@ -72,6 +72,19 @@ def test_components_and_link_counts_are_exact(spark, monkeypatch, width, similar
     )
 
 
+@pytest.mark.parametrize("fan_out", [4_096, 3])
+def test_private_shingles_are_counted_in_one_step_or_two(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(shingles, "_MAX_FAN_OUT", fan_out)
+    chance = random.Random(17)
+    texts = {chance.getrandbits(64) - 2**63: prose(chance, n, vocabulary=40) for n in range(80)}
+    sets = {doc_id: set(plain.windows(words, 2)) for doc_id, words in texts.items()}
+    holders = bag(shingle for own in sets.values() for shingle in own)
+    private = bag([doc_id] for doc_id, own in sets.items() for s in own if holders[s] == 1)
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
+    found = shingles.private_counts(docs, 2, holders.total()).groupBy("doc_id").sum("private")
+    assert {(doc_id,): count for doc_id, count in found.collect()} == private
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(random.Random(3), 60))
     rows = [*ODD_DOCS, (9, text), (7, text + " more"), (8, text), (None, text)]

@@ -6,7 +6,6 @@ import re
 from itertools import product
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,6 +18,7 @@ from tests.llm.samples import given_rows, prose
 from tests.support import bag, given_data
 
 STORY = "A sentence that is long enough to be a paragraph of a story, and then goes on for a while."
+MARKUP = '< > </ <! <![ <!-- &# &#x ; 9 p li a script hidden = " \0'.split()
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">About</a></ul>'
 UNSEEN_LAYOUTS = {
     f"""<header><h1>Site</h1></header><div class="cookie-notice"><p>{STORY}</p></div>
@@ -45,7 +45,7 @@ def test_blocks_hold_only_visible_text():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- &# &#x ; 9 p li a script hidden = \" \0".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_broken_markup_is_no_error(pieces):
     for page in ("".join(pieces), " ".join(pieces), "&#" + "9" * 5_000):
         assert all(block.text for block in leaf_blocks(page))
@@ -71,7 +71,8 @@ def test_training_learns_what_only_the_neighbours_tell():
 
 def test_the_model_carries_over_to_other_layouts(spark):
     model = main_text.train(read_dataset(spark, given_data("sf0.01"), "pages"))
-    pages = literal_rows(spark, [(p, "mine") for p in UNSEEN_LAYOUTS] * 2, "html STRING, text STRING")
+    rows = [(page, "mine") for page in UNSEEN_LAYOUTS] * 2
+    pages = literal_rows(spark, rows, "html STRING, text STRING")
     found = main_text.with_main_text(pages, model).collect()
     assert [row.text for row in found] == [*UNSEEN_LAYOUTS.values()] * 2
 

@@ -21,7 +21,8 @@ def test_entities_are_those_of_the_plain_patterns(spark):
     found = sanitise(documents(spark, rows)).collect()
     assert bag(row[:2] for row in found) == bag(rows) and keeps_other_columns(found)
     for row in found:
-        assert bag(s[:3] for s in row.spans if s.kind in KINDS) == bag(plain.personal_data(row.text))
+        entities = [span[:3] for span in row.spans if span.kind in KINDS]
+        assert bag(entities) == bag(plain.personal_data(row.text))
         assert row.spans or row.sanitised_text == row.text
 
 

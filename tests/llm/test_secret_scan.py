@@ -1,7 +1,6 @@
 """The indexed scan against a full one. All credentials are made up for the tests."""
 
 import random
-import re
 
 import pytest
 from hypothesis import given, settings
@@ -17,8 +16,8 @@ from tests.llm.samples import ODD_DOCS, documents, given_rows, keeps_other_colum
 from tests.support import bag, given_data
 
 PIECES = [
-    *("PassWord", "passwd", "API_KEY", "apikey", "token", "ſecret", "to\u212aen", "İ", "\U0001f600"),
-    *("=", ": ", '"', " ", "\n", "abc", "x1y2z", "0123456789ab", "AKIA", "EXAMPLE0"),
+    *("PassWord", "passwd", "API_KEY", "apikey", "token", "ſecret", "to\u212aen", "İ"),
+    *("\U0001f600", "=", ": ", '"', " ", "\n", "abc", "x1y2z", "0123456789ab", "AKIA", "EXAMPLE0"),
 ]
 PATTERNS = [
     *("ab(cd|e)f?gh", "(abc)+d{2,}ef", "a[bc]{3}d*xyz", "(?:abc|)de(?!x)fg", "ab.cde|x[^y]zzz"),
