@@ -4,7 +4,6 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadloom.operators.edits import EditLog, RowLog
 from loadloom.operators.joins import HotKeys, hot_keys, is_among, salted_join

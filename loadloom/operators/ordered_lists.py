@@ -1,6 +1,6 @@
 """Gather the values of a group, in a given order, into one array or one text.
 
-``join_in_parts`` serves groups of any size. The other results are a single cell, which has to fit in
+``join_in_parts`` serves groups of any size. The other results are one cell, which has to fit in
 memory and in Spark's 2 GB limit for a value. Their sorting and packing still run in parallel: each
 range of a group becomes a finished piece, and the last step only puts the pieces end to end.
 """

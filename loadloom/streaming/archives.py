@@ -1,6 +1,6 @@
 """Archive changes as commits stream in. The commits must arrive whole and in order.
 
-Each job keeps its own copy of the columns that it watches, starting from tables with unique ids. The
+Each job keeps its own copy of the columns that it watches, begun from tables with unique ids. The
 copy is clustered for lookups, so a small batch reads and writes little more than the rows it edits.
 """
 

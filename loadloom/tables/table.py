@@ -5,7 +5,7 @@ Every write is an ordinary Parquet write into a new folder,
 Nothing is overwritten or removed, so a table can be replaced by a query that reads it, and a job
 that dies leaves only a folder that nobody looks at. A table has one writer at a time.
 
-No step visits every past version. The latest is found by bisection, a label through a marker folder,
+No step visits every past version. The latest is found by bisection, a label by a marker folder,
 and runs of appends are also stored merged, so a read lists a logarithmic number of folders.
 """
 
