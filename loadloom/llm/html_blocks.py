@@ -60,12 +60,15 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order. Unclosed and stray tags are tolerated."""
+    """The visible blocks in page order. Unclosed elements and stray end tags are tolerated.
+
+    As in a browser, a tag or comment that never ends takes the rest of the page with it.
+    """
     parser = _BlockParser()
     # The standard parser raises errors for unknown marked sections and for endless numbers.
-    tame = _ENDLESS_REFERENCE.sub(r"&#\1", html.replace("<![", "<!"))
-    parser.feed(tame.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    parser.close()
+    tame = _ENDLESS_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ").replace("<!-->", ""))
+    # A last line feed flushes it. Closing it takes quadratic time after a tag that never ends.
+    parser.feed(tame.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}") + "\n")
     parser.end_block()
     return parser.blocks
 

@@ -6,7 +6,10 @@ different lengths, so the histogram is small enough to store and to ask again fo
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +23,9 @@ from loadloom.scratch import materialize, materialized
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level vocabularies given as ranks split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its look-ahead overflows a stack in very long white space, so such pieces are cut out beforehand.
+_LONG_GAP_LENGTH, _SPACE = 100_000, r"[^\S\x1C-\x1F]"
+_LONG_GAP = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_GAP_LENGTH},}})(?={_SPACE}|\Z)")
 _LENGTHS_PER_BLOCK = 64
 
 
@@ -104,10 +110,17 @@ def _load_ranks(content: bytes) -> Callable[[str], int]:
 
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        parts = _LONG_GAP.split(text) if len(text) > _LONG_GAP_LENGTH else [text]
+        encodings = map(encoding, cycle([SPLIT_PATTERN, r"\s+"]))
+        return sum(len(own.encode_ordinary(part)) for part, own in zip(parts, encodings))
+
+    return count
 
 
 def _load_json(content: bytes) -> Callable[[str], int]:

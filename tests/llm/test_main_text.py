@@ -33,6 +33,7 @@ UNSEEN_LAYOUTS = {
     ),
     f"<nav>{MENU}</nav>": "",
     "<article>" + "<div>" * 50_000 + "<p>deep.</p>" * 5_000: "\n".join(["deep."] * 5_000),
+    "<article><p>Kept &amp" + "<a " * 50_000: "Kept &",
     "": "",
     None: "",
 }

@@ -38,6 +38,13 @@ def test_whole_texts_are_counted(spark, name):
     assert keeps_other_columns(found)
 
 
+def test_a_million_blank_lines_are_counted_exactly(spark):
+    rows = [(1, "a" + "\n" * 1_200_000 + " b"), (2, "a" + "\n" * 1_200_000)]
+    found = token_counts.with_token_counts(documents(spark, rows)).select("doc_id", "n_tokens")
+    # This vocabulary has a token for two line feeds, and none for more.
+    assert dict(found.collect()) == {1: 600_002, 2: 600_001}
+
+
 def test_suffix_sums_answer_every_limit_and_quantile(cluster):
     chance = random.Random(12)
     given = [None, *[40] * 100, *(chance.randrange(900) for _ in range(199))]
