@@ -38,10 +38,7 @@ class SalesMirror:
 
     def revisions(self, edits: DataFrame) -> DataFrame:
         """The structs ``old``, null for an unknown sale, and ``new`` wherever an edit is newer."""
-        marked = edits.withColumns(
-            {"last_edit": F.struct("commit_no", "edit_id"), "is_deleted": F.col("op") == "delete"}
-        )
-        log = RowLog.of(self.table.read(), marked, sales.KEY)
+        log = RowLog.of(self.table.read(), _marked(edits), sales.KEY)
         offered, known = log.outcome().drop(DELETED), log.edited_rows().base
         return (
             offered.select(*sales.KEY, F.struct("*").alias("new"))
@@ -58,11 +55,22 @@ class SalesMirror:
 def start_sales_mirror(
     edits: DataFrame, first_sales: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Apply a stream of sale edits, in any order, to ``SalesMirror(warehouse)``."""
+    """Apply a stream of sale edits, in any order, to ``SalesMirror(warehouse)``.
+
+    Spark's state store keeps the deciding edit of each sale, so no batch reads the stored table.
+    """
     mirror = SalesMirror(warehouse)
     mirror.create_if_absent(first_sales)
 
-    def apply(batch: DataFrame, label: str) -> None:
-        mirror.store(mirror.revisions(batch), label)
+    def apply(decided: DataFrame, _label: str) -> None:
+        # The state store needs even a replayed batch computed. Setting rows twice does no harm.
+        mirror.table.merge(decided)
+
+    deciding = RowLog.of(mirror.table.read(), _marked(edits), sales.KEY).outcome().drop(DELETED)
+    return start_stream("sales_mirror", deciding, apply, warehouse, every, output_mode="update")
+
 
-    return start_stream("sales_mirror", edits, apply, warehouse, every)
+def _marked(edits: DataFrame) -> DataFrame:
+    return edits.withColumns(
+        {"last_edit": F.struct("commit_no", "edit_id"), "is_deleted": F.col("op") == "delete"}
+    )
