@@ -5,12 +5,16 @@ characters; nothing escapes them and case matters. A hit is also *literal* if th
 keyword as it is written. A null keyword matches nothing, an empty one everything.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.columns import named
+from loadloom.operators.projection import union_all
 
 ANCHOR_BYTES = (4, 12)
+UNANCHORED_PER_BLOCK = 10_000
 
 
 class KeywordMatcher:
@@ -18,15 +22,18 @@ class KeywordMatcher:
 
     A keyword is joined to the texts on a literal piece of it, its anchor, and the candidates are
     then checked in full. A keyword without four literal bytes in a row would make a hot join key,
-    so those few are tried on each text in place.
+    so those are tried on each text in place, in blocks of a bounded size.
     """
 
     def __init__(self, keywords: DataFrame) -> None:
         keyword = F.col("keyword")
         distinct = keywords.select(keyword).dropna().distinct()
-        self._keywords = distinct.select(
+        prepared = distinct.select(
             keyword, _as_regex(keyword).alias("_regex"), _longest_literal(keyword).alias("_literal")
         )
+        has_anchor = F.octet_length("_literal") >= min(ANCHOR_BYTES)
+        self._anchored, self._unanchored = prepared.where(has_anchor), prepared.where(~has_anchor)
+        self._blocks = math.ceil(self._unanchored.count() / UNANCHORED_PER_BLOCK)
 
     def matching(self, rows: DataFrame, text: str) -> DataFrame:
         """The distinct rows with any hit, plus ``is_literal``."""
@@ -35,16 +42,22 @@ class KeywordMatcher:
 
     def hits(self, rows: DataFrame, text: str) -> DataFrame:
         """Each row once per ``keyword`` that it matches, plus ``is_literal``."""
-        has_anchor = F.octet_length("_literal") >= min(ANCHOR_BYTES)
-        loose = self._keywords.where(~has_anchor).agg(F.collect_list(F.struct("*"))).scalar()
-        possible = F.filter("_loose", lambda each: named(text).contains(each["_literal"]))
-        tried = rows.withColumn("_loose", loose).select("*", F.inline(possible)).drop("_loose")
-        candidates = tried.unionByName(_joined(rows, text, self._keywords.where(has_anchor)))
+        tried = [self._tried(rows, text, block) for block in range(self._blocks)]
+        candidates = union_all([_joined(rows, text, self._anchored), *tried])
         is_literal = named(text).contains(F.col("keyword"))
         return candidates.where(is_literal | F.regexp_like(named(text), "_regex")).select(
             *map(named, rows.columns), "keyword", is_literal.alias("is_literal")
         )
 
+    def _tried(self, rows: DataFrame, text: str, number: int) -> DataFrame:
+        """Each row with the keywords of one unanchored block whose longest literal it holds."""
+        block = F.pmod(F.xxhash64("keyword"), self._blocks)
+        listed = F.collect_list(F.struct("*")).alias("_block")
+        own = self._unanchored.where(block == number).groupBy(block).agg(listed).select("_block")
+        possible = F.filter("_block", lambda each: named(text).contains(each["_literal"]))
+        beside = rows.withColumn("_block", own.scalar())
+        return beside.select("*", F.inline(possible)).drop("_block")
+
 
 def _joined(rows: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
     """Each row with the keywords whose anchor it holds."""

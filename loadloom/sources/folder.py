@@ -94,14 +94,16 @@ class Folder(Stage):
     def files(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and ``last_modified`` of each file, from the listing."""
         columns = {"size_bytes": "length", "last_modified": "_metadata.file_modification_time"}
-        return self._with_empty_files(self._load("binaryFile"), **columns)
+        listing = self._load("binaryFile")
+        return self._with_empty_files(listing, listing, **columns)
 
     def file_names(self) -> DataFrame:
         return self.files().select("file_name")
 
     def documents(self) -> DataFrame:
         """``file_name`` and the whole text ``src`` of each file."""
-        return self._with_empty_files(self._load("text", wholetext=True), src="value")
+        texts = self._load("text", wholetext=True)
+        return self._with_empty_files(texts, self._load("binaryFile"), src="value")
 
     def lines(self) -> DataFrame:
         return self._scan().lines()
@@ -144,9 +146,9 @@ class Folder(Stage):
             aliases[in_hex + ending if ending[1:].isalnum() else in_hex] = uri
         return aliases
 
-    def _with_empty_files(self, scan: DataFrame, **columns: str) -> DataFrame:
+    def _with_empty_files(self, scan: DataFrame, listing: DataFrame, **columns: str) -> DataFrame:
         """Spark lists an empty file but makes no task for it, so it gets its row here."""
-        rows, listing = self._chosen(scan, **columns), self._load("binaryFile")
+        rows = self._chosen(scan, **columns)
         if listing.count() == len(listing._jdf.inputFiles()):
             return rows
         location = Location(self.spark, self.path)

@@ -112,7 +112,8 @@ def test_points_are_counted_inside_intervals(cluster):
 
 @pytest.mark.parametrize("unused", [0, 500])
 @pytest.mark.parametrize("extra", [[], ["", "%", "__", "x" * 40]], ids=["plain", "matching_all"])
-def test_keywords_match_alike_in_a_list_of_any_size(cluster, unused, extra):
+def test_keywords_match_alike_in_a_list_of_any_size(cluster, monkeypatch, unused, extra):
+    monkeypatch.setattr("loadloom.operators.keywords.UNANCHORED_PER_BLOCK", 5)
     keywords = [*odd_data.KEYWORDS, *extra, *(f"unused {n}" for n in range(unused))]
     files = odd_data.FILES["dumps"]
     texts = sorted({"", "a" * 5_000, "redo\nfinal", *files, *sum(files.values(), [])})

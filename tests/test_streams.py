@@ -52,7 +52,7 @@ def run_with_crash(deliver, start, crash_at, after_writing=False):
 
 
 def test_dumps_are_loaded_once(spark, warehouse, inbox):
-    waves = [{"a b": "header\n1\n\n1\n", "_c": "header\n2\n"}, {"d": "h\n3\n", ".e": "h\n4\n"}]
+    waves = [{"a b": "header\n1\n\n1\n", "c": "header\n2\n"}, {"d": "header\n3\n"}]
     folder = Folder(spark, write_files(inbox, {}))
     loads.start_dump_load(folder, warehouse).awaitTermination()
     assert warehouse.table(loads.DUMP_ROWS).read().isEmpty()
@@ -64,7 +64,16 @@ def test_dumps_are_loaded_once(spark, warehouse, inbox):
     )
     rows = warehouse.table(loads.DUMP_ROWS).read().dropna(subset="loaded_at")
     assert bag(rows.select("file_name", "file_row_number", "id")) == bag(
-        [("a b", 1, "1"), ("a b", 2, "1"), ("_c", 1, "2"), ("d", 1, "3"), (".e", 1, "4")]
+        [("a b", 1, "1"), ("a b", 2, "1"), ("c", 1, "2"), ("d", 1, "3")]
+    )
+
+
+def test_hidden_files_are_streamed_once_too(spark, warehouse, inbox):
+    for files in ({"a.csv": "header\n1\n", "_b.csv": "header\n2\n"}, {".c.csv": "header\n3\n"}, {}):
+        folder = Folder(spark, write_files(inbox, files))
+        loads.start_dump_load(folder, warehouse).awaitTermination()
+    assert bag(warehouse.read(loads.DUMP_ROWS).select("file_name", "id")) == bag(
+        [("a.csv", "1"), ("_b.csv", "2"), (".c.csv", "3")]
     )
 
 

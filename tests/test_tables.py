@@ -157,7 +157,8 @@ def test_opening_and_reading_a_table_visits_few_of_its_versions(spark, warehouse
         reopened = warehouse.table("t")
         assert ids(reopened.read()) == list(range(2, 32))
         assert reopened.find("batch-5").version == 5 and not reopened.find("batch-32")
-    assert len({call.args[1] for call in listed.call_args_list}) < 16
+    versions = {call.args[1] for call in listed.call_args_list if call.args[1].isdigit()}
+    assert len(versions) < 16
     assert len(reopened.parts()) == 4
     assert ids(reopened.read(version=20)) == list(range(2, 21))
 
