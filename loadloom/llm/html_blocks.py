@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Kinds of HTML elements.
@@ -39,11 +40,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Context(NamedTuple):
-    """An element's place in the page. ``content`` is 2 in an article, 1 in other marked content."""
+    """An element's place in the page. ``content`` is 2 in an article, 1 in other marked content.
+
+    The nearest block element and its parent are known by their tags and by serial numbers.
+    """
 
     tag: str = ""
     block_tag: str = "body"
     parent_tag: str = "html"
+    block: int = 0
+    parent: int = 0
     ancestors: frozenset[str] = frozenset()
     content: int = 0
     furniture: bool = False
@@ -78,6 +84,7 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_counts = [Context()], Counter()
+        self._serials = count(1)
         self._pieces: list[str] = []
         self._linked, self._longest, self._context = 0, 0, Context()
 
@@ -91,7 +98,7 @@ class _BlockParser(HTMLParser):
             if current == "p" or SIBLINGS.get(current, "") == SIBLINGS.get(tag):
                 self.handle_endtag(current)
         if tag not in VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(_child(self._open[-1], tag, dict(attrs), next(self._serials)))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -124,7 +131,7 @@ class _BlockParser(HTMLParser):
         return tag not in INLINE and tag not in NOT_SHOWN and not self._open[-1].hidden
 
 
-def _child(parent: Context, tag: str, attributes: dict[str, str | None]) -> Context:
+def _child(parent: Context, tag: str, attributes: dict[str, str | None], serial: int) -> Context:
     hidden, words = parent.hidden or tag in NOT_SHOWN, set()
     if attributes and tag not in ("html", "body"):
         style = attributes.get("style") or ""
@@ -135,10 +142,12 @@ def _child(parent: Context, tag: str, attributes: dict[str, str | None]) -> Cont
     # The header of an article holds its headline, unlike that of the page.
     if parent.content == 2 or words & CONTENT_WORDS - {"main"}:
         marks.discard("header")
-    furniture, in_link = parent.furniture or bool(marks), parent.in_link or tag == "a"
+    # Whatever encloses the main element is a wrapper of the page, whatever it is called.
+    furniture = (parent.furniture or bool(marks)) and tag != "main"
+    state = furniture, hidden, parent.in_link or tag == "a"
     if tag in INLINE or tag in NOT_SHOWN:
-        return Context(tag, *parent[1:5], furniture, hidden, in_link)
+        return Context(tag, *parent[1 : -len(state)], *state)
     content = 2 if tag == "article" else int(tag in CONTENT_TAGS or bool(words & CONTENT_WORDS))
     ancestors = parent.ancestors | {tag} if tag in CONTAINERS else parent.ancestors
-    content = max(content, parent.content)
-    return Context(tag, tag, parent.block_tag, ancestors, content, furniture, hidden, in_link)
+    place = tag, parent.block_tag, serial, parent.block, ancestors, max(content, parent.content)
+    return Context(tag, *place, *state)

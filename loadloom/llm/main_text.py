@@ -5,6 +5,7 @@ marked their article serve as such. Each is learned twice, once with those marks
 model also copes with pages that are nothing but nested ``div`` elements.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ PRIOR = Crf(
         "furniture": -12.0,
         "inside content": 12.0,
         "outside content": -12.0,
+        "unmarked": -2.0,
+        "among most text": 2.0,
+        "beside headline": 1.5,
         "links=4": -3.0,
         "links=3": -2.0,
         "sentence end": 0.5,
@@ -103,9 +107,15 @@ def _regions(blocks: Sequence[Block]) -> list[str]:
 
 
 def _features(blocks: Sequence[Block]) -> list[list[str]]:
-    features = []
+    text_per_parent, features = Counter(), []
+    for text, link_share, context in blocks:
+        text_per_parent[context.parent] += len(text) * (1 - link_share) * (not context.furniture)
+    fullest = max(text_per_parent, key=text_per_parent.get, default=None)
+    headed = {block.context.parent for block in blocks if block.context.block_tag == "h1"}
     for place, ((text, link_share, context), region) in enumerate(zip(blocks, _regions(blocks))):
         flags = {
+            "among most text": context.parent == fullest,
+            "beside headline": context.parent in headed,
             "sentence end": text[-1] in ".!?…。",
             "copyright": "©" in text,
             "first": place == 0,

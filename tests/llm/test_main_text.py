@@ -28,9 +28,9 @@ UNSEEN_LAYOUTS = {
     </article><p>More from us.</p></main>""": f"Title\n{STORY}\nPart\nOne\nTwo\nCell",
     f"""<body class="sidebar"><div class="page with-sidebar"><div id="sideBar"><p>{STORY}</div>
     <div class="post-content"><p>A &amp; B&#233;<br>c</p><p hidden>No.</p></div>""": "A & Bé c",
-    f"<div>{MENU}</div><div><h1>Title</h1><p>{STORY}<p>{STORY}</div><div>© Site</div>": (
-        f"Title\n{STORY}\n{STORY}"
-    ),
+    f"""<div>{MENU}</div><div><h1>Title</h1><p>{STORY}<p>{STORY}</div>
+    <div><div><p>A reader writes this.</div></div><div>© Site</div>""": f"Title\n{STORY}\n{STORY}",
+    f"<form><nav>{MENU}</nav><main><p>{STORY}</main></form>": STORY,
     f"<nav>{MENU}</nav>": "",
     "<article>" + "<div>" * 50_000 + "<p>deep.</p>" * 5_000: "\n".join(["deep."] * 5_000),
     "<article><p>Kept &amp" + "<a " * 50_000: "Kept &",
