@@ -17,12 +17,11 @@ def update_where(
     unknown = [name for name in assignments if name not in types]
     if unknown:
         raise ValueError(f"no such column: {', '.join(unknown)}")
-    return rows.withColumns(
-        {
-            name: F.when(condition, value.cast(types[name])).otherwise(named(name))
-            for name, value in assignments.items()
-        }
-    )
+    updated = {
+        name: F.when(F.col("_matches"), value.cast(types[name])).otherwise(named(name))
+        for name, value in assignments.items()
+    }
+    return rows.withColumn("_matches", condition).withColumns(updated).drop("_matches")
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:

@@ -1,8 +1,8 @@
 """Gather the values of a group, in a given order, into one array or one text.
 
 ``join_in_parts`` serves groups of any size. The other results are one cell, which has to fit in
-memory and in Spark's 2 GB limit for a value. Their sorting and packing still run in parallel: each
-range of a group becomes a finished piece, and the last step only puts the pieces end to end.
+memory and in Spark's 2 GB limit for a value. Their sorting and packing still run in parallel: every
+few thousand values become a finished piece, and the last step only puts the pieces end to end.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loadloom.operators.numbering import number_rows
 
 VALUES_PER_PART = 1_000
+_PIECE_BITS = 12
 
 
 def in_order(value: Column, order: Sequence[Column | str]) -> Column:
@@ -73,6 +74,8 @@ def join_in_order(
 def _pieces(
     rows: DataFrame, value: str, order: Sequence[Column | str], within: Sequence[str]
 ) -> DataFrame:
-    ranges = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order, value)
+    piece = F.shiftright(F.monotonically_increasing_id(), _PIECE_BITS)
+    ranges = ordered.withColumn("_range", piece)
     values = F.array_compact(in_order(F.col(value), order))
     return ranges.groupBy(*within, "_range").agg(values.alias(value))
