@@ -1,8 +1,9 @@
 """Delete the later copies of runs of lines that the corpus repeats.
 
-Each line becomes a 64-bit id. A line that occurs once can be in no repeat, so only the stretches
-between such lines enter the suffix array. There the copies of a run are neighbours: an interval in
-which the longest common prefix is at least the run's length.
+Lines are told apart by 128 bits of hash, since 64 would confuse some among billions. A line that
+occurs once can be in no repeat, so only the others get an id, and only the stretches of them enter
+the suffix array. There the copies of a run are neighbours: an interval in which the longest common
+prefix is at least the run's length.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from loadloom.scratch import materialize, materialized
 
 MIN_RUN_WORDS = 50
 _WHITE_SPACE = " \t\n\v\f\r"
+_DIGEST = ["high_hash", "low_hash"]
 _RANKS_PER_BLOCK = 256
 
 
@@ -80,7 +82,8 @@ def _shared_stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """The lines that occur more than once, as sequences in corpus order.
 
     Each has its ``doc``, its ``line`` number there, its ``position`` among the lines that are not
-    blank, and its number of ``words`` up to the minimum.
+    blank, and its number of ``words`` up to the minimum. Wholly repeated rows are merged by a
+    partial aggregate, so they never meet in one task.
     """
     numbered = F.transform(
         F.split("text", "\n"),
@@ -94,21 +97,21 @@ def _shared_stretches(docs: DataFrame, min_words: int) -> DataFrame:
             "doc",
             "position",
             "filled.line",
-            F.xxhash64("filled.text").alias("symbol"),
+            *(F.xxhash64(F.lit(half), "filled.text").alias(half) for half in _DIGEST),
             F.size(F.split("filled.text", r"\s+", min_words)).alias("words"),
         )
     )
-    shared = lines.groupBy("symbol").count().where(F.col("count") > 1).select("symbol")
-    in_doc = Window.partitionBy("doc").orderBy("position")
+    shared = lines.groupBy(_DIGEST).count().where(F.col("count") > 1)
+    symbols = materialize(shared.select(*_DIGEST, F.monotonically_increasing_id().alias("symbol")))
     stretch = Window.partitionBy("doc", F.col("place") - F.col("position"))
     return (
-        lines.join(materialize(shared), "symbol", "left_semi")
+        lines.join(symbols, _DIGEST)
+        .drop(*_DIGEST)
+        .distinct()
         .repartitionByRange("doc")
-        .withColumn("is_twin", F.lag("position").over(in_doc).eqNullSafe(F.col("position")))
-        .where(~F.col("is_twin"))
+        .sortWithinPartitions("doc", "position")
         .withColumn("place", F.monotonically_increasing_id())
         .withColumn("last", F.max("place").over(stretch))
-        .drop("is_twin")
     )
 
 

@@ -38,14 +38,16 @@ def _sorted_suffixes(sequences: DataFrame) -> DataFrame:
     least that many symbols with the suffix before it, and fewer than twice as many.
     """
     blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(sequences)
-    count, top = sequences.agg(F.count("*"), F.coalesce(F.max("last"), F.lit(0))).first()
+    extent = sequences.agg(F.count("*"), F.max("last"), F.min("symbol"), F.max("symbol"))
+    count, top, lowest, highest = (value or 0 for value in extent.first())
     in_sequence = Window.partitionBy("last").orderBy("place")
     whole_sequence = in_sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     terminator, key = F.col("last") - top - 1, F.col("key")
     by_rank = F.floor(key / F.when(key < 0, top + 1).otherwise(count) * blocks)
+    by_symbol = F.floor((key - float(lowest)) / float(highest - lowest + 1) * blocks)
 
     nothing_known = {"rank": F.lit(0).cast("long"), "parted_at": F.lit(0), "key": F.col("symbol")}
-    tied, block = sequences.withColumns(nothing_known), F.floor(key / 2.0**64 * blocks)
+    tied, block = sequences.withColumns(nothing_known), by_symbol
     finished, width = [], 0
     while True:
         refined = _refine(tied, block, width)

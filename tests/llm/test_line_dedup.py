@@ -54,6 +54,14 @@ def test_emptied_documents_are_dropped_and_odd_ones_stay(spark):
     assert keeps_other_columns(kept)
 
 
+def test_lines_with_the_same_64_bit_hash_are_no_copies(spark):
+    one, other = "a line of prose.", "apcisifyGKteDeTK"
+    docs = documents(spark, [(1, one), (2, other), (3, other), (4, one)])
+    assert docs.selectExpr("xxhash64(text)").distinct().count() == 1
+    kept = drop_repeated_lines(docs, min_words=1).select("doc_id", "text")
+    assert bag(kept) == bag([(1, one), (2, other)])
+
+
 def test_no_documents_have_no_runs(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
