@@ -43,6 +43,7 @@ class Context(NamedTuple):
     """An element's place in the page. ``content`` is 2 in an article, 1 in other marked content.
 
     The nearest block element and its parent are known by their tags and by serial numbers.
+    ``furniture`` is the number of the nearest element that is marked as such, or else 0.
     """
 
     tag: str = ""
@@ -52,7 +53,7 @@ class Context(NamedTuple):
     parent: int = 0
     ancestors: frozenset[str] = frozenset()
     content: int = 0
-    furniture: bool = False
+    furniture: int = 0
     hidden: bool = False
     in_link: bool = False
 
@@ -76,7 +77,30 @@ def leaf_blocks(html: str) -> list[Block]:
     # A last line feed flushes it. Closing it takes quadratic time after a tag that never ends.
     parser.feed(tame.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}") + "\n")
     parser.end_block()
-    return parser.blocks
+    return _unwrapped(parser.blocks)
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Take the mark of furniture off an element that in truth wraps the page.
+
+    That is one around a headed article and most of the text, where no article stands free: a form
+    that spans the body, say, or a layout that is named after its sidebar.
+    """
+    in_articles = [block.context for block in blocks if block.context.content == 2]
+    if not all(context.furniture for context in in_articles):
+        return blocks
+    text_within = Counter()
+    for text, link_share, context in blocks:
+        text_within[context.furniture] += len(text) * (1 - link_share)
+    headed = {context.furniture for context in in_articles if context.block_tag == "h1"}
+    half = text_within.total() / 2
+    wrappers = {element for element in headed if text_within[element] > half}
+    return [
+        block._replace(context=block.context._replace(furniture=0))
+        if block.context.furniture in wrappers
+        else block
+        for block in blocks
+    ]
 
 
 class _BlockParser(HTMLParser):
@@ -143,7 +167,7 @@ def _child(parent: Context, tag: str, attributes: dict[str, str | None], serial:
     if parent.content == 2 or words & CONTENT_WORDS - {"main"}:
         marks.discard("header")
     # Whatever encloses the main element is a wrapper of the page, whatever it is called.
-    furniture = (parent.furniture or bool(marks)) and tag != "main"
+    furniture = 0 if tag == "main" else serial if marks else parent.furniture
     state = furniture, hidden, parent.in_link or tag == "a"
     if tag in INLINE or tag in NOT_SHOWN:
         return Context(tag, *parent[1 : -len(state)], *state)

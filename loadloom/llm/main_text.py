@@ -146,6 +146,6 @@ def _unmarked(block: Block) -> Block:
         parent_tag=plain(block.context.parent_tag),
         ancestors=frozenset(map(plain, block.context.ancestors)),
         content=0,
-        furniture=False,
+        furniture=0,
     )
     return block._replace(context=context)

@@ -31,6 +31,10 @@ UNSEEN_LAYOUTS = {
     f"""<div>{MENU}</div><div><h1>Title</h1><p>{STORY}<p>{STORY}</div>
     <div><div><p>A reader writes this.</div></div><div>© Site</div>""": f"Title\n{STORY}\n{STORY}",
     f"<form><nav>{MENU}</nav><main><p>{STORY}</main></form>": STORY,
+    f"<form><nav>{MENU}</nav><article><h1>Title</h1><p>{STORY}</article></form>": f"Title\n{STORY}",
+    f"""<div class="sidebar-layout"><article><h1>Title</h1><p>{STORY}<div class="ad">Buy.</div>
+    </article><aside><article><h1>Next</h1></article></aside></div>""": f"Title\n{STORY}",
+    f"<div><p>{STORY}</div><aside><article><h1>Next</h1><p>A teaser.</article></aside>": STORY,
     f"<nav>{MENU}</nav>": "",
     "<article>" + "<div>" * 50_000 + "<p>deep.</p>" * 5_000: "\n".join(["deep."] * 5_000),
     "<article><p>Kept &amp" + "<a " * 50_000: "Kept &",
