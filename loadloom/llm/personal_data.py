@@ -125,7 +125,11 @@ def _findings(docs: DataFrame, rules: Sequence[Rule], policy: DisclosurePolicy)
 
 
 def _disclosures(docs: DataFrame, holders: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """``disclosure`` and the number of different ``texts`` for each entity and term beside it."""
+    """``disclosure`` and the number of different ``texts`` for each entity and term beside it.
+
+    A common word stands beside most entities, and a common entity beside most words. Their counts
+    are therefore joined from storage, where Spark can split a skewed join.
+    """
     rows = docs.count()
     with_term = docs.select(F.explode(_terms(whole_text())).alias("term"))
     with_term = with_term.groupBy("term").agg(F.count("*").alias("with_term"))
@@ -141,8 +145,8 @@ def _disclosures(docs: DataFrame, holders: DataFrame, neighbours: DataFrame) ->
     content = F.log(rows / F.col("with_entity"))
     mutual = F.log(F.col("with_both") / F.col("with_term")) + content
     return (
-        together.join(with_entity, "entity")
-        .join(with_term, "term")
+        together.join(materialize(with_entity), "entity")
+        .join(materialize(with_term), "term")
         .select("entity", "term", "texts", F.try_divide(mutual, content).alias("disclosure"))
     )
 
