@@ -3,7 +3,7 @@
 Spark counts in how many toxic and clean documents each word and stem occurs. Those that lean toxic
 are matched against the examples, and a sparse logistic regression weighs them together. So a word
 that is sometimes harmless weighs too little to condemn a text alone, and the rare words that happen
-to stand in toxic texts get no weight at all.
+to stand in toxic texts get little weight or none.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from loadloom.scratch import materialize, scratch_released
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_TEXTS = 3
 # The pull of every weight towards 0: constant, which zeroes most, and in proportion to its size.
-_LASSO, _RIDGE = 1.0, 0.05
+_LASSO, _RIDGE = 0.25, 0.2
 _STEPS = 400
 
 
