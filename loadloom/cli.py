@@ -67,7 +67,7 @@ def load_staff(warehouse: Warehouse, deliveries: Sequence[str]) -> DataFrame:
 
 
 def load_location(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Load Parquet files whose columns differ into a detected table, and report the differences."""
+    """Append new Parquet files to a detected table, and report where their columns differ."""
     return staff.load_location(folder, warehouse)
 
 

@@ -1,11 +1,13 @@
 """Staff deliveries in Parquet, whose columns differ from one sending system to the next."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadloom.filesystem import Location, literal_path
 from loadloom.functions.columns import named
 from loadloom.functions.variants import pack_object
 from loadloom.literals import literal_rows
@@ -15,9 +17,12 @@ from loadloom.operators.ordered_lists import collect_in_order, join_in_parts
 from loadloom.operators.projection import union_all, with_computed
 from loadloom.sources import parquet
 from loadloom.sources.datasets import dataset_path, read_dataset
+from loadloom.sources.folder import Folder
+from loadloom.tables.ledger import LoadRun, load_once
 from loadloom.tables.warehouse import Warehouse
 
 DELIVERIES = ("employees", "new_hires")
+INFERRED_TABLE = "staff_inferred"
 EMPLOYEE_COLUMNS = """
     employee_id BIGINT, city STRING, country STRING, country_code STRING, dept STRING,
     education STRING, email STRING, first_name STRING, job_title STRING, last_name STRING,
@@ -56,26 +61,50 @@ def load_by_name(
     return table.read()
 
 
-def load_inferred(deliveries: Sequence[DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Create ``staff_inferred`` with the columns found in the deliveries, then append them all."""
-    table = warehouse.table("staff_inferred")
-    table.replace(literal_rows(warehouse.spark, [], parquet.detect_schema(deliveries)))
-    table.append(parquet.stacked(deliveries))
+def load_inferred(
+    deliveries: Sequence[DataFrame], warehouse: Warehouse, label: str = ""
+) -> DataFrame:
+    """Append deliveries to ``staff_inferred``, which is created with the columns found in them.
+
+    Later deliveries may bring new columns, or another type, which makes that column text. Only then
+    is the table rewritten, in one step and with all its rows. A ``label`` makes a repeat harmless.
+    """
+    table = warehouse.table(INFERRED_TABLE).declare(parquet.detect_schema(deliveries))
+    stored = table.read()
+    added = parquet.stacked([stored.limit(0), *deliveries])
+    if added.dtypes == stored.dtypes:
+        table.append(added, label)
+    else:
+        table.replace(parquet.stacked([stored, *deliveries]), label)
+    return table.read()
+
+
+def load_new_files(location: str, warehouse: Warehouse) -> DataFrame:
+    """Give ``load_inferred`` the Parquet files of a location that it has not had yet."""
+    spark, table = warehouse.spark, warehouse.table(INFERRED_TABLE)
+    folder = unquote(Location(spark, location).folder_uri())
+
+    def load(run: LoadRun) -> None:
+        if paths := [literal_path(folder + name) for (name,) in run.file_names().collect()]:
+            load_inferred(parquet.files_by_schema(spark, *paths), warehouse, run.label)
+
+    files = Folder(spark, location).matching(parquet.DATA_FILES)
+    load_once(files, warehouse.table(f"{INFERRED_TABLE}_files"), table, load)
     return table.read()
 
 
 def load_location(location: str, warehouse: Warehouse) -> DataFrame:
-    """Load all Parquet files of a location into a detected table, and report where they differ.
+    """Load the new Parquet files of a location, and report where all its files differ.
 
     There is a row per column and type found, with the rows and nulls of the files that have it so,
     and the column's type and nulls in the table.
     """
-    groups = parquet.files_by_schema(warehouse.spark, location)
+    groups = parquet.files_by_schema(warehouse.spark, literal_path(location))
     found = union_all([_column_figures(files) for files in groups])
     found = found.groupBy("column_name", F.col("type").alias("found_type")).agg(
         F.sum("rows").alias("source_rows"), F.sum("nulls").alias("source_nulls")
     )
-    loaded = _column_figures(load_inferred(groups, warehouse)).drop("rows")
+    loaded = _column_figures(load_new_files(location, warehouse)).drop("rows")
     return found.join(loaded.toDF("column_name", "table_type", "table_nulls"), "column_name")
 
 

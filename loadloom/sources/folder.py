@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from loadloom.filesystem import Location
+from loadloom.filesystem import Location, literal_path
 from loadloom.functions.parsing import matches_wholly
 from loadloom.literals import literal_rows
 from loadloom.operators.numbering import BLOCK, SEQUENCE, block_key, number_blocks
@@ -119,7 +119,7 @@ class Folder(Stage):
         reader = file_stream_reader(_scanning_session(self.spark), "value STRING")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        text = reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
+        text = reader.text(literal_path(self.path), lineSep=self.line_end, recursiveFileLookup=True)
         return self._chosen(text, **_LINE_COLUMNS)
 
     def _scan(self) -> ScannedFiles:
@@ -132,7 +132,8 @@ class Folder(Stage):
         root = _ALIAS_ROOT + hashlib.sha256(repr(aliases).encode()).hexdigest()[:32]
         mounts = f"fs.viewfs.mounttable.{root.partition('//')[2]}.link."
         options |= {f"{mounts}/{alias}": uri for alias, uri in aliases.items()}
-        paths = [f"{root}/{alias}" for alias in aliases] + ([] if self.only_hidden else [self.path])
+        visible = [] if self.only_hidden else [literal_path(self.path)]
+        paths = [f"{root}/{alias}" for alias in aliases] + visible
         reader = _scanning_session(self.spark).read
         return reader.load(paths, file_format, recursiveFileLookup=True, **options)
 

@@ -19,6 +19,9 @@ from loadloom.literals import literal_rows
 from loadloom.operators.conform import cast_or_fail, match_by_name
 from loadloom.operators.projection import union_all
 
+# The names that hold rows. Writers keep their markers and unfinished work under '_' and '.'.
+DATA_FILES = r"(?:[^_./][^/]*/)*[^_./][^/]*"
+
 
 class DetectedColumn(NamedTuple):
     """A column found in one or more deliveries."""
@@ -41,8 +44,8 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     return stacked(files_by_schema(spark, path))
 
 
-def files_by_schema(spark: SparkSession, path: str) -> list[DataFrame]:
-    """The files at or below a path, as one DataFrame for each set of columns that they have.
+def files_by_schema(spark: SparkSession, *paths: str) -> list[DataFrame]:
+    """The files at or below some paths, as one DataFrame for each set of columns that they have.
 
     Executors read the footers with PyArrow, which must know the file system.
     """
@@ -54,12 +57,12 @@ def files_by_schema(spark: SparkSession, path: str) -> list[DataFrame]:
         bare = (schema.remove_metadata().serialize() for schema in schemas)
         return pa.array([hashlib.sha256(each).hexdigest() for each in bare], pa.string())
 
-    uris = spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+    uris = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).inputFiles()
     digests = literal_rows(spark, zip(uris), "uri STRING").select("uri", schema_digest("uri"))
     groups = defaultdict(list)
     for uri, digest in sorted(digests.collect()):
         groups[digest].append(literal_path(unquote(uri)))
-    return [spark.read.parquet(*paths) for paths in groups.values()]
+    return [spark.read.parquet(*files) for files in groups.values()]
 
 
 def stacked(deliveries: Sequence[DataFrame]) -> DataFrame:

@@ -182,3 +182,24 @@ def test_every_product_is_either_inserted_or_quarantined(spark, warehouse, odd_d
     accepted = ice_creams.insert_products(offered, warehouse).count()
     rejected = warehouse.table("ice_cream_quarantine").read().count()
     assert accepted and rejected and accepted + rejected == offered.count()
+
+
+def test_a_detected_table_keeps_earlier_deliveries_and_takes_each_file_once(
+    spark, warehouse, tmp_path
+):
+    location = str(tmp_path / "staff [new] 100%")
+
+    def deliver(row, columns):
+        literal_rows(spark, [row], columns).write.parquet(location, mode="append")
+
+    deliver((1, 7), "id BIGINT, street_num BIGINT")
+    assert staff.load_new_files(location, warehouse).collect() == [(1, 7)]
+    deliver((2, "7b", True), "ID BIGINT, street_num STRING, remote BOOLEAN")
+    with failing_write(staff.INFERRED_TABLE), pytest.raises(OSError):
+        staff.load_new_files(location, warehouse)
+    deliver((3,), "id BIGINT")
+    expected = bag([(1, "7", None), (2, "7b", True), (3, None, None)])
+    for _ in range(2):
+        assert bag(staff.load_new_files(location, warehouse)) == expected
+    writes = warehouse.table(staff.INFERRED_TABLE).newest_first()
+    assert [write.mode for write in writes] == ["append", "replace", "append", "replace"]
