@@ -1,11 +1,13 @@
 """Equi-joins for keys that are hot, null or few."""
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from loadloom.functions.columns import named
 from loadloom.literals import literal_rows
@@ -18,8 +20,12 @@ MIN_ROWS_PER_SLICE = 20_000
 MAX_HOT_KEYS = 10_000
 # Slices grow with the data, so that all hot keys together never get more extra slices than this.
 SLICE_BUDGET = 50_000
-# So many keys at most are handed to a scan as values.
+# So many keys, or ranges of keys, at most are handed to a scan as values.
 MAX_PUSHED_KEYS = 256
+# So many keys at most are fetched to find those ranges.
+MAX_FETCHED_KEYS = 10_000
+# Parquet skips whole pages, so a narrower gap between two keys is not worth a range of its own.
+_ROWS_PER_PAGE = 20_000
 
 
 def hot_keys(rows: DataFrame, key: str, weight: Column | int = 1) -> HotKeys:
@@ -67,14 +73,20 @@ def is_among(keys: DataFrame) -> Column:
     """Whether a row has the same values as one of ``keys`` in the columns of those names.
 
     Spark moves such a filter through unions and anti joins down to the scans before it turns it
-    into a semi join. A semi join that is written as one stays above an anti join. A few keys are
-    also spelled out, which changes no result but lets Parquet skip the pages without them.
+    into a semi join. A semi join that is written as one stays above an anti join. The scans are
+    also told where the keys lie, which changes no result but lets Parquet skip the other pages.
     """
-    columns, first = [named(name) for name in keys.columns], keys.take(MAX_PUSHED_KEYS + 1)
+    columns = [named(name) for name in keys.columns]
     condition = (F.struct(*columns) if len(columns) > 1 else columns[0]).isin(keys.distinct())
-    if len(first) <= MAX_PUSHED_KEYS:
-        condition &= columns[0].isin(list({row[0] for row in first} - {None}))
-    return condition
+    return condition & _scan_filter(keys.select(columns[0]))
+
+
+def covering_ranges(keys: Iterable[int], limit: int, min_gap: int) -> list[tuple[int, int]]:
+    """At most ``limit`` inclusive ranges that hold all keys, cut at their widest gaps."""
+    ordered = sorted(keys)
+    gaps = [gap for gap in pairwise(ordered) if gap[1] - gap[0] > min_gap]
+    widest = sorted(nlargest(limit - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched(chain(ordered[:1], *widest, ordered[-1:]), 2))
 
 
 def null_safe_join(
@@ -86,6 +98,26 @@ def null_safe_join(
     return left.withColumn("_key", key).join(keyed_right, "_key", how).drop("_key")
 
 
+def _scan_filter(keys: DataFrame) -> Column:
+    """A condition on plain values that all keys of a single column meet."""
+    (field,), fetched = keys.schema, keys.take(MAX_FETCHED_KEYS + 1)
+    if len(fetched) > MAX_FETCHED_KEYS:
+        return F.lit(True)
+    column, values = named(field.name), {value for (value,) in fetched} - {None}
+    if len(values) <= MAX_PUSHED_KEYS:
+        return column.isin(list(values))
+    if not isinstance(field.dataType, IntegralType):
+        return F.lit(True)
+    ranges = covering_ranges(values, MAX_PUSHED_KEYS, _ROWS_PER_PAGE)
+    return _any_of([column.between(low, high) for low, high in ranges])
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of ORs, since a long chain of them overflows the planner's stack."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
 def _with_slice(rows: DataFrame, key: str, slices: DataFrame, choice: Column) -> DataFrame:
     counted = rows.join(slices, named(key).eqNullSafe(F.col("_hot_key")), "left")
     return counted.withColumn("_slice", choice).drop(*slices.columns)

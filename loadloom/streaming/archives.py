@@ -14,7 +14,7 @@ from loadloom.operators.edits import FieldLog, RowLog
 from loadloom.operators.join_view import JoinView
 from loadloom.operators.periods import DELETE
 from loadloom.plans import roles, sales, sales_view
-from loadloom.streaming.feed import in_commit_order, split_edits
+from loadloom.streaming.feed import deciding_edits, in_commit_order, split_edits
 from loadloom.streaming.runner import BatchHandler, start_stream, warn_if_slower
 from loadloom.tables.warehouse import Warehouse
 
@@ -99,13 +99,14 @@ def _deletion_handler(
     sold.create_if_absent(first_sales.select(*sales.COLUMNS), trusted=True)
 
     def consume(batch: DataFrame, label: str) -> None:
-        sale_edits, employee_edits = split_edits(batch)
+        edits = deciding_edits(batch)
+        sale_edits, employee_edits = split_edits(edits)
         view = JoinView(
             RowLog.of(sold.read(), sale_edits, sales.KEY),
             FieldLog.of(sellers.read(), employee_edits, roles.KEY),
         )
         if netted:
-            last_commit = batch.agg(F.max("commit_no")).scalar()
+            last_commit = edits.agg(F.max("commit_no")).scalar()
             changes = view.netted().changes().withColumn("commit_no", last_commit)
         else:
             changes = view.changes()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.filesystem import Location
+from loadloom.scratch import materialize
 from loadloom.sources.folder import file_stream_reader
 from loadloom.streaming.runner import BatchHandler
 from loadloom.tables.table import Table
@@ -53,6 +54,18 @@ def split_edits(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     return combined.where(table == "sales"), combined.where(table == "employees")
 
 
+def deciding_edits(combined: DataFrame) -> DataFrame:
+    """Store of a combined log the last edit of each kind that a commit makes to a row or field.
+
+    They leave the same state after every commit, so all later steps can read them instead.
+    """
+    is_sale = F.col("edited_table") == "sales"
+    row = F.when(is_sale, F.col("sale_id")).otherwise(F.col("employee_id"))
+    last = F.max_by(F.struct(*combined.columns), F.struct("edit_id", "new_value"))
+    kinds = combined.groupBy("edited_table", "commit_no", row, "op", "field_name")
+    return materialize(kinds.agg(last.alias("edit")).select("edit.*"))
+
+
 def in_commit_order(handle: BatchHandler, seen_edits: Table) -> BatchHandler:
     """Guard a handler that needs commits whole and in order.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.literals import literal_rows
 from loadloom.operators.edits import FieldLog, RowLog
 from loadloom.operators.join_view import JoinView
+from loadloom.operators.joins import covering_ranges, is_among
 from loadloom.plans import (
     batches,
     dumps,
@@ -25,9 +26,11 @@ from loadloom.session import settings
 from loadloom.sources.folder import Folder
 from loadloom.sources.loading import loaded_rows
 from loadloom.sources.stage import LineTable
+from loadloom.streaming import feed
 from loadloom.streaming.mirror import SalesMirror
 from tests.support import (
     LIKE_A_CLUSTER,
+    bag,
     executed_plan,
     given_data,
     shuffled_bytes,
@@ -137,6 +140,44 @@ def test_one_edit_of_each_table_reads_a_small_share_of_the_stored_rows(spark, wa
     assert task_total(spark, "recordsRead") - before < 2 * size / 5
 
 
+def test_thousands_of_keys_in_a_few_places_read_a_small_share_of_the_stored_rows(spark):
+    stored = materialize(spark.range(2_000_000))
+    keys = materialize(spark.range(3_000).selectExpr("id % 3 * 900000 + id AS id"))
+    before = task_total(spark, "recordsRead")
+    assert stored.where(is_among(keys)).count() == 3_000
+    assert task_total(spark, "recordsRead") - before < 2_000_000 / 10
+
+
+@pytest.mark.parametrize("count", [0, 256, 257, 10_000, 10_001])
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_the_filter_for_the_scan_loses_no_key(spark, count, kind):
+    def numbers(end, step):
+        return spark.range(0, end, step).selectExpr(f"{kind}((id - 99) * id * 30000) AS id")
+
+    stored, keys = materialize(numbers(21_000, 1)), numbers(2 * count, 2)
+    assert bag(stored.where(is_among(keys))) == bag(stored.join(keys, "id", "left_semi"))
+
+
+def test_ranges_are_cut_at_the_widest_gaps():
+    keys = [90, 1, 2, 10, 50]
+    assert covering_ranges(keys, limit=3, min_gap=1) == [(1, 10), (50, 50), (90, 90)]
+    assert covering_ranges(keys, limit=9, min_gap=40) == [(1, 90)]
+    assert covering_ranges([], limit=3, min_gap=1) == []
+
+
+def test_a_row_that_is_edited_endlessly_costs_a_trigger_one_edit_per_commit(spark):
+    edits = spark.range(10_000).selectExpr(
+        "id AS edit_id", "int(id % 2) AS commit_no", "'update' AS op"
+    )
+    batch = feed.combine_edits(
+        edits.selectExpr("*", "7L AS sale_id", "edit_id AS employee_id"),
+        edits.selectExpr("*", "7L AS employee_id", "'dept' AS field_name", "'a' AS new_value"),
+    )
+    assert bag(feed.deciding_edits(batch).select("edited_table", "edit_id")) == bag(
+        (table, edit_id) for table in ("sales", "employees") for edit_id in (9_998, 9_999)
+    )
+
+
 @pytest.mark.parametrize("load", ["batches", "dumps"])
 def test_a_load_reads_its_files_only_to_count_and_to_check(spark, warehouse, tmp_path, load):
     text = "header\n" + f"1,a,b,{'c' * 1_000},,e\n" * 2_000
