@@ -1,9 +1,9 @@
 """Delete the later copies of runs of lines that the corpus repeats.
 
 Lines are told apart by 128 bits of hash, since 64 would confuse some among billions. A line that
-occurs once can be in no repeat, so only the others get an id, and only the stretches of them enter
-the suffix array. There the copies of a run are neighbours: an interval in which the longest common
-prefix is at least the run's length.
+occurs once can be in no repeat, so only the others get an id, and only stretches of them that have
+words enough for a run enter the suffix array. There the copies of a run are neighbours: an interval
+in which the longest common prefix is at least the run's length.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,9 +79,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
 
 @materialized
 def _shared_stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """The lines that occur more than once, as sequences in corpus order.
+    """The stretches of ``min_words`` or more whose lines all recur, as sequences in corpus order.
 
-    Each has its ``doc``, its ``line`` number there, its ``position`` among the lines that are not
+    A line has its ``doc``, its ``line`` number there, its ``position`` among the lines that are not
     blank, and its number of ``words`` up to the minimum. Wholly repeated rows are merged by a
     partial aggregate, so they never meet in one task.
     """
@@ -111,7 +111,9 @@ def _shared_stretches(docs: DataFrame, min_words: int) -> DataFrame:
         .repartitionByRange("doc")
         .sortWithinPartitions("doc", "position")
         .withColumn("place", F.monotonically_increasing_id())
-        .withColumn("last", F.max("place").over(stretch))
+        .withColumns({"last": F.max("place").over(stretch), "total": F.sum("words").over(stretch)})
+        .where(F.col("total") >= min_words)
+        .drop("total")
     )
 
 
