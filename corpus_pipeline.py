@@ -18,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines of 50 words or more, and documents left empty."""
+    """Delete later copies of lines and of runs of lines, and documents left empty."""
     return _measured(line_dedup.drop_repeated_lines(docs))
 
 

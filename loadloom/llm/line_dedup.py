@@ -1,9 +1,9 @@
 """Delete the later copies of runs of lines that the corpus repeats.
 
 Lines are told apart by 128 bits of hash, since 64 would confuse some among billions. A line that
-occurs once can be in no repeat, so only the others get an id, and only stretches of them that have
-words enough for a run enter the suffix array. There the copies of a run are neighbours: an interval
-in which the longest common prefix is at least the run's length.
+occurs once can be in no repeat, so only the others get an id and enter the suffix array. There the
+copies of a run are neighbours: an interval in which the longest common prefix is at least the run's
+length. Runs of every length go, unless the caller spares short ones with ``min_words``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,13 +15,12 @@ from loadloom.llm.suffix_array import suffix_array
 from loadloom.operators.numbering import running_sums
 from loadloom.scratch import materialize, materialized
 
-MIN_RUN_WORDS = 50
 _WHITE_SPACE = " \t\n\v\f\r"
 _DIGEST = ["high_hash", "low_hash"]
 _RANKS_PER_BLOCK = 256
 
 
-def dedup_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """Take the ``repeated_runs`` out of ``text``, and add ``runs_removed`` and ``lines_removed``.
 
     Other lines stay exactly as they are. A text that is all repeats becomes empty, and a null text
@@ -40,7 +39,7 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     return with_findings(docs, repeated_runs(docs, min_words), results)
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """As ``dedup_lines``, but adding no column, and dropping documents that it leaves wordless."""
     untouched = spare_name(docs, "_untouched")
 
@@ -52,7 +51,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Data
 
 
 @materialized
-def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """Per affected ``doc``, its maximal ``runs`` of repeated lines, from ``start`` up to ``end``.
 
     A line is repeated if it lies in a run of ``min_words`` or more words that also starts earlier,

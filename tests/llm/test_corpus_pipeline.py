@@ -21,6 +21,7 @@ def test_planted_cases_go_and_clean_documents_are_mixed(spark, tmp_path):
         122: f"{clean[2]} again",
         123: f"it asks: {item}",
         124: None,
+        125: "a new opening\nmy own words",
     }
     tables = {
         "documents": ([(n, t, None, "web", None) for n, t in (clean | planted).items()], COLUMNS),
@@ -31,7 +32,7 @@ def test_planted_cases_go_and_clean_documents_are_mixed(spark, tmp_path):
         literal_rows(spark, rows, columns).write.parquet(f"{tmp_path}/{name}.parquet")
 
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    survivors = clean | {121: "my own words"}
+    survivors = clean | {121: "my own words", 125: "a new opening"}
     assert {row.doc_id: row.text for row in mix if row.epoch == 1} == survivors
     words = sum(len(plain.words(text)) for text in survivors.values())
     assert abs(sum(len(plain.words(row.text)) for row in mix) - 1.5 * words) <= 0.5

@@ -9,6 +9,7 @@ from loadloom.literals import literal_rows
 from loadloom.llm import queries
 from loadloom.llm.line_dedup import dedup_lines, drop_repeated_lines
 from loadloom.llm.suffix_array import suffix_array
+from loadloom.sources.datasets import read_dataset
 from tests.llm import plain
 from tests.llm.samples import ODD_DOCS, documents, given_rows, keeps_other_columns
 from tests.support import bag, given_data
@@ -46,6 +47,23 @@ def test_exactly_the_later_copies_go(spark, min_words):
     )
 
 
+def test_short_repeats_go_however_seldom_they_recur(spark):
+    # These texts are made up for the test.
+    rows = [(n, f"story {n}\nAll rights reserved.") for n in range(3)]
+    rows += [(3, "\n".join(["Buy!"] * 20)), (4, "a short\nnote"), (5, "a short\nnote")]
+    found = dedup_lines(documents(spark, rows))
+    assert bag(found.select("doc_id", "text", "runs_removed", "lines_removed")) == bag(
+        [
+            (0, "story 0\nAll rights reserved.", 0, 0),
+            (1, "story 1", 1, 1),
+            (2, "story 2", 1, 1),
+            (3, "Buy!", 1, 19),
+            (4, "a short\nnote", 0, 0),
+            (5, "", 1, 2),
+        ]
+    )
+
+
 def test_emptied_documents_are_dropped_and_odd_ones_stay(spark):
     long = "\n".join(f"line {n}" for n in range(60_000))
     rows = [*ODD_DOCS, (1, long), (2, "line 7\n\nline 8\n"), *[(3, "new\nline 59999")] * 2]
@@ -69,4 +87,11 @@ def test_no_documents_have_no_runs(spark):
 def test_the_production_dedup(spark):
     found = queries.deduplicated_lines(spark, given_data("sf0.001")).drop("runs_removed")
     rows = given_rows("documents", "doc_id", "text", scale="sf0.001")
+    assert bag(found) == bag(plain.dedup_lines(rows, 1))
+
+
+def test_a_caller_can_spare_short_runs(spark):
+    docs = read_dataset(spark, given_data("sf0.001"), "documents")
+    found = dedup_lines(docs, min_words=50).select("doc_id", "text", "lines_removed")
+    rows = given_rows("documents", "doc_id", "text", scale="sf0.001")
     assert bag(found) == bag(plain.dedup_lines(rows, 50))
