@@ -1,8 +1,8 @@
 """Find personal data, and the words that would give it away once it is masked.
 
-Patterns find the protected entities. The corpus then tells how much each word near an entity
-discloses about it, after Sánchez and Batet, "C-sanitized" (2016): their pointwise mutual
-information as a share of the entity's information content,
+Patterns find the protected entities. The corpus then tells how much each word of a document
+discloses about each entity in it, after Sánchez and Batet, "C-sanitized" (2016): their pointwise
+mutual information as a share of the entity's information content,
 
     disclosure = log(P(entity | word) / P(entity)) / -log(P(entity)),
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm import spans
-from loadloom.llm.arrays import let
+from loadloom.llm.arrays import let, running_totals
 from loadloom.llm.corpus import keyed_texts, whole_text, with_findings
 from loadloom.llm.spans import Rule
 from loadloom.scratch import materialize, materialized
@@ -66,13 +66,12 @@ ENTITY_RULES = (
 class DisclosurePolicy:
     """When a word gives an entity away.
 
-    A word occurs with an entity if it stands within ``reach`` code points of a mention. It is a
-    risk if it does so in ``min_texts`` different texts and discloses ``threshold`` or more.
+    A word occurs with an entity if they stand anywhere in the same document. It is a risk if it
+    does so in ``min_texts`` different texts and discloses ``threshold`` or more.
     """
 
     threshold: float = 0.95
     min_texts: int = 3
-    reach: int = 100
 
 
 def sanitise(
@@ -83,9 +82,9 @@ def sanitise(
     """Add ``spans``, in text order, and ``sanitised_text`` to every row.
 
     Spans have the kind of their rule, or are ``generalised`` or ``removed`` words. A risky word is
-    changed throughout each document in which it stands near its entity. A document that mentions
-    no entity is left as it is, and a null text stays null. Probabilities are shares of all rows,
-    repeated ones included. An entity that every row mentions is disclosed by no word.
+    changed throughout each document that mentions its entity. A document that mentions no entity
+    is left as it is, and a null text stays null. Probabilities are shares of all rows, repeated
+    ones included. An entity that every row mentions is disclosed by no word.
     """
 
     def results(found: Column) -> dict[str, Column]:
@@ -100,10 +99,11 @@ def _findings(docs: DataFrame, rules: Sequence[Rule], policy: DisclosurePolicy)
     mentions = F.concat(spans.no_spans(), *(rule.spans(F.col("text")) for rule in rules))
     holders = keyed_texts(docs).withColumn("mentions", mentions).where(F.size("mentions") > 0)
     holders = materialize(holders)
-    neighbours = _neighbours(holders, policy.reach)
-    risks = _risks(_disclosures(docs, holders, neighbours), policy)
+    rows = docs.count()
+    pairs = _candidate_pairs(docs, holders, rows, policy)
+    risks = _risks(_disclosures(pairs, rows), policy)
     risky = materialize(
-        neighbours.join(risks, ["entity", "term"])
+        pairs.join(risks, ["entity", "term"])
         .groupBy("doc", "term")
         .agg(F.bool_or("remove").alias("remove"))
     )
@@ -120,35 +120,64 @@ def _findings(docs: DataFrame, rules: Sequence[Rule], policy: DisclosurePolicy)
     return (
         added.union(holders.select("doc", F.explode("mentions")))
         .groupBy("doc")
-        .agg(spans.in_text_order(F.collect_set("span")).alias("spans"))
+        .agg(F.collect_set("span").alias("spans"))
+        .withColumn("spans", _without_masked_words(F.col("spans")))
     )
 
 
-def _disclosures(docs: DataFrame, holders: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """``disclosure`` and the number of different ``texts`` for each entity and term beside it.
+@materialized
+def _candidate_pairs(
+    docs: DataFrame, holders: DataFrame, rows: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """Per ``doc`` with its ``copies``, each ``entity`` and ``term`` in it that could be a risk.
 
-    A common word stands beside most entities, and a common entity beside most words. Their counts
-    are therefore joined from storage, where Spark can split a skewed join.
+    A pair shares no more rows or texts than the entity has, nor than the term shares with any
+    entities at all. Pairs that would be safe even then are left out, which changes no result.
+    Counts are joined from storage, where Spark can split the join on a common word or entity.
     """
-    rows = docs.count()
-    with_term = docs.select(F.explode(_terms(whole_text())).alias("term"))
-    with_term = with_term.groupBy("term").agg(F.count("*").alias("with_term"))
-    entities = let(
+
+    def per_document(texts: DataFrame, values: Column, name: str) -> DataFrame:
+        found = texts.select("doc", F.explode(values).alias(name))
+        return materialize(found.groupBy("doc", name).agg(F.count("*").alias("copies")))
+
+    def recurring(found: DataFrame, name: str, total: str) -> DataFrame:
+        counts = found.groupBy(name).agg(F.sum("copies").alias(total), _different_texts())
+        return counts.where(F.col("texts") >= policy.min_texts).drop("texts")
+
+    mentioned = let(
         spans.fixed_width(F.col("text")),
         lambda wide: F.transform("mentions", lambda mention: _entity(wide, mention)),
     )
-    with_entity = holders.select(F.explode(F.array_distinct(entities)).alias("entity"))
-    with_entity = with_entity.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    together = neighbours.groupBy("entity", "term").agg(
-        F.count("*").alias("with_both"), F.count_distinct("doc.text_hash").alias("texts")
+    entities = per_document(holders, F.array_distinct(mentioned), "entity")
+    entity_counts = materialize(recurring(entities, "entity", "with_entity"))
+    entities = materialize(entities.join(entity_counts, "entity"))
+
+    terms = per_document(holders.join(entities, "doc", "left_semi"), _terms(F.col("text")), "term")
+    with_term = docs.select(F.explode(_terms(whole_text())).alias("term"))
+    with_term = with_term.groupBy("term").agg(F.count("*").alias("with_term"))
+    term_counts = materialize(recurring(terms, "term", "with_any").join(with_term, "term"))
+    terms = terms.drop("copies").join(term_counts, "term")
+
+    at_most = _disclosure(F.least("with_entity", "with_any"), rows)
+    return terms.join(entities, "doc").where(at_most >= policy.threshold).drop("with_any")
+
+
+def _disclosures(pairs: DataFrame, rows: int) -> DataFrame:
+    """``disclosure`` and the number of different ``texts`` for each entity and term."""
+    together = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(
+        F.sum("copies").alias("with_both"), _different_texts()
     )
+    disclosure = _disclosure(F.col("with_both"), rows)
+    return together.select("entity", "term", "texts", disclosure.alias("disclosure"))
+
+
+def _disclosure(with_both: Column, rows: int) -> Column:
     content = F.log(rows / F.col("with_entity"))
-    mutual = F.log(F.col("with_both") / F.col("with_term")) + content
-    return (
-        together.join(materialize(with_entity), "entity")
-        .join(materialize(with_term), "term")
-        .select("entity", "term", "texts", F.try_divide(mutual, content).alias("disclosure"))
-    )
+    return F.try_divide(F.log(with_both / F.col("with_term")) + content, content)
+
+
+def _different_texts() -> Column:
+    return F.count_distinct("doc.text_hash").alias("texts")
 
 
 def _risks(disclosures: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -166,29 +195,21 @@ def _risks(disclosures: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     )
 
 
-def _neighbours(holders: DataFrame, reach: int) -> DataFrame:
-    """Per row, the distinct pairs of an ``entity`` and a ``term`` wholly within its reach."""
-
-    def pairs(wide: Column, mention: Column) -> Column:
-        # One character more shows whether the word at the edge goes on beyond it.
-        before = spans.piece(wide, mention["start"] - reach - 1, mention["start"])
-        after = spans.piece(wide, mention["end"], mention["end"] + reach + 1)
-        around = F.concat(F.lpad(before, reach + 1, " "), F.lit(" "), F.rpad(after, reach + 1, " "))
-        terms = _terms(F.regexp_replace(around, rf"\A{_TERM}|(?<!{_LETTER}){_TERM}+\z", ""))
-        return let(
-            _entity(wide, mention).cast("string"),
-            lambda entity: F.transform(terms, lambda term: F.concat_ws(" ", entity, term)),
-        )
-
-    def all_pairs(wide: Column) -> Column:
-        return F.flatten(F.transform("mentions", lambda mention: pairs(wide, mention)))
-
-    # Pairs are texts here, because Spark takes quadratic time to make an array of structs distinct.
-    distinct = F.array_distinct(let(spans.fixed_width(F.col("text")), all_pairs))
-    return holders.select("doc", F.explode(distinct).alias("pair")).select(
-        "doc",
-        F.substring_index("pair", " ", 1).cast("long").alias("entity"),
-        F.substring_index("pair", " ", -1).alias("term"),
+def _without_masked_words(found: Column) -> Column:
+    """The spans in text order, without those of words that lie wholly inside a mention."""
+
+    def is_word(one: Column) -> Column:
+        return one["kind"].isin("generalised", "removed")
+
+    def unmasked(ordered: Column, ends: Column) -> Column:
+        def stays(one: Column, index: Column) -> Column:
+            return ~is_word(one) | (one["end"] > F.coalesce(F.get(ends, index - 1), F.lit(0)))
+
+        return F.filter(ordered, stays)
+
+    return let(
+        spans.sort_spans(found, lambda one: [one["start"], -one["end"], is_word(one)]),
+        lambda own: let(running_totals(own["end"], F.greatest), lambda ends: unmasked(own, ends)),
     )
 
 

@@ -41,6 +41,32 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert found[60] == "Call +[card][email] now"
 
 
+def test_a_word_gives_an_entity_away_from_anywhere_in_the_document(spark):
+    # These names and addresses are made up for the test.
+    far = "far " * 40
+    gaps = {n: far if n < 7 else "" for n in range(3, 13)}
+    rows = [
+        *((n, f"Zorblat {far}zm@example.org {n}") for n in (0, 0, 0, 1, 2)),
+        *((n, f"Marigold {gap}m@example.org {n}") for n, gap in gaps.items()),
+        *((n, f"Quillon {far}q@example.org {n}") for n in (13, 13, 13, 14, 15)),
+        *((n, f"Quillon {n}") for n in range(16, 19)),
+        *((n, f"market {n} far example org") for n in range(19, 100)),
+    ]
+    found = dict(sanitise(documents(spark, rows)).select("doc_id", "sanitised_text").collect())
+    assert all(found[n] == f" {far}[email] {n}" for n in range(3))
+    assert all(found[n] == f"Mar* {gap}[email] {n}" for n, gap in gaps.items())
+    assert found[13] == f"Quillon {far}[email] 13"
+
+
+def test_a_word_inside_a_mention_counts_but_gets_no_span_of_its_own(spark):
+    # This name and address are made up for the test.
+    rows = [(n, f"zorblat@example.org {n}") for n in range(3)]
+    rows += [(3, "Zorblat zorblat@example.org"), *((n, f"other {n}") for n in range(4, 30))]
+    found = dict(sanitise(documents(spark, rows)).select("doc_id", "spans").collect())
+    assert [span[:3] for span in found[0]] == [("email", 0, 19)]
+    assert [span[:3] for span in found[3]] == [("removed", 0, 7), ("email", 8, 27)]
+
+
 def test_long_runs_and_very_many_mentions_are_read_whole(spark):
     runs = "a" * 300_000 + " " + "1-" * 100_000 + "x " + "7" * 100_000 + " z "
     rows = [(1, runs + "b@c" + ".d" * 50_000), (2, "192.0.2.1 é " * 5_000)]
