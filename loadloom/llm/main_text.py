@@ -57,10 +57,8 @@ def with_main_text(pages: DataFrame, model: Crf) -> DataFrame:
     return in_small_batches(pages).withColumn("text", main_text(whole_text("html")))
 
 
-def train(
-    pages: DataFrame, main_text: str | None = None, max_pages: int = 300, max_blocks: int = 300
-) -> Crf:
-    """Fit the field on the first ``max_blocks`` blocks of ``max_pages`` pages, chosen by hash.
+def train(pages: DataFrame, main_text: str | None = None, max_pages: int = 300) -> Crf:
+    """Fit the field on ``max_pages`` whole pages, chosen by hash.
 
     ``main_text`` names a column with the wanted blocks of each page, one per line; rows where it is
     null are unlabelled. Without it, pages with an ``article`` or ``main`` element label themselves.
@@ -77,7 +75,7 @@ def train(
 
     def to_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for batch in batches for page in batch.to_pylist()):
-            if blocks := leaf_blocks(page["html"])[:max_blocks]:
+            if blocks := leaf_blocks(page["html"]):
                 labels = _labels(blocks, page["wanted"] if main_text else None)
                 views = [_features(blocks), _features([_unmarked(block) for block in blocks])]
                 yield pa.record_batch({"features": views, "labels": [labels, labels]})

@@ -97,6 +97,14 @@ def test_labelled_pages_teach_a_layout_that_defies_the_prior(spark):
     assert found.where("text <> wanted").collect() == []
 
 
+def test_an_article_at_the_end_of_a_long_page_is_learned(spark):
+    page = f"<p>{STORY}</p>" * 320 + "<blockquote>Quoted.</blockquote>" * 20 + f"<p>{STORY}</p>"
+    rows = [(f"{page}<p>Page {n}.", "\n".join(["Quoted."] * 20)) for n in range(5)]
+    pages = literal_rows(spark, rows, "html STRING, wanted STRING")
+    found = main_text.with_main_text(pages, main_text.train(pages, "wanted"))
+    assert [row.text for row in found.collect()] == [wanted for _, wanted in rows]
+
+
 def test_no_pages_leave_the_prior(spark):
     pages = literal_rows(spark, [], "html STRING")
     assert main_text.train(pages) == main_text.PRIOR
