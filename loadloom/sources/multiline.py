@@ -1,22 +1,25 @@
 """Read CSV records whose quoted fields hold line breaks, with each file spread over many tasks.
 
 Spark's ``multiLine`` option gives a whole file to one task. Under strict quoting a line starts
-inside a field exactly if an odd number of quotes precedes it, and that is a running sum.
+inside a field exactly if an odd number of quotes precedes it, and that is a running sum. One pass
+sums up each block of lines. A plain block, in which every line is a record, needs nothing more;
+only the lines of the other blocks are sorted, stored and put together.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.operators.joins import hot_keys, salted_join
-from loadloom.operators.numbering import running_sums
+from loadloom.operators.numbering import block_key, running_sums
 from loadloom.operators.ordered_lists import in_order
 from loadloom.scratch import materialize
 from loadloom.sources.csv import LINEAGE, CsvFormat, split_lines
 from loadloom.sources.stage import Stage, is_blank
 
 LINES_PER_BLOCK = 65_536
+_BLOCK = "block"
 
 
 def scan_records(stage: Stage, csv: CsvFormat, fields: Sequence[str]) -> DataFrame:
@@ -33,48 +36,108 @@ def data_records(stage: Stage, csv: CsvFormat, strict: bool = False) -> DataFram
     """
     if csv.quote is None:
         raise ValueError("only a format with a quote can have records of several lines")
-    lines = materialize(_with_quote_state(stage.numbered_lines(keep_blank=True), csv))
-    files = materialize(_file_verdicts(lines, csv))
+    lines = _in_blocks(stage.numbered_lines(keep_blank=True), csv)
+    summaries = materialize(_with_plain_flag(_block_summaries(lines, csv)))
+    starts = summaries.where("NOT is_plain").select(_BLOCK, "starts_open")
+    marked = materialize(_with_quote_state(lines.join(starts, _BLOCK)))
+    corrected = _block_summaries(marked, csv).withColumn("is_plain", F.lit(False))
+    blocks = materialize(summaries.where("is_plain").drop("starts_open").unionByName(corrected))
+
+    files = materialize(_file_verdicts(blocks))
     if strict and (broken := files.where("broken").first()):
         raise ValueError(f"the quoting of {broken.file_name} is broken")
-    hot = hot_keys(files, "file_name", weight=F.col("lines"))
-    sound = salted_join(lines, files.where("broken"), "file_name", ["line_no"], hot, "left_anti")
-    numbered = _running_count(sound, "record_no", ~F.col("continues")).withColumn(
-        "file_row_number", F.col("record_no") - csv.skip_lines
-    )
-    return (
-        numbered.where(F.col("file_row_number") > 0)
-        .groupBy("file_name", "file_row_number")
-        .agg(F.array_join(in_order(F.col("line"), ["line_no"]), "\n").alias("line"))
+    hot = hot_keys(files, "file_name", weight=F.col("blocks"))
+    sound = salted_join(blocks, files.where("broken"), "file_name", [_BLOCK], hot, "left_anti")
+
+    counted = materialize(_running_count(sound, "last_record", F.col("records")))
+    records = _single_lines(lines, counted.where("is_plain")).unionByName(
+        _joined_lines(marked, counted.where("NOT is_plain"))
     )
+    numbered = records.withColumn("file_row_number", F.col("record_no") - csv.skip_lines)
+    return numbered.where(F.col("file_row_number") > 0).select(*LINEAGE, "line")
 
 
-def _with_quote_state(lines: DataFrame, csv: CsvFormat) -> DataFrame:
-    """Mark whether a line ``continues`` a quoted field and whether it ``leaves_open`` one."""
+def _in_blocks(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Add each line's block and whether it ``flips`` the quote state, taking it to stand alone."""
     unquoted = F.replace(F.col("line"), F.lit(csv.quote))
-    flips = (F.length("line") - F.length(unquoted)) % 2 == 1
-    counted = _running_count(lines.withColumn("flips", flips), "flip_count", F.col("flips"))
-    leaves_open = F.col("flip_count") % 2 == 1
-    marked = counted.withColumns(
-        {"continues": leaves_open != F.col("flips"), "leaves_open": leaves_open}
+    return lines.withColumns(
+        {
+            _BLOCK: block_key(["file_name"], F.floor(F.col("line_no") / LINES_PER_BLOCK)),
+            "flips": (F.length("line") - F.length(unquoted)) % 2 == 1,
+            "continues": F.lit(False),
+            "leaves_open": F.lit(False),
+        }
     )
-    return marked.where(F.col("continues") | ~is_blank(F.col("line"))).drop("flips", "flip_count")
 
 
-def _file_verdicts(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+def _block_summaries(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """A line is checked alone once the quotes that it borrows from its neighbours are added."""
     opening = F.when(F.col("continues"), csv.quote)
     closing = F.when(F.col("leaves_open"), csv.quote)
     is_broken = ~csv.is_well_quoted(F.concat_ws("", opening, "line", closing))
-    verdict = F.bool_or(is_broken) | F.max_by("leaves_open", "line_no")
-    return lines.groupBy("file_name").agg(verdict.alias("broken"), F.count("*").alias("lines"))
+    return lines.groupBy(_BLOCK).agg(
+        F.col(_BLOCK)["file_name"].alias("file_name"),
+        F.max("line_no").alias("last_line"),
+        F.count("*").alias("lines"),
+        F.count_if("flips").alias("flips"),
+        F.count_if(~F.col("continues") & ~is_blank(F.col("line"))).alias("records"),
+        F.bool_or(is_broken).alias("broken"),
+    )
 
 
-def _running_count(lines: DataFrame, name: str, condition: Column) -> DataFrame:
+def _with_plain_flag(blocks: DataFrame) -> DataFrame:
+    """Mark whether a block ``starts_open``, inside a field, and whether it ``is_plain``."""
+    flips_before = _sum_so_far(F.col("flips"), "file_name", "last_line") - F.col("flips")
+    is_plain = ~F.col("starts_open") & (F.col("flips") == 0) & (F.col("records") == F.col("lines"))
+    return blocks.withColumn("starts_open", flips_before % 2 == 1).withColumn("is_plain", is_plain)
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Mark whether a line ``continues`` a quoted field and whether it ``leaves_open`` one."""
+    flip_count = _sum_so_far(F.col("flips").cast("int"), _BLOCK, "line_no")
+    leaves_open = F.col("starts_open") != (F.col("flip_count") % 2 == 1)
+    marked = lines.withColumn("flip_count", flip_count).withColumns(
+        {"continues": leaves_open != F.col("flips"), "leaves_open": leaves_open}
+    )
+    kept = marked.where(F.col("continues") | ~is_blank(F.col("line")))
+    return kept.drop("starts_open", "flip_count")
+
+
+def _file_verdicts(blocks: DataFrame) -> DataFrame:
+    """A file is broken if any of its blocks is, or if it ends inside a field."""
+    verdict = F.bool_or("broken") | (F.sum("flips") % 2 == 1)
+    return blocks.groupBy("file_name").agg(verdict.alias("broken"), F.count("*").alias("blocks"))
+
+
+def _single_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The records of plain blocks, whose numbers differ from those of the lines by a constant."""
+    shifts = blocks.select(_BLOCK, (F.col("last_line") - F.col("last_record")).alias("shift"))
+    record_no = (F.col("line_no") - F.col("shift")).alias("record_no")
+    return lines.join(shifts, _BLOCK).select("file_name", record_no, "line")
+
+
+def _joined_lines(marked: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The records of the other blocks, each put together from its lines."""
+    offsets = blocks.select(_BLOCK, (F.col("last_record") - F.col("records")).alias("offset"))
+    started = _sum_so_far((~F.col("continues")).cast("int"), _BLOCK, "line_no")
+    return (
+        marked.join(offsets, _BLOCK)
+        .withColumn("record_no", F.col("offset") + started)
+        .groupBy("file_name", "record_no")
+        .agg(F.array_join(in_order(F.col("line"), ["line_no"]), "\n").alias("line"))
+    )
+
+
+def _running_count(blocks: DataFrame, name: str, count: Column) -> DataFrame:
     return running_sums(
-        lines,
-        {name: condition.cast("int")},
+        blocks,
+        {name: count},
         within=["file_name"],
-        order=["line_no"],
-        block=F.floor(F.col("line_no") / LINES_PER_BLOCK),
+        order=["last_line"],
+        block=F.floor(F.col("last_line") / LINES_PER_BLOCK**2),
     )
+
+
+def _sum_so_far(values: Column, within: str, order: str) -> Column:
+    so_far = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(values).over(so_far)

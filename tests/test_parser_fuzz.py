@@ -3,11 +3,15 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadloom.functions.variants import parse_document
 from loadloom.literals import literal_rows
+from loadloom.sources import multiline
 from loadloom.sources.csv import CsvFormat
+from loadloom.sources.folder import Folder
+from tests.support import bag, write_files
 
 
 def read_fields(line):
@@ -30,6 +34,17 @@ def read_fields(line):
     return None if state == "quoted" else fields
 
 
+def read_records(lines):
+    """The records of a file, read line by line, or none at all if its quoting is broken."""
+    records = []
+    for line in lines:
+        if records and records[-1].count('"') % 2:
+            records[-1] += "\n" + line
+        elif line.strip(" "):
+            records.append(line)
+    return records if all(map(read_fields, records)) else []
+
+
 def is_json(text):
     def refuse(_):
         raise ValueError
@@ -53,6 +68,21 @@ def test_quoted_fields_are_cut_as_a_state_machine_cuts_them(spark):
     assert [row for row in found.collect() if row[1] != read_fields(row.line)] == []
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_records_are_found_as_reading_in_order_finds_them(request, session, monkeypatch, tmp_path):
+    monkeypatch.setattr(multiline, "LINES_PER_BLOCK", 3)
+    chance = random.Random(5)
+    # Made-up pieces of files: whole records, blank lines, line breaks in fields and stray quotes.
+    pieces = [*["a,b", '"a","b"""'] * 6, "", " ", '"a\nb"', '"\n\na\nb\nc\n","\n"', '"a', 'a"b"']
+    texts = {str(n): "\n".join(chance.choices(pieces, k=chance.randrange(14))) for n in range(200)}
+    folder = Folder(request.getfixturevalue(session), write_files(tmp_path, texts))
+    assert bag(multiline.data_records(folder, CsvFormat(skip_lines=1, quote='"'))) == bag(
+        (name, *record)
+        for name, text in texts.items()
+        for record in enumerate(read_records(text.splitlines())[1:], start=1)
+    )
+
+
 def test_a_document_is_valid_exactly_if_python_finds_it_so(spark):
     chance = random.Random(4)
     sound = ['[{"a": [1, -2.5e3], "b": "x\\u00e9\\/"}, null, true]', '{"a":{"a":0},"b":""}', "10"]

@@ -1,5 +1,6 @@
 """The physical plans keep the properties that matter on a large cluster."""
 
+import random
 import re
 
 import pytest
@@ -23,8 +24,10 @@ from loadloom.plans import (
 )
 from loadloom.scratch import materialize
 from loadloom.session import settings
+from loadloom.sources.csv import CsvFormat
 from loadloom.sources.folder import Folder
 from loadloom.sources.loading import loaded_rows
+from loadloom.sources.multiline import data_records
 from loadloom.sources.stage import LineTable
 from loadloom.streaming import feed
 from loadloom.streaming.mirror import SalesMirror
@@ -190,6 +193,22 @@ def test_a_load_reads_its_files_only_to_count_and_to_check(spark, warehouse, tmp
     assert task_total(spark, "bytesRead") - before < 2.5 * len(text)
 
 
+@pytest.mark.parametrize(
+    ("gaps", "passes", "moves"), [((" ", " "), 3, 0), (("\n", "\n"), 5, 3), ((" ", "\n"), 5, 2)]
+)
+def test_records_take_few_passes_and_move_only_to_be_joined(spark, tmp_path, gaps, passes, moves):
+    noise = random.Random(1).randbytes
+    files = {
+        str(n): "".join(f'"{noise(250).hex()}{gap}{noise(250).hex()}"\n' for _ in range(1_000))
+        for n, gap in enumerate(gaps)
+    }
+    folder, text = Folder(spark, write_files(tmp_path, files)), "".join(files.values())
+    read, shuffled = task_total(spark, "recordsRead"), shuffled_bytes(spark)
+    assert len(data_records(folder, CsvFormat(quote='"')).collect()) == 2_000
+    assert task_total(spark, "recordsRead") - read < (passes + 0.5) * text.count("\n")
+    assert shuffled_bytes(spark) - shuffled < (moves + 0.5) * len(text)
+
+
 def test_documents_are_written_once(spark, warehouse):
     files = spark.range(100).selectExpr("string(id) AS file_name", "repeat('[]', id % 3) AS src")
     before = task_total(spark, "recordsWritten")

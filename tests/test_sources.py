@@ -10,12 +10,14 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import SparkSession
 
+from loadloom.literals import literal_rows
 from loadloom.session import settings
 from loadloom.sources import multiline
 from loadloom.sources.csv import CsvFormat, count_data_lines, scan_csv, split_lines
 from loadloom.sources.folder import Folder, ScannedFiles
 from loadloom.sources.generate import random_integers
 from loadloom.sources.parquet import read_delivery
+from loadloom.sources.stage import LineTable
 from tests.support import bag, executed_plan, write_files
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 1}
@@ -160,3 +162,18 @@ def test_a_strict_scan_names_the_file_whose_quoting_is_broken(spark, tmp_path):
     folder = Folder(spark, write_files(tmp_path, {"open.csv": '"a,b\n'}))
     with pytest.raises(ValueError, match="open.csv"):
         multiline.scan_records(folder, CsvFormat(quote='"'), ["a"])
+
+
+def test_records_pass_over_null_lines_and_keep_null_names_and_copies(cluster, monkeypatch):
+    monkeypatch.setattr(multiline, "LINES_PER_BLOCK", 2)
+    texts = [None, "header", "a", '"b', None, None, None, "", 'c"', "d", "e", " "]
+    rows = [(name, *line) for name in ("f", None) for line in [*enumerate(texts), (10, "e")]]
+    rows += [("only null", 1, None), ("only blank", 1, "")]
+    stage = LineTable(literal_rows(cluster, rows, "file_name STRING, line_pos BIGINT, line STRING"))
+    layout = CsvFormat(skip_lines=1, quote='"')
+    assert bag(multiline.data_records(stage, layout, strict=True)) == bag(
+        (name, *record)
+        for name in ("f", None)
+        for record in enumerate(["a", '"b\n\nc"', "d", "e", "e"], start=1)
+    )
+    assert multiline.data_records(stage.matching("none"), layout, strict=True).isEmpty()
