milkings_during_runs: carry counts across hours only for long runs

Symptom: Counting the milkings in each run wrote 158 MB of shuffle and read 179 MB, for 14 MB of input.
Evidence: Every milking and both ends of every run went through the farm-wide running sum, each with a nested block key and its hash (73 MB). The totals of all 466,067 farm hours were shuffled three times (38 MB) to be joined back.
Fix: Count inside each hour on plain columns, which settles runs that end in the same hour or the next. The running sum now sees only hourly totals, and hands a count to just the hours where a longer run starts or ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 374 -> 367 s, shuffle 1.68 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 377 -> 336 MB; at 6 GB of input CPU 1407 -> 1432 s, shuffle 10.51 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1141 -> 1107 MB; with hot keys, at 1 GB of input CPU 369 -> 374 s, shuffle 1.60 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 411 -> 336 MB.

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.operators.numbering import running_sums
 
+# The totals of a group's blocks are added up in stretches of so many blocks.
+BLOCKS_PER_STRETCH = 1_024
+
 
 def count_points_within(
     intervals: DataFrame,
@@ -17,30 +20,60 @@ def count_points_within(
     """One row per distinct interval, with the ``point_count`` of its own group, ends included.
 
     ``intervals`` has ``start`` and ``end``, and ``points`` has ``at``; none may be null. A reversed
-    interval holds nothing. ``block_of`` coarsens a position, say a time to its hour, to cut up
-    large groups.
+    interval holds nothing. ``block_of`` coarsens a position to a whole number, say a time to that
+    of its hour, to cut up large groups.
 
-    No interval meets a point. The points are counted along the axis once, and each interval takes
-    the difference of that count at its two ends, so the work is that of a sort.
+    No interval meets a point. The points are counted along each block once, and each interval takes
+    the difference of that count at its two ends, so the work is that of a sort. Only an interval
+    with whole blocks between its ends needs a count that is carried from block to block.
     """
-    interval = [*within, "start", "end"]
+    at, side, other, block = map(F.col, ("at", "_side", "_other_end", "_block_no"))
+
+    def probe(here: str, sign: int, there: str) -> Column:
+        return F.struct(
+            F.col(here).alias("at"), F.lit(sign).alias("_side"), F.col(there).alias("_other_end")
+        )
+
     # At one position a start (-1) comes before the points (0), and those before an end (1).
-    ends = F.array(
-        F.struct(F.col("start").alias("at"), F.lit(-1).alias("_side")),
-        F.struct(F.col("end").alias("at"), F.lit(1).alias("_side")),
-    )
-    probes = intervals.select(*interval).distinct().select("*", F.inline(ends))
+    ends = F.array(probe("start", -1, "end"), probe("end", 1, "start"))
+    probes = intervals.select(*within, "start", "end").distinct().select(*within, F.inline(ends))
     weights = points.groupBy(*within, "at").count().withColumn("_side", F.lit(0))
-    counted = running_sums(
-        probes.unionByName(weights, allowMissingColumns=True),
-        {"_points_so_far": F.coalesce("count", F.lit(0))},
-        within,
-        order=["at", "_side"],
-        block=block_of(F.col("at")),
+    marks = probes.unionByName(weights, allowMissingColumns=True).withColumns(
+        {"count": F.coalesce("count", F.lit(0)), "_block_no": block_of(at)}
     )
-    difference = F.sum(F.col("_side") * F.col("_points_so_far"))
+    reach = block_of(other) - block
+    carried = _carried_counts(marks.where((side == 0) | (F.abs(reach) > 1)), within)
+
+    # A carried count has no position, so it comes first in its block.
+    in_block = Window.partitionBy(block, *within).orderBy(at, side)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = F.sum("count").over(so_far)
+    # Ends in neighbouring blocks are both counted from the border between those blocks.
+    points_so_far = (
+        F.when(reach == 1, running - F.sum("count").over(whole))
+        .when(reach == -1, F.sum(F.when(side == 0, F.col("count")).otherwise(0)).over(so_far))
+        .otherwise(running)
+    )
+    start, end = F.when(side < 0, at).otherwise(other), F.when(side > 0, at).otherwise(other)
     return (
-        counted.where(F.col("_side") != 0)
-        .groupBy(*interval)
-        .agg(F.greatest(difference, F.lit(0)).alias("point_count"))
+        marks.unionByName(carried, allowMissingColumns=True)
+        .withColumn("_points_so_far", points_so_far)
+        .where(side != 0)
+        .groupBy(*within, start.alias("start"), end.alias("end"))
+        .agg(F.greatest(F.sum(side * F.col("_points_so_far")), F.lit(0)).alias("point_count"))
+    )
+
+
+def _carried_counts(marks: DataFrame, within: Sequence[str]) -> DataFrame:
+    """For each block with an interval's end in it, the ``count`` of points in earlier blocks."""
+    is_point = (F.col("_side") == 0).alias("_is_point")
+    totals = marks.groupBy(*within, "_block_no", is_point).agg(F.sum("count").alias("_points"))
+    counted = running_sums(
+        totals,
+        {"count": F.col("_points")},
+        within,
+        order=["_block_no", "_is_point"],
+        block=F.floor(F.col("_block_no") / BLOCKS_PER_STRETCH),
     )
+    return counted.where(~F.col("_is_point")).select(*within, "_block_no", "count")

@@ -110,6 +110,25 @@ def test_points_are_counted_inside_intervals(cluster):
     )
 
 
+def test_intervals_of_any_reach_are_counted_also_in_null_and_empty_groups(cluster):
+    # The ends share a block, lie in neighbouring ones, or have a few or thousands between them.
+    places = [-9_000, -3, -1, 0, 1, 2, 3, 4, 7, 2_047, 2_048, 9_000]
+    spans = [(g, start, end) for g in ("a", None, "bare") for start in places for end in places]
+    marks = [(g, at) for g in ("a", None, "no intervals") for at in [*places[::2], *places[::3], 5]]
+    intervals = literal_rows(cluster, spans * 2, "g STRING, start INT, end INT")
+    points = literal_rows(cluster, marks, "g STRING, at INT")
+
+    def counted(intervals, points):
+        return bag(count_points_within(intervals, points, ["g"], lambda at: F.floor(at / 2)))
+
+    assert counted(intervals, points) == bag(
+        (g, start, end, sum(h == g and start <= at <= end for h, at in marks))
+        for g, start, end in spans
+    )
+    assert counted(intervals, points.limit(0)) == bag((*span, 0) for span in spans)
+    assert not counted(intervals.limit(0), points)
+
+
 @pytest.mark.parametrize("unused", [0, 500])
 @pytest.mark.parametrize("extra", [[], ["", "%", "__", "x" * 40]], ids=["plain", "matching_all"])
 def test_keywords_match_alike_in_a_list_of_any_size(cluster, monkeypatch, unused, extra):

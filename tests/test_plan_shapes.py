@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadloom.literals import literal_rows
 from loadloom.operators.edits import FieldLog, RowLog
+from loadloom.operators.intervals import count_points_within
 from loadloom.operators.join_view import JoinView
 from loadloom.operators.joins import covering_ranges, is_among
 from loadloom.plans import (
@@ -224,3 +225,14 @@ def test_only_the_lines_of_repeated_ids_are_shuffled_with_their_text(spark):
     stage, before = LineTable(materialize(lines)), shuffled_bytes(spark)
     assert dumps.repeated_ids(stage).count() == 9
     assert shuffled_bytes(spark) - before < 500_000
+
+
+def test_short_intervals_are_counted_with_few_bytes_shuffled(spark):
+    size = 200_000
+    points = materialize(spark.range(size).selectExpr("string(id % 500) AS g", "id AS at"))
+    intervals = points.selectExpr("g", "at AS start", "at + 600 AS end")
+    before = shuffled_bytes(spark)
+    with settings(spark, LIKE_A_CLUSTER):
+        counted = count_points_within(intervals, points, ["g"], lambda at: F.floor(at / 1_000))
+        assert counted.agg(F.sum("point_count")).first()[0] == 2 * size - 500
+    assert shuffled_bytes(spark) - before < 130 * size
