@@ -88,12 +88,17 @@ def check_rows(rows: DataFrame, table: T.StructType) -> Checked:
 
 
 def require_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same rows, but the job fails if a value of ``key`` is null or comes twice."""
+    """The same rows, but the job fails if a value of ``key`` is null or comes twice.
+
+    They come out partitioned by the key, so a join on it does not shuffle them again.
+    """
     row = F.struct(*map(named, rows.columns))
     grouped = rows.groupBy(*key).agg(F.count("*").alias("_copies"), F.first(row).alias("_row"))
     is_sound = reduce(and_, (named(name).isNotNull() for name in key), F.col("_copies") == 1)
     complaint = F.raise_error(F.concat(F.lit("key is null or not unique: "), pack_object(*key)))
-    return grouped.where(F.when(is_sound, True).otherwise(complaint)).select("_row.*")
+    # Spark knows the partitioning only of the grouping columns, not of their copies in the row.
+    columns = [named(n) if n in key else F.col("_row")[n].alias(n) for n in rows.columns]
+    return grouped.where(F.when(is_sound, True).otherwise(complaint)).select(*columns)
 
 
 def _examine(

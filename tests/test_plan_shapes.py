@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.literals import literal_rows
+from loadloom.operators.conform import require_key
 from loadloom.operators.edits import FieldLog, RowLog
 from loadloom.operators.intervals import count_points_within
 from loadloom.operators.join_view import JoinView
@@ -236,3 +237,9 @@ def test_short_intervals_are_counted_with_few_bytes_shuffled(spark):
         counted = count_points_within(intervals, points, ["g"], lambda at: F.floor(at / 1_000))
         assert counted.agg(F.sum("point_count")).first()[0] == 2 * size - 500
     assert shuffled_bytes(spark) - before < 130 * size
+
+
+def test_a_delivery_is_shuffled_once_for_its_key_check_and_its_comparison(cluster):
+    old, new = (materialize(cluster.range(n).selectExpr("string(id) AS v", "id")) for n in (5, 9))
+    difference = RowLog.between(old, require_key(new, ["id"]), ["id"])
+    assert executed_plan(difference.edits).count("Exchange") == 2

@@ -110,6 +110,33 @@ def test_a_first_load_and_an_upsert_refuse_a_repeated_or_null_key(spark, warehou
     assert ids(table.read()) == [0]
 
 
+@pytest.mark.parametrize("stored", [[], [(7, "a")]])
+@pytest.mark.parametrize("delivery", [[(7, "a"), (7, "a")], [(7, "a"), (None, "b")]])
+def test_a_full_delivery_with_a_repeated_or_null_key_is_refused(spark, warehouse, stored, delivery):
+    table = warehouse.keyed_table("t", ["id"])
+    table.create_if_absent(literal_rows(spark, stored, "id BIGINT, v STRING"))
+    with pytest.raises(Exception, match="key is null or not unique"):
+        table.replace(literal_rows(spark, delivery, "id BIGINT, v STRING"))
+    assert table.version() == 1
+
+
+def test_a_full_delivery_may_hold_nulls_come_again_or_be_empty(spark, warehouse):
+    def rows(values):
+        return literal_rows(spark, values, "`v.w` STRING, x INT, y STRING")
+
+    def changes_by(values):
+        changes = table.changes(table.replace(rows(values)) - 1)
+        assert bag(table.read()) == bag(values)
+        return bag(changes.select("`v.w`", "x", "y", "action", "is_update"))
+
+    table = warehouse.keyed_table("t", ["y", "x"])
+    table.create_if_absent(rows([(None, 1, "a"), (None, 1, "")]))
+    delivery = [(None, 1, "a"), ("", 1, "")]
+    assert changes_by(delivery) == bag([(None, 1, "", "DELETE", True), ("", 1, "", "INSERT", True)])
+    assert not changes_by(delivery)
+    assert changes_by([]) == bag((*row, "DELETE", False) for row in delivery)
+
+
 def test_a_catalog_table_enforces_lengths_and_fills_defaults(spark):
     database = Database.scratch(spark)
     database.create_table("t", "code VARCHAR(2), origin STRING DEFAULT 'import'")
