milk_files_reload: count stamped rows while they are written

Symptom: Each run of the milk update read the table twice, once to update it and once more for the step audit.
Evidence: Each of the three updates was followed by a second scan of the same 677,589 rows, which only tested the step conditions again.
Fix: count_changed can hand the updated rows to the table's write and observe the counts on the way. A retry that finds its rows already stored still counts them from the earlier version.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1103 -> 829 s, shuffle 2.92 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 4.86 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 218 -> 169 MB; at 6 GB of input CPU 4246 -> 3334 s, shuffle 18.33 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 36.50 -> 29.20 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 370 -> 169 MB; with hot keys, at 1 GB of input CPU 1059 -> 793 s, shuffle 2.92 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 4.86 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 218 -> 169 MB.

@@ -1,12 +1,13 @@
 """UPDATE and DELETE as functions from the old rows to the new ones."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadloom.functions.columns import is_true, named
+from loadloom.literals import literal_rows
 
 
 def update_where(
@@ -57,16 +58,30 @@ def apply_steps(
 
 
 def count_changed(
-    rows: DataFrame, steps: Sequence[UpdateStep], stamp_column: str, run_time: str
+    rows: DataFrame,
+    steps: Sequence[UpdateStep],
+    stamp_column: str,
+    run_time: str,
+    store: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """``step_no``, ``step`` and the ``row_count`` that it changes, for a run over ``rows``.
 
     Each condition is tested on the row as its step sees it: after the earlier steps, not its own.
+
+    ``store``, if given, receives the updated rows and must write them all before it returns. They
+    are then counted as they are written, rather than by a scan of their own.
     """
-    counts = []
+    counts, flags = [], []
     for number, step in enumerate(steps, start=1):
         flag = f"_changed_by_{number}"
-        rows = apply_steps(rows.withColumn(flag, step.condition), [step], stamp_column, run_time)
+        flagged = rows.withColumn(flag, step.condition)
+        rows = apply_steps(flagged, [replace(step, condition=F.col(flag))], stamp_column, run_time)
         counts.append(F.struct(F.lit(number), F.lit(step.name), F.count_if(flag)))
-    lines = rows.agg(F.array(*counts).alias("counts"))
-    return lines.select(F.inline("counts").alias("step_no", "step", "row_count"))
+        flags.append(flag)
+    if store is None:
+        lines = rows.agg(F.array(*counts).alias("counts"))
+        return lines.select(F.inline("counts").alias("step_no", "step", "row_count"))
+    written = Observation()
+    store(rows.observe(written, F.array(*counts).alias("counts")).drop(*flags))
+    columns = "step_no INT, step STRING, row_count BIGINT"
+    return literal_rows(rows.sparkSession, written.get["counts"], columns)

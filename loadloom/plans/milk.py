@@ -5,6 +5,7 @@ second derives the minutes and the energy spent on all other milk. Each stamps t
 """
 
 from datetime import UTC, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -165,10 +166,12 @@ class MilkJob:
         latest, steps = self.milkings.write_of(self.milkings.parts()[-1].version), update_steps()
         load = int(latest.label.partition(_LOAD_MARK)[2] or latest.version)
         label = f"run-{run_time.astimezone(UTC):%Y%m%dT%H%M%S}{_LOAD_MARK}{load}"
-        updated = apply_steps(self.milkings.read(), steps, "task_used", local_time)
-        before = self.milkings.read(self.milkings.replace(updated, label).version - 1)
+        # An earlier attempt may have stored the rows and died before it wrote the audit.
+        stored = self.milkings.find(label)
+        before = self.milkings.read(stored.version - 1 if stored else None)
+        store = None if stored else partial(self.milkings.replace, label=label)
         run = {"scheduled_time": run_time, "run_time": local_time, "load": load}
-        counts = count_changed(before, steps, "task_used", local_time)
+        counts = count_changed(before, steps, "task_used", local_time, store)
         self._audit.append(counts.withColumns({n: F.lit(value) for n, value in run.items()}), label)
 
 

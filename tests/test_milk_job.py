@@ -6,7 +6,7 @@ import pytest
 
 from loadloom.plans import milk
 from loadloom.sources.folder import Folder
-from tests.support import bag, failing_write, given_data, write_files
+from tests.support import bag, failing_write, given_data, task_total, write_files
 
 RUN_TIME = datetime(2024, 7, 1, 12, tzinfo=UTC)
 RECORDS = """header
@@ -39,7 +39,7 @@ def test_a_retried_run_gives_the_same_table_and_one_audit_entry(job, crash_at):
             (None, None, None, "by hand"),
         ]
     )
-    assert job.step_audit().count() == 2
+    assert [row.row_count for row in job.step_audit().collect()] == [1, 1]
     assert [(row.attempt, row.state, bool(row.error)) for row in job.history().collect()] == [
         (4, "SUCCEEDED", False),
         (3, "SUCCEEDED", False),
@@ -65,6 +65,16 @@ def test_the_same_run_after_a_reload_stamps_the_new_rows(job):
     assert [row.row_count for row in job.step_audit().collect()] == [2, 2]
 
 
+@pytest.mark.parametrize("copies", [0, 100])
+def test_a_run_reads_the_table_once_for_its_update_and_its_audit(spark, job, copies):
+    job.load(job.milkings.read().crossJoin(spark.range(copies)).drop("id"))
+    before = task_total(spark, "recordsRead")
+    job.run(RUN_TIME)
+    assert task_total(spark, "recordsRead") - before == 3 * copies
+    assert [row.row_count for row in job.step_audit().collect()] == [copies, copies]
+    assert job.milkings.read().columns == list(milk.FIELDS)
+
+
 def test_a_run_time_needs_a_zone(warehouse):
     with pytest.raises(ValueError, match="time zone"):
         milk.MilkJob(warehouse).run(datetime(2024, 7, 1))
